@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,15 +14,19 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def for_each(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``action`` on every item concurrently and return the results in item order.
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call the actions concurrently and return their results in order.
 
     The calls inherit the caller's job group and tags, so cancelling the job cancels them too.
-    A failure is raised only after the calls in progress have ended.
+    A failure is raised only after all calls have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Each call is wrapped anew, because it must have its own copy of the thread properties.
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [call.result() for call in calls]
+
+
+def for_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call ``action`` on every item concurrently and return the results in item order."""
+    return together(spark, *[partial(action, item) for item in items])

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aeromart.functions.text import map_values
+from aeromart.vocabulary import MONTH_NAMES
+
 # Accepted forms: YYYY-MM-DD, and A/B/YYYY or A-B-YYYY. The calendar has no year 0.
 _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _YEAR_LAST = r"\A([0-9]{1,2})([-/])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
@@ -25,7 +28,7 @@ def calendar_parts(date: Column | str) -> dict[str, Column]:
     return {
         "day_of_month": F.dayofmonth(date),
         "month": F.month(date),
-        "month_name": F.date_format(date, "MMMM"),
+        "month_name": map_values(F.month(date), dict(enumerate(MONTH_NAMES, start=1))),
         "quarter": F.concat(F.lit("Q"), F.quarter(date)),
         "year": F.year(date),
     }

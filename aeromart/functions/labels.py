@@ -25,7 +25,8 @@ def status_label(text: Column | str) -> Column:
 
 def gender_label(text: Column | str) -> Column:
     """Gender is free text: it is title-cased, and ``Unknown`` when missing."""
-    return or_default(title_case(text), V.UNKNOWN)
+    usual = map_values(F.lower(text), V.GENDER_SPELLINGS)
+    return F.coalesce(usual, title_case(text), F.lit(V.UNKNOWN))
 
 
 def age_group(age: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE_RUN = r"(?U)\s+"
+_WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"
 _CASED_LETTER_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 _WORD_MARK = "\t "
 
@@ -15,16 +15,14 @@ def or_default(column: Column | str, default: object) -> Column:
     return F.coalesce(column, F.lit(default))
 
 
-def tidy(column: Column | str, default: str | None = None) -> Column:
+def tidy(column: str, default: str | None = None) -> Column:
     """Collapse runs of Unicode white space and trim; blank text becomes ``default``."""
-    text = F.nullif(F.trim(F.regexp_replace(column, _WHITE_SPACE_RUN, " ")), F.lit(""))
-    return text if default is None else or_default(text, default)
+    return F.expr(f"coalesce({_tidied(column)}, {_literal(default)})")
 
 
-def tidy_code(column: Column | str, default: str | None = None) -> Column:
+def tidy_code(column: str, default: str | None = None) -> Column:
     """Tidy and upper-case a code, so that neither padding nor case keeps it from matching."""
-    code = F.upper(tidy(column))
-    return code if default is None else or_default(code, default)
+    return F.expr(f"coalesce(upper({_tidied(column)}), {_literal(default)})")
 
 
 def title_case(tidied: Column | str) -> Column:
@@ -37,7 +35,24 @@ def title_case(tidied: Column | str) -> Column:
     return F.replace(F.initcap(marked), F.lit(_WORD_MARK))
 
 
-def map_values(column: Column | str, mapping: Mapping[object, object]) -> Column:
+def map_values(column: Column | str, mapping: Mapping[str | int, str | int]) -> Column:
     """Look the value up in a short constant mapping; null if it is not listed."""
-    entries = [F.lit(part) for entry in mapping.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), column)
+    entries = ", ".join(_literal(part) for entry in mapping.items() for part in entry)
+    return F.try_element_at(F.expr(f"map({entries})"), column)
+
+
+def quote_text(text: str) -> str:
+    """Write text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Plans use the expressions above dozens of times. Written as SQL, each takes one call into the
+# JVM instead of one per function and literal.
+def _tidied(column: str) -> str:
+    return f"nullif(trim(regexp_replace(`{column}`, r'{_WHITE_SPACE_RUN}', ' ')), '')"
+
+
+def _literal(value: str | int | None) -> str:
+    if isinstance(value, str):
+        return quote_text(value)
+    return "NULL" if value is None else str(value)

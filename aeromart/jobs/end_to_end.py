@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.errors import ConfigurationError
 from aeromart.jobs.cubes import export_answers, refresh_cubes, stored_cubes
-from aeromart.jobs.etl import WAREHOUSE, run_etl
+from aeromart.jobs.etl import SUMMARY, WAREHOUSE, run_etl
 from aeromart.jobs.load import catalog_star, load_exports
 from aeromart.jobs.mining import export_rules, exported_records
 from aeromart.operators.rules import RuleMiner
@@ -74,7 +74,7 @@ class RawToReports:
 
     def checks(self) -> None:
         star = catalog_star(self._schema)
-        summary = self._spark.read.json(self._path("etl", "summary"), "raw_flight_rows bigint")
+        summary = self._spark.read.json(self._path("etl", SUMMARY), "raw_flight_rows bigint")
         check_retention(summary.first().raw_flight_rows, star.fact.count(), "The loaded fact table")
         check_primary_keys(star)
         check_foreign_keys(star)

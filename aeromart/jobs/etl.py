@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.concurrency import for_each
+from aeromart.concurrency import for_each, together
 from aeromart.errors import DataQualityError
 from aeromart.plans.etl import staging
-from aeromart.plans.etl.facts import star_rows, with_fact_ids
+from aeromart.plans.etl.facts import star_rows
 from aeromart.plans.etl.integration import integrated_records, match_delivery
 from aeromart.plans.etl.navaids import profile_navaids
 from aeromart.plans.quality.run_summary import check_retention, summarise_run
@@ -18,10 +18,12 @@ from aeromart.schemas import FACT, POSITION, STAR_TABLES
 from aeromart.sources.csv_files import read_export, write_csv
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.files import join_path
+from aeromart.sources.scratch import materialize
 from aeromart.sources.tables import record_json
 
 STAGING = "staging"
 WAREHOUSE = "warehouse"
+SUMMARY = "summary"
 STAGED_FLIGHTS = "stg_airline"
 CLEANED_RECORDS = "cleaned_flight_records"
 
@@ -40,24 +42,36 @@ def run_etl(
         DataQualityError: If too many flight records were lost, if any were multiplied, or if
             ``strict_dates`` is set and a date is unreadable. The latter touches no table.
     """
+    spark = delivery.flights.sparkSession
     # Flights are cleaned and matched once. Every table at flight grain is cut from this copy.
-    matched = with_fact_ids(match_delivery(delivery))
+    matched = materialize(match_delivery(delivery))
+    records = integrated_records(matched)
     _report_unreadable_dates(matched, join_path(output, "unreadable_dates"), strict_dates)
 
-    def export(layer: str) -> DataFrame:
-        tables = _staging_tables(delivery, matched) if layer == STAGING else _star_tables(matched)
-        counts = _export_layer(tables, output, layer, byte_order_mark)
-        if layer == STAGING:
-            record_json(summarise_run(delivery, matched), join_path(output, "summary"))
-        return counts
-
-    layers = for_each(matched.sparkSession, export, [STAGING, WAREHOUSE])
-    counts = record_json(reduce(DataFrame.union, layers), join_path(output, "table_counts"))
-
+    def export(layer: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Write a layer's tables, and return plans that count what was written."""
+
+        def export_table(name: str) -> DataFrame:
+            folder = join_path(output, layer, name)
+            write_csv(tables[name], folder, byte_order_mark=byte_order_mark)
+            return read_export(spark, folder, dict(tables[name].dtypes)).selectExpr(
+                f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count"
+            )
+
+        return for_each(spark, export_table, tables)
+
+    staged, warehoused, summary = together(
+        spark,
+        lambda: export(STAGING, _staging_tables(delivery, matched) | {CLEANED_RECORDS: records}),
+        lambda: export(WAREHOUSE, _star_tables(records)),
+        lambda: record_json(summarise_run(delivery, matched), join_path(output, SUMMARY)).first(),
+    )
+    counts = record_json(
+        reduce(DataFrame.union, staged + warehoused), join_path(output, "table_counts")
+    )
     rows = {row.table_name: row.row_count for row in counts.collect()}
-    raw_rows = delivery.flights.count()
     for table in (STAGED_FLIGHTS, CLEANED_RECORDS, FACT.name):
-        check_retention(raw_rows, rows[table], table)
+        check_retention(summary.raw_flight_rows, rows[table], table)
     return counts
 
 
@@ -70,31 +84,14 @@ def _staging_tables(delivery: Delivery, matched: DataFrame) -> dict[str, DataFra
         "stg_regions": staging.staged_regions(delivery.regions),
         "stg_navaids": navaids,
         "stg_navaid_profile_by_airport": profile_navaids(navaids),
-        CLEANED_RECORDS: integrated_records(matched),
     }
 
 
-def _star_tables(matched: DataFrame) -> dict[str, DataFrame]:
-    star = star_rows(integrated_records(matched, FACT.key)).as_new_star()
+def _star_tables(records: DataFrame) -> dict[str, DataFrame]:
+    star = star_rows(records).as_new_star()
     return {table.name: star.table(table) for table in STAR_TABLES}
 
 
-def _export_layer(
-    tables: Mapping[str, DataFrame], output: str, layer: str, byte_order_mark: bool
-) -> DataFrame:
-    """Write the tables, and return a plan that counts what was written."""
-
-    def export(name: str) -> DataFrame:
-        table, folder = tables[name], join_path(output, layer, name)
-        write_csv(table, folder, byte_order_mark=byte_order_mark)
-        return read_export(table.sparkSession, folder, dict(table.dtypes)).selectExpr(
-            f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count"
-        )
-
-    spark = next(iter(tables.values())).sparkSession
-    return reduce(DataFrame.union, for_each(spark, export, tables))
-
-
 def _report_unreadable_dates(cleaned: DataFrame, folder: str, strict: bool) -> None:
     unreadable = cleaned.where(F.col("date_state") == staging.INVALID_DATE)
     write_csv(unreadable.select(POSITION, "departure_date"), folder)

@@ -17,7 +17,7 @@ from aeromart.operators.keyed import last_per_key
 from aeromart.operators.numbering import number_rows
 from aeromart.operators.sizing import use_all_cores
 from aeromart.plans.etl.dimensions import AIRPORTS, PASSENGERS, greatest_key
-from aeromart.plans.etl.facts import star_rows, with_fact_ids
+from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, star_rows
 from aeromart.plans.etl.integration import integrate
 from aeromart.plans.etl.staging import with_passenger
 from aeromart.plans.quality.star_audits import check_foreign_keys
@@ -100,13 +100,13 @@ def append_delivery(store: TableStore, delivery: Delivery, delivery_id: str) ->
 
     def delivered_facts(snapshot: Snapshot) -> DataFrame:
         facts = snapshot.read(FACT.name).where(F.col(DELIVERY_ID) == delivery_id)
-        return facts.select(FACT.key, POSITION, *FACT.columns[1:])
+        return facts.select(*TRACEABLE_FACT_COLUMNS)
 
     record_count = delivery.flights.count()
     with store.change() as change:
         if is_pending(change, delivery_id, record_count):
             standing = stored_star(store.snapshot())
-            added = star_rows(with_fact_ids(integrate(delivery), standing), standing)
+            added = star_rows(materialize(integrate(delivery)), standing)
             tables = {
                 dimension.table: dimension.with_unknown_member(rows, standing.table(dimension.table))
                 for dimension, rows in added.members.items()

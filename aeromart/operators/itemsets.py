@@ -19,8 +19,6 @@ from aeromart.sources.scratch import checkpoint
 WEIGHT = "baskets"
 ITEM_SEPARATOR = " AND "
 
-_ATTRIBUTES_PER_STEP = 4
-
 
 def in_item_order(attributes: Sequence[str]) -> list[str]:
     """The attributes in the order in which their items sort, whatever the values."""
@@ -61,56 +59,5 @@ def stored_patterns(counted: DataFrame) -> DataFrame:
     return checkpoint(counted.repartition(cores, *counted.columns))
 
 
-def frequent_itemsets(
-    patterns: DataFrame, attributes: Sequence[str], min_support: float
-) -> DataFrame:
-    """Every non-empty itemset, of any size, whose support reaches ``min_support``.
-
-    The attributes are decided a few at a time. After each step a row stands for an itemset over
-    the decided attributes together with the full values of the undecided ones. Equal rows merge,
-    and rows whose decided part is already infrequent are dropped, since adding items never
-    raises support. This avoids expanding every pattern into all of its 2^n subsets.
-    """
-    basket_count = patterns.agg(F.sum(WEIGHT)).first()[0] or 1
-    support = F.col("support_count") / basket_count
-
-    def frequent(rows: DataFrame, decided: Sequence[str]) -> DataFrame:
-        counts = rows.groupBy(*decided).agg(F.sum(WEIGHT).alias("support_count"))
-        return counts.where(support >= min_support)
-
-    rows = patterns
-    for start in range(0, len(attributes), _ATTRIBUTES_PER_STEP):
-        decided = attributes[: start + _ATTRIBUTES_PER_STEP]
-        rows = subsets(rows, decided[start:], range(_ATTRIBUTES_PER_STEP + 1))
-        if len(decided) < len(attributes):
-            rows = stored_patterns(rows.groupBy(*attributes).agg(F.sum(WEIGHT).alias(WEIGHT)))
-            survivors = frequent(rows, decided).select(F.struct(*decided).alias("_survivor"))
-            rows = rows.join(survivors, F.struct(*decided) == F.col("_survivor"), "left_semi")
-    itemsets = frequent(rows, attributes).where(item_count(attributes) > 0)
-    return itemsets.withColumn("support", support)
-
-
-def with_closed_flag(itemsets: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Mark as ``closed`` the frequent itemsets that have no superset with the same count.
-
-    If there is such a superset, there is also one with just one more item, and it is frequent.
-    """
-    itemsets = checkpoint(itemsets)
-    held = F.array_compact(F.array(*[F.when(F.col(a).isNotNull(), a) for a in attributes]))
-    one_item_less = (
-        itemsets.withColumn("_removed", F.explode(held))
-        .withColumns({a: F.when(F.col("_removed") != a, F.col(a)) for a in attributes})
-        .where(item_count(attributes) > 0)
-    )
-    removed = F.col("_removed")
-    return (
-        itemsets.unionByName(one_item_less, allowMissingColumns=True)
-        .groupBy(*itemsets.columns)
-        .agg(F.every(removed.isNull()).alias("closed"), F.some(removed.isNull()).alias("_listed"))
-        .where("_listed")
-        .drop("_listed")
-    )
-
-
 def _items(attributes: Sequence[str]) -> list[Column]:
     return [F.concat(F.lit(f"{attribute}="), attribute) for attribute in in_item_order(attributes)]

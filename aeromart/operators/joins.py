@@ -36,7 +36,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    hot_hashes = _frequent_key_hashes(rows if keys_from is None else keys_from, key)
+    hot_hashes = _frequent_key_hashes(rows if keys_from is None else keys_from, key, spread_by)
     is_hot = F.xxhash64(key).isin(hot_hashes)
     copies = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
     scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies).cast("int"))
@@ -44,8 +44,9 @@ def join_lookup(
     return scattered.join(copied, [key, _SALT], how).drop(_SALT)
 
 
-def _frequent_key_hashes(rows: DataFrame, key: str) -> list[int]:
+def _frequent_key_hashes(rows: DataFrame, key: str, spread_by: str) -> list[int]:
     """Hashes stand in for the keys, so null, long and composite keys need no special care."""
-    sample = rows.select(key).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
+    # Sampling by a hash is a filter, which Spark applies before the joins that lead to ``rows``.
+    sample = rows.where(F.hash(spread_by).between(0, int(HOT_KEY_SAMPLE_FRACTION * 2**32)))
     counts = sample.groupBy(F.xxhash64(key).alias("hash")).count().where("count > 1")
     return [row.hash for row in counts.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)]

@@ -4,11 +4,12 @@ All are aggregates, not windows: each task reduces its own rows before the shuff
 with very many rows costs no more than any other.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.barrier import settled
 from aeromart.schemas import POSITION
 
 RECORDS = "records"
@@ -16,12 +17,12 @@ RECORDS = "records"
 
 def first_per_key(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """The whole earliest row of every non-null key, and ``aggregates`` over all of its rows."""
-    return _one_per_key(df, key, F.min_by, aggregates)
+    return _one_per_key(df, key, "min_by", aggregates)
 
 
 def last_per_key(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """The whole latest row of every non-null key, and ``aggregates`` over all of its rows."""
-    return _one_per_key(df, key, F.max_by, aggregates)
+    return _one_per_key(df, key, "max_by", aggregates)
 
 
 def tally(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -31,7 +32,8 @@ def tally(df: DataFrame, *columns: Column | str) -> DataFrame:
     input may itself be a tally, whose counts are then added up.
     """
     records = F.sum(RECORDS) if RECORDS in df.columns else F.count("*")
-    return df.groupBy(*columns).agg(records.alias(RECORDS), F.min(POSITION).alias(POSITION))
+    counts = df.groupBy(*columns).agg(records.alias(RECORDS), F.min(POSITION).alias(POSITION))
+    return settled(counts, *counts.columns[: len(columns)])
 
 
 def most_frequent(column: str) -> Column:
@@ -40,11 +42,9 @@ def most_frequent(column: str) -> Column:
     return F.min_by(column, F.when(F.col(column).isNotNull(), precedence))
 
 
-def _one_per_key(
-    df: DataFrame, key: str, pick: Callable[[str, str], Column], aggregates: Mapping[str, Column]
-) -> DataFrame:
+def _one_per_key(df: DataFrame, key: str, pick: str, aggregates: Mapping[str, Column]) -> DataFrame:
     # Positions are unique, so all columns come from the same row. Picking them one by one lets
     # Spark drop those that the rest of the plan does not use.
-    picked = {name: pick(name, POSITION) for name in df.columns if name != key}
+    picked = {name: F.expr(f"{pick}(`{name}`, {POSITION})") for name in df.columns if name != key}
     columns = [column.alias(name) for name, column in {**picked, **aggregates}.items()]
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*columns)

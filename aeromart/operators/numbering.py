@@ -5,6 +5,7 @@ Adding the count of rows in all earlier tasks then gives the global number.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from aeromart.sources.scratch import materialize
 
 _LOCAL_ID = "_local_id"
-_PARTITION = "_partition"
 _FILE_SPLIT = ["_file", "_split_start"]
 
+# monotonically_increasing_id has the partition in its upper bits and the row in these lower ones.
+_ROW_BITS = 33
+
 
 def number_rows(
     df: DataFrame, order_by: Sequence[Column | str], name: str, after: int = 0
@@ -23,17 +26,15 @@ def number_rows(
 
     The result is backed by stored files and cheap to read repeatedly.
     """
-    local_ids = {_PARTITION: F.spark_partition_id(), _LOCAL_ID: F.monotonically_increasing_id()}
-    stored = materialize(df.orderBy(*order_by).withColumns(local_ids))
-
-    partitions = sorted(_runs(stored, [_PARTITION]).collect())
-    shifts = [0] * (partitions[-1][_PARTITION] + 1 if partitions else 1)
-    for partition, first_id, size in partitions:
-        shifts[partition] = after + 1 - first_id
-        after += size
-
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{_PARTITION}]")
-    return stored.withColumn(name, F.col(_LOCAL_ID) + shift).drop(*local_ids)
+    ordered = df.orderBy(*order_by)
+    stored = materialize(ordered.withColumn(_LOCAL_ID, F.monotonically_increasing_id()))
+    partition = F.shiftright(_LOCAL_ID, _ROW_BITS).cast("int")
+    number = F.col(_LOCAL_ID).bitwiseAND(2**_ROW_BITS - 1) + (after + 1)
+    if len(stored.inputFiles()) > 1:
+        sizes = dict(stored.groupBy(partition).count().collect())
+        offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
+        number += F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]
+    return stored.withColumn(name, number).drop(_LOCAL_ID)
 
 
 def with_file_offsets(scan: DataFrame) -> DataFrame:
@@ -47,20 +48,14 @@ def with_file_offsets(scan: DataFrame) -> DataFrame:
 def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
     """Number rows from 1 by file path and then by place in the file, without sorting them."""
     stored = materialize(df)
+    splits = stored.groupBy(*_FILE_SPLIT).agg(
+        F.min(_LOCAL_ID).alias("first_id"), F.count("*").alias("size")
+    )
     # This window sees one row for each file split, not the records.
     earlier_rows = F.sum("size").over(Window.orderBy(*_FILE_SPLIT)) - F.col("size")
-    shifts = _runs(stored, _FILE_SPLIT).select(
-        *_FILE_SPLIT, (earlier_rows + 1 - F.col("first_id")).alias("_shift")
-    )
+    shifts = splits.select(*_FILE_SPLIT, (earlier_rows + 1 - F.col("first_id")).alias("_shift"))
     return (
         stored.join(materialize(shifts), _FILE_SPLIT)
         .withColumn(name, F.col(_LOCAL_ID) + F.col("_shift"))
         .drop(*_FILE_SPLIT, _LOCAL_ID, "_shift")
     )
-
-
-def _runs(stored: DataFrame, run_columns: Sequence[str]) -> DataFrame:
-    """The first local id and the size of each run of consecutively numbered rows."""
-    return stored.groupBy(*run_columns).agg(
-        F.min(_LOCAL_ID).alias("first_id"), F.count("*").alias("size")
-    )

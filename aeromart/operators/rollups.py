@@ -51,7 +51,7 @@ def roll_up(
     grouping_ids = [sum(bits[c] for c in columns if c not in grouped) for grouped in sets]
     label = map_values(F.grouping_id(), dict(zip(grouping_ids, levels)))
     rolled = cells.groupingSets(sets, *columns).agg(*aggregates, label.alias(label_column))
-    return rolled.select(label_column, *rolled.columns[:-1])
+    return rolled.selectExpr(label_column, *rolled.columns[:-1])
 
 
 def _grouping_bits(columns: Sequence[str]) -> dict[str, int]:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from aeromart.functions.numbers import ratio, total
 from aeromart.operators.itemsets import WEIGHT, item_count, item_list, item_text, subsets
 from aeromart.operators.ranking import top_per_group
+from aeromart.operators.sizing import broadcast_if_bounded
 
 RULE_FIGURES = ("support_count", "antecedent_count", "support", "confidence", "lift")
-MAX_BROADCAST_RULES = 50_000
 
 _ITEMSET = "_itemset"
 
@@ -197,8 +197,7 @@ class RuleMiner:
         return [F.desc(key) for key in ("lift", "confidence", "support", *items, "rhs")]
 
     def _bounded(self, df: DataFrame) -> DataFrame:
-        """Broadcast a frame that has at most ``max_rules`` rows, if that bound is small."""
-        return F.broadcast(df) if self.max_rules <= MAX_BROADCAST_RULES else df
+        return broadcast_if_bounded(df, self.max_rules)
 
 
 def _with_metrics(counts: DataFrame) -> DataFrame:

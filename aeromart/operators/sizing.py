@@ -1,6 +1,9 @@
 """Decisions that depend on how large an input is. They use file statistics and start no job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 50_000
 
 _SPREAD_BYTES_PER_TASK = 512 * 1024
 
@@ -20,6 +23,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return source_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
+    """Broadcast narrow rows that number ``max_rows`` at most, provided that this bound is small."""
+    return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     return spark._jconf.numShufflePartitions()

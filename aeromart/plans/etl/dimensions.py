@@ -10,6 +10,7 @@ from aeromart import schemas
 from aeromart import vocabulary as V
 from aeromart.functions.dates import calendar_parts
 from aeromart.functions.labels import passenger_business_key
+from aeromart.operators.barrier import settled
 from aeromart.operators.keyed import first_per_key
 from aeromart.operators.numbering import number_rows
 from aeromart.schemas import POSITION, Table
@@ -50,14 +51,14 @@ class Dimension:
     def new_members(self, records: DataFrame, standing: DataFrame | None = None) -> DataFrame:
         """The members that ``records`` add to ``standing``, with keys that follow its greatest.
 
-        The result is stored, and it holds the business key beside the table's columns.
+        The result is stored. It holds the business key, the surrogate key, and those of the
+        table's attributes that the records have.
         """
         derived = self.derived()
-        copied = [c for c in self.table.columns[1:] if c != self.business_key and c not in derived]
-        known = records.where(F.col(self.business_key).cast("string") != V.UNKNOWN_CODE)
-        members = first_per_key(
-            known.select(self.business_key, POSITION, *copied), self.business_key
-        )
+        wanted = {self.business_key, POSITION, *self.table.columns[1:]} - set(derived)
+        described = records.selectExpr(*[name for name in records.columns if name in wanted])
+        known = settled(described, self.business_key).where(_is_known(F.col(self.business_key)))
+        members = first_per_key(known, self.business_key)
         last_key = UNKNOWN_KEY
         if standing is not None:
             members = members.join(self.standing_keys(standing), self.business_key, "left_anti")
@@ -70,7 +71,7 @@ class Dimension:
         recover = self.stored_business_key
         business_key = recover() if recover else F.col(self.business_key)
         return (
-            standing.where(business_key.cast("string") != V.UNKNOWN_CODE)
+            standing.where(_is_known(business_key))
             .groupBy(business_key.alias(self.business_key))
             .agg(F.min(self.table.key).alias(self.table.key))
         )
@@ -82,7 +83,11 @@ class Dimension:
         unknown = literal_rows(members.sparkSession, [row], self.table.ddl)
         if standing is not None:
             unknown = unknown.join(standing.where(F.col(key) == UNKNOWN_KEY), key, "left_anti")
-        return unknown.unionByName(members.select(*self.table.columns))
+        return unknown.unionByName(members.selectExpr(*self.table.columns))
+
+
+def _is_known(business_key: Column) -> Column:
+    return business_key.cast("string") != V.UNKNOWN_CODE
 
 
 def _stored_airport_key() -> Column:

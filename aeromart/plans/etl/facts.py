@@ -2,22 +2,32 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from aeromart.concurrency import for_each
+from aeromart.concurrency import together
 from aeromart.functions.text import or_default
 from aeromart.operators.joins import join_lookup
+from aeromart.operators.keyed import tally
 from aeromart.operators.numbering import number_rows
+from aeromart.plans.etl import dimensions
 from aeromart.plans.etl.dimensions import ALL_DIMENSIONS, UNKNOWN_KEY, Dimension, greatest_key
 from aeromart.plans.etl.staging import with_measures
 from aeromart.plans.star import Star
-from aeromart.schemas import FACT, POSITION, Table
+from aeromart.schemas import FACT, POSITION
+from aeromart.sources.scratch import materialize
+
+TRACEABLE_FACT_COLUMNS = (FACT.key, POSITION, *FACT.columns[1:])
+"""The fact table's columns, and the position of the record that a fact came from."""
+
+_KEY_COLUMNS = (POSITION, *[dimension.business_key for dimension in ALL_DIMENSIONS])
+_PLACES = (dimensions.COUNTRIES, dimensions.REGIONS, dimensions.AIRPORTS)
 
 
 @dataclass(frozen=True)
 class StarRows:
-    """The rows that one delivery contributes. The facts still carry their source position."""
+    """The members and the traceable facts that one delivery contributes."""
 
     members: Mapping[Dimension, DataFrame]
     facts: DataFrame
@@ -29,33 +39,55 @@ class StarRows:
         return Star(tables.__getitem__)
 
 
-def with_fact_ids(records: DataFrame, standing: Star | None = None) -> DataFrame:
-    """Store the records with gap-free fact ids in source order, after any standing ones."""
-    last_id = greatest_key(standing.fact, FACT.key) if standing else 0
-    return number_rows(records, [POSITION], FACT.key, after=last_id)
+def star_rows(records: DataFrame, standing: Star | None = None) -> StarRows:
+    """Derive new members and facts from integrated records, which should be stored.
 
+    Fact ids and new surrogate keys follow those of ``standing`` without gaps, in source order. A
+    business key that it already knows keeps its surrogate key.
+    """
+    candidates = {dimension: _candidates(records, dimension) for dimension in ALL_DIMENSIONS}
+    return _assign_keys(records.select(*_KEY_COLUMNS), candidates, standing)
 
-def star_rows(records: DataFrame, standing: Star | None = None) -> StarRows:
-    """Derive new members and facts from integrated records that went through ``with_fact_ids``.
 
-    A business key that ``standing`` already knows keeps its surrogate key.
+def fact_table(records: DataFrame) -> DataFrame:
+    """Just the facts of a new warehouse, which take nothing but the records' business keys."""
+    keys = materialize(records.select(*_KEY_COLUMNS))
+    candidates = {d: keys.select(POSITION, d.business_key) for d in ALL_DIMENSIONS}
+    return _assign_keys(keys, candidates, standing=None).facts.drop(POSITION)
+
+
+def _candidates(records: DataFrame, dimension: Dimension) -> DataFrame:
+    """The records that could be a member's first.
+
+    Picking first records takes a sort. A place is described in few ways, so it is much cheaper to
+    hash its records down to those beforehand. Passengers recur too seldom for that to pay.
     """
+    if dimension not in _PLACES:
+        return records
+    return tally(records, *dict.fromkeys([dimension.business_key, *dimension.table.columns[1:]]))
+
 
-    def stored(table: Table) -> DataFrame | None:
-        return standing.table(table) if standing else None
+def _assign_keys(
+    business_keys: DataFrame, candidates: Mapping[Dimension, DataFrame], standing: Star | None
+) -> StarRows:
+    def number_facts() -> DataFrame:
+        last_id = greatest_key(standing.fact, FACT.key) if standing else 0
+        return with_measures(number_rows(business_keys, [POSITION], FACT.key, after=last_id))
 
     def new_members(dimension: Dimension) -> DataFrame:
-        return dimension.new_members(records, stored(dimension.table))
+        stored = standing.table(dimension.table) if standing else None
+        return dimension.new_members(candidates[dimension], stored)
 
-    members = dict(zip(ALL_DIMENSIONS, for_each(records.sparkSession, new_members, ALL_DIMENSIONS)))
-    facts = with_measures(records.select(FACT.key, POSITION, *[d.business_key for d in members]))
-    for dimension, added in members.items():
-        keys = added.select(dimension.business_key, dimension.table.key)
+    facts, *added = together(
+        business_keys.sparkSession, number_facts, *[partial(new_members, d) for d in candidates]
+    )
+    members = dict(zip(candidates, added))
+    for dimension, rows in members.items():
+        keys = rows.select(dimension.business_key, dimension.table.key)
         if standing:
-            keys = keys.unionByName(dimension.standing_keys(stored(dimension.table)))
+            keys = keys.unionByName(dimension.standing_keys(standing.table(dimension.table)))
         facts = join_lookup(
-            facts, keys, dimension.business_key, spread_by=POSITION, keys_from=records
+            facts, keys, dimension.business_key, spread_by=POSITION, keys_from=business_keys
         )
     defaults = {d.table.key: or_default(d.table.key, UNKNOWN_KEY) for d in members}
-    facts = facts.withColumns(defaults).select(FACT.key, POSITION, *FACT.columns[1:])
-    return StarRows(members, facts)
+    return StarRows(members, facts.withColumns(defaults).selectExpr(*TRACEABLE_FACT_COLUMNS))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aeromart import vocabulary as V
 from aeromart.functions.text import or_default
+from aeromart.operators.barrier import split_generated_code
 from aeromart.operators.joins import join_lookup
 from aeromart.operators.keyed import last_per_key
 from aeromart.operators.sizing import use_all_cores
@@ -170,3 +171,20 @@ def match_delivery(delivery: Delivery) -> DataFrame:
 def integrate(delivery: Delivery) -> DataFrame:
     """One integrated record for each of a delivery's flight records."""
     return integrated_records(match_delivery(delivery))
+
+
+def business_keys(delivery: Delivery) -> DataFrame:
+    """Each flight record's position and six business keys, with no other column cleaned."""
+    flights = use_all_cores(delivery.flights, POSITION)
+    own_keys = [POSITION, "passenger_lookup_key", "full_date", "flight_status"]
+    cleaned = (
+        staging.with_passenger(flights)
+        .transform(staging.with_departure_date)
+        .transform(staging.with_status)
+        .select(*own_keys, *staging.STATED_AIRPORT_COLUMNS)
+        .transform(split_generated_code)
+        .transform(staging.with_stated_airport)
+    )
+    matched = Lookups.from_delivery(delivery, with_navaids=False).match(cleaned)
+    resolved = matched.withColumns({**airport_attributes(), **geography_attributes()})
+    return resolved.select(*own_keys, "airport_lookup_key", "region_code", "country_code")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aeromart.operators.keyed import last_per_key, tally
 from aeromart.operators.sizing import use_all_cores
 from aeromart.plans.etl import dimensions, integration, staging
-from aeromart.plans.etl.facts import star_rows, with_fact_ids
+from aeromart.plans.etl.facts import fact_table
 from aeromart.plans.etl.integration import Lookups
 from aeromart.plans.etl.navaids import profile_navaids
 from aeromart.schemas import DATE, POSITION
@@ -137,8 +137,7 @@ def build_dim_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: six surrogate keys and four measures for every flight record."""
-    records = with_fact_ids(integrate_flight_records(spark, data_dir))
-    return star_rows(records).facts.drop(POSITION)
+    return fact_table(integration.business_keys(Delivery.from_folder(spark, data_dir)))
 
 
 def _stated_airports(delivery: Delivery) -> DataFrame:

@@ -12,6 +12,7 @@ from aeromart.functions import labels
 from aeromart.functions.dates import calendar_parts, parse_date
 from aeromart.functions.numbers import bounded_int
 from aeromart.functions.text import tidy, tidy_code
+from aeromart.operators.barrier import split_generated_code
 from aeromart.schemas import POSITION
 
 INVALID_DATE = "invalid"
@@ -28,9 +29,9 @@ STATED_AIRPORT_COLUMNS = (
 
 def with_passenger(flights: DataFrame) -> DataFrame:
     """Clean the passenger's columns; add ``age_group`` and ``passenger_lookup_key``."""
-    tidied = {name: tidy(name) for name in ("passenger_id", "first_name", "last_name", "age")}
+    tidied = {c: tidy(c) for c in ("passenger_id", "first_name", "last_name", "gender", "age")}
     conformed = {
-        "gender": labels.gender_label(tidy("gender")),
+        "gender": labels.gender_label("gender"),
         "age": bounded_int(F.col("age"), V.MIN_AGE, V.MAX_AGE),
         "nationality": tidy("nationality", V.UNKNOWN),
         "passenger_lookup_key": labels.passenger_business_key(),
@@ -55,7 +56,7 @@ def with_departure_date(flights: DataFrame, *, strict: bool = False) -> DataFram
         .otherwise("ok")
     )
     return (
-        flights.withColumn("departure_date", tidy(text))
+        flights.withColumn("departure_date", tidy("departure_date"))
         .withColumn("full_date", date)
         .withColumns({"date_state": state, **calendar_parts("full_date")})
     )
@@ -96,11 +97,13 @@ def with_measures(flights: DataFrame) -> DataFrame:
 def clean_flights(flights: DataFrame) -> DataFrame:
     """Clean every part of the raw flight records."""
     return (
-        flights.withColumns({name: tidy(name) for name in ("continents", "pilot_name")})
-        .transform(with_passenger)
+        with_passenger(flights)
+        .transform(split_generated_code)
+        .withColumns({name: tidy(name) for name in ("continents", "pilot_name")})
         .transform(with_departure_date)
-        .transform(with_stated_airport)
         .transform(with_status)
+        .transform(split_generated_code)
+        .transform(with_stated_airport)
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.operators import itemsets
+from aeromart.operators import frequent, itemsets
 from aeromart.operators.rules import RULE_FIGURES, baseline
 from aeromart.plans.mining import baskets, evaluation
 from aeromart.plans.mining.baskets import STATUS_MINER, TARGET
@@ -98,8 +98,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All frequent combinations of eleven attributes, of any size, with the closed ones marked."""
     attributes = ITEMSET_ATTRIBUTES
     patterns = baskets.star_patterns(Star.from_folder(spark, data_dir), attributes)
-    frequent = itemsets.frequent_itemsets(patterns, attributes, STATUS_MINER.min_support)
-    return itemsets.with_closed_flag(frequent, attributes).select(
+    found = frequent.frequent_itemsets(patterns, attributes, STATUS_MINER.min_support)
+    return frequent.with_closed_flag(found, attributes).select(
         itemsets.item_text(attributes).alias("itemset"),
         itemsets.item_count(attributes).alias("item_count"),
         "support_count",

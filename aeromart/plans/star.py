@@ -40,12 +40,12 @@ _PLACES = (AIRPORT, COUNTRY, REGION)
 
 def fact_measures() -> list[Column]:
     """Aggregates that sum fact rows into the measures."""
-    return [F.sum(column).alias(measure) for measure, column in MEASURES.items()]
+    return [F.expr(f"sum({column}) AS {measure}") for measure, column in MEASURES.items()]
 
 
 def summed_measures() -> list[Column]:
     """Aggregates that add up partial sums of the measures."""
-    return [F.sum(measure).alias(measure) for measure in MEASURES]
+    return [F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES]
 
 
 def disruptions() -> Column:
@@ -90,10 +90,10 @@ class Star:
         for dimension in _JOIN_ORDER:
             attributes = [column for column in columns if owner(column) is dimension]
             if attributes or dimension in require:
-                members = self.table(dimension).select(dimension.key, *attributes)
+                members = self.table(dimension).selectExpr(dimension.key, *attributes)
                 how = "inner" if attributes else "left_semi"
                 facts = self._join(facts, members, dimension, how)
-        return facts.select(*columns)
+        return facts.selectExpr(*columns)
 
     def totals(self, grain: Sequence[str]) -> DataFrame:
         """Partial sums of the measures over the complete facts, labelled with ``grain``.
@@ -116,7 +116,7 @@ class Star:
         def part(grain: Sequence[str]) -> DataFrame:
             keys = _grouping_columns(grain)
             rows = sums.where(F.col("key_set") == key_sets.index(keys))
-            return self._named(rows.select(*keys, *MEASURES), grain)
+            return self._named(rows.selectExpr(*keys, *MEASURES), grain)
 
         return [part(grain) for grain in grains]
 
@@ -141,9 +141,9 @@ class Star:
         for dimension in DIMENSIONS:
             if dimension.key in sums.columns:
                 labels = [c for c in grain if owner(c) is dimension and c not in sums.columns]
-                members = self.table(dimension).select(dimension.key, *labels)
+                members = self.table(dimension).selectExpr(dimension.key, *labels)
                 sums = sums.join(members, dimension.key)
-        return sums.select(*grain, *MEASURES)
+        return sums.selectExpr(*grain, *MEASURES)
 
 
 def _grouping_columns(grain: Sequence[str]) -> tuple[str, ...]:

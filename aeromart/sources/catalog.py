@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aeromart.functions.text import quote_text
 from aeromart.sources import files
 
 
@@ -27,7 +28,7 @@ class CatalogSchema:
         self._name = ".".join(map(_quote_name, name.split(".")))
         self._location = location and files.qualified(spark, location)
         self._format = table_format
-        where = f"LOCATION {_quote_text(self._location)}" if location else ""
+        where = f"LOCATION {quote_text(self._location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._name} {where}")
 
     def save(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -69,7 +70,3 @@ class CatalogSchema:
 
 def _quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def _quote_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

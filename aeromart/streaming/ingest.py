@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aeromart.operators.barrier import settled
 from aeromart.plans.etl import staging
 from aeromart.plans.etl.integration import Lookups, integrated_records
 from aeromart.sources.scratch import materialize
@@ -28,7 +29,7 @@ def ingest_flights(
         matched = lookups.match(staging.clean_flights(batch))
         change.append(INTEGRATED_RECORDS, integrated_records(matched, "received_at"))
         dated = staging.with_departure_date(batch.withColumn("raw", F.struct(*batch.columns)))
-        unreadable = dated.where(F.col("date_state") == staging.INVALID_DATE)
+        unreadable = settled(dated, "date_state").where(F.col("date_state") == staging.INVALID_DATE)
         change.append(UNREADABLE_DATES, unreadable.select("raw.*"))
 
     return start_on_store(flights, INTEGRATED_RECORDS, store, append, interval)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeromart import vocabulary as V
+from aeromart.operators.barrier import settled
 from aeromart.operators.keyed import first_per_key
 from aeromart.operators.numbering import number_rows
 from aeromart.plans.etl.dimensions import PASSENGERS, greatest_key
@@ -43,7 +44,7 @@ def grow_passenger_dimension(
             change.replace(LIVE_PASSENGERS, _folded(change.read(LIVE_PASSENGERS)))
 
     records = (
-        with_passenger(flights)
+        settled(with_passenger(flights), _BUSINESS_KEY)
         .where(F.col(_BUSINESS_KEY) != V.UNKNOWN_CODE)
         .selectExpr(
             _BUSINESS_KEY,

@@ -34,6 +34,14 @@ STATUS_SPELLINGS = {
     "canceled": CANCELLED,
 }
 
+# The usual genders by their lower-cased spelling. Any other text is title-cased.
+GENDER_SPELLINGS = {"male": "Male", "female": "Female"}
+
+# Month names are English whatever the locale.
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+
 # Plausible passenger ages, and the age groups by their lowest age.
 MIN_AGE = 0
 MAX_AGE = 120
