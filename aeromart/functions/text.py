@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"
 _CASED_LETTER_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 _WORD_MARK = "\t "
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
 
 
 def or_default(column: Column | str, default: object) -> Column:
@@ -42,8 +43,8 @@ def map_values(column: Column | str, mapping: Mapping[str | int, str | int]) ->
 
 
 def quote_text(text: str) -> str:
-    """Write text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Write text as a Spark SQL string literal, safe from ``${...}`` substitution too."""
+    return "'" + text.translate(_SQL_ESCAPES) + "'"
 
 
 # Plans use the expressions above dozens of times. Written as SQL, each takes one call into the

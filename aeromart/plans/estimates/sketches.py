@@ -12,6 +12,7 @@ from aeromart.operators.rollups import hierarchy, level_columns, roll_up
 from aeromart.operators.rules import RuleMiner
 from aeromart.plans.mining.baskets import STATUS_MINER, star_patterns
 from aeromart.plans.star import Star
+from aeromart.sources.scratch import checkpoint
 
 # 2^13 registers give distinct counts a standard error of about 1.2%.
 HLL_PRECISION = 13
@@ -57,26 +58,26 @@ def busiest_codes(flights: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The departure codes that hold about ``min_share`` or more of the raw records with a code.
 
     Every task fills one fixed-size frequent-items sketch, so the long tail of codes is never
-    shuffled. The sketches merge in two steps, lest one task should receive them all.
+    shuffled. The sketches merge in groups, so that no task receives them all, and the groups'
+    counters are added up.
     """
     codes = flights.select(
         tidy_code("arrival_airport").alias("code"),
         F.pmod(F.spark_partition_id(), SKETCH_MERGE_GROUPS).alias("merge_group"),
     )
-    sketches = codes.groupBy("merge_group").agg(
-        F.count("code").alias("records"),
-        F.expr(f"approx_top_k_accumulate(code, {TRACKED_CODES})").alias("sketch"),
+    sketches = checkpoint(
+        codes.groupBy("merge_group").agg(
+            F.count("code").alias("records"),
+            F.expr(f"approx_top_k(code, {TRACKED_CODES}, {TRACKED_CODES})").alias("counters"),
+        )
     )
-    merged = sketches.agg(
-        F.sum("records").alias("records"),
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_CODES})").alias("sketch"),
-    )
-    # No more than 1 / min_share codes can qualify, and null may take one more place.
-    places = math.ceil(1 / min_share) + 1
+    floor = sketches.agg(F.sum("records") * min_share).scalar()
     return (
-        merged.selectExpr("records", f"inline(approx_top_k_estimate(sketch, {places}))")
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("records") * min_share))
-        .selectExpr("item AS departure_airport_code", "count AS records_estimate")
+        sketches.select(F.inline("counters"))
+        .where(F.col("item").isNotNull())
+        .groupBy(F.col("item").alias("departure_airport_code"))
+        .agg(F.sum("count").alias("records_estimate"))
+        .where(F.col("records_estimate") >= floor)
     )
 
 

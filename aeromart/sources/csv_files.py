@@ -17,12 +17,13 @@ from aeromart.schemas import to_ddl
 from aeromart.sources import files
 from aeromart.sources.literals import literal_rows
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -70,7 +71,8 @@ def read_by_header(
 
     Headers match whatever their case and punctuation, so ``Passenger ID`` fills
     ``passenger_id``. Files may differ in layout; a column that a file lacks is null, and other
-    columns are ignored. Undecodable bytes become U+FFFD.
+    columns are ignored. Undecodable bytes become U+FFFD. In a file whose lines end in CRLF,
+    Spark also reads a CRLF within a value as LF.
 
     ``position`` names the column that gives the records their order. If the files lack it,
     records are numbered by file name and then by place in the file.

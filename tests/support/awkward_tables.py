@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from aeromart import schemas
 from aeromart.schemas import Table
 
-PADDING = ["", "", "", "", " ", "\t", "\r\n", "\r", " ", "  ", "　", "\u0085"]
+PADDING = ["", "", "", "", " ", "\t", "\r\n", "\r", " ", "  ", "\u3000", "\u0085"]
 NAMES = [
     "Ash Field",
     "ash  field",
