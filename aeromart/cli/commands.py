@@ -12,6 +12,7 @@ from aeromart.jobs import cubes, incremental, load, mining, time_cube
 from aeromart.jobs.end_to_end import RawToReports, RunSettings
 from aeromart.jobs.etl import run_etl
 from aeromart.jobs.publish import publish_star
+from aeromart.plans.cubes.analysis_view import VIEW_NAME
 from aeromart.plans.cubes.reconciliation import level_totals
 from aeromart.plans.etl.integration import Lookups
 from aeromart.queries import QUERIES
@@ -28,7 +29,7 @@ _COMMANDS: dict[Command, tuple[Options, ...]] = {}
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("aeromart", description="Build and analyse a flight warehouse on Spark.")
+    parser = ArgumentParser("aeromart", description="Build and analyse a flight warehouse.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, option_groups in _COMMANDS.items():
         subparser = subcommands.add_parser(
@@ -107,8 +108,8 @@ def load_checked(spark: SparkSession, arguments: Namespace) -> DataFrame:
 )
 def publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Publish a star to a SQL database with enforced keys and indexed foreign keys."""
-    lines = files.read_text(spark, arguments.properties).splitlines() if arguments.properties else []
-    properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    text = files.read_text(spark, arguments.properties) if arguments.properties else ""
+    properties = dict(line.split("=", 1) for line in text.splitlines() if "=" in line)
     database = SqlDatabase(spark, arguments.url, properties, arguments.max_connections)
     return publish_star(options.open_star(spark, arguments), database)
 
@@ -126,7 +127,19 @@ def questions(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return cubes.export_answers(stored, arguments.output, options.report_settings(arguments))
 
 
-@_command(options.delivery, options.output, options.mining, options.top_rules, options.byte_order_mark)
+@_command(option("statement", help="a Spark SQL query"), options.schema)
+def sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Ask an ad-hoc question of a schema's star, cubes and analysis view."""
+    schema = options.open_schema(spark, arguments)
+    schema.use()
+    if not schema.has(VIEW_NAME):
+        cubes.define_analysis_view(schema)
+    return spark.sql(arguments.statement)
+
+
+@_command(
+    options.delivery, options.output, options.mining, options.top_rules, options.byte_order_mark
+)
 def mine(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Mine flight-status rules from a delivery."""
     delivery = options.delivery_files(arguments).open(spark)
@@ -158,7 +171,7 @@ def append(spark: SparkSession, arguments: Namespace) -> DataFrame:
     delivery = options.delivery_files(arguments).open(spark)
     store = TableStore(spark, arguments.store)
     facts = incremental.append_delivery(store, delivery, arguments.delivery_id)
-    return facts.selectExpr("count(*) AS facts", "min(fact_id) AS first_id", "max(fact_id) AS last_id")
+    return facts.selectExpr("count(*) AS facts", "max(fact_id) AS last_fact_id")
 
 
 @_command(options.delivery, options.store)
@@ -224,6 +237,22 @@ def stream_rules(spark: SparkSession, arguments: Namespace) -> None:
     rules.maintain_status_rules(facts, star, store, miner, arguments.interval).awaitTermination()
 
 
+@_command(option("table", help="a table of the store"), options.store)
+def show(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show the current rows of a table in a store."""
+    store = TableStore(spark, arguments.store)
+    if arguments.table == passengers.LIVE_PASSENGERS:
+        return passengers.read_passengers(store)
+    return store.read(arguments.table)
+
+
+@_command(options.store)
+def list_unused(spark: SparkSession, arguments: Namespace) -> None:
+    """List the folders of a store that its current tables no longer use."""
+    for folder in TableStore(spark, arguments.store).unused_folders():
+        print(folder)
+
+
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     parser.add_argument("--data", required=True, help="folder with raw_*.parquet and dw_*.parquet")

@@ -30,7 +30,9 @@ def key_value(text: str) -> tuple[str, str]:
 
 
 def pairs(flag: str, metavar: str, description: str) -> Options:
-    return option(flag, type=key_value, action="append", default=[], metavar=metavar, help=description)
+    return option(
+        flag, type=key_value, action="append", default=[], metavar=metavar, help=description
+    )
 
 
 output = option("--output", required=True, help="folder to write to")
@@ -53,7 +55,7 @@ def delivery(parser: ArgumentParser) -> None:
     group.add_argument("--input-format", choices=SOURCE_FORMATS, default="parquet")
     pairs("--source", "NAME=PATH", "another place for one source, such as flights")(group)
     group.add_argument(
-        "--single-line", action="store_true", help="no CSV value has a line break: split large files"
+        "--single-line", action="store_true", help="CSV values hold no line breaks: split files"
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -21,7 +22,10 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     A failure is raised only after all calls have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [call.result() for call in calls]
 
 

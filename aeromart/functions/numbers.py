@@ -1,6 +1,7 @@
 """Numbers read from text, bands and ratios."""
 
 from collections.abc import Mapping
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ def rate(part: Column | str, whole: Column | str) -> Column:
     return F.round(ratio(part, whole), RATE_DECIMALS)
 
 
+def wilson_interval(hits: Column, trials: Column, level: float) -> tuple[Column, Column]:
+    """The two-sided Wilson score interval for the true rate behind ``hits`` in ``trials``."""
+    z = NormalDist().inv_cdf((1 + level) / 2)
+    centre = hits + z**2 / 2
+    spread = z * F.sqrt(ratio(hits, trials) * (trials - hits) + z**2 / 4)
+    return (centre - spread) / (trials + z**2), (centre + spread) / (trials + z**2)
+
+
 def total(column: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``, and 0 if there are none."""
     value = F.col(column) if isinstance(column, str) else column

@@ -17,13 +17,18 @@ from aeromart.sources.csv_files import read_export, write_report
 from aeromart.sources.files import join_path
 
 
+def define_analysis_view(schema: CatalogSchema) -> None:
+    """Create or replace ``analysis_base`` over the schema's star."""
+    schema.create_view(VIEW_NAME, view_query(schema.identifier))
+
+
 def refresh_cubes(schema: CatalogSchema) -> dict[Cube, DataFrame]:
     """Define the analysis view on the schema's star, and replace all four cubes beside it.
 
     A cube is partitioned by level and sorted along its hierarchy within files, so a report reads
     only its level and skips most of that when it filters on a place or a period.
     """
-    schema.create_view(VIEW_NAME, view_query(schema.identifier))
+    define_analysis_view(schema)
     cubes = build_all_cubes(catalog_star(schema))
 
     def save(cube: Cube) -> None:

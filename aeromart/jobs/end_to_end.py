@@ -19,6 +19,7 @@ from aeromart.plans.reports.questions import DISRUPTION_RATES, ReportSettings
 from aeromart.sources import files
 from aeromart.sources.catalog import CatalogSchema
 from aeromart.sources.delivery import DeliveryFiles
+from aeromart.sources.scratch import scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -60,7 +61,8 @@ class RawToReports:
                 _log.info("Stage %s has already finished.", stage.__name__)
                 continue
             _log.info("Running stage %s.", stage.__name__)
-            stage()
+            with scratch_scope(self._spark):
+                stage()
             files.create_text(self._spark, marker, "finished")
         cube = self._schema.read(DISRUPTION_RATES.cube.name)
         return DISRUPTION_RATES.from_cube(cube, self._settings.reports)

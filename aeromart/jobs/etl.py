@@ -27,6 +27,7 @@ SUMMARY = "summary"
 STAGED_FLIGHTS = "stg_airline"
 CLEANED_RECORDS = "cleaned_flight_records"
 
+_UNUSED_COLUMNS = ("received_at", "day_of_month", "month_name")
 _log = logging.getLogger(__name__)
 
 
@@ -44,7 +45,7 @@ def run_etl(
     """
     spark = delivery.flights.sparkSession
     # Flights are cleaned and matched once. Every table at flight grain is cut from this copy.
-    matched = materialize(match_delivery(delivery))
+    matched = materialize(match_delivery(delivery).drop(*_UNUSED_COLUMNS))
     records = integrated_records(matched)
     _report_unreadable_dates(matched, join_path(output, "unreadable_dates"), strict_dates)
 

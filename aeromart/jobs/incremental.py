@@ -12,7 +12,7 @@ from aeromart import vocabulary as V
 from aeromart.concurrency import for_each
 from aeromart.errors import DataQualityError
 from aeromart.functions.text import or_default, tidy, tidy_code
-from aeromart.operators.joins import join_lookup
+from aeromart.operators.joins import join_lookup, without_keys
 from aeromart.operators.keyed import last_per_key
 from aeromart.operators.numbering import number_rows
 from aeromart.operators.sizing import use_all_cores
@@ -24,7 +24,7 @@ from aeromart.plans.quality.star_audits import check_foreign_keys
 from aeromart.plans.star import Star
 from aeromart.schemas import AIRPORT, FACT, PASSENGER, POSITION, STAR_TABLES, Table
 from aeromart.sources.delivery import Delivery
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import materialize, scratch_scope
 from aeromart.sources.store import Snapshot, TableStore
 
 DELIVERY_ID = "delivery_id"
@@ -81,10 +81,10 @@ def upsert_airports(store: TableStore, airports: DataFrame) -> DataFrame:
     since no flight could refer to it otherwise. Returns the changed members with their
     ``action``: updated or inserted.
     """
-    listings = _latest_by_ident(airports)
+    listings = materialize(_latest_by_ident(airports))
     with store.change() as change:
         standing = change.read(AIRPORT.name)
-        changed = materialize(_updates(standing, listings).unionByName(_inserts(standing, listings)))
+        changed = materialize(_updates(standing, listings).union(_inserts(standing, listings)))
         if not changed.isEmpty():
             untouched = standing.join(changed, AIRPORT.key, "left_anti")
             change.replace(AIRPORT.name, untouched.unionByName(changed.drop("action")))
@@ -103,13 +103,13 @@ def append_delivery(store: TableStore, delivery: Delivery, delivery_id: str) ->
         return facts.select(*TRACEABLE_FACT_COLUMNS)
 
     record_count = delivery.flights.count()
-    with store.change() as change:
+    with scratch_scope(store.spark), store.change() as change:
         if is_pending(change, delivery_id, record_count):
             standing = stored_star(store.snapshot())
             added = star_rows(materialize(integrate(delivery)), standing)
             tables = {
-                dimension.table: dimension.with_unknown_member(rows, standing.table(dimension.table))
-                for dimension, rows in added.members.items()
+                d.table: d.with_unknown_member(rows, standing.table(d.table))
+                for d, rows in added.members.items()
             }
             for_each(store.spark, lambda table: change.append(table.name, tables[table]), tables)
             change.append(FACT.name, added.facts.withColumn(DELIVERY_ID, F.lit(delivery_id)))
@@ -146,12 +146,12 @@ def _updates(standing: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _inserts(standing: DataFrame, listings: DataFrame) -> DataFrame:
-    new = listings.where(F.col("departure_airport_code").isNotNull()).join(
-        standing.select("airport_ident").distinct(), "airport_ident", "left_anti"
-    )
+    coded = listings.where(F.col("departure_airport_code").isNotNull())
+    new = without_keys(coded, standing.select("airport_ident").distinct(), "airport_ident")
     defaults = {
         name: or_default(name, value) if name in new.columns else F.lit(value)
         for name, value in AIRPORTS.unknown_member.items()
     }
     numbered = number_rows(new, [POSITION], AIRPORT.key, after=greatest_key(standing, AIRPORT.key))
-    return numbered.withColumns(defaults).select(*AIRPORT.columns, F.lit("inserted").alias("action"))
+    members = numbered.withColumns(defaults)
+    return members.select(*AIRPORT.columns, F.lit("inserted").alias("action"))

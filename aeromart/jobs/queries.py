@@ -68,7 +68,8 @@ def upsert_airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the airport dimension from the listings; what happened to each member."""
     store = _stored_copy(spark, data_dir, AIRPORT)
     changed = incremental.upsert_airports(store, Delivery.from_folder(spark, data_dir).airports)
-    members = store.read(AIRPORT.name).join(changed.select(AIRPORT.key, "action"), AIRPORT.key, "left")
+    actions = changed.select(AIRPORT.key, "action")
+    members = store.read(AIRPORT.name).join(actions, AIRPORT.key, "left")
     action = or_default("action", "unchanged").alias("action")
     return members.select(AIRPORT.key, "airport_ident", *incremental.REFRESHED_COLUMNS, action)
 

@@ -43,8 +43,8 @@ class _Block:
 
     def unpack(self) -> list[str]:
         return [
-            f"get({values}, int(shiftright({self.column}, {shift}) & {_FIELD}) - 1) AS `{attribute}`"
-            for attribute, values, shift in self._fields()
+            f"get({values}, int(shiftright({self.column}, {shift}) & {_FIELD}) - 1) AS `{name}`"
+            for name, values, shift in self._fields()
         ]
 
     def expand(self, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.barrier import settled
 from aeromart.operators.sizing import fits_broadcast, shuffle_width
 
 MAX_HOT_KEYS = 100
@@ -44,6 +45,15 @@ def join_lookup(
     return scattered.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def without_keys(reduced: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``known``. Both sides have one row per key.
+
+    Spark would move a plain anti join below the aggregate that made ``reduced``, and so send all
+    the detail rows of a hot key to one task.
+    """
+    return settled(reduced, key).join(known, key, "left_anti")
+
+
 def _frequent_key_hashes(rows: DataFrame, key: str, spread_by: str) -> list[int]:
     """Hashes stand in for the keys, so null, long and composite keys need no special care."""
     # Sampling by a hash is a filter, which Spark applies before the joins that lead to ``rows``.

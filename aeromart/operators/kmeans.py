@@ -70,7 +70,9 @@ def _nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _farthest_point(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> Centre:
+def _farthest_point(
+    points: DataFrame, features: Sequence[str], centres: Sequence[Centre]
+) -> Centre:
     gap = F.array_min(_squared_distances(features, centres))
     return tuple(points.select(*features).orderBy(gap.desc(), *features).first())
 

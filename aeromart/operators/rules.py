@@ -25,8 +25,10 @@ def baseline(patterns: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """For each target value its ``rhs_count``, beside the ``basket_count`` of its group."""
     counts = patterns.groupBy(*group, "rhs").agg(F.sum(WEIGHT).alias("rhs_count"))
     if group:
-        return counts.withColumn("basket_count", F.sum("rhs_count").over(Window.partitionBy(*group)))
-    return counts.withColumn("basket_count", counts.agg(F.sum("rhs_count")).scalar())
+        basket_count = F.sum("rhs_count").over(Window.partitionBy(*group))
+    else:
+        basket_count = counts.agg(F.sum("rhs_count")).scalar()
+    return counts.withColumn("basket_count", basket_count)
 
 
 @dataclass(frozen=True)

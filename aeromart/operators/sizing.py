@@ -1,11 +1,16 @@
-"""Decisions that depend on how large an input is. They use file statistics and start no job."""
+"""Decisions that depend on how large an input is."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 50_000
 
-_SPREAD_BYTES_PER_TASK = 512 * 1024
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+_SPREAD_BYTES_PER_TASK = 2**19
+_SPREAD_MAX_BYTES = 2**29
+_UNSPLIT_FILE_BYTES = 2**23
 
 
 def source_bytes(df: DataFrame) -> int:
@@ -20,7 +25,9 @@ def source_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the sources of ``df`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return source_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return source_bytes(df) <= int(amount) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
@@ -30,20 +37,21 @@ def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
-    return spark._jconf.numShufflePartitions()
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(df: DataFrame, unique_column: str) -> DataFrame:
-    """Spread an input of only a few blocks over the cores, ahead of costly work on each row.
+def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a small input over the cores, ahead of costly work on each row.
 
-    An input that keeps half of the cores busy by itself is left alone, so a large table is
-    never shuffled for this.
+    A Parquet row group is read by one task, so a small table may leave most cores idle. An input
+    that keeps half of them busy is left alone, and a large table is never shuffled for this.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = source_bytes(df)
-    blocks = size // spark._jconf.filesMaxPartitionBytes()
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    if 2 * blocks >= tasks or 2 * len(df.inputFiles()) >= tasks:
-        return df
-    return df.repartition(tasks, unique_column)
+    size = source_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
+    if size > _SPREAD_MAX_BYTES or 2 * max(1, len(scan.inputFiles())) >= tasks:
+        return scan
+    if size > _UNSPLIT_FILE_BYTES:
+        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+        if 2 * busy_tasks >= tasks:
+            return scan
+    return scan.repartition(tasks, unique_column)

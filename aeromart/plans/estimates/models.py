@@ -32,7 +32,7 @@ def status_probabilities(
     of features. In a second pass the latest year's flights look their combination up.
     """
     records = basket_records(star, "fact_id", "year", *features)
-    records = records.where(F.col(TARGET).isin(*V.STANDARD_STATUSES))
+    records = star.for_reuse(records.where(F.col(TARGET).isin(*V.STANDARD_STATUSES)))
     by_year = checkpoint(records.groupBy("year", *features, TARGET).count())
     is_latest = F.col("year") == by_year.agg(F.max("year")).first()[0]
 

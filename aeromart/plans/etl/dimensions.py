@@ -11,6 +11,7 @@ from aeromart import vocabulary as V
 from aeromart.functions.dates import calendar_parts
 from aeromart.functions.labels import passenger_business_key
 from aeromart.operators.barrier import settled
+from aeromart.operators.joins import without_keys
 from aeromart.operators.keyed import first_per_key
 from aeromart.operators.numbering import number_rows
 from aeromart.schemas import POSITION, Table
@@ -61,7 +62,7 @@ class Dimension:
         members = first_per_key(known, self.business_key)
         last_key = UNKNOWN_KEY
         if standing is not None:
-            members = members.join(self.standing_keys(standing), self.business_key, "left_anti")
+            members = without_keys(members, self.standing_keys(standing), self.business_key)
             last_key = greatest_key(standing, self.table.key)
         numbered = number_rows(members, [POSITION], self.table.key, after=last_key)
         return numbered.withColumns(derived) if derived else numbered
@@ -76,7 +77,9 @@ class Dimension:
             .agg(F.min(self.table.key).alias(self.table.key))
         )
 
-    def with_unknown_member(self, members: DataFrame, standing: DataFrame | None = None) -> DataFrame:
+    def with_unknown_member(
+        self, members: DataFrame, standing: DataFrame | None = None
+    ) -> DataFrame:
         """The members in table layout, plus the unknown member unless ``standing`` has it."""
         key = self.table.key
         row = {key: UNKNOWN_KEY, **self.unknown_member}

@@ -68,9 +68,11 @@ def with_navaid_profile(directory: DataFrame, navaids: DataFrame) -> DataFrame:
     return join_lookup(directory, profiles, "listing_ident", spread_by="listing_pos")
 
 
-def match_listing(flights: DataFrame, directory: DataFrame) -> DataFrame:
-    """Attach the directory row of each record's departure airport code."""
-    return join_lookup(flights, directory, AIRPORT_CODE, spread_by=POSITION)
+def match_listing(
+    flights: DataFrame, directory: DataFrame, codes: DataFrame | None = None
+) -> DataFrame:
+    """Attach the directory row of each record's code. Hot codes are looked for in ``codes``."""
+    return join_lookup(flights, directory, AIRPORT_CODE, spread_by=POSITION, keys_from=codes)
 
 
 @dataclass(frozen=True)
@@ -106,16 +108,20 @@ class Lookups:
             ),
         )
 
-    def match(self, flights: DataFrame) -> DataFrame:
+    def match(self, flights: DataFrame, codes: DataFrame | None = None) -> DataFrame:
         """Attach all lookup columns to cleaned records, leaving their own columns as they are.
 
         The country is the listing's or, failing that, the one that the record states.
         """
-        listed = match_listing(flights, self.directory).withColumn(
+        listed = match_listing(flights, self.directory, codes).withColumn(
             "country_code", F.coalesce("listing_country", "airport_country_code")
         )
         return join_lookup(listed, self.countries, "country_code", spread_by=POSITION)
 
+    def clean_and_match(self, flights: DataFrame) -> DataFrame:
+        """``match`` for raw flight records."""
+        return self.match(staging.clean_flights(flights), staging.with_stated_airport(flights))
+
 
 def airport_attributes() -> dict[str, Column]:
     """A matched record's airport: as listed, else as the record states it, else unknown."""
@@ -164,8 +170,8 @@ def integrated_records(matched: DataFrame, *extra_columns: str) -> DataFrame:
 
 def match_delivery(delivery: Delivery) -> DataFrame:
     """Clean a delivery's flight records and match them against its other four sources."""
-    cleaned = staging.clean_flights(use_all_cores(delivery.flights, POSITION))
-    return Lookups.from_delivery(delivery).match(cleaned)
+    flights = use_all_cores(delivery.flights, POSITION)
+    return Lookups.from_delivery(delivery).clean_and_match(flights)
 
 
 def integrate(delivery: Delivery) -> DataFrame:
@@ -185,6 +191,7 @@ def business_keys(delivery: Delivery) -> DataFrame:
         .transform(split_generated_code)
         .transform(staging.with_stated_airport)
     )
-    matched = Lookups.from_delivery(delivery, with_navaids=False).match(cleaned)
+    lookups = Lookups.from_delivery(delivery, with_navaids=False)
+    matched = lookups.match(cleaned, staging.with_stated_airport(flights))
     resolved = matched.withColumns({**airport_attributes(), **geography_attributes()})
     return resolved.select(*own_keys, "airport_lookup_key", "region_code", "country_code")

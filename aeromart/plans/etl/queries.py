@@ -14,7 +14,7 @@ from aeromart.sources.delivery import Delivery
 
 
 def parse_departure_dates(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Departure dates and their calendar parts, with unreadable dates flagged or, if strict, fatal."""
+    """Departure dates with calendar parts. Unreadable ones are flagged, or fatal if strict."""
     flights = Delivery.from_folder(spark, data_dir).flights
     dated = staging.with_departure_date(flights, strict=strict)
     return dated.select(POSITION, "date_state", *DATE.columns[1:])
@@ -106,19 +106,21 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension: the countries that have flights."""
     delivery = Delivery.from_folder(spark, data_dir)
-    return dimensions.COUNTRIES.build(_geography(_stated_airports(delivery), delivery))
+    deciding = [name for name in staging.STATED_AIRPORT_COLUMNS if name != "airport_name"]
+    return dimensions.COUNTRIES.build(_geography(tally(delivery.flights, *deciding), delivery))
 
 
 def build_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension: the listed regions that have flights."""
     delivery = Delivery.from_folder(spark, data_dir)
-    return dimensions.REGIONS.build(_geography(_stated_airports(delivery), delivery))
+    codes = tally(delivery.flights, "arrival_airport", "airport_country_code")
+    return dimensions.REGIONS.build(_geography(codes, delivery))
 
 
 def build_dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport dimension with geography and navaids. Unlisted airports are members too."""
     delivery = Delivery.from_folder(spark, data_dir)
-    stated = staging.with_stated_airport(_stated_airports(delivery))
+    stated = staging.with_stated_airport(tally(delivery.flights, *staging.STATED_AIRPORT_COLUMNS))
     matched = Lookups.from_delivery(delivery).match(stated)
     return dimensions.AIRPORTS.build(matched.withColumns(integration.place_attributes()))
 
@@ -140,11 +142,6 @@ def build_fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_table(integration.business_keys(Delivery.from_folder(spark, data_dir)))
 
 
-def _stated_airports(delivery: Delivery) -> DataFrame:
-    """The first record of each distinct account of an airport; the others resolve alike."""
-    return tally(delivery.flights, *staging.STATED_AIRPORT_COLUMNS)
-
-
 def _geography(flights: DataFrame, delivery: Delivery) -> DataFrame:
     lookups = Lookups.from_delivery(delivery, with_navaids=False)
     matched = lookups.match(staging.with_stated_airport(flights))

@@ -66,8 +66,11 @@ def with_stated_airport(flights: DataFrame) -> DataFrame:
     """Clean the record's own account of its airport.
 
     The source's ``arrival_airport`` is mislabelled: it holds the code of the airport that the
-    other columns describe, so it becomes ``departure_airport_code``.
+    other columns describe, so it becomes ``departure_airport_code``. A plan may leave out the
+    columns that it has no use for.
     """
+    if absent := [name for name in STATED_AIRPORT_COLUMNS if name not in flights.columns]:
+        flights = flights.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     cleaned = {
         "departure_airport_code": tidy_code("arrival_airport"),
         "airport_name": tidy("airport_name", V.UNKNOWN_AIRPORT),

@@ -55,7 +55,9 @@ def with_item_values(records: DataFrame, attributes: Sequence[str]) -> DataFrame
     return records.withColumns({attribute: item_value(attribute) for attribute in attributes})
 
 
-def count_patterns(records: DataFrame, attributes: Sequence[str], *group: Column | str) -> DataFrame:
+def count_patterns(
+    records: DataFrame, attributes: Sequence[str], *group: Column | str
+) -> DataFrame:
     """Reduce records to weighted patterns. This is the only step of mining that sees every row."""
     counted = records.groupBy(*group, *attributes, F.col(TARGET).alias("rhs"))
     return with_item_values(counted.agg(F.count("*").alias(WEIGHT)), attributes)

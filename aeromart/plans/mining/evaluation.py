@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def best_rule_per_flight(star: Star, miner: RuleMiner = STATUS_MINER) -> DataFra
 
     Rules are matched against the distinct baskets only; the flights then look their basket up.
     """
-    records = basket_records(star, "fact_id", *miner.attributes)
+    records = star.for_reuse(basket_records(star, "fact_id", *miner.attributes))
     patterns = stored_patterns(count_patterns(records, miner.attributes))
     coverage = materialize(miner.coverage(patterns, miner.ranked_rules(patterns)))
     flights = with_item_values(records, miner.attributes).select(
@@ -56,6 +57,29 @@ def rule_stability_by_year(star: Star, miner: RuleMiner = STATUS_MINER) -> DataF
     return measured.select(miner.antecedent(), "rhs", "year", *figures)
 
 
+def rule_significance(
+    star: Star, miner: RuleMiner = STATUS_MINER, false_alarm_risk: float = 0.05
+) -> DataFrame:
+    """Whether each rule's lift is more than chance would give one of so many candidates.
+
+    ``z_score`` compares the status's share among the baskets with and without the rule's items.
+    The bar is one-sided and Bonferroni-corrected for ``max_rules``, which also bounds how many
+    candidates can have had the support to compete.
+    """
+    bar = -NormalDist().inv_cdf(false_alarm_risk / miner.max_rules)
+    share, covered = ratio("rhs_count", "basket_count"), ratio("antecedent_count", "basket_count")
+    variance = share * (1 - share) * (1 - covered) / F.col("antecedent_count")
+    z_score = ratio(F.col("confidence") - share, F.sqrt(variance))
+    return miner.mine(star_patterns(star, miner.attributes)).select(
+        miner.antecedent(),
+        "rhs",
+        "antecedent_count",
+        "lift",
+        z_score.alias("z_score"),
+        or_default(z_score > bar, False).alias("significant"),
+    )
+
+
 def rules_by_country(
     star: Star, miner: RuleMiner = STATUS_MINER, top_k: int = TOP_RULES, min_baskets: int = 100
 ) -> DataFrame:

@@ -78,6 +78,11 @@ def rule_stability_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_stability_by_year(Star.from_folder(spark, data_dir))
 
 
+def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules are stronger than chance would make one of so many candidates."""
+    return evaluation.rule_significance(Star.from_folder(spark, data_dir))
+
+
 def rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's five strongest rules against its own baseline."""
     return evaluation.rules_by_country(Star.from_folder(spark, data_dir))

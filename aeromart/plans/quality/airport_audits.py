@@ -98,8 +98,8 @@ def hierarchy_conflicts(delivery: Delivery) -> DataFrame:
     """Listings whose region or country is missing, or contradicts the listing or each other."""
     regions = last_per_key(staging.staged_regions(delivery.regions), "region_code")
     countries = last_per_key(staging.staged_countries(delivery.countries), "country_code")
-    regions = regions.select("region_code", F.struct("country_code", "continent_code").alias("region"))
-    countries = countries.select("country_code", F.struct("continent_code").alias("country"))
+    regions = regions.selectExpr("region_code", "struct(country_code, continent_code) AS region")
+    countries = countries.selectExpr("country_code", "struct(continent_code) AS country")
     listings = join_lookup(_listings(delivery), regions, "region_code", spread_by=POSITION)
     listings = join_lookup(listings, countries, "country_code", spread_by=POSITION)
 
@@ -110,7 +110,7 @@ def hierarchy_conflicts(delivery: Delivery) -> DataFrame:
     flags = {
         "region_missing": F.col("region").isNull(),
         "country_missing": F.col("country").isNull(),
-        "country_conflict": or_default(F.col("country_code") != F.col("region.country_code"), False),
+        "country_conflict": or_default(F.expr("country_code != region.country_code"), False),
         "continent_conflict": or_default(F.least(*continents) != F.greatest(*continents), False),
     }
     flagged = listings.withColumns(flags).select(POSITION, "airport_ident", *flags)
@@ -119,7 +119,8 @@ def hierarchy_conflicts(delivery: Delivery) -> DataFrame:
 
 def identity_groups(delivery: Delivery) -> DataFrame:
     """Airports tangled by reused or changed codes, and the flights under their group's codes."""
-    pairs = materialize(_listings(delivery).select("airport_ident", AIRPORT_CODE).dropna().distinct())
+    coded = _listings(delivery).select("airport_ident", AIRPORT_CODE).dropna()
+    pairs = materialize(coded.distinct())
     # Linking each holder of a code to one of them connects them as well as all pairs would.
     anchors = pairs.groupBy(AIRPORT_CODE).agg(F.min("airport_ident").alias("anchor"))
     holders = join_lookup(pairs, anchors, AIRPORT_CODE, "inner", spread_by="airport_ident")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.plans.quality import airport_audits, record_audits, star_audits
+from aeromart.plans.etl.integration import integrate
+from aeromart.plans.quality import airport_audits, drift, record_audits, star_audits
 from aeromart.plans.quality.run_summary import summarise_run
 from aeromart.plans.star import Star
 from aeromart.sources.delivery import Delivery
@@ -64,3 +65,14 @@ def warehouse_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_airport_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names shared by several airports, and the traffic that grouping by name would merge."""
     return star_audits.ambiguous_airport_names(Star.from_folder(spark, data_dir))
+
+
+def split_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports whose facts lie in several countries or regions, which splits their cube cells."""
+    return star_audits.split_airports(Star.from_folder(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each attribute's distribution in a new delivery differs from the standing star's."""
+    standing = Star.from_folder(spark, data_dir).flatten(drift.COMPARED_ATTRIBUTES)
+    return drift.attribute_drift(standing, integrate(Delivery.from_folder(spark, data_dir)))

@@ -74,12 +74,14 @@ def repeated_records(flights: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received"),
         )
         .where(F.col("copies") > 1)
-        .select("first_pos", "last_pos", "copies", "passenger_id", "first_received", "last_received")
+        .select(
+            "first_pos", "last_pos", "copies", "passenger_id", "first_received", "last_received"
+        )
     )
 
 
 def passenger_conflicts(flights: DataFrame) -> DataFrame:
-    """Passengers whose later records contradict the first, which is all that the dimension keeps."""
+    """Passengers whose later records contradict the first, which alone the dimension keeps."""
     compared = ("first_name", "last_name", "gender", "nationality")
     described = use_all_cores(flights, POSITION).withColumns(
         {"passenger_id": tidy("passenger_id"), **{c: F.lower(tidy(c)) for c in compared}}

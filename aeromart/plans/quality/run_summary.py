@@ -19,11 +19,11 @@ def summarise_run(delivery: Delivery, matched: DataFrame | None = None) -> DataF
     """One row of raw counts, row retention, lookup hits and misses, and navaid coverage.
 
     ``matched`` holds the run's own flight records after ``Lookups.match``. Without it, just the
-    distinct accounts of an airport are matched, each counting for its records.
+    distinct pairs of airport and country code are matched, each counting for its records.
     """
     records = F.lit(1)
     if matched is None:
-        stated = tally(delivery.flights, *staging.STATED_AIRPORT_COLUMNS)
+        stated = tally(delivery.flights, "arrival_airport", "airport_country_code")
         matched = Lookups.from_delivery(delivery).match(staging.with_stated_airport(stated))
         records = F.col(RECORDS)
 

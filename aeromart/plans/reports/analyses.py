@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart import vocabulary as V
-from aeromart.functions.numbers import ratio
+from aeromart.functions.numbers import ratio, wilson_interval
 from aeromart.operators.ranking import rank_by_count, top_per_group
 from aeromart.operators.rollups import level_columns, roll_up
 from aeromart.plans.cubes.definitions import GEOGRAPHY_CUBE, PASSENGER_CUBE, SEGMENT_COLUMNS
@@ -40,6 +40,37 @@ def disruption_volume_leaders(star: Star, settings: ReportSettings = ReportSetti
     )
 
 
+def disruption_rate_intervals(star: Star, level: float = 0.95) -> DataFrame:
+    """Every country's and region's disruption rate, with an interval that allows for its traffic.
+
+    A ranking by rate favours small places, whose rates vary most by chance. ``verdict`` says
+    whether the whole interval lies above or below the overall rate, or is inconclusive.
+    """
+    everywhere = Window.partitionBy("geography_level")
+    overall = ratio(F.sum(disruptions()).over(everywhere), F.sum("total_records").over(everywhere))
+    low, high = wilson_interval(disruptions(), F.col("total_records"), level)
+    places = (
+        totals_by_place(star.totals(["country_name", "region_name"]), ["Country", "Region"])
+        .withColumn("overall_rate", overall)
+        .where(is_known_place() & ratio(disruptions(), "total_records").between(0, 1))
+        .select(
+            "geography_level",
+            "geography_name",
+            "total_records",
+            ratio(disruptions(), "total_records").alias("disruption_rate"),
+            low.alias("rate_low"),
+            high.alias("rate_high"),
+            "overall_rate",
+        )
+    )
+    verdict = (
+        F.when(F.col("rate_low") > F.col("overall_rate"), "above")
+        .when(F.col("rate_high") < F.col("overall_rate"), "below")
+        .otherwise("inconclusive")
+    )
+    return places.withColumn("verdict", verdict)
+
+
 def geography_drilldown(star: Star) -> DataFrame:
     """Every place beside its parent: share of its traffic, rank within it, and both rates.
 
@@ -91,7 +122,8 @@ def strongest_segments(star: Star, settings: ReportSettings = ReportSettings())
         .withColumn("lift", ratio("status_rate", baseline))
         .where((fixed_columns > 0) & (known_values == fixed_columns))
     )
-    order = [F.desc("status_rate"), F.desc("total_records"), *map(F.asc_nulls_last, SEGMENT_COLUMNS)]
+    by_name = [F.asc_nulls_last(column) for column in SEGMENT_COLUMNS]
+    order = [F.desc("status_rate"), F.desc("total_records"), *by_name]
     figures = ["total_records", "status_count", "status_rate", "lift"]
     strongest = top_per_group(candidates, ["flight_status"], order, settings.top_k)
     return strongest.select("flight_status", "rank", *SEGMENT_COLUMNS, *figures)

@@ -36,8 +36,13 @@ def disruption_volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.disruption_volume_leaders(Star.from_folder(spark, data_dir))
 
 
+def disruption_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries and regions differ from the overall disruption rate by more than chance."""
+    return analyses.disruption_rate_intervals(Star.from_folder(spark, data_dir))
+
+
 def geography_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place from continent to airport, with its traffic and disruption beside its parent's."""
+    """Each place from continent to airport: its traffic and disruption beside its parent's."""
     return analyses.geography_drilldown(Star.from_folder(spark, data_dir))
 
 

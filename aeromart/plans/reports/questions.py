@@ -44,7 +44,7 @@ class ReportSettings:
 
 
 def totals_by_place(cells: DataFrame, levels: Sequence[str], *within: str) -> DataFrame:
-    """Pool cells by ``geography_level`` and ``geography_name``. Equal names pool, wherever they lie."""
+    """Pool cells by ``geography_level`` and ``geography_name``. Namesakes pool as well."""
     names = [F.col(PLACE_LEVELS[level][0]).alias(level) for level in levels]
     places = cells.unpivot([*within, *MEASURES], names, "geography_level", "geography_name")
     return places.groupBy("geography_level", "geography_name", *within).agg(*summed_measures())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.joins import join_lookup
 from aeromart.operators.rollups import level_columns, roll_up
+from aeromart.operators.sizing import fits_broadcast
 from aeromart.schemas import (
     AIRPORT,
     COUNTRY,
@@ -35,7 +36,6 @@ MEASURES = {
 # The two dimensions that grow with the data come first: they may need a shuffle, and the rows
 # are still narrow then.
 _JOIN_ORDER = (PASSENGER, AIRPORT, DATE, COUNTRY, REGION, STATUS)
-_PLACES = (AIRPORT, COUNTRY, REGION)
 
 
 def fact_measures() -> list[Column]:
@@ -95,6 +95,12 @@ class Star:
                 facts = self._join(facts, members, dimension, how)
         return facts.selectExpr(*columns)
 
+    def for_reuse(self, flattened: DataFrame) -> DataFrame:
+        """Store flattened facts if computing them once more would shuffle them once more."""
+        if all(fits_broadcast(self.table(dimension)) for dimension in (PASSENGER, AIRPORT)):
+            return flattened
+        return materialize(flattened)
+
     def totals(self, grain: Sequence[str]) -> DataFrame:
         """Partial sums of the measures over the complete facts, labelled with ``grain``.
 
@@ -102,8 +108,8 @@ class Star:
         freedom lets sums per airport be taken over integer keys and named afterwards.
         """
         keys = _grouping_columns(grain)
-        unnamed = [dimension for dimension in DIMENSIONS if dimension.key not in keys]
-        facts = self.flatten([*keys, *MEASURES.values()], require=unnamed)
+        joined_first = set(DIMENSIONS) - set(_named_afterwards(grain))
+        facts = self.flatten([*keys, *MEASURES.values()], require=joined_first)
         return self._named(facts.groupBy(*keys).agg(*fact_measures()), grain)
 
     def shared_totals(self, grains: Sequence[Sequence[str]]) -> list[DataFrame]:
@@ -131,24 +137,31 @@ class Star:
         checked = facts.select(*FACT.columns, F.concat_ws(",", *failures).alias("failed_keys"))
         return checked.where(F.col("failed_keys") != "")
 
-    def _join(self, facts: DataFrame, members: DataFrame, dimension: Table, how: str) -> DataFrame:
-        return join_lookup(
-            facts, members, dimension.key, how, spread_by=FACT.key, keys_from=self.fact
-        )
+    def _join(
+        self, rows: DataFrame, members: DataFrame, table: Table, how: str, spread_by: str = FACT.key
+    ) -> DataFrame:
+        return join_lookup(rows, members, table.key, how, spread_by=spread_by, keys_from=self.fact)
 
     def _named(self, sums: DataFrame, grain: Sequence[str]) -> DataFrame:
-        """Swap surrogate keys for labels. The sums have no hot keys left, so a plain join does."""
-        for dimension in DIMENSIONS:
-            if dimension.key in sums.columns:
-                labels = [c for c in grain if owner(c) is dimension and c not in sums.columns]
-                members = self.table(dimension).selectExpr(dimension.key, *labels)
-                sums = sums.join(members, dimension.key)
+        """Swap the keys that the sums were taken by for the labels of ``grain``."""
+        for dimension in _named_afterwards(grain):
+            labels = [column for column in grain if owner(column) is dimension]
+            members = self.table(dimension).selectExpr(dimension.key, *labels)
+            if dimension is AIRPORT:
+                # Summing has left even the busiest airport with only a few rows.
+                sums = sums.join(members, AIRPORT.key)
+            else:
+                sums = self._join(sums, members, dimension, "inner", spread_by=AIRPORT.key)
         return sums.selectExpr(*grain, *MEASURES)
 
 
-def _grouping_columns(grain: Sequence[str]) -> tuple[str, ...]:
-    """The grain itself or, if it reaches down to airports, with keys in place of place names."""
+def _named_afterwards(grain: Sequence[str]) -> list[Table]:
+    """The dimensions to sum by key: all places, if the grain reaches down to airports anyway."""
     if "airport_name" not in grain:
-        return tuple(grain)
-    columns = {owner(c).key if owner(c) in _PLACES else c for c in grain}
-    return tuple(sorted(columns))
+        return []
+    return [place for place in (AIRPORT, COUNTRY, REGION) if place in map(owner, grain)]
+
+
+def _grouping_columns(grain: Sequence[str]) -> tuple[str, ...]:
+    by_key = _named_afterwards(grain)
+    return tuple(sorted({owner(c).key if owner(c) in by_key else c for c in grain}))

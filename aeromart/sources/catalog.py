@@ -53,14 +53,24 @@ class CatalogSchema:
 
     def identifier(self, table: str) -> str:
         """An existing table's name for SQL. One that an earlier session saved is attached first."""
-        name = self._full_name(table)
-        if self._location and not self.spark.catalog.tableExists(name):
+        if self._location and not self.has(table):
             self.attach(table, files.join_path(self._location, table))
-        return name
+        return self._full_name(table)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.identifier(table))
 
+    def has(self, table: str) -> bool:
+        """Whether the catalog knows a table or view."""
+        return self.spark.catalog.tableExists(self._full_name(table))
+
+    def use(self) -> None:
+        """Make this the session's current schema, with every table at its location attached."""
+        for table in files.list_names(self.spark, self._location) if self._location else []:
+            if table.isidentifier():
+                self.identifier(table)
+        self.spark.sql(f"USE {self._name}")
+
     def create_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(view)} AS {query}")
 

@@ -1,20 +1,21 @@
 """Intermediate results on the cluster's shared storage, where they outlive any executor."""
 
 import tempfile
-import threading
 import uuid
-from weakref import WeakKeyDictionary
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.errors import ConfigurationError
-from aeromart.sources import files
+from aeromart.sources.files import TemporaryFolder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-_application_folders_lock = threading.Lock()
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,13 +29,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder. What is written there lasts until Spark exits."""
-    context = spark.sparkContext
-    with _application_folders_lock:
-        if context not in _application_folders:
-            parent = shared_folder(spark)
-            _application_folders[context] = files.create_temporary_folder(spark, parent, "aeromart")
-    return files.join_path(_application_folders[context], f"{label}-{uuid.uuid4().hex[:12]}")
+    """An unused path below the shared folder.
+
+    What is written there lasts until the enclosing ``scratch_scope`` ends or, outside of one,
+    until Spark exits.
+    """
+    parent = _scoped_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+    return join_path(parent.path, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the block's scratch space when it ends. No plan made in it may be run afterwards."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -51,7 +64,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a reliable checkpoint. Cheaper than Parquet for aggregates."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_application_folder(context, shared_folder(df.sparkSession)).path)
     return df.checkpoint()
+
+
+@lru_cache(maxsize=4)
+def _application_folder(context: SparkContext, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(context, parent)

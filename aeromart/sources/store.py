@@ -29,6 +29,9 @@ class Snapshot:
         self._root = root
         self._manifest = manifest
 
+    def tables(self) -> list[str]:
+        return sorted(self._manifest["tables"])
+
     def has_table(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
@@ -81,6 +84,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._version = 0
 
     def snapshot(self) -> Snapshot:
         """The latest committed version. Later changes do not affect it."""
@@ -97,12 +101,34 @@ class TableStore:
         untouched = json.dumps(manifest)
         yield Change(self.spark, self.root, manifest)
         if (text := json.dumps(manifest)) != untouched:
-            name = f"{manifest['version']:010d}.json"
-            files.create_text(self.spark, files.join_path(self.root, _MANIFESTS, name), text)
+            files.create_text(self.spark, self._manifest_path(manifest["version"]), text)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that replaced tables and failed changes have left behind.
+
+        The store deletes nothing, since it cannot know who still reads an older snapshot. An
+        operator may remove these while no job is running.
+        """
+        snapshot = self.snapshot()
+        unused = []
+        for table in snapshot.tables():
+            folder = files.join_path(self.root, table)
+            parts = files.list_names(self.spark, folder)
+            present = {files.join_path(folder, part) for part in parts}
+            unused += sorted(present - set(snapshot.folders(table)))
+        return unused
 
     def _latest_manifest(self) -> dict:
-        folder = files.join_path(self.root, _MANIFESTS)
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        # The manifests are listed only once; a long-running stream then just looks for newer ones.
+        if not self._version:
+            names = files.list_names(self.spark, files.join_path(self.root, _MANIFESTS))
+            versions = [name.removesuffix(".json") for name in names if name.endswith(".json")]
+            self._version = max(map(int, versions), default=0)
+        while files.exists(self.spark, self._manifest_path(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return {"version": 0, "tables": {}, "applied": {}}
-        return json.loads(files.read_text(self.spark, files.join_path(folder, names[-1])))
+        return json.loads(files.read_text(self.spark, self._manifest_path(self._version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return files.join_path(self.root, _MANIFESTS, f"{version:010d}.json")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aeromart.schemas import Table
 from aeromart.sources.files import join_path
+from aeromart.sources.scratch import scratch_scope
 from aeromart.sources.store import Change, Snapshot, TableStore
 
 
@@ -53,7 +54,7 @@ def start_on_store(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with store.change() as change:
+        with scratch_scope(store.spark), store.change() as change:
             if batch_id >= (change.applied(name) or 0):
                 apply_batch(change, batch)
                 change.mark_applied(name, batch_id + 1)

@@ -26,7 +26,7 @@ def ingest_flights(
     lookups = Lookups(materialize(lookups.directory), materialize(lookups.countries))
 
     def append(change: Change, batch: DataFrame) -> None:
-        matched = lookups.match(staging.clean_flights(batch))
+        matched = lookups.clean_and_match(batch)
         change.append(INTEGRATED_RECORDS, integrated_records(matched, "received_at"))
         dated = staging.with_departure_date(batch.withColumn("raw", F.struct(*batch.columns)))
         unreadable = settled(dated, "date_state").where(F.col("date_state") == staging.INVALID_DATE)

@@ -62,8 +62,9 @@ def monitor_matches(
     directory = materialize(directory.select(AIRPORT_CODE, "listing_pos", "has_navaid"))
 
     def update(change: Change, batch: DataFrame) -> None:
-        codes = tally(batch, "received_day", "arrival_airport")
-        matched = match_listing(codes.withColumn(AIRPORT_CODE, tidy_code("arrival_airport")), directory)
+        spellings = tally(batch, "received_day", "arrival_airport")
+        codes = spellings.withColumn(AIRPORT_CODE, tidy_code("arrival_airport"))
+        matched = match_listing(codes, directory)
         counts = matched.groupBy("received_day").agg(
             F.sum(RECORDS).alias(RECORDS),
             total(RECORDS, where=F.col("listing_pos").isNotNull()).alias("airport_matches"),

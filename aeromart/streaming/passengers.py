@@ -63,9 +63,8 @@ def read_passengers(store: TableStore) -> DataFrame:
 
 
 def _folded(rows: DataFrame) -> DataFrame:
-    return first_per_key(
-        rows, _BUSINESS_KEY, record_count=F.sum("record_count"), last_received=F.max("last_received")
-    )
+    history = {"record_count": F.sum("record_count"), "last_received": F.max("last_received")}
+    return first_per_key(rows, _BUSINESS_KEY, **history)
 
 
 def _with_lasting_keys(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
@@ -78,4 +77,5 @@ def _with_lasting_keys(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         "next_key",
         after=greatest_key(stored, PASSENGER.key),
     )
-    return numbered.withColumn(PASSENGER.key, F.coalesce(PASSENGER.key, "next_key")).drop("next_key")
+    key = F.coalesce(PASSENGER.key, "next_key")
+    return numbered.withColumn(PASSENGER.key, key).drop("next_key")

@@ -21,7 +21,7 @@ def maintain_status_rules(
     miner: RuleMiner = STATUS_MINER,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish ``status_rules`` over all facts so far after every batch; ``star`` gives the dimensions.
+    """Publish ``status_rules`` after every batch. ``star`` supplies the facts' dimensions.
 
     The count of each distinct basket is all that mining needs to know about old facts. Those
     counts are kept without thresholds, so a rule that failed earlier can still qualify later.

@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats every table as large: it broadcasts nothing and merges no partitions."""
+    """A session that treats all tables as large: no broadcasts, and no merged partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

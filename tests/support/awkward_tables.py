@@ -96,7 +96,7 @@ def _raw_tables(dice: _Dice) -> dict[Table, list[dict]]:
     )
     flights += [{**dice.choice(flights[:20]), "src_pos": -(2**41) - n} for n in range(40)]
     for flight in flights:
-        delay = timedelta(days=dice.choice([0, 1, 7, 8, 62, 186, 187]), seconds=dice.random() * 86400)
+        delay = timedelta(days=dice.choice([0, 1, 7, 8, 62, 186, 187]) + dice.random())
         flight["received_at"] = datetime(2024, 12, 31) + delay
     return {
         schemas.RAW_FLIGHTS: flights,
@@ -198,7 +198,7 @@ def _dimensions(dice: _Dice) -> dict[Table, list[dict]]:
             age_group=["0-17", "26-35", "60+", "Unknown", "unknown"],
             nationality=NAMES[:9],
         ),
-        schemas.STATUS: [{"flight_status_key": k, "flight_status": s} for k, s in enumerate(statuses)],
+        schemas.STATUS: [dict(zip(schemas.STATUS.columns, row)) for row in enumerate(statuses)],
     }
 
 

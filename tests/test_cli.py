@@ -6,14 +6,13 @@ import pytest
 
 from aeromart.cli import main
 from aeromart.queries import QUERIES
-from aeromart.sources.store import TableStore
 from tests.support.exports import read_csv_folder
 
 
 @pytest.fixture
 def run(spark, capsys):
     def run(*words, status=0):
-        assert main([str(word) for word in words], spark) == status
+        assert main([str(word) for word in words], spark.newSession()) == status
         return "".join(capsys.readouterr())
 
     return run
@@ -26,6 +25,10 @@ def test_step_by_step_from_sources_to_exports(run, small_dir, tmp_path):
     assert "All Time" in run("refresh-cubes", *schema)
     run("questions", *schema, "--output", tmp_path, "--top-k", 1, "--min-records", 1)
     assert len(read_csv_folder(tmp_path / "bq1")[1]) == 2
+    question = "SELECT sum(total_records) FROM cube_time_status WHERE time_level = 'Year'"
+    elsewhere = ["--schema", "cli_adhoc", "--location", tmp_path / "tables"]
+    assert "1600" in run("sql", question, *elsewhere)
+    assert "1600" in run("sql", "SELECT count(*) FROM analysis_base", *elsewhere)
 
     exports = ["--star-exports", tmp_path / "warehouse"]
     assert "rows_rejected" in run("load-checked", *exports, "--schema", "cli_checked")
@@ -52,9 +55,10 @@ def test_incremental_commands(run, small_dir, tmp_path):
     assert "inserted" in run("upsert-airports", *words)
     assert "1600" in run("append", *words, "--delivery-id", "2025")
     assert "time_level" in run("update-time-cube", *words)
+    assert "dim_airport" in run("list-unused", "--store", tmp_path)
 
 
-def test_streams_share_a_store_one_after_another(run, spark, small_dir, tmp_path):
+def test_streams_share_a_store_one_after_another(run, small_dir, tmp_path):
     for table in ("raw_flights", "dw_fact"):
         (tmp_path / table).mkdir()
         shutil.copy(f"{small_dir}/{table}.parquet", tmp_path / table)
@@ -66,7 +70,8 @@ def test_streams_share_a_store_one_after_another(run, spark, small_dir, tmp_path
     run("stream-passengers", *flights)
     run("stream-rules", "--arrivals", tmp_path / "dw_fact", *store, "--star", small_dir)
     tables = "integrated_flight_records daily_matches monthly_status live_passengers status_rules"
-    assert all(TableStore(spark, tmp_path / "store").read(name).count() for name in tables.split())
+    for table in tables.split():
+        assert "only showing top 1 row" in run("show", table, *store, "--show", 1)
 
 
 def test_a_query_is_shown_or_written(run, spark, small_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""CSV round trips and foreign files. The damaged bytes and odd texts are made up for these tests."""
+"""CSV round trips and foreign files. The damaged text is made up for these tests."""
 
 import csv
 import gzip
@@ -74,7 +74,8 @@ def test_positions_follow_the_file_across_splits(spark, tmp_path):
     for name, ids in {"a.csv": range(1, 30), "b.csv": range(30, 3000)}.items():
         (tmp_path / name).write_text("id,usageType\n" + "".join(f"{n},HI\n" for n in ids))
     navaids = read_source_csv(session, str(tmp_path), RAW_NAVAIDS, multiline=False)
-    assert rows(navaids, "src_pos", "id", "usage_type") == [(n, str(n), "HI") for n in range(1, 3000)]
+    expected = [(n, str(n), "HI") for n in range(1, 3000)]
+    assert rows(navaids, "src_pos", "id", "usage_type") == expected
 
 
 @pytest.mark.parametrize(

@@ -92,7 +92,8 @@ def test_the_rule_preview_samples_a_large_star(spark, sample_dir, monkeypatch):
 
 def test_probabilities_equal_naive_bayes_on_the_earlier_years(spark, data_dir):
     columns, facts = run_sql(STATEMENTS["basket_facts"], data_dir)
-    facts = [f for f in (dict(zip(dict(columns), f)) for f in facts) if f["flight_status"] in STATUSES]
+    facts = [dict(zip(dict(columns), fact)) for fact in facts]
+    facts = [fact for fact in facts if fact["flight_status"] in STATUSES]
     latest = max(fact["year"] for fact in facts)
     training = [fact for fact in facts if fact["year"] < latest]
     features = {name: len({fact[name] for fact in facts}) for name in STATUS_MINER.attributes}

@@ -115,10 +115,13 @@ def test_the_time_cube_takes_deliveries_in_any_order(store, star, delivery, awkw
 
 
 def test_a_delivery_that_has_grown_is_refused(spark, store, star):
-    record = {"received_at": datetime(2025, 3, 1), "departure_date": "2021-01-05"}
+    def merge(copies):
+        record = {"received_at": datetime(2025, 3, 1), "departure_date": "2021-01-05"}
+        flights = table_frame(spark, schemas.RAW_FLIGHTS, [record] * copies)
+        return time_cube.merge_monthly_deliveries(store, flights)
+
     time_cube.initialise_time_cube(store, star)
-    cube = time_cube.merge_monthly_deliveries(store, table_frame(spark, schemas.RAW_FLIGHTS, [record]))
-    late = TIME_CUBE.level(cube, "Month").where("year = 2021")
+    late = TIME_CUBE.level(merge(copies=1), "Month").where("year = 2021")
     assert rows(late, "month_name", "total_records") == [("January", 1)]
     with pytest.raises(DataQualityError, match="2025-03 was applied with 1 records and now has 2"):
-        time_cube.merge_monthly_deliveries(store, table_frame(spark, schemas.RAW_FLIGHTS, [record] * 2))
+        merge(copies=2)

@@ -65,7 +65,7 @@ def test_rules_equal_brute_force(spark, max_items):
 def test_pruning_equals_a_walk_in_rank_order(spark, seed):
     ranked = checkpoint(MINER.ranked_rules(frame(spark, PATTERN_DDL, random_patterns(seed))))
     kept, expected = [], []
-    for rule in ranked.select(*ATTRIBUTES, "rank", "rhs", "lift", "confidence").sort("rank").collect():
+    for rule in ranked.select(*ATTRIBUTES, "*").sort("rank").collect():
         blockers = [
             other.rank
             for other in kept

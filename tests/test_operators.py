@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeromart.operators import components
-from aeromart.operators.joins import join_lookup
+from aeromart.operators.joins import join_lookup, without_keys
 from aeromart.operators.keyed import first_per_key, last_per_key, most_frequent, tally
 from aeromart.operators.kmeans import refine_clusters
 from aeromart.operators.numbering import number_rows
@@ -69,6 +69,15 @@ def test_salted_join_spreads_hot_and_null_keys(spark):
     assert max(sizes.values()) < 90_000 / 8
 
 
+def test_known_keys_are_removed_after_the_reduction(shuffling_spark, skewed, capsys):
+    known = shuffling_spark.range(8, 30_000).selectExpr("id AS k")
+    new = without_keys(skewed.groupBy("k").count(), known, "k")
+    new.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("LeftAnti") < plan.index("HashAggregate")
+    assert rows(new) == [(None, 10_000), (2, 1), (5, 1), (7, 10_000)]
+
+
 def test_broadcast_needs_a_known_small_size(spark, shuffling_spark):
     assert fits_broadcast(spark.range(1000).join(spark.range(1000), "id"))
     assert not fits_broadcast(spark.range(10**8).groupBy("id").count())
@@ -77,9 +86,11 @@ def test_broadcast_needs_a_known_small_size(spark, shuffling_spark):
 
 
 def test_only_middling_inputs_are_spread(spark):
-    tiny, middling, large = spark.range(10), spark.range(10**6), spark.range(10**12)
-    assert use_all_cores(tiny, "id") is tiny and use_all_cores(large, "id") is large
-    assert use_all_cores(middling, "id") is not middling
+    for left_alone in (spark.range(10), spark.range(10**7), spark.range(10**12)):
+        assert use_all_cores(left_alone, "id") is left_alone
+    one_task = spark.range(10**7, numPartitions=1)
+    cores = spark.sparkContext.defaultParallelism
+    assert 2 * use_all_cores(one_task, "id").rdd.getNumPartitions() >= cores
 
 
 def test_levels_tell_rolled_up_nulls_from_stored_ones(spark):

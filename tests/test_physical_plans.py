@@ -58,16 +58,21 @@ def test_rankings_are_cut_before_their_shuffle(final_plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(name))
 
 
-@pytest.mark.parametrize("name", ["integrate_flight_records", "arrival_code_audit", "join_fanout_audit"])
+@pytest.mark.parametrize(
+    "name", ["integrate_flight_records", "arrival_code_audit", "join_fanout_audit"]
+)
 def test_no_filter_cleans_flight_records_a_second_time(final_plan, name):
     (scan,) = re.findall(r"FileScan parquet .*raw_flights.*", final_plan(name))
     assert "regexp_replace" not in scan
 
 
-@pytest.mark.parametrize("name", ["stage_flights", "integrate_flight_records", "repeated_flight_records"])
+@pytest.mark.parametrize(
+    "name", ["stage_flights", "integrate_flight_records", "repeated_flight_records"]
+)
 def test_generated_methods_are_small_enough_to_compile(spark, sample_dir, capsys, name):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     QUERIES[name](session, sample_dir).explain("codegen")
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    code = capsys.readouterr().out
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
     assert 0 < min(sizes) and max(sizes) <= 8000

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from aeromart.concurrency import together
 from aeromart.errors import ConfigurationError
 from aeromart.sources import scratch
 from aeromart.sources.catalog import CatalogSchema
-from aeromart.sources.files import qualified
+from aeromart.sources.files import exists, qualified
 from aeromart.sources.store import TableStore
 from tests.support.comparison import rows
 from tests.support.tables import frame
@@ -21,6 +22,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert rows(stored) == rows(scratch.checkpoint(spark.range(3))) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (inside,) = together(spark, lambda: scratch.materialize(spark.range(3)).inputFiles())
+        assert all(exists(spark, file) for file in inside)
+    assert not any(exists(spark, file) for file in inside)
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -54,6 +64,7 @@ def test_a_snapshot_does_not_see_later_changes(spark, store):
         change.replace("numbers", change.read("numbers").selectExpr("id + 10 AS id"))
     assert rows(before.read("numbers")) == [(0,), (1,)]
     assert rows(store.read("numbers")) == [(10,), (11,)]
+    assert store.unused_folders() == before.folders("numbers")
 
 
 def test_appends_may_add_columns_but_not_change_types(spark, store):

@@ -96,7 +96,7 @@ def test_matches_count_on_their_own_day(spark, awkward_dir, store, run_with_stop
     delivery = Delivery.from_folder(spark, awkward_dir)
     run_with_stops(
         RAW_FLIGHTS,
-        lambda flights: monitors.monitor_matches(flights, delivery.airports, delivery.navaids, store),
+        lambda raw: monitors.monitor_matches(raw, delivery.airports, delivery.navaids, store),
     )
 
     days = defaultdict(list)
@@ -111,7 +111,8 @@ def test_matches_count_on_their_own_day(spark, awkward_dir, store, run_with_stop
 @pytest.mark.parametrize("max_pieces", [1, 16])
 def test_passenger_keys_never_change(store, run_with_stops, records, max_pieces):
     def keys():
-        return dict(rows(passengers.read_passengers(store), "passenger_lookup_key", "passenger_key"))
+        current = passengers.read_passengers(store)
+        return dict(rows(current, "passenger_lookup_key", "passenger_key"))
 
     early_keys = {}
     run_with_stops(
@@ -132,8 +133,8 @@ def test_passenger_keys_never_change(store, run_with_stops, records, max_pieces)
         (*map(h[0].get, described), h[0]["src_pos"], len(h), max(r["received_at"] for r in h))
         for h in histories.values()
     ]
-    dimension = passengers.read_passengers(store)
-    assert_same_rows(rows(dimension, *described, "first_pos", "record_count", "last_received"), expected)
+    columns = [*described, "first_pos", "record_count", "last_received"]
+    assert_same_rows(rows(passengers.read_passengers(store), *columns), expected)
 
 
 def test_streamed_rules_equal_mined_rules(spark, awkward_dir, store, run_with_stops):
