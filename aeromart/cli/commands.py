@@ -26,6 +26,7 @@ from aeromart.streaming.batches import read_arrivals
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _COMMANDS: dict[Command, tuple[Options, ...]] = {}
+_RULE_EXPORT_OPTIONS = (options.output, options.mining, options.top_rules, options.byte_order_mark)
 
 
 def build_parser() -> ArgumentParser:
@@ -137,20 +138,17 @@ def sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return spark.sql(arguments.statement)
 
 
-@_command(
-    options.delivery, options.output, options.mining, options.top_rules, options.byte_order_mark
-)
+@_command(options.delivery, *_RULE_EXPORT_OPTIONS)
 def mine(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Mine flight-status rules from a delivery."""
+    """Mine flight-status rules from a raw delivery."""
     delivery = options.delivery_files(arguments).open(spark)
-    miner = options.rule_miner(arguments)
-    return mining.export_rules(
-        mining.store_cleaned_records(delivery, arguments.output),
-        arguments.output,
-        miner,
-        arguments.top_rules,
-        byte_order_mark=arguments.byte_order_mark,
-    )
+    return _export_rules(mining.store_cleaned_records(delivery, arguments.output), arguments)
+
+
+@_command(option("--records", required=True, help="cleaned records as CSV"), *_RULE_EXPORT_OPTIONS)
+def mine_records(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Mine flight-status rules from the cleaned flight records of an earlier ETL run."""
+    return _export_rules(mining.exported_records(spark, arguments.records), arguments)
 
 
 @_command(options.star, options.store)
@@ -270,6 +268,16 @@ def query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     return None
 
 
+def _export_rules(records: DataFrame, arguments: Namespace) -> DataFrame:
+    return mining.export_rules(
+        records,
+        arguments.output,
+        options.rule_miner(arguments),
+        arguments.top_rules,
+        byte_order_mark=arguments.byte_order_mark,
+    )
+
+
 def _open_stream(
     spark: SparkSession, arguments: Namespace, table: Table
 ) -> tuple[DataFrame, TableStore]:

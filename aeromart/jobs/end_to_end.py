@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.errors import ConfigurationError
 from aeromart.jobs.cubes import export_answers, refresh_cubes, stored_cubes
-from aeromart.jobs.etl import SUMMARY, WAREHOUSE, run_etl
+from aeromart.jobs.etl import CLEANED_RECORDS, STAGING, SUMMARY, WAREHOUSE, run_etl
 from aeromart.jobs.load import catalog_star, load_exports
 from aeromart.jobs.mining import export_rules, exported_records
 from aeromart.operators.rules import RuleMiner
@@ -88,7 +88,7 @@ class RawToReports:
         export_answers(stored_cubes(self._schema), self._path("questions"), self._settings.reports)
 
     def mining(self) -> None:
-        records = exported_records(self._spark, self._path("etl"))
+        records = exported_records(self._spark, self._path("etl", STAGING, CLEANED_RECORDS))
         export_rules(records, self._path("rules"), self._settings.miner, self._settings.top_rules)
 
     def _claim_output(self) -> None:

@@ -8,15 +8,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart import vocabulary as V
 from aeromart.concurrency import for_each
 from aeromart.errors import DataQualityError
-from aeromart.functions.text import or_default, tidy, tidy_code
-from aeromart.operators.joins import join_lookup, without_keys
-from aeromart.operators.keyed import last_per_key
-from aeromart.operators.numbering import number_rows
 from aeromart.operators.sizing import use_all_cores
-from aeromart.plans.etl.dimensions import AIRPORTS, PASSENGERS, greatest_key
+from aeromart.plans.etl.airport_changes import changed_airports
+from aeromart.plans.etl.dimensions import PASSENGERS
 from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, star_rows
 from aeromart.plans.etl.integration import integrate
 from aeromart.plans.etl.staging import with_passenger
@@ -29,9 +25,6 @@ from aeromart.sources.store import Snapshot, TableStore
 
 DELIVERY_ID = "delivery_id"
 
-# The attributes that a newer listing may change in a standing airport.
-REFRESHED_COLUMNS = ("airport_name", "airport_type", "municipality", "scheduled_service")
-
 
 def initialise_store(store: TableStore, star: Star, tables: Iterable[Table] = STAR_TABLES) -> None:
     """Copy in those of a star's tables that the store does not have yet."""
@@ -75,16 +68,13 @@ def merge_passengers(store: TableStore, flights: DataFrame) -> DataFrame:
 
 
 def upsert_airports(store: TableStore, airports: DataFrame) -> DataFrame:
-    """Bring the airport dimension up to date with the latest raw listing of every ident.
+    """Bring the airport dimension up to date with raw listings. No member is deleted or rekeyed.
 
-    A listing's blanks never erase a stored value. A new ident is inserted only if it has a code,
-    since no flight could refer to it otherwise. Returns the changed members with their
-    ``action``: updated or inserted.
+    Returns the changed members with their ``action``: updated or inserted.
     """
-    listings = materialize(_latest_by_ident(airports))
     with store.change() as change:
         standing = change.read(AIRPORT.name)
-        changed = materialize(_updates(standing, listings).union(_inserts(standing, listings)))
+        changed = materialize(changed_airports(standing, airports))
         if not changed.isEmpty():
             untouched = standing.join(changed, AIRPORT.key, "left_anti")
             change.replace(AIRPORT.name, untouched.unionByName(changed.drop("action")))
@@ -97,61 +87,16 @@ def append_delivery(store: TableStore, delivery: Delivery, delivery_id: str) ->
     Appended facts keep ``delivery_id`` and their source position, to trace them by. Returns the
     delivery's facts as stored.
     """
-
-    def delivered_facts(snapshot: Snapshot) -> DataFrame:
-        facts = snapshot.read(FACT.name).where(F.col(DELIVERY_ID) == delivery_id)
-        return facts.select(*TRACEABLE_FACT_COLUMNS)
-
     record_count = delivery.flights.count()
     with scratch_scope(store.spark), store.change() as change:
         if is_pending(change, delivery_id, record_count):
             standing = stored_star(store.snapshot())
             added = star_rows(materialize(integrate(delivery)), standing)
-            tables = {
-                d.table: d.with_unknown_member(rows, standing.table(d.table))
-                for d, rows in added.members.items()
-            }
-            for_each(store.spark, lambda table: change.append(table.name, tables[table]), tables)
-            change.append(FACT.name, added.facts.withColumn(DELIVERY_ID, F.lit(delivery_id)))
-            check_foreign_keys(stored_star(change).with_facts(delivered_facts(change)))
+            rows = {FACT.name: added.facts.withColumn(DELIVERY_ID, F.lit(delivery_id))}
+            for dimension, members in added.members.items():
+                table = dimension.table
+                rows[table.name] = dimension.with_unknown_member(members, standing.table(table))
+            for_each(store.spark, lambda name: change.append(name, rows[name], delivery_id), rows)
+            check_foreign_keys(stored_star(change).with_facts(change.read(FACT.name, delivery_id)))
             change.mark_applied(delivery_id, record_count)
-    return delivered_facts(store.snapshot())
-
-
-def _latest_by_ident(airports: DataFrame) -> DataFrame:
-    """Cleaned without the staging defaults, which would pass for real values."""
-    listings = airports.select(
-        POSITION,
-        tidy_code("ident").alias("airport_ident"),
-        tidy("name").alias("airport_name"),
-        tidy_code("iata_code").alias("departure_airport_code"),
-        tidy("type").alias("airport_type"),
-        tidy("municipality").alias("municipality"),
-        F.lower(tidy("scheduled_service")).alias("scheduled_service"),
-        tidy_code("iso_region").alias("region_code"),
-        tidy_code("iso_country").alias("country_code"),
-    )
-    return last_per_key(listings.where(F.col("airport_ident") != V.UNKNOWN_CODE), "airport_ident")
-
-
-def _updates(standing: DataFrame, listings: DataFrame) -> DataFrame:
-    lookup = listings.select("airport_ident", F.struct(*REFRESHED_COLUMNS).alias("listed"))
-    refreshed = {name: F.coalesce(f"listed.{name}", name) for name in REFRESHED_COLUMNS}
-    return (
-        join_lookup(standing, lookup, "airport_ident", "inner", spread_by=AIRPORT.key)
-        .where(F.array(*refreshed.values()) != F.array(*REFRESHED_COLUMNS))
-        .withColumns(refreshed)
-        .select(*AIRPORT.columns, F.lit("updated").alias("action"))
-    )
-
-
-def _inserts(standing: DataFrame, listings: DataFrame) -> DataFrame:
-    coded = listings.where(F.col("departure_airport_code").isNotNull())
-    new = without_keys(coded, standing.select("airport_ident").distinct(), "airport_ident")
-    defaults = {
-        name: or_default(name, value) if name in new.columns else F.lit(value)
-        for name, value in AIRPORTS.unknown_member.items()
-    }
-    numbered = number_rows(new, [POSITION], AIRPORT.key, after=greatest_key(standing, AIRPORT.key))
-    members = numbered.withColumns(defaults)
-    return members.select(*AIRPORT.columns, F.lit("inserted").alias("action"))
+    return store.snapshot().read(FACT.name, delivery_id).select(*TRACEABLE_FACT_COLUMNS)

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from aeromart.concurrency import for_each
 from aeromart.functions.numbers import ratio
-from aeromart.jobs.etl import CLEANED_RECORDS, STAGING
+from aeromart.jobs.etl import CLEANED_RECORDS
 from aeromart.operators.itemsets import stored_patterns
 from aeromart.operators.rules import RULE_FIGURES, RuleMiner, baseline
 from aeromart.plans.etl.integration import INTEGRATED_COLUMNS, integrate
 from aeromart.plans.mining.baskets import STATUS_MINER, TOP_RULES, count_patterns
 from aeromart.plans.mining.wording import describe_rule
-from aeromart.sources.csv_files import read_export, write_report
+from aeromart.sources.csv_files import read_by_header, write_report
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.files import join_path
 from aeromart.sources.literals import literal_rows
 from aeromart.sources.scratch import checkpoint
+from aeromart.sources.tables import store_parquet
 
 _METRICS = ("support", "confidence", "lift")
 _METRIC_FORMAT = "%.6f"
@@ -25,15 +26,12 @@ _METRIC_FORMAT = "%.6f"
 
 def store_cleaned_records(delivery: Delivery, output: str) -> DataFrame:
     """Integrate a delivery into Parquet below ``output``, and return the stored records."""
-    records, folder = integrate(delivery), join_path(output, CLEANED_RECORDS)
-    records.write.parquet(folder, mode="overwrite")
-    return records.sparkSession.read.schema(records.schema).parquet(folder)
+    return store_parquet(integrate(delivery), join_path(output, CLEANED_RECORDS))
 
 
-def exported_records(spark: SparkSession, etl_output: str) -> DataFrame:
-    """The cleaned records that the ETL job wrote, as text, which is all that mining needs."""
-    folder = join_path(etl_output, STAGING, CLEANED_RECORDS)
-    return read_export(spark, folder, dict.fromkeys(INTEGRATED_COLUMNS, "string"))
+def exported_records(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned records from CSV, such as the ETL job writes. Text is all that mining needs."""
+    return read_by_header(spark, path, INTEGRATED_COLUMNS)
 
 
 def export_rules(

@@ -1,7 +1,5 @@
 """Trial runs of the jobs on a data folder: each writes to scratch space and returns its result."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,10 @@ from aeromart.jobs.etl import run_etl
 from aeromart.jobs.load import load_with_constraints
 from aeromart.jobs.mining import export_rules, store_cleaned_records
 from aeromart.plans.cubes.reconciliation import level_totals
+from aeromart.plans.etl.airport_changes import REFRESHED_COLUMNS
 from aeromart.plans.star import Star
 from aeromart.schemas import AIRPORT, PASSENGER, STAR_TABLES, Table
-from aeromart.sources.catalog import CatalogSchema
+from aeromart.sources.catalog import CatalogSchema, scratch_schema, unused_schema_name
 from aeromart.sources.delivery import Delivery, DeliveryFiles
 from aeromart.sources.scratch import scratch_folder
 from aeromart.sources.store import TableStore
@@ -29,7 +28,7 @@ def warehouse_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constrained_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star with its keys enforced; the rows offered, loaded and rejected per table."""
-    return load_with_constraints(Star.from_folder(spark, data_dir), _scratch_schema(spark))
+    return load_with_constraints(Star.from_folder(spark, data_dir), scratch_schema(spark))
 
 
 def cube_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def rule_mining_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw sources to reports; the answer to the first question."""
-    settings = RunSettings(DeliveryFiles(str(data_dir)), _unused_schema_name())
+    settings = RunSettings(DeliveryFiles(str(data_dir)), unused_schema_name())
     return RawToReports(spark, settings, scratch_folder(spark, "run")).run()
 
 
@@ -71,7 +70,7 @@ def upsert_airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = changed.select(AIRPORT.key, "action")
     members = store.read(AIRPORT.name).join(actions, AIRPORT.key, "left")
     action = or_default("action", "unchanged").alias("action")
-    return members.select(AIRPORT.key, "airport_ident", *incremental.REFRESHED_COLUMNS, action)
+    return members.select(AIRPORT.key, "airport_ident", *REFRESHED_COLUMNS, action)
 
 
 def append_flights_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +87,9 @@ def incremental_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_cube.merge_monthly_deliveries(store, flights).drop("month_name")
 
 
-def _unused_schema_name() -> str:
-    return f"aeromart_trial_{uuid.uuid4().hex[:12]}"
-
-
-def _scratch_schema(spark: SparkSession) -> CatalogSchema:
-    return CatalogSchema(spark, _unused_schema_name(), scratch_folder(spark, "tables"))
-
-
 def _schema_over(spark: SparkSession, data_dir: str) -> CatalogSchema:
     """A scratch schema whose star tables are the files of the data folder."""
-    schema = _scratch_schema(spark)
+    schema = scratch_schema(spark)
     for table in STAR_TABLES:
         schema.attach(table.name, table_path(data_dir, table), table.ddl)
     return schema

@@ -16,13 +16,23 @@ RECORDS = "records"
 
 
 def first_per_key(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """The whole earliest row of every non-null key, and ``aggregates`` over all of its rows."""
-    return _one_per_key(df, key, "min_by", aggregates)
+    """The whole earliest row of every non-null key, and ``aggregates`` over all of its rows.
+
+    Made for large inputs, of which all columns are wanted: a row travels as one value.
+    """
+    picked = [name for name in df.columns if name != key and name not in aggregates]
+    row = F.min_by(F.struct(*picked), POSITION)
+    return _per_key(df, key, {"_row": row, **aggregates}).select(key, "_row.*", *aggregates)
 
 
 def last_per_key(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """The whole latest row of every non-null key, and ``aggregates`` over all of its rows."""
-    return _one_per_key(df, key, "max_by", aggregates)
+    """The whole latest row of every non-null key, and ``aggregates`` over all of its rows.
+
+    Made for lookups: columns are picked one by one, so Spark drops those that a plan does not
+    use. Positions are unique, so they still all come from the same row.
+    """
+    picked = {name: F.expr(f"max_by(`{name}`, {POSITION})") for name in df.columns if name != key}
+    return _per_key(df, key, {**picked, **aggregates})
 
 
 def tally(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -42,9 +52,6 @@ def most_frequent(column: str) -> Column:
     return F.min_by(column, F.when(F.col(column).isNotNull(), precedence))
 
 
-def _one_per_key(df: DataFrame, key: str, pick: str, aggregates: Mapping[str, Column]) -> DataFrame:
-    # Positions are unique, so all columns come from the same row. Picking them one by one lets
-    # Spark drop those that the rest of the plan does not use.
-    picked = {name: F.expr(f"{pick}(`{name}`, {POSITION})") for name in df.columns if name != key}
-    columns = [column.alias(name) for name, column in {**picked, **aggregates}.items()]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*columns)
+def _per_key(df: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
+    named = [column.alias(name) for name, column in aggregates.items()]
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*named)

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromart.operators.sizing import is_one_small_file
 from aeromart.sources.scratch import materialize
 
 _LOCAL_ID = "_local_id"
@@ -30,7 +31,7 @@ def number_rows(
     stored = materialize(ordered.withColumn(_LOCAL_ID, F.monotonically_increasing_id()))
     partition = F.shiftright(_LOCAL_ID, _ROW_BITS).cast("int")
     number = F.col(_LOCAL_ID).bitwiseAND(2**_ROW_BITS - 1) + (after + 1)
-    if len(stored.inputFiles()) > 1:
+    if not is_one_small_file(stored):
         sizes = dict(stored.groupBy(partition).count().collect())
         offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
         number += F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]

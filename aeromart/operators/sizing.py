@@ -35,6 +35,10 @@ def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
     return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
 
 
+def is_one_small_file(scan: DataFrame) -> bool:
+    return source_bytes(scan) <= _UNSPLIT_FILE_BYTES and len(scan.inputFiles()) == 1
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,10 +52,7 @@ def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     """
     size = source_bytes(scan)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
-    if size > _SPREAD_MAX_BYTES or 2 * max(1, len(scan.inputFiles())) >= tasks:
+    if size > _SPREAD_MAX_BYTES or tasks <= 2:
         return scan
-    if size > _UNSPLIT_FILE_BYTES:
-        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
-        if 2 * busy_tasks >= tasks:
-            return scan
-    return scan.repartition(tasks, unique_column)
+    busy = 1 if is_one_small_file(scan) else scan.select(F.spark_partition_id()).distinct().count()
+    return scan if 2 * busy >= tasks else scan.repartition(tasks, unique_column)

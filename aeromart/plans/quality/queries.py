@@ -7,6 +7,7 @@ from aeromart.plans.quality import airport_audits, drift, record_audits, star_au
 from aeromart.plans.quality.run_summary import summarise_run
 from aeromart.plans.star import Star
 from aeromart.sources.delivery import Delivery
+from aeromart.sources.files import join_path
 from aeromart.sources.scratch import scratch_folder
 from aeromart.sources.tables import record_json
 
@@ -14,7 +15,7 @@ from aeromart.sources.tables import record_json
 def etl_run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Row retention, lookup hits and navaid coverage of a delivery, also written as JSON."""
     summary = summarise_run(Delivery.from_folder(spark, data_dir))
-    return record_json(summary, output or scratch_folder(spark, "etl_summary"))
+    return record_json(summary, join_path(output or scratch_folder(spark, "etl"), "summary"))
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

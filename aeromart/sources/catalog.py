@@ -1,5 +1,6 @@
 """A schema in Spark's catalog, where warehouse tables and cubes are published by name."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from aeromart.functions.text import quote_text
 from aeromart.sources import files
+from aeromart.sources.scratch import scratch_folder
 
 
 class CatalogSchema:
@@ -35,7 +37,10 @@ class CatalogSchema:
         """Create the table or replace all of it, including partitions that ``df`` lacks."""
         writer = df.write.format(self._format).option("partitionOverwriteMode", "static")
         if self._location:
-            writer = writer.option("path", files.join_path(self._location, table))
+            folder = files.join_path(self._location, table)
+            if not self.has(table):
+                files.check_replaceable(self.spark, folder)
+            writer = writer.option("path", folder)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self._full_name(table), mode="overwrite")
@@ -78,5 +83,14 @@ class CatalogSchema:
         return f"{self._name}.{_quote_name(table)}"
 
 
+def unused_schema_name() -> str:
+    return f"aeromart_trial_{uuid.uuid4().hex[:12]}"
+
+
+def scratch_schema(spark: SparkSession) -> CatalogSchema:
+    """A new schema for a trial run, whose tables lie in scratch space."""
+    return CatalogSchema(spark, unused_schema_name(), scratch_folder(spark, "tables"))
+
+
 def _quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

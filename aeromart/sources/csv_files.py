@@ -1,6 +1,7 @@
 """Header CSV in the RFC 4180 dialect: quotes are doubled, and null is an empty field."""
 
 import csv
+import math
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -8,7 +9,7 @@ from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aeromart.concurrency import for_each
 from aeromart.errors import DataQualityError
@@ -18,6 +19,7 @@ from aeromart.sources import files
 from aeromart.sources.literals import literal_rows
 
 BYTE_ORDER_MARK = "\ufeff"
+MAX_PROBED_FILES = 1000
 
 _DIALECT = {
     "header": True,
@@ -36,6 +38,7 @@ def write_csv(df: DataFrame, folder: str, *, byte_order_mark: bool = False) -> N
 
     Spreadsheet programs need the byte-order mark to recognise UTF-8.
     """
+    files.check_replaceable(df.sparkSession, folder)
     if byte_order_mark:
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
     df.write.options(**_DIALECT, emptyValue="").csv(folder, mode="overwrite")
@@ -80,17 +83,19 @@ def read_by_header(
     A file that may hold quoted line breaks has to be read by one task. Pass ``multiline=False``
     for files without them, and Spark will split large ones.
     """
-    layouts = _files_by_header(spark, path)
+    layouts, all_probed = _find_layouts(spark, path)
     if not layouts:
         return literal_rows(spark, [], to_ddl(dict.fromkeys(columns, "string")))
     needs_numbers = position is not None and not _all_or_none_have(layouts, position)
 
     parts = []
     for header, paths in layouts.items():
-        fields = to_ddl({f"_c{index}": "string" for index in range(len(header))})
-        reader = spark.read.schema(fields).options(**_DIALECT, multiLine=multiline)
+        # Without enforceSchema, each task checks its file's header against the schema.
+        reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=all_probed)
+        reader = reader.schema(_text_schema(header))
         records = reader.csv(path if len(layouts) == 1 else list(map(_escape_glob, paths)))
-        part = records.select(_pick_columns(header, columns, paths[0]))
+        numbered = records.toDF(*[f"_c{place}" for place in range(len(header))])
+        part = numbered.selectExpr(*_pick_columns(header, columns, paths[0]))
         parts.append(with_file_offsets(part) if needs_numbers else part)
     records = reduce(DataFrame.unionByName, parts)
     return number_in_file_order(records, position) if needs_numbers else records
@@ -100,17 +105,26 @@ def cast_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their declared types. A value that does not fit stops the job."""
     typed = []
     for name, kind in types.items():
-        value = F.col(name)
+        value = f"`{name}`"
         if kind != "string":
-            failure = F.raise_error(F.concat(F.lit(f"{name} is not a valid {kind}: "), value))
-            value = F.when(value.isNotNull(), F.coalesce(value.try_cast(kind), failure))
-        typed.append(value.alias(name))
-    return text.select(typed)
+            failure = f"raise_error('{name} is not a valid {kind}: ' || {value})"
+            value = f"coalesce(try_cast({value} AS {kind}), if({value} IS NULL, NULL, {failure}))"
+        typed.append(f"{value} AS `{name}`")
+    return text.selectExpr(*typed)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
-    """Group the non-empty files by their first record, which is all that is read here."""
+def _find_layouts(spark: SparkSession, path: str) -> tuple[dict[Header, list[str]], bool]:
+    """The files by header, and whether all were opened: of very many, a uniform sample will do."""
     paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
+    if len(paths) > MAX_PROBED_FILES:
+        layouts = _files_by_header(spark, paths[:: math.ceil(len(paths) / MAX_PROBED_FILES)])
+        if len(layouts) == 1:
+            return layouts, False
+    return _files_by_header(spark, paths), True
+
+
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
+    """Group the non-empty files by their first record, which is all that is read here."""
     layouts = defaultdict(list)
     for file, header in zip(paths, for_each(spark, partial(_read_header, spark), paths)):
         if header:
@@ -121,28 +135,41 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
 def _read_header(spark: SparkSession, file: str) -> Header:
     with files.open_lines(spark, file) as lines:
         records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
-        return tuple(map(_comparable, next(filter(None, records), ())))
+        return tuple(next(filter(None, records), ()))
 
 
 def _all_or_none_have(layouts: Mapping[Header, list[str]], column: str) -> bool:
     """Whether every file has the column; an error if only some do."""
-    lacking = [paths[0] for header, paths in layouts.items() if _comparable(column) not in header]
+    lacking = [paths[0] for header, paths in layouts.items() if _place(column, header) is None]
     if 0 < len(lacking) < len(layouts):
         raise DataQualityError(f"{lacking[0]} lacks {column}, which other files have.")
     return not lacking
 
 
-def _pick_columns(header: Header, columns: Sequence[str], file: str) -> list[Column]:
-    fields = {name: f"_c{index}" for index, name in enumerate(header)}
-    found = {column: fields.get(_comparable(column)) for column in columns}
-    if not any(found.values()):
+def _text_schema(header: Header) -> StructType:
+    """The header's own names, which Spark expects, with blank and repeated ones made distinct."""
+    schema = StructType()
+    for place, name in enumerate(header):
+        usable = name and _place(name, header) == place
+        schema.add(name if usable else f"{name} ({place})", "string")
+    return schema
+
+
+def _pick_columns(header: Header, columns: Sequence[str], file: str) -> list[str]:
+    places = {column: _place(column, header) for column in columns}
+    if set(places.values()) == {None}:
         raise DataQualityError(f"The header of {file} names none of: {', '.join(columns)}.")
     return [
-        (F.col(field) if field else F.lit(None).cast("string")).alias(column)
-        for column, field in found.items()
+        f"string(NULL) AS `{column}`" if place is None else f"_c{place} AS `{column}`"
+        for column, place in places.items()
     ]
 
 
+def _place(column: str, header: Header) -> int | None:
+    """Where the header names the column; the last place, if it does so more than once."""
+    return {_comparable(name): place for place, name in enumerate(header)}.get(_comparable(column))
+
+
 def _comparable(name: str) -> str:
     return re.sub(r"[\W_]", "", name).lower()
 

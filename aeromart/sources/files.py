@@ -1,5 +1,6 @@
 """Small control files on any file system that Spark can reach: markers, manifests, headers."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -8,6 +9,11 @@ from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from aeromart.errors import ConfigurationError
+
+# Data files, the markers and work folders of committers, and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-.+|_.+|\.spark-staging-.+|\w+=.*")
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a local path or URI."""
@@ -33,6 +39,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder for overwriting unless all that it holds looks like Spark's own output."""
+    for name in list_names(spark, folder):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise ConfigurationError(f"Not replacing {folder}: no job wrote {name} there.")
+
+
 @contextmanager
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """Read a UTF-8 file line by line, decompressing it if its extension says so."""

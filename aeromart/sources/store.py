@@ -39,15 +39,16 @@ class Snapshot:
         """How much of a source the tables contain: a delivery's records, or a stream's batches."""
         return self._manifest["applied"].get(source)
 
-    def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table."""
+    def folders(self, table: str, source: str | None = None) -> list[str]:
+        """The Parquet folders that make up a table, or just those appended from ``source``."""
         if not self.has_table(table):
             raise LookupError(f"The store at {self._root} has no table {table}.")
         parts = self._manifest["tables"][table]["parts"]
-        return [files.join_path(self._root, table, part) for part in parts]
+        wanted = [part for part, origin in parts.items() if source in (None, origin)]
+        return [files.join_path(self._root, table, part) for part in wanted]
 
-    def read(self, table: str) -> DataFrame:
-        folders = self.folders(table)
+    def read(self, table: str, source: str | None = None) -> DataFrame:
+        folders = self.folders(table, source)
         ddl = to_ddl(self._manifest["tables"][table]["types"])
         return self._spark.read.schema(ddl).parquet(*folders)
 
@@ -58,16 +59,16 @@ class Change(Snapshot):
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         part = self._write(table, rows)
-        self._manifest["tables"][table] = {"types": dict(rows.dtypes), "parts": [part]}
+        self._manifest["tables"][table] = {"types": dict(rows.dtypes), "parts": {part: None}}
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, source: str | None = None) -> None:
         """Add rows without rewriting the others. A new column is null in the older rows."""
         part = self._write(table, rows)
-        entry = self._manifest["tables"].setdefault(table, {"types": {}, "parts": []})
+        entry = self._manifest["tables"].setdefault(table, {"types": {}, "parts": {}})
         for column, kind in rows.dtypes:
             if entry["types"].setdefault(column, kind) != kind:
                 raise TypeError(f"{table}.{column} is {entry['types'][column]}, not {kind}.")
-        entry["parts"].append(part)
+        entry["parts"][part] = source
 
     def mark_applied(self, source: str, amount: int) -> None:
         self._manifest["applied"][source] = amount

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.schemas import Table
-from aeromart.sources.files import join_path
+from aeromart.sources.files import check_replaceable, join_path
 
 
 def table_path(folder: str, table: Table, file_format: str = "parquet") -> str:
@@ -16,7 +16,15 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(folder, table))
 
 
+def store_parquet(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table as Parquet, replacing earlier output, and return it as read back."""
+    check_replaceable(df.sparkSession, folder)
+    df.write.parquet(folder, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def record_json(figures: DataFrame, folder: str) -> DataFrame:
     """Write a few rows of figures as one JSON Lines file, and return them as read back."""
+    check_replaceable(figures.sparkSession, folder)
     figures.repartition(1).write.json(folder, mode="overwrite", ignoreNullFields=False)
     return figures.sparkSession.read.schema(figures.schema).json(folder)

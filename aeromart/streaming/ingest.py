@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aeromart.concurrency import together
 from aeromart.operators.barrier import settled
 from aeromart.plans.etl import staging
 from aeromart.plans.etl.integration import Lookups, integrated_records
@@ -26,10 +27,19 @@ def ingest_flights(
     lookups = Lookups(materialize(lookups.directory), materialize(lookups.countries))
 
     def append(change: Change, batch: DataFrame) -> None:
-        matched = lookups.clean_and_match(batch)
-        change.append(INTEGRATED_RECORDS, integrated_records(matched, "received_at"))
-        dated = staging.with_departure_date(batch.withColumn("raw", F.struct(*batch.columns)))
-        unreadable = settled(dated, "date_state").where(F.col("date_state") == staging.INVALID_DATE)
-        change.append(UNREADABLE_DATES, unreadable.select("raw.*"))
+        def append_records() -> None:
+            matched = lookups.clean_and_match(batch)
+            change.append(INTEGRATED_RECORDS, integrated_records(matched, "received_at"))
+
+        def copy_unreadable() -> None:
+            change.append(UNREADABLE_DATES, _with_unreadable_date(batch))
+
+        together(batch.sparkSession, append_records, copy_unreadable)
 
     return start_on_store(flights, INTEGRATED_RECORDS, store, append, interval)
+
+
+def _with_unreadable_date(flights: DataFrame) -> DataFrame:
+    dated = staging.with_departure_date(flights.withColumn("raw", F.struct(*flights.columns)))
+    is_unreadable = F.col("date_state") == staging.INVALID_DATE
+    return settled(dated, "date_state").where(is_unreadable).select("raw.*")

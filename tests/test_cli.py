@@ -25,6 +25,9 @@ def test_step_by_step_from_sources_to_exports(run, small_dir, tmp_path):
     assert "All Time" in run("refresh-cubes", *schema)
     run("questions", *schema, "--output", tmp_path, "--top-k", 1, "--min-records", 1)
     assert len(read_csv_folder(tmp_path / "bq1")[1]) == 2
+    run("mine-records", "--records", tmp_path / "staging/cleaned*", "--output", tmp_path)
+    assert len(read_csv_folder(tmp_path / "top_rules")[1]) == 5
+
     question = "SELECT sum(total_records) FROM cube_time_status WHERE time_level = 'Year'"
     elsewhere = ["--schema", "cli_adhoc", "--location", tmp_path / "tables"]
     assert "1600" in run("sql", question, *elsewhere)

@@ -5,10 +5,12 @@ import gzip
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from aeromart.errors import DataQualityError
+from aeromart.errors import ConfigurationError, DataQualityError
 from aeromart.schemas import RAW_COUNTRIES, RAW_NAVAIDS
+from aeromart.sources import csv_files
 from aeromart.sources.csv_files import cast_columns, read_by_header, read_export, write_csv
 from aeromart.sources.delivery import read_source_csv
 from tests.support.comparison import rows
@@ -56,7 +58,9 @@ def test_foreign_text_survives_with_its_line_ends_read_as_line_feeds(spark, tmp_
 
 
 def test_files_may_differ_in_layout(spark, tmp_path):
-    (tmp_path / "1 [first].csv").write_bytes(b'\xef\xbb\xbf"id","CODE","Name"\r\n9,NA,Bad \xff\r\n')
+    (tmp_path / "1 [first].csv").write_bytes(
+        b'\xef\xbb\xbf"id","name",,"a.b`","CODE","Name"\n9,x,y,z,NA,Bad \xff\n'
+    )
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"\ncontinent,code\nEU,AA\n\nAS\nOC,BB,x\n"))
     (tmp_path / "3.csv").write_bytes(b"")
     assert rows(read_source_csv(spark, str(tmp_path), RAW_COUNTRIES)) == [
@@ -67,6 +71,31 @@ def test_files_may_differ_in_layout(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_headers_that_were_not_probed_are_still_checked(spark, tmp_path, monkeypatch, multiline):
+    def read():
+        countries = read_source_csv(spark, str(tmp_path), RAW_COUNTRIES, multiline=multiline)
+        return rows(countries, "code")
+
+    monkeypatch.setattr(csv_files, "MAX_PROBED_FILES", 2)
+    for n in range(4):
+        (tmp_path / f"{n}.csv").write_text(f"src_pos,Code,Name\n{n},AA,x\n", encoding="utf-8-sig")
+    assert read() == [("AA",)] * 4
+    (tmp_path / "3.csv").write_text("src_pos,Name,Code\n3,x,AA\n")
+    with pytest.raises(Py4JJavaError, match="3.csv"):
+        read()
+    (tmp_path / "2.csv").write_text("src_pos,Name,Code\n2,x,AA\n")
+    assert read() == [("AA",)] * 4
+
+
+def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ConfigurationError, match="notes.txt"):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_positions_follow_the_file_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")

@@ -9,6 +9,7 @@ from aeromart import schemas
 from aeromart.errors import DataQualityError
 from aeromart.jobs import incremental, time_cube
 from aeromart.plans.cubes.definitions import TIME_CUBE
+from aeromart.plans.etl.airport_changes import REFRESHED_COLUMNS
 from aeromart.plans.quality.star_audits import check_primary_keys
 from aeromart.plans.star import Star
 from aeromart.sources.delivery import Delivery
@@ -59,7 +60,7 @@ def test_upserting_airports_is_atomic_and_repeatable(store, star, delivery):
     changed = incremental.upsert_airports(store, delivery.airports)
     upserted = store.read("dim_airport")
     assert set(rows(changed, "action")) == {("updated",), ("inserted",)}
-    kept = [c for c in standing.columns if c not in incremental.REFRESHED_COLUMNS]
+    kept = [c for c in standing.columns if c not in REFRESHED_COLUMNS]
     assert set(rows(standing, *kept)) < set(rows(upserted, *kept))
     assert not any(None in row for row in rows(upserted.drop("departure_airport_code")))
 
