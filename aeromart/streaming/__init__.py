@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
-Each takes a streaming DataFrame and returns the started query. Its checkpoint lies inside its
-output folder, so starting it again on the same folder resumes it. No job has a watermark: late
-records always count.
+Each takes a streaming DataFrame and a ``TableStore``, and returns the started query. Its checkpoint
+lies inside the store, so starting it again on the same store resumes it.
+
+Late records always count, so no job has a watermark and no state could ever expire. The published
+table is therefore the state: each batch is aggregated by itself and merged into it.
 """

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aeromart.errors import ConfigurationError
 from aeromart.schemas import Table
-from aeromart.sources.files import join_path
+from aeromart.sources import files
 from aeromart.sources.scratch import scratch_scope
 from aeromart.sources.store import Change, Snapshot, TableStore
 
@@ -22,25 +23,6 @@ def read_arrivals(
     return reader.parquet(str(folder))
 
 
-def start(
-    stream: DataFrame,
-    name: str,
-    output: str,
-    write_batch: Callable[[DataFrame, int], None],
-    interval: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start a query that runs every ``interval`` or, without one, ends when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", join_path(output, "_checkpoints", name))
-        .trigger(**trigger)
-        .foreachBatch(write_batch)
-        .start()
-    )
-
-
 def start_on_store(
     stream: DataFrame,
     name: str,
@@ -48,9 +30,10 @@ def start_on_store(
     apply_batch: Callable[[Change, DataFrame], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a query that commits one change per batch, together with the count of batches.
+    """Start a query that runs every ``interval`` or, without one, ends when it has caught up.
 
-    After a stop Spark offers the last batch again. If that was committed, it is skipped.
+    Each batch is one change of the store, committed together with the count of batches so far.
+    After a stop Spark offers the last batch again; if that was committed, it is skipped.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +42,12 @@ def start_on_store(
                 apply_batch(change, batch)
                 change.mark_applied(name, batch_id + 1)
 
-    return start(stream, name, store.root, write_batch, interval)
+    checkpoint = files.join_path(store.root, "_checkpoints", name)
+    if store.snapshot().applied(name) and not files.exists(store.spark, checkpoint):
+        raise ConfigurationError(f"{checkpoint} is gone, so it is unknown which files were read.")
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.foreachBatch(write_batch).start()
 
 
 def added_to_stored(

@@ -17,7 +17,7 @@ from aeromart.plans.etl.integration import (
 from aeromart.schemas import POSITION
 from aeromart.sources.scratch import materialize
 from aeromart.sources.store import Change, TableStore
-from aeromart.streaming.batches import added_to_stored, start, start_on_store
+from aeromart.streaming.batches import added_to_stored, start_on_store
 
 MONTHLY_STATUS = "monthly_status"
 DAILY_MATCHES = "daily_matches"
@@ -29,22 +29,25 @@ def count_monthly_status(
 ) -> StreamingQuery:
     """Keep ``monthly_status`` current: counts, late counts and shares per departure month.
 
-    Spark's state store holds one row per month and status, so nothing needs to expire. Each
-    batch publishes the complete table, which makes repeating a batch harmless.
+    A late record corrects the month of its departure, however long ago that was. Records without
+    a readable date count under a null month.
     """
-    is_late = F.datediff(F.to_date("received_at"), "full_date") > LATE_AFTER_DAYS
-    counts = (
-        staging.with_status(staging.with_departure_date(flights))
-        .groupBy(F.trunc("full_date", "month").alias("month_start"), "flight_status")
-        .agg(F.count("*").alias("status_count"), F.count_if(is_late).alias("late_count"))
-    )
+    cell = ["month_start", "flight_status"]
 
-    def publish(table: DataFrame, _batch_id: int) -> None:
+    def update(change: Change, batch: DataFrame) -> None:
+        counts = batch.groupBy(*cell).agg(
+            F.count("*").alias("status_count"), F.count_if("is_late").alias("late_count")
+        )
+        months = added_to_stored(counts, change, MONTHLY_STATUS, cell)
         share = rate("status_count", F.sum("status_count").over(Window.partitionBy("month_start")))
-        with store.change() as change:
-            change.replace(MONTHLY_STATUS, table.withColumn("status_rate", share))
+        change.replace(MONTHLY_STATUS, months.withColumn("status_rate", share))
 
-    return start(counts, MONTHLY_STATUS, store.root, publish, interval, output_mode="complete")
+    records = staging.with_status(staging.with_departure_date(flights)).select(
+        F.trunc("full_date", "month").alias("month_start"),
+        "flight_status",
+        (F.datediff(F.to_date("received_at"), "full_date") > LATE_AFTER_DAYS).alias("is_late"),
+    )
+    return start_on_store(records, MONTHLY_STATUS, store, update, interval)
 
 
 def monitor_matches(

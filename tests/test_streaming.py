@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aeromart.errors import ConfigurationError
 from aeromart.plans.etl.integration import Lookups
 from aeromart.plans.star import Star
 from aeromart.schemas import FACT, PASSENGER, RAW_FLIGHTS
@@ -147,3 +148,10 @@ def test_streamed_rules_equal_mined_rules(spark, awkward_dir, store, run_with_st
     _, ranked = run_sql(STATEMENTS["status_rules"], awkward_dir)
     assert_same_rows(store.read(rules.STATUS_RULES).collect(), [rule[1:] for rule in ranked])
     assert early_rules and {rule[1:3] for rule in ranked} - {rule[:2] for rule in early_rules}
+
+
+def test_a_stream_does_not_resume_without_its_checkpoint(spark, store, tmp_path):
+    with store.change() as change:
+        change.mark_applied(monitors.MONTHLY_STATUS, 3)
+    with pytest.raises(ConfigurationError, match="is gone"):
+        monitors.count_monthly_status(read_arrivals(spark, tmp_path, RAW_FLIGHTS), store)
