@@ -18,7 +18,7 @@ from aeromart.schemas import FACT, POSITION, STAR_TABLES
 from aeromart.sources.csv_files import read_export, write_csv
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.files import join_path
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import materialize, scratch_scope
 from aeromart.sources.tables import record_json
 
 STAGING = "staging"
@@ -44,10 +44,6 @@ def run_etl(
             ``strict_dates`` is set and a date is unreadable. The latter touches no table.
     """
     spark = delivery.flights.sparkSession
-    # Flights are cleaned and matched once. Every table at flight grain is cut from this copy.
-    matched = materialize(match_delivery(delivery).drop(*_UNUSED_COLUMNS))
-    records = integrated_records(matched)
-    _report_unreadable_dates(matched, join_path(output, "unreadable_dates"), strict_dates)
 
     def export(layer: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write a layer's tables, and return plans that count what was written."""
@@ -61,18 +57,23 @@ def run_etl(
 
         return for_each(spark, export_table, tables)
 
-    staged, warehoused, summary = together(
-        spark,
-        lambda: export(STAGING, _staging_tables(delivery, matched) | {CLEANED_RECORDS: records}),
-        lambda: export(WAREHOUSE, _star_tables(records)),
-        lambda: record_json(summarise_run(delivery, matched), join_path(output, SUMMARY)).first(),
-    )
+    with scratch_scope(spark):
+        # Flights are cleaned and matched once. Every table at flight grain is cut from this copy.
+        matched = materialize(match_delivery(delivery).drop(*_UNUSED_COLUMNS))
+        _report_unreadable_dates(matched, join_path(output, "unreadable_dates"), strict_dates)
+        staged, warehoused, summary = together(
+            spark,
+            lambda: export(STAGING, _staging_tables(delivery, matched)),
+            lambda: export(WAREHOUSE, _star_tables(matched)),
+            lambda: record_json(summarise_run(delivery, matched), join_path(output, SUMMARY)),
+        )
     counts = record_json(
         reduce(DataFrame.union, staged + warehoused), join_path(output, "table_counts")
     )
     rows = {row.table_name: row.row_count for row in counts.collect()}
+    raw_rows = summary.first().raw_flight_rows
     for table in (STAGED_FLIGHTS, CLEANED_RECORDS, FACT.name):
-        check_retention(summary.raw_flight_rows, rows[table], table)
+        check_retention(raw_rows, rows[table], table)
     return counts
 
 
@@ -85,11 +86,12 @@ def _staging_tables(delivery: Delivery, matched: DataFrame) -> dict[str, DataFra
         "stg_regions": staging.staged_regions(delivery.regions),
         "stg_navaids": navaids,
         "stg_navaid_profile_by_airport": profile_navaids(navaids),
+        CLEANED_RECORDS: integrated_records(matched),
     }
 
 
-def _star_tables(records: DataFrame) -> dict[str, DataFrame]:
-    star = star_rows(records).as_new_star()
+def _star_tables(matched: DataFrame) -> dict[str, DataFrame]:
+    star = star_rows(integrated_records(matched)).as_new_star()
     return {table.name: star.table(table) for table in STAR_TABLES}
 
 

@@ -10,6 +10,7 @@ from aeromart.jobs.end_to_end import RawToReports, RunSettings
 from aeromart.jobs.etl import run_etl
 from aeromart.jobs.load import load_with_constraints
 from aeromart.jobs.mining import export_rules, store_cleaned_records
+from aeromart.jobs.publish import publish_star
 from aeromart.plans.cubes.reconciliation import level_totals
 from aeromart.plans.etl.airport_changes import REFRESHED_COLUMNS
 from aeromart.plans.star import Star
@@ -17,6 +18,7 @@ from aeromart.schemas import AIRPORT, PASSENGER, STAR_TABLES, Table
 from aeromart.sources.catalog import CatalogSchema, scratch_schema, unused_schema_name
 from aeromart.sources.delivery import Delivery, DeliveryFiles
 from aeromart.sources.scratch import scratch_folder
+from aeromart.sources.sql_database import trial_database
 from aeromart.sources.store import TableStore
 from aeromart.sources.tables import table_path
 
@@ -31,6 +33,12 @@ def constrained_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_with_constraints(Star.from_folder(spark, data_dir), scratch_schema(spark))
 
 
+def publish_to_sql_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star to a trial database; the rows offered and published per table."""
+    with trial_database(spark) as database:
+        return publish_star(Star.from_folder(spark, data_dir), database)
+
+
 def cube_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four cubes; the cells and totals of each stored level."""
     return level_totals(refresh_cubes(_schema_over(spark, data_dir)))

@@ -21,6 +21,9 @@ def first_per_key(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     Made for large inputs, of which all columns are wanted: a row travels as one value.
     """
     picked = [name for name in df.columns if name != key and name not in aggregates]
+    if picked == [POSITION]:
+        # A bare minimum is found by hashing, while carrying a row along takes a sort.
+        return _per_key(df, key, {POSITION: F.min(POSITION), **aggregates})
     row = F.min_by(F.struct(*picked), POSITION)
     return _per_key(df, key, {"_row": row, **aggregates}).select(key, "_row.*", *aggregates)
 

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +15,25 @@ _UNSPLIT_FILE_BYTES = 2**23
 
 
 def source_bytes(df: DataFrame) -> int:
-    """The stored size of everything that ``df`` reads; huge if a source cannot tell its size.
-
-    This bounds any plan that only cleans, reduces or looks up its inputs. Spark's estimate for
-    the plan itself does not serve, because it multiplies the sizes of joined tables.
-    """
+    """The stored size of everything that ``df`` reads; huge if a source cannot tell its size."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(_estimated_bytes(leaves.apply(place)) for place in range(leaves.size()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the sources of ``df`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return source_bytes(df) <= int(amount) * 1024 ** _BYTE_UNITS.index(unit)
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate allows for unread columns, but it multiplies the sizes of joined tables. So
+    it also suffices that the sources are small, which bounds any plan that only cleans, reduces
+    and looks up its inputs.
+    """
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    threshold = int(amount) * 1024 ** _BYTE_UNITS.index(unit)
+    return threshold >= 0 and (
+        source_bytes(df) <= threshold
+        or _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= threshold
+    )
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
@@ -56,3 +62,7 @@ def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
         return scan
     busy = 1 if is_one_small_file(scan) else scan.select(F.spark_partition_id()).distinct().count()
     return scan if 2 * busy >= tasks else scan.repartition(tasks, unique_column)
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

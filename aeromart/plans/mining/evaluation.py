@@ -13,6 +13,7 @@ from aeromart.functions.text import or_default
 from aeromart.operators.itemsets import WEIGHT, stored_patterns
 from aeromart.operators.joins import join_lookup
 from aeromart.operators.rules import RULE_FIGURES, RuleMiner
+from aeromart.operators.sizing import broadcast_if_bounded
 from aeromart.plans.mining.baskets import (
     STATUS_MINER,
     TARGET,
@@ -149,7 +150,7 @@ def attribute_association(records: DataFrame, attributes: Sequence[str]) -> Data
     occupied = F.sum(F.pow(F.col("observed") - expected, 2) / expected)
     empty = F.max("value_total") * (n - F.sum("status_total")) / n
     values = (
-        cells.join(statuses, TARGET)
+        cells.join(broadcast_if_bounded(statuses, label_count), TARGET)
         .withColumn("value_total", F.sum("observed").over(value))
         .groupBy("attribute", "value")
         .agg((occupied + empty).alias("contribution"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -85,4 +86,7 @@ class DeliveryFiles:
                 return read_source_csv(spark, path, table, multiline=self.multiline)
             return spark.read.schema(table.ddl).parquet(path)
 
-        return Delivery(load)
+        # Numbering a CSV source stores it. That copy must last as long as the delivery does, and
+        # not end with the scratch scope of whichever job happens to use the source first.
+        context = copy_context()
+        return Delivery(lambda table: context.copy().run(load, table))

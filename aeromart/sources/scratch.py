@@ -11,10 +11,17 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.errors import ConfigurationError
+from aeromart.session import is_local
 from aeromart.sources.files import TemporaryFolder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are read whole, so column statistics would only slow their writing by a fifth.
+_NO_STATISTICS = {
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -23,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
 
@@ -58,7 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "table")
-    df.write.parquet(folder)
+    df.write.options(**_NO_STATISTICS).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -1,13 +1,18 @@
 """An external SQL database, reached over JDBC."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.errors import ConfigurationError
+from aeromart.session import is_local
+
+URL_SETTING = "spark.aeromart.jdbc.url"
 
 
 @dataclass(frozen=True)
@@ -101,3 +106,29 @@ class SqlDatabase:
                 yield connection
             finally:
                 connection.rollback()
+
+
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[SqlDatabase]:
+    """The database that ``spark.aeromart.jdbc.url`` names, or else one that ends with the block.
+
+    The latter is the Derby library that ships with Spark, in memory and without a server. Only
+    its own process sees it, so it serves in local mode alone.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        yield SqlDatabase(spark, url)
+        return
+    if not is_local(spark):
+        raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach.")
+
+    java, url = spark._jvm.java, f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    # Derby would otherwise write a log file into the working directory.
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
+    try:
+        yield SqlDatabase(spark, f"{url};create=true")
+    finally:
+        # Derby reports even a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -15,9 +15,10 @@ pytest.register_assert_rewrite("tests.support.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A session that, like a cluster, gives a failed task a second attempt."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",

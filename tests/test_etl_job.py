@@ -1,16 +1,18 @@
 """What the ETL job writes, and when it refuses to."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from aeromart import schemas
 from aeromart.errors import DataQualityError
 from aeromart.jobs import etl
+from aeromart.jobs.load import exported_star
 from aeromart.plans.quality.run_summary import check_retention
 from aeromart.sources.delivery import Delivery, DeliveryFiles
 from aeromart.sql_statements import load_statements
-from tests.support.comparison import run_sql
+from tests.support.comparison import rows, run_sql
 from tests.support.exports import as_text, read_csv_folder, write_csv_file
 from tests.support.tables import read_records, write_tables
 
@@ -79,3 +81,29 @@ def test_retention_limits():
     for raw, kept in [(100, 94), (100, 101)]:
         with pytest.raises(DataQualityError):
             check_retention(raw, kept, "table")
+
+
+def test_sources_without_positions_are_taken_in_file_order(spark, tmp_path):
+    """The last listing of a code wins, and the first record of a passenger."""
+    sources = {
+        "flights": [("Passenger ID", "Age", "Arrival Airport"), ("b", 9, "xy"), ("a",), ("b", 70)],
+        "airports": [("ident", "iata_code"), ("OLD", "XY"), ("NEW", "XY")],
+        "countries": [("code",)],
+        "regions": [("code",)],
+        "navaids": [("usageType", "associated_airport"), ("LO", "NEW"), ("HI", "NEW")],
+    }
+    paths = {name: str(tmp_path / f"{name} list.csv") for name in sources}
+    for name, (header, *records) in sources.items():
+        write_csv_file(Path(paths[name]), header, records)
+    delivery = DeliveryFiles("unused", "csv", paths).open(spark)
+    etl.run_etl(delivery, str(tmp_path / "out"))
+
+    star = exported_star(spark, str(tmp_path / "out/warehouse"))
+    passengers = rows(star.table(schemas.PASSENGER), "passenger_key", "passenger_id", "age")
+    assert passengers == [(0, None, None), (1, "b", 9), (2, "a", None)]
+    assert rows(star.flatten(["fact_id", "airport_ident", "dominant_usage_type"])) == [
+        (1, "NEW", "LO"),
+        (2, "UNKNOWN", "UNKNOWN"),
+        (3, "UNKNOWN", "UNKNOWN"),
+    ]
+    assert delivery.airports.count() == 2

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from aeromart.operators import components
@@ -41,6 +42,18 @@ def test_numbers_have_no_gaps_across_partitions(shuffling_spark, count):
     assert rows(number_rows(df, ["position"], "n", after=2**40)) == expected
 
 
+def test_numbers_are_unaffected_by_tasks_that_die_halfway(shuffling_spark):
+    def dying_once(batches):
+        yield next(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This task is lost on purpose.")
+        yield from batches
+
+    positions = shuffling_spark.range(50_000, numPartitions=2).mapInArrow(dying_once, "id bigint")
+    numbered = number_rows(positions, [F.desc("id")], "n")
+    assert rows(numbered) == [(position, 50_000 - position) for position in range(50_000)]
+
+
 @pytest.fixture
 def skewed(shuffling_spark):
     """A third of the rows share one key, a third have none, and some others find no partner."""
