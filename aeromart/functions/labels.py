@@ -15,7 +15,7 @@ def standard_continent_code(code: Column | str) -> Column:
 
 def continent_name(code: Column | str) -> Column:
     """The continent that an upper-case code stands for, else ``Unknown``."""
-    return or_default(map_values(standard_continent_code(code), V.CONTINENT_NAMES), V.UNKNOWN)
+    return or_default(map_values(code, V.CONTINENT_NAMES), V.UNKNOWN)
 
 
 def status_label(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from aeromart.concurrency import for_each
 from aeromart.errors import DataQualityError
 from aeromart.operators.sizing import use_all_cores
 from aeromart.plans.etl.airport_changes import changed_airports
-from aeromart.plans.etl.dimensions import PASSENGERS
+from aeromart.plans.etl.dimensions import PASSENGERS, greatest_key
 from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, star_rows
 from aeromart.plans.etl.integration import integrate
 from aeromart.plans.etl.staging import with_passenger
@@ -60,8 +60,10 @@ def merge_passengers(store: TableStore, flights: DataFrame) -> DataFrame:
     """
     with store.change() as change:
         records = with_passenger(use_all_cores(flights, POSITION))
-        added = PASSENGERS.new_members(records, change.read(PASSENGER.name))
-        added = added.select(*PASSENGER.columns)
+        standing = change.read(PASSENGER.name)
+        added = PASSENGERS.new_members(
+            records, PASSENGERS.standing_keys(standing), greatest_key(standing, PASSENGER.key)
+        ).select(*PASSENGER.columns)
         if not added.isEmpty():
             change.append(PASSENGER.name, added)
     return added

@@ -36,9 +36,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     )
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
-    """Broadcast narrow rows that number ``max_rows`` at most, provided that this bound is small."""
-    return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
+def broadcast_if_bounded(df: DataFrame, rows: float, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a narrow frame known to have at most ``rows`` rows, if that is within the limit."""
+    return F.broadcast(df) if rows <= limit else df
 
 
 def is_one_small_file(scan: DataFrame) -> bool:

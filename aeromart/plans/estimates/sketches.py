@@ -10,9 +10,11 @@ from aeromart.functions.text import tidy_code
 from aeromart.operators.itemsets import WEIGHT
 from aeromart.operators.rollups import hierarchy, level_columns, roll_up
 from aeromart.operators.rules import RuleMiner
+from aeromart.operators.sizing import broadcast_if_bounded, fits_broadcast
 from aeromart.plans.mining.baskets import STATUS_MINER, star_patterns
 from aeromart.plans.star import Star
-from aeromart.sources.scratch import checkpoint
+from aeromart.schemas import FACT, Table
+from aeromart.sources.scratch import checkpoint, materialize
 
 # 2^13 registers give distinct counts a standard error of about 1.2%.
 HLL_PRECISION = 13
@@ -24,6 +26,7 @@ SKETCH_MERGE_GROUPS = 256
 AGE_QUANTILES = {"age_p25": 0.25, "age_p50": 0.5, "age_p75": 0.75}
 
 _SAMPLE_MARGIN = 1.25
+_MAX_BROADCAST_KEYS = 4_000_000
 _KEY_GEOGRAPHY = hierarchy(
     "All Geography",
     {
@@ -124,7 +127,7 @@ def preview_rules(
     fraction, drawn = 1.0, star.fact.count()
     while True:
         fraction = min(1.0, fraction * _SAMPLE_MARGIN * needed / max(drawn, 1))
-        sample = star.with_facts(star.fact.sample(fraction, seed=0))
+        sample = star if fraction == 1.0 else _sampled(star, fraction)
         patterns = star_patterns(sample, miner.attributes)
         if fraction == 1.0 or (drawn := patterns.agg(total(WEIGHT)).first()[0]) >= needed:
             break
@@ -134,3 +137,20 @@ def preview_rules(
         F.col("support").alias("support_estimate"),
         F.col("confidence").alias("confidence_estimate"),
     )
+
+
+def _sampled(star: Star, fraction: float) -> Star:
+    """A sample of the facts with just their members, so that large tables are only scanned."""
+    facts = materialize(star.fact.sample(fraction, seed=0))
+    size = facts.count()
+
+    def load(table: Table) -> DataFrame:
+        if table is FACT:
+            return facts
+        members = star.table(table)
+        if fits_broadcast(members):
+            return members
+        keys = broadcast_if_bounded(facts.select(table.key).distinct(), size, _MAX_BROADCAST_KEYS)
+        return members.join(keys, table.key, "left_semi")
+
+    return Star(load)

@@ -49,8 +49,10 @@ class Dimension:
         """The whole dimension of a new warehouse."""
         return self.with_unknown_member(self.new_members(records))
 
-    def new_members(self, records: DataFrame, standing: DataFrame | None = None) -> DataFrame:
-        """The members that ``records`` add to ``standing``, with keys that follow its greatest.
+    def new_members(
+        self, records: DataFrame, existing: DataFrame | None = None, last_key: int = UNKNOWN_KEY
+    ) -> DataFrame:
+        """The members for business keys that are not ``existing``, numbered after ``last_key``.
 
         The result is stored. It holds the business key, the surrogate key, and those of the
         table's attributes that the records have.
@@ -60,10 +62,8 @@ class Dimension:
         described = records.selectExpr(*[name for name in records.columns if name in wanted])
         known = settled(described, self.business_key).where(_is_known(F.col(self.business_key)))
         members = first_per_key(known, self.business_key)
-        last_key = UNKNOWN_KEY
-        if standing is not None:
-            members = without_keys(members, self.standing_keys(standing), self.business_key)
-            last_key = greatest_key(standing, self.table.key)
+        if existing is not None:
+            members = without_keys(members, existing, self.business_key)
         numbered = number_rows(members, [POSITION], self.table.key, after=last_key)
         return numbered.withColumns(derived) if derived else numbered
 

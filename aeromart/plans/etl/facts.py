@@ -11,6 +11,7 @@ from aeromart.functions.text import or_default
 from aeromart.operators.joins import join_lookup
 from aeromart.operators.keyed import tally
 from aeromart.operators.numbering import number_rows
+from aeromart.operators.sizing import fits_broadcast
 from aeromart.plans.etl import dimensions
 from aeromart.plans.etl.dimensions import ALL_DIMENSIONS, UNKNOWN_KEY, Dimension, greatest_key
 from aeromart.plans.etl.staging import with_measures
@@ -74,20 +75,35 @@ def _assign_keys(
         last_id = greatest_key(standing.fact, FACT.key) if standing else 0
         return with_measures(number_rows(business_keys, [POSITION], FACT.key, after=last_id))
 
-    def new_members(dimension: Dimension) -> DataFrame:
-        stored = standing.table(dimension.table) if standing else None
-        return dimension.new_members(candidates[dimension], stored)
-
-    facts, *added = together(
-        business_keys.sparkSession, number_facts, *[partial(new_members, d) for d in candidates]
+    facts, *extensions = together(
+        business_keys.sparkSession,
+        number_facts,
+        *[partial(_extend, dimension, rows, standing) for dimension, rows in candidates.items()],
     )
-    members = dict(zip(candidates, added))
-    for dimension, rows in members.items():
-        keys = rows.select(dimension.business_key, dimension.table.key)
-        if standing:
-            keys = keys.unionByName(dimension.standing_keys(standing.table(dimension.table)))
+    members = {}
+    for dimension, (added, keys) in zip(candidates, extensions):
+        members[dimension] = added
         facts = join_lookup(
             facts, keys, dimension.business_key, spread_by=POSITION, keys_from=business_keys
         )
     defaults = {d.table.key: or_default(d.table.key, UNKNOWN_KEY) for d in members}
     return StarRows(members, facts.withColumns(defaults).selectExpr(*TRACEABLE_FACT_COLUMNS))
+
+
+def _extend(
+    dimension: Dimension, records: DataFrame, standing: Star | None
+) -> tuple[DataFrame, DataFrame]:
+    """A dimension's new members, and the surrogate key for every business key of the records."""
+    business_key, key = dimension.business_key, dimension.table.key
+    if standing is None:
+        added = dimension.new_members(records)
+        return added, added.select(business_key, key)
+
+    stored = standing.table(dimension.table)
+    existing = dimension.standing_keys(stored)
+    if not fits_broadcast(existing):
+        # A delivery names few of the standing members. Only those go on to the later joins.
+        delivered = records.select(business_key).distinct()
+        existing = materialize(existing.join(delivered, business_key))
+    added = dimension.new_members(records, existing, greatest_key(stored, key))
+    return added, added.select(business_key, key).unionByName(existing)

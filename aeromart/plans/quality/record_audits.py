@@ -22,7 +22,7 @@ _COLUMN = ("table_name", "column_name")
 def profile_columns(delivery: Delivery) -> DataFrame:
     """Blanks, stray white space, exact cardinality and greatest length of every text column."""
     cells = [
-        delivery.table(table)
+        use_all_cores(delivery.table(table), POSITION)
         .unpivot([], table.text_columns, "column_name", "raw")
         .withColumn("table_name", F.lit(table.file_name))
         for table in RAW_TABLES

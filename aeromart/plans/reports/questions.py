@@ -16,6 +16,7 @@ from aeromart.functions.numbers import rate
 from aeromart.functions.text import map_values, or_default
 from aeromart.operators.ranking import top_per_group
 from aeromart.operators.rollups import roll_up
+from aeromart.operators.sizing import broadcast_if_bounded
 from aeromart.plans.cubes import definitions as cubes
 from aeromart.plans.cubes.definitions import DISRUPTION_RATE, STATUS_RATES, Cube, rate_columns
 from aeromart.plans.star import MEASURES, Star, disruptions, summed_measures
@@ -109,7 +110,7 @@ def busiest_airports_status_mix(cells: DataFrame, settings: ReportSettings) -> D
         .limit(settings.top_k)
         .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     )
-    return by_status.join(busiest, list(_AIRPORT)).select(
+    return by_status.join(broadcast_if_bounded(busiest, settings.top_k), list(_AIRPORT)).select(
         "rank",
         *_AIRPORT,
         "total_records",

@@ -9,15 +9,18 @@ UNKNOWN_AIRPORT = "Unknown Airport"
 UNKNOWN_REGION = "Unknown Region"
 UNKNOWN_COUNTRY = "Unknown Country"
 
-# Continent codes, and the three-letter spellings that flight records use for some of them.
+# Continent codes with their names, and the two-letter code that each three-letter one stands for.
 CONTINENT_NAMES = {
     "AF": "Africa",
     "AN": "Antarctica",
     "AS": "Asia",
     "EU": "Europe",
     "NA": "North America",
+    "NAM": "North America",
     "OC": "Oceania",
+    "OCE": "Oceania",
     "SA": "South America",
+    "SAM": "South America",
 }
 CONTINENT_ALIASES = {"NAM": "NA", "OCE": "OC", "SAM": "SA"}
 

@@ -1,6 +1,7 @@
 """Column expressions on hand-picked values. The garbled inputs are made up for these tests."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -66,6 +67,21 @@ def test_parse_date(check):
     check(parse_date(F.col("x")), june | edges | dict.fromkeys(impossible + other_forms))
 
 
+@pytest.mark.parametrize("form", ["{a}/{b}/{year}", "{a:02}-{b:02}-{year}"])
+def test_the_day_comes_first_only_above_twelve(check, form):
+    def real_date(year, month, day):
+        try:
+            return date(year, month, day)
+        except ValueError:
+            return None
+
+    expected = {
+        form.format(a=a, b=b, year=year): real_date(year, *((b, a) if a > 12 else (a, b)))
+        for a, b, year in product(range(33), range(33), (1900, 2000, 2024, 2025))
+    }
+    check(parse_date(F.col("x")), expected)
+
+
 def test_calendar_parts(check):
     expected = {date(2024, 12, 31): (31, 12, "December", "Q4", 2024), None: (None,) * 5}
     check(F.struct(*calendar_parts("x").values()), expected, "date")
