@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aeromart.concurrency import for_each
 from aeromart.functions.numbers import ratio
 from aeromart.jobs.etl import CLEANED_RECORDS
-from aeromart.operators.itemsets import stored_patterns
 from aeromart.operators.rules import RULE_FIGURES, RuleMiner, baseline
 from aeromart.plans.etl.integration import INTEGRATED_COLUMNS, integrate
 from aeromart.plans.mining.baskets import STATUS_MINER, TOP_RULES, count_patterns
@@ -47,7 +46,7 @@ def export_rules(
     The top rules are the first ``top_k`` that no simpler rule makes redundant. They are returned
     with unrounded metrics.
     """
-    patterns = stored_patterns(count_patterns(records, miner.attributes))
+    patterns = checkpoint(count_patterns(records, miner.attributes))
     rules = checkpoint(miner.ranked_rules(patterns))
     chosen = miner.prune(rules).where(F.col("kept_rank") <= top_k)
     top_rules = checkpoint(chosen.withColumn("rank", F.col("kept_rank")))

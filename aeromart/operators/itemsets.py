@@ -14,8 +14,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.sources.scratch import checkpoint
-
 WEIGHT = "baskets"
 ITEM_SEPARATOR = " AND "
 
@@ -53,11 +51,5 @@ def subsets(df: DataFrame, attributes: Sequence[str], sizes: range) -> DataFrame
     )
 
 
-def stored_patterns(counted: DataFrame) -> DataFrame:
-    """Checkpoint patterns, spread over all cores: they are few, but each has many subsets."""
-    cores = counted.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(counted.repartition(cores, *counted.columns))
-
-
 def _items(attributes: Sequence[str]) -> list[Column]:
     return [F.concat(F.lit(f"{attribute}="), attribute) for attribute in in_item_order(attributes)]

@@ -95,9 +95,12 @@ class RuleMiner:
         rank = F.row_number().over(Window.orderBy(*self._strongest_first()))
         return self.mine(patterns).withColumn("rank", rank)
 
-    def top_rules(self, patterns: DataFrame, group: Sequence[str], count: int) -> DataFrame:
-        """The first ``count`` rules of every group, with their ``rank`` in it."""
-        return top_per_group(self.mine(patterns, group), group, self._strongest_first(), count)
+    def top_rules(
+        self, patterns: DataFrame, group: Sequence[str], count: int, min_baskets: int = 1
+    ) -> DataFrame:
+        """The first ``count`` rules, with their ``rank``, of every group that is large enough."""
+        rules = self.mine(patterns, group).where(F.col("basket_count") >= min_baskets)
+        return top_per_group(rules, group, self._strongest_first(), count)
 
     def prune(self, rules: DataFrame) -> DataFrame:
         """Add ``kept``, ``kept_rank`` and ``blocked_by`` to ranked rules, which should be stored.

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from aeromart import vocabulary as V
 from aeromart.functions.text import or_default
-from aeromart.operators.itemsets import WEIGHT, stored_patterns
+from aeromart.operators.itemsets import WEIGHT
 from aeromart.operators.rules import RuleMiner
 from aeromart.plans.star import Star
 from aeromart.schemas import AIRPORT, COUNTRY, DATE, PASSENGER, STATUS
+from aeromart.sources.scratch import checkpoint
 
 TARGET = "flight_status"
 
@@ -66,4 +67,4 @@ def count_patterns(
 def star_patterns(star: Star, attributes: Sequence[str], *group: str) -> DataFrame:
     """The stored patterns of a star's facts, kept apart by the ``group`` columns."""
     records = basket_records(star, *group, *attributes)
-    return stored_patterns(count_patterns(records, attributes, *group))
+    return checkpoint(count_patterns(records, attributes, *group))

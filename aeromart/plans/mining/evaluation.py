@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeromart import vocabulary as V
 from aeromart.functions.numbers import ratio
 from aeromart.functions.text import or_default
-from aeromart.operators.itemsets import WEIGHT, stored_patterns
+from aeromart.operators.itemsets import WEIGHT
 from aeromart.operators.joins import join_lookup
 from aeromart.operators.rules import RULE_FIGURES, RuleMiner
 from aeromart.operators.sizing import broadcast_if_bounded
@@ -33,7 +33,7 @@ def best_rule_per_flight(star: Star, miner: RuleMiner = STATUS_MINER) -> DataFra
     Rules are matched against the distinct baskets only; the flights then look their basket up.
     """
     records = star.for_reuse(basket_records(star, "fact_id", *miner.attributes))
-    patterns = stored_patterns(count_patterns(records, miner.attributes))
+    patterns = checkpoint(count_patterns(records, miner.attributes))
     coverage = materialize(miner.coverage(patterns, miner.ranked_rules(patterns)))
     flights = with_item_values(records, miner.attributes).select(
         "fact_id", TARGET, miner.basket().alias("basket")
@@ -52,7 +52,7 @@ def rule_stability_by_year(star: Star, miner: RuleMiner = STATUS_MINER) -> DataF
     """The rules of the whole star, measured again within each year. Undated facts have no year."""
     records = basket_records(star, "full_date", "year", *miner.attributes)
     year = F.when(F.col("full_date").isNotNull(), F.col("year")).alias("year")
-    patterns = stored_patterns(count_patterns(records, miner.attributes, year))
+    patterns = checkpoint(count_patterns(records, miner.attributes, year))
     measured = miner.remeasure(checkpoint(miner.mine(patterns)), patterns, "year")
     figures = ["support_count", "antecedent_count", "confidence", "lift", "holds"]
     return measured.select(miner.antecedent(), "rhs", "year", *figures)
@@ -88,14 +88,13 @@ def rules_by_country(
     # The continent is the same for all of a country's flights.
     miner = replace(miner, attributes=tuple(a for a in miner.attributes if a != "continent_name"))
     patterns = star_patterns(star, miner.attributes, "country_code")
-    countries = (
-        patterns.where(F.col("country_code") != V.UNKNOWN_CODE)
-        .groupBy("country_code")
-        .agg(F.sum(WEIGHT).alias(WEIGHT))
-        .where(F.col(WEIGHT) >= min_baskets)
+    # Even the busiest country has no more patterns than the attributes allow, so one shuffle by
+    # country stays balanced, and it serves the counting, the join and the ranking alike.
+    cores = patterns.sparkSession.sparkContext.defaultParallelism
+    known = patterns.where(F.col("country_code") != V.UNKNOWN_CODE)
+    rules = miner.top_rules(
+        known.repartition(cores, "country_code"), ["country_code"], top_k, min_baskets
     )
-    patterns = patterns.join(countries, "country_code", "left_semi")
-    rules = miner.top_rules(patterns, ["country_code"], top_k)
     return rules.select("country_code", "rank", miner.antecedent(), "rhs", *RULE_FIGURES)
 
 
