@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -141,14 +142,16 @@ def sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
 @_command(options.delivery, *_RULE_EXPORT_OPTIONS)
 def mine(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Mine flight-status rules from a raw delivery."""
+    export = _rule_export(arguments)
     delivery = options.delivery_files(arguments).open(spark)
-    return _export_rules(mining.store_cleaned_records(delivery, arguments.output), arguments)
+    return export(mining.store_cleaned_records(delivery, arguments.output))
 
 
 @_command(option("--records", required=True, help="cleaned records as CSV"), *_RULE_EXPORT_OPTIONS)
 def mine_records(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Mine flight-status rules from the cleaned flight records of an earlier ETL run."""
-    return _export_rules(mining.exported_records(spark, arguments.records), arguments)
+    export = _rule_export(arguments)
+    return export(mining.exported_records(spark, arguments.records))
 
 
 @_command(options.star, options.store)
@@ -268,12 +271,12 @@ def query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     return None
 
 
-def _export_rules(records: DataFrame, arguments: Namespace) -> DataFrame:
-    return mining.export_rules(
-        records,
-        arguments.output,
-        options.rule_miner(arguments),
-        arguments.top_rules,
+def _rule_export(arguments: Namespace) -> Callable[[DataFrame], DataFrame]:
+    return partial(
+        mining.export_rules,
+        output=arguments.output,
+        miner=options.rule_miner(arguments),
+        top_k=arguments.top_rules,
         byte_order_mark=arguments.byte_order_mark,
     )
 

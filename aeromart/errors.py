@@ -5,5 +5,5 @@ class DataQualityError(RuntimeError):
     """The data broke a rule that the job must not continue past."""
 
 
-class ConfigurationError(RuntimeError):
+class ConfigurationError(ValueError):
     """The session or the job's settings do not allow the job to run safely."""

@@ -60,7 +60,8 @@ def _summarise(
 
 def _squared_distances(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     def to(centre: Centre) -> str:
-        return " + ".join(f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(features, centre))
+        gaps = [f"(`{name}` - ({value!r}D))" for name, value in zip(features, centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     return F.expr(f"array({', '.join(map(to, centres))})")
 

@@ -11,6 +11,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromart.errors import ConfigurationError
 from aeromart.functions.numbers import ratio, total
 from aeromart.operators.itemsets import WEIGHT, item_count, item_list, item_text, subsets
 from aeromart.operators.ranking import top_per_group
@@ -51,11 +52,11 @@ class RuleMiner:
 
     def __post_init__(self) -> None:
         if not 0 < self.min_support <= 1 or not 0 <= self.min_confidence <= 1:
-            raise ValueError("min_support must lie in (0, 1] and min_confidence in [0, 1].")
+            raise ConfigurationError("min_support must lie in (0, 1] and min_confidence in [0, 1].")
         if self.max_items < 1:
-            raise ValueError("max_items must be at least 1.")
+            raise ConfigurationError("max_items must be at least 1.")
         if not 0 < len(set(self.attributes)) == len(self.attributes):
-            raise ValueError("attributes must name at least one column, and none twice.")
+            raise ConfigurationError("attributes must name at least one column, and none twice.")
 
     @property
     def max_rules(self) -> int:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import ratio
-from aeromart.operators.sizing import broadcast_if_bounded
+from aeromart.operators.sizing import broadcast_if_bounded, use_all_cores
+from aeromart.plans.etl import staging
+from aeromart.plans.etl.integration import Lookups, place_attributes
+from aeromart.plans.star import Star
+from aeromart.schemas import POSITION
+from aeromart.sources.delivery import Delivery
 from aeromart.sources.scratch import checkpoint
 
 COMPARED_ATTRIBUTES = (
@@ -21,6 +26,14 @@ COMPARED_ATTRIBUTES = (
 )
 
 
+def delivery_drift(star: Star, delivery: Delivery) -> DataFrame:
+    """``attribute_drift`` between a star's complete facts and a delivery's flight records."""
+    flights = use_all_cores(delivery.flights, POSITION)
+    matched = Lookups.from_delivery(delivery).match(staging.with_stated_airport(flights))
+    delivered = staging.with_status(staging.with_passenger(matched)).withColumns(place_attributes())
+    return attribute_drift(star.flatten(COMPARED_ATTRIBUTES), delivered)
+
+
 def attribute_drift(
     standing: DataFrame, delivered: DataFrame, attributes: Sequence[str] = COMPARED_ATTRIBUTES
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.plans.etl.integration import integrate
 from aeromart.plans.quality import airport_audits, drift, record_audits, star_audits
 from aeromart.plans.quality.run_summary import summarise_run
 from aeromart.plans.star import Star
@@ -75,5 +74,5 @@ def split_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each attribute's distribution in a new delivery differs from the standing star's."""
-    standing = Star.from_folder(spark, data_dir).flatten(drift.COMPARED_ATTRIBUTES)
-    return drift.attribute_drift(standing, integrate(Delivery.from_folder(spark, data_dir)))
+    star, delivery = Star.from_folder(spark, data_dir), Delivery.from_folder(spark, data_dir)
+    return drift.delivery_drift(star, delivery)

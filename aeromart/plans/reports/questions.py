@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart import vocabulary as V
+from aeromart.errors import ConfigurationError
 from aeromart.functions.numbers import rate
 from aeromart.functions.text import map_values, or_default
 from aeromart.operators.ranking import top_per_group
@@ -41,7 +42,7 @@ class ReportSettings:
 
     def __post_init__(self) -> None:
         if self.top_k < 1:
-            raise ValueError("top_k must be at least 1.")
+            raise ConfigurationError("top_k must be at least 1.")
 
 
 def totals_by_place(cells: DataFrame, levels: Sequence[str], *within: str) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart import schemas
+from aeromart.errors import ConfigurationError
 from aeromart.schemas import POSITION, Table
 from aeromart.sources.csv_files import cast_columns, read_by_header
 from aeromart.sources.tables import table_path
@@ -75,9 +76,9 @@ class DeliveryFiles:
 
     def __post_init__(self) -> None:
         if self.file_format not in SOURCE_FORMATS:
-            raise ValueError(f"file_format must be one of {SOURCE_FORMATS}.")
+            raise ConfigurationError(f"file_format must be one of {SOURCE_FORMATS}.")
         if strangers := set(self.paths) - {table.name for table in schemas.RAW_TABLES}:
-            raise ValueError(f"No such source: {', '.join(sorted(strangers))}.")
+            raise ConfigurationError(f"No such source: {', '.join(sorted(strangers))}.")
 
     def open(self, spark: SparkSession) -> Delivery:
         def load(table: Table) -> DataFrame:

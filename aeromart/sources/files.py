@@ -34,9 +34,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if not len(entries):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # A table may have a million files, so their paths leave the JVM as one text.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    listing = "," + spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(listing.split("," + join_path(paths[0].getParent().toString(), ""))[1:])
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:

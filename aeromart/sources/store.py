@@ -15,6 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeromart.errors import ConfigurationError
 from aeromart.schemas import to_ddl
 from aeromart.sources import files
 
@@ -42,7 +43,7 @@ class Snapshot:
     def folders(self, table: str, source: str | None = None) -> list[str]:
         """The Parquet folders that make up a table, or just those appended from ``source``."""
         if not self.has_table(table):
-            raise LookupError(f"The store at {self._root} has no table {table}.")
+            raise ConfigurationError(f"The store at {self._root} has no table {table}.")
         parts = self._manifest["tables"][table]["parts"]
         wanted = [part for part, origin in parts.items() if source in (None, origin)]
         return [files.join_path(self._root, table, part) for part in wanted]

@@ -51,6 +51,12 @@ def test_a_quality_failure_is_a_message_and_an_exit_status(run, small_dir, tmp_p
     assert "dates are unreadable" in run("run-all", *words, status=1)
 
 
+def test_a_senseless_setting_is_refused_before_any_work(run, small_dir, tmp_path):
+    words = ["--input", small_dir, "--output", tmp_path, "--min-support", 0]
+    assert "min_support" in run("mine", *words, status=1)
+    assert not list(tmp_path.iterdir())
+
+
 def test_incremental_commands(run, small_dir, tmp_path):
     words = ["--input", small_dir, "--store", tmp_path]
     run("init-store", "--star", small_dir, "--store", tmp_path)

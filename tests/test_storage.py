@@ -9,12 +9,20 @@ from aeromart.concurrency import together
 from aeromart.errors import ConfigurationError
 from aeromart.sources import scratch
 from aeromart.sources.catalog import CatalogSchema
-from aeromart.sources.files import exists, qualified
+from aeromart.sources.files import exists, list_names, qualified
 from aeromart.sources.store import TableStore
 from tests.support.comparison import rows
 from tests.support.tables import frame
 
 
+def test_names_are_listed_whatever_they_hold(spark, tmp_path):
+    folder, names = tmp_path / "a, b", ["100%", "[x]", "file, other", "é ü"]
+    assert list_names(spark, str(tmp_path)) == list_names(spark, str(folder)) == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert list_names(spark, str(folder)) == names
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = qualified(spark, scratch.shared_folder(spark))
     stored = scratch.materialize(spark.range(3))
