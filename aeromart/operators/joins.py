@@ -1,14 +1,28 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.barrier import settled
 from aeromart.operators.sizing import fits_broadcast, shuffle_width
 
-MAX_HOT_KEYS = 100
 HOT_KEY_SAMPLE_FRACTION = 0.01
 
+MIN_SAMPLED_ROWS = 10
+"""A key that was sampled less often may stand out by chance."""
+
+MIN_COUNTED_ROWS = 100
+"""A key with fewer rows is not worth splitting, whatever its share."""
+
+PIECES_PER_SHARE = 4
+"""Pieces land in random partitions, and even out only if each is a fraction of one."""
+
+HotKeys = Mapping[int, int]
+"""For the hash of each hot key, the number of pieces that its rows are split into."""
+
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -20,31 +34,52 @@ def join_lookup(
     how: str = "left",
     *,
     spread_by: str,
-    keys_from: DataFrame | None = None,
+    hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup that has one row per ``key``; null keys match nothing.
 
-    A lookup within the session's broadcast threshold is broadcast. A larger one is shuffled,
-    and the most frequent keys are salted: their rows are scattered by a hash of ``spread_by``,
-    and their lookup rows are copied to every place where those can land. Both sides are shuffled
-    for this join alone, so adaptive execution can also split whatever skew remains.
+    A lookup within the session's broadcast threshold is broadcast. A larger one is shuffled, and
+    every key with more rows than a partition's fair share is salted in proportion: its rows are
+    scattered by a hash of ``spread_by``, and its lookup row is copied to every place where those
+    can land. Adaptive execution can split whatever skew remains.
 
-    The sample that finds those keys only steers where rows go, never which rows come out. It is
-    drawn from ``keys_from`` if that holds the same keys and is cheaper to compute than ``rows``.
+    Hot keys only steer where rows go, never which rows come out. They are found in a sample of
+    ``rows``, unless ``hot_keys`` knows a cheaper way.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    hot_hashes = _frequent_key_hashes(rows if keys_from is None else keys_from, key, spread_by)
-    is_hot = F.xxhash64(key).isin(hot_hashes)
-    copies = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
-    scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    hot = hot_keys() if hot_keys else sample_hot_keys(rows, [key], spread_by)[key]
+    if not hot:
+        return rows.join(lookup, key, how)
+    pieces_by_hash = F.expr(f"map({', '.join(f'{h}L, {pieces}' for h, pieces in hot.items())})")
+    key_hash = F.xxhash64(key)
+    pieces = F.when(key_hash.isin(list(hot)), pieces_by_hash[key_hash]).otherwise(1)
+    scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", *, count: str, spread_by: str
+) -> DataFrame:
+    """``join_lookup`` for a stored lookup whose column ``count`` tells each key's rows."""
+
+    def hot_keys() -> HotKeys:
+        return _heavy_keys(lookup, [key], F.col(count), MIN_COUNTED_ROWS)[key]
+
+    return join_lookup(rows, lookup, key, how, spread_by=spread_by, hot_keys=hot_keys)
+
+
+def sample_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str, HotKeys]:
+    """The hot keys of each of several columns, from one pass over ``rows``."""
+    # Sampling by a hash is a filter, which Spark applies before the joins that lead to ``rows``.
+    sample = rows.where(F.hash(spread_by).between(0, int(HOT_KEY_SAMPLE_FRACTION * 2**32)))
+    return _heavy_keys(sample, keys, F.lit(1), MIN_SAMPLED_ROWS)
+
+
 def without_keys(reduced: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``known``. Both sides have one row per key.
 
@@ -54,9 +89,23 @@ def without_keys(reduced: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return settled(reduced, key).join(known, key, "left_anti")
 
 
-def _frequent_key_hashes(rows: DataFrame, key: str, spread_by: str) -> list[int]:
-    """Hashes stand in for the keys, so null, long and composite keys need no special care."""
-    # Sampling by a hash is a filter, which Spark applies before the joins that lead to ``rows``.
-    sample = rows.where(F.hash(spread_by).between(0, int(HOT_KEY_SAMPLE_FRACTION * 2**32)))
-    counts = sample.groupBy(F.xxhash64(key).alias("hash")).count().where("count > 1")
-    return [row.hash for row in counts.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)]
+def _heavy_keys(
+    rows: DataFrame, keys: Sequence[str], weight: Column, min_weight: int
+) -> dict[str, HotKeys]:
+    """Hashes stand in for the keys, so null, long and composite keys need no special care.
+
+    Fewer keys than there are partitions can exceed the fair share, which bounds what is collected.
+    """
+    width = shuffle_width(rows.sparkSession)
+    # The entry at place 0 is the same in every row, so its weight is the total.
+    hashes = F.array(F.lit(0).cast("long"), *[F.xxhash64(key) for key in keys])
+    entries = rows.select(F.posexplode(hashes).alias("place", "hash"), weight.alias("weight"))
+    weights = entries.groupBy("place", "hash").agg(F.sum("weight").alias("weight"))
+    heaviest = weights.orderBy(F.desc("weight")).take(1 + width * len(keys))
+
+    hot = {key: {} for key in keys}
+    for entry in heaviest:
+        shares = entry.weight * width / heaviest[0].weight
+        if entry.place > 0 and shares > 1 and entry.weight >= min_weight:
+            hot[keys[entry.place - 1]][entry.hash] = math.ceil(PIECES_PER_SHARE * shares)
+    return hot

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aeromart import vocabulary as V
 from aeromart.functions.text import or_default
 from aeromart.operators.barrier import split_generated_code
-from aeromart.operators.joins import join_lookup
+from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
 from aeromart.operators.keyed import last_per_key
 from aeromart.operators.sizing import use_all_cores
 from aeromart.plans.etl import staging
@@ -72,7 +72,11 @@ def match_listing(
     flights: DataFrame, directory: DataFrame, codes: DataFrame | None = None
 ) -> DataFrame:
     """Attach the directory row of each record's code. Hot codes are looked for in ``codes``."""
-    return join_lookup(flights, directory, AIRPORT_CODE, spread_by=POSITION, keys_from=codes)
+
+    def hot_codes() -> HotKeys:
+        return sample_hot_keys(codes, [AIRPORT_CODE], POSITION)[AIRPORT_CODE]
+
+    return join_lookup(flights, directory, AIRPORT_CODE, spread_by=POSITION, hot_keys=hot_codes)
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.operators.joins import join_lookup
+from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
 from aeromart.operators.rollups import level_columns, roll_up
 from aeromart.operators.sizing import fits_broadcast
 from aeromart.schemas import (
@@ -140,7 +141,16 @@ class Star:
     def _join(
         self, rows: DataFrame, members: DataFrame, table: Table, how: str, spread_by: str = FACT.key
     ) -> DataFrame:
-        return join_lookup(rows, members, table.key, how, spread_by=spread_by, keys_from=self.fact)
+        def hot_keys() -> HotKeys:
+            return self._hot_keys[table.key]
+
+        return join_lookup(rows, members, table.key, how, spread_by=spread_by, hot_keys=hot_keys)
+
+    @cached_property
+    def _hot_keys(self) -> dict[str, HotKeys]:
+        """One probe of the facts serves all joins with dimensions too large to broadcast."""
+        large = [table.key for table in DIMENSIONS if not fits_broadcast(self.table(table))]
+        return defaultdict(dict, sample_hot_keys(self.fact, large, FACT.key))
 
     def _named(self, sums: DataFrame, grain: Sequence[str]) -> DataFrame:
         """Swap the keys that the sums were taken by for the labels of ``grain``."""

@@ -57,14 +57,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into Parquet.
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` once, into Parquet, in a new scratch folder unless one is given.
 
     For results that may be large: later plans know their true size and read only the columns
     that they need.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = folder or scratch_folder(spark, "table")
     df.write.options(**_NO_STATISTICS).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
