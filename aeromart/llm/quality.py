@@ -28,11 +28,15 @@ def text_statistics(text: Column, words: Column, lines: Column) -> dict[str, Col
 
     characters, n_words, n_lines = F.length(text), F.size(words), F.size(lines)
     distinct_words = F.size(F.array_distinct(words))
+    following = F.slice(words, 2, F.greatest(n_words, F.lit(1)))
+    repeats = F.zip_with(words, following, lambda word, after: word.eqNullSafe(after))
+    echoes = F.size(F.array_remove(repeats, False))
     return {
         "words": n_words.cast("double"),
         "characters_per_word": per(characters, n_words),
         "words_per_line": per(n_words, n_lines),
         "repeated_word_share": per(n_words - distinct_words, n_words),
+        "echoed_word_share": per(echoes, n_words),
         # Unlike the share of distinct words, this hardly falls as ordinary prose gets longer.
         "vocabulary_growth": F.log(distinct_words + 2) / F.log(n_words + 2),
         "repeated_line_share": per(n_lines - F.size(F.array_distinct(lines)), n_lines),

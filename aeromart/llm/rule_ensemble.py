@@ -59,12 +59,12 @@ class RuleEnsemble:
 
 @dataclass(frozen=True)
 class RuleFit:
-    """How an ensemble is fitted. A higher ``penalty`` keeps fewer rules."""
+    """How an ensemble is fitted. A rule pays ``penalty`` for each of its conditions."""
 
     trees: int = 40
     depth: int = 3
     learning_rate: float = 0.2
-    min_leaf_rows: int = 2
+    min_leaf_rows: int = 4
     penalty: float = 1e-4
     seed: int = 0
 
@@ -80,7 +80,8 @@ class RuleFit:
         rules = list(distinct.values())
         terms = np.array([np.ones(len(labels), bool), *(_holds(rule, sample) for rule in rules)])
 
-        intercept, *weights = lasso_logistic(terms, labels, self.penalty).tolist()
+        penalties = self.penalty * np.array([0, *map(len, rules)])
+        intercept, *weights = lasso_logistic(terms, labels, penalties).tolist()
         kept = [(rule, weight) for rule, weight in zip(rules, weights) if weight]
         return RuleEnsemble(intercept, tuple(sorted(kept, key=lambda pair: -abs(pair[1]))))
 
@@ -131,21 +132,19 @@ class RuleFit:
         return float(gains[best]), float(values[best] + values[best + 1]) / 2
 
 
-def lasso_logistic(terms: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise the mean log loss plus ``penalty`` times the absolute weights, the first excepted.
+def lasso_logistic(terms: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Minimise the mean log loss plus each absolute weight times its penalty.
 
     ``terms`` has a row of booleans for each weight. Every Newton step admits the terms with the
     steepest gradients, and solves its quadratic model by coordinate descent.
     """
-    weights, penalties = np.zeros(len(terms)), np.full(len(terms), penalty)
-    penalties[0] = 0
-    log_odds = np.zeros(len(labels))
+    weights, log_odds = np.zeros(len(terms)), np.zeros(len(labels))
     for _ in range(_NEWTON_STEPS):
         predicted = _sigmoid(log_odds)
         gradient = np.array([term @ (predicted - labels) for term in terms]) / len(labels)
         pull = np.where(weights == 0, np.abs(gradient) - penalties, -np.inf)
         admitted = np.argsort(-pull, kind="stable")[:_NEW_RULES_PER_STEP]
-        active = np.union1d([0, *admitted], np.flatnonzero(weights))
+        active = np.union1d(admitted, np.flatnonzero((weights != 0) | (penalties == 0)))
 
         design = terms[active].astype(float)
         hessian = (design * (predicted * (1 - predicted) + 1e-6)) @ design.T / len(labels)
