@@ -33,6 +33,7 @@ DISCOVERED_KIND = "identifier"
 MAX_BROADCAST_PATTERNS = 200_000
 """No pattern is longer than its context, so this many take some tens of megabytes at most."""
 
+_SETTLED = 0.01
 _CONTEXT_CHARACTERS = 64
 _MIN_INSTANCE_CHARACTERS = 6
 
@@ -61,9 +62,11 @@ def learn_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataF
     with workspace(docs.sparkSession) as keep:
         graph = materialize(_pattern_graph(docs, bootstrap))
         seeds = graph.where("is_seed").select("instance", F.lit(1.0).alias("trust")).distinct()
-        patterns, known = _confident_patterns(graph, seeds, bootstrap), 0
+        patterns, total = _confident_patterns(graph, seeds, bootstrap), 0.0
         for _ in range(bootstrap.max_iterations - 1):
-            if known == (known := patterns.count()):
+            # Confidence never falls, so its sum settles only when every pattern has.
+            previous, total = total, patterns.agg(F.sum("confidence")).first()[0] or 0.0
+            if total - previous < _SETTLED:
                 break
             trusted = seeds.union(_vouched_instances(graph, patterns, bootstrap))
             patterns = _confident_patterns(graph, trusted, bootstrap)
@@ -90,9 +93,7 @@ def redact_personal_data(docs: DataFrame, patterns: DataFrame | None = None) ->
     """
     rows = _with_spans(boxed(docs, document_key(), document_text().alias("text")), docs, patterns)
     masked = mask(F.col("row.text").cast("string"), F.concat("formatted", "discovered"))
-    return settled(rows.select("row", masked.alias("masked")), "masked").select(
-        F.col("row").withField("text", F.col("masked")).alias("row")
-    ).select("row.*")
+    return rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame, patterns: DataFrame | None) -> DataFrame:
