@@ -12,30 +12,33 @@ from aeromart.jobs.load import catalog_star
 from aeromart.plans.cubes.analysis_view import VIEW_NAME, view_query
 from aeromart.plans.cubes.definitions import CUBES, Cube, build_all_cubes
 from aeromart.plans.reports.questions import QUESTIONS, Question, ReportSettings
+from aeromart.plans.star import Star
 from aeromart.sources.catalog import CatalogSchema
 from aeromart.sources.csv_files import read_export, write_report
 from aeromart.sources.files import join_path
 
 
-def define_analysis_view(schema: CatalogSchema) -> None:
-    """Create or replace ``analysis_base`` over the schema's star."""
-    schema.create_view(VIEW_NAME, view_query(schema.identifier))
+def define_analysis_view(schema: CatalogSchema) -> Star:
+    """Create or replace ``analysis_base`` over the schema's star, and return that star."""
+    star = catalog_star(schema)
+    schema.create_view(VIEW_NAME, view_query(schema.identifier, star.hot_keys))
+    return star
 
 
-def refresh_cubes(schema: CatalogSchema) -> dict[Cube, DataFrame]:
-    """Define the analysis view on the schema's star, and replace all four cubes beside it.
+def refresh_cubes(schema: CatalogSchema, star: Star | None = None) -> dict[Cube, DataFrame]:
+    """Replace the schema's four cubes. The old ones stay until all the new ones are written.
+
+    They are built from ``star``, such as the one in a store that deliveries are appended to. By
+    default it is the schema's own star, on which the analysis view is then defined as well.
 
     A cube is partitioned by level and sorted along its hierarchy within files, so a report reads
     only its level and skips most of that when it filters on a place or a period.
     """
-    define_analysis_view(schema)
-    cubes = build_all_cubes(catalog_star(schema))
-
-    def save(cube: Cube) -> None:
-        cells = cubes[cube].sortWithinPartitions(cube.level_column, *cube.grain)
-        schema.save(cube.name, cells, partition_by=[cube.level_column])
-
-    for_each(schema.spark, save, CUBES)
+    cubes = build_all_cubes(star or define_analysis_view(schema))
+    schema.replace_together(
+        {c.name: cubes[c].sortWithinPartitions(c.level_column, *c.grain) for c in CUBES},
+        partition_by={cube.name: [cube.level_column] for cube in CUBES},
+    )
     return stored_cubes(schema)
 
 
@@ -44,7 +47,11 @@ def stored_cubes(schema: CatalogSchema) -> dict[Cube, DataFrame]:
 
 
 def export_answers(
-    cubes: Mapping[Cube, DataFrame], output: str, settings: ReportSettings = ReportSettings()
+    cubes: Mapping[Cube, DataFrame],
+    output: str,
+    settings: ReportSettings = ReportSettings(),
+    *,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Answer the five questions from cubes alone, as ``bq1`` to ``bq5`` below ``output``.
 
@@ -55,7 +62,7 @@ def export_answers(
     def export(question: Question) -> DataFrame:
         answer = question.from_cube(cubes[question.cube], settings)
         folder = join_path(output, question.name)
-        write_report(answer, folder, question.sort_columns())
+        write_report(answer, folder, question.sort_columns(), byte_order_mark=byte_order_mark)
         records = "status_count" if "status_count" in answer.columns else "total_records"
         return read_export(spark, folder, dict(answer.dtypes)).agg(
             F.lit(question.name).alias("question"),

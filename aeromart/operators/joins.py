@@ -54,9 +54,7 @@ def join_lookup(
     hot = hot_keys() if hot_keys else sample_hot_keys(rows, [key], spread_by)[key]
     if not hot:
         return rows.join(lookup, key, how)
-    pieces_by_hash = F.expr(f"map({', '.join(f'{h}L, {pieces}' for h, pieces in hot.items())})")
-    key_hash = F.xxhash64(key)
-    pieces = F.when(key_hash.isin(list(hot)), pieces_by_hash[key_hash]).otherwise(1)
+    pieces = F.expr(pieces_sql(f"`{key}`", hot))
     scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(copied, [key, _SALT], how).drop(_SALT)
@@ -73,6 +71,13 @@ def join_counted(
     return join_lookup(rows, lookup, key, how, spread_by=spread_by, hot_keys=hot_keys)
 
 
+def pieces_sql(key: str, hot: HotKeys) -> str:
+    """SQL for the number of pieces that the rows of the expression ``key`` are split into."""
+    hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
+    pieces = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
+    return f"if(xxhash64({key}) IN ({hashes}), {pieces}[xxhash64({key})], 1)"
+
+
 def sample_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str, HotKeys]:
     """The hot keys of each of several columns, from one pass over ``rows``."""
     # Sampling by a hash is a filter, which Spark applies before the joins that lead to ``rows``.

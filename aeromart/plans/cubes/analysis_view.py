@@ -1,9 +1,10 @@
 """The star flattened into one wide table, for ad-hoc SQL."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
+from aeromart.operators.joins import HotKeys, pieces_sql
 from aeromart.plans.star import MEASURES, owner
-from aeromart.schemas import DIMENSIONS, FACT
+from aeromart.schemas import DIMENSIONS, FACT, Table
 
 VIEW_NAME = "analysis_base"
 VIEW_COLUMNS = (
@@ -19,8 +20,23 @@ VIEW_COLUMNS = (
 )
 
 
-def view_query(identifier: Callable[[str], str]) -> str:
-    """The view as Spark SQL. ``identifier`` gives the catalog name of each star table."""
+def view_query(identifier: Callable[[str], str], hot_keys: Mapping[str, HotKeys]) -> str:
+    """The view as Spark SQL. ``identifier`` gives the catalog name of each star table.
+
+    The view salts the given hot keys, so it stays balanced under any reader's settings. If others
+    become hot later, it is slower but still right.
+    """
+
+    def join(dimension: Table) -> str:
+        members, own_key = identifier(dimension.name), f"{FACT.name}.{dimension.key}"
+        condition = f"{own_key} = {dimension.name}.{dimension.key}"
+        if hot := hot_keys.get(dimension.key):
+            salts = f"explode(sequence(0, {pieces_sql(dimension.key, hot)} - 1))"
+            members = f"(SELECT *, {salts} AS salt FROM {members})"
+            own_salt = f"pmod(xxhash64({FACT.key}), {pieces_sql(own_key, hot)})"
+            condition += f" AND {own_salt} = {dimension.name}.salt"
+        return f"JOIN {members} AS {dimension.name} ON {condition}"
+
     columns = ", ".join(f"{owner(column).name}.{column}" for column in VIEW_COLUMNS)
-    joins = " ".join(f"JOIN {identifier(d.name)} AS {d.name} USING ({d.key})" for d in DIMENSIONS)
+    joins = " ".join(map(join, DIMENSIONS))
     return f"SELECT {columns} FROM {identifier(FACT.name)} AS {FACT.name} {joins}"

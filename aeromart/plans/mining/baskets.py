@@ -59,12 +59,14 @@ def with_item_values(records: DataFrame, attributes: Sequence[str]) -> DataFrame
 def count_patterns(
     records: DataFrame, attributes: Sequence[str], *group: Column | str
 ) -> DataFrame:
-    """Reduce records to weighted patterns. This is the only step of mining that sees every row."""
+    """Reduce records, which may already carry weights, to weighted patterns."""
+    weight = F.sum(WEIGHT) if WEIGHT in records.columns else F.count("*")
     counted = records.groupBy(*group, *attributes, F.col(TARGET).alias("rhs"))
-    return with_item_values(counted.agg(F.count("*").alias(WEIGHT)), attributes)
+    return with_item_values(counted.agg(weight.alias(WEIGHT)), attributes)
 
 
 def star_patterns(star: Star, attributes: Sequence[str], *group: str) -> DataFrame:
     """The stored patterns of a star's facts, kept apart by the ``group`` columns."""
-    records = basket_records(star, *group, *attributes)
-    return checkpoint(count_patterns(records, attributes, *group))
+    grain = list(dict.fromkeys([*group, *attributes, TARGET]))
+    counts = star.partial_sums(grain, [F.count("*").alias(WEIGHT)], _BASKET_DIMENSIONS)
+    return checkpoint(count_patterns(counts, attributes, *group))

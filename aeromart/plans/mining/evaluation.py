@@ -88,13 +88,8 @@ def rules_by_country(
     # The continent is the same for all of a country's flights.
     miner = replace(miner, attributes=tuple(a for a in miner.attributes if a != "continent_name"))
     patterns = star_patterns(star, miner.attributes, "country_code")
-    # Even the busiest country has no more patterns than the attributes allow, so one shuffle by
-    # country stays balanced, and it serves the counting, the join and the ranking alike.
-    cores = patterns.sparkSession.sparkContext.defaultParallelism
     known = patterns.where(F.col("country_code") != V.UNKNOWN_CODE)
-    rules = miner.top_rules(
-        known.repartition(cores, "country_code"), ["country_code"], top_k, min_baskets
-    )
+    rules = miner.top_rules(known, ["country_code"], top_k, min_baskets)
     return rules.select("country_code", "rank", miner.antecedent(), "rhs", *RULE_FIGURES)
 
 

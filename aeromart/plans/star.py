@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import cache, cached_property, partial
 
@@ -77,6 +76,12 @@ class Star:
     def fact(self) -> DataFrame:
         return self.table(FACT)
 
+    @cached_property
+    def hot_keys(self) -> dict[str, HotKeys]:
+        """The facts' hot keys for each dimension that is too large to broadcast, from one probe."""
+        large = [table.key for table in DIMENSIONS if not fits_broadcast(self.table(table))]
+        return sample_hot_keys(self.fact, large, FACT.key) if large else {}
+
     def with_facts(self, facts: DataFrame) -> Star:
         """The same dimensions around other facts, such as a sample or one batch of a stream."""
         return Star(lambda table: facts if table is FACT else self.table(table))
@@ -103,75 +108,92 @@ class Star:
         return materialize(flattened)
 
     def totals(self, grain: Sequence[str]) -> DataFrame:
-        """Partial sums of the measures over the complete facts, labelled with ``grain``.
+        """Partial sums of the measures over the complete facts, labelled with ``grain``."""
+        return self.partial_sums(grain, fact_measures())
+
+    def partial_sums(
+        self, grain: Sequence[str], sums: Sequence[Column], require: Collection[Table] = DIMENSIONS
+    ) -> DataFrame:
+        """Additive aggregates over the facts that ``flatten`` would give, labelled with ``grain``.
 
         A combination of labels may occur in several rows, so callers aggregate once more. That
-        freedom lets sums per airport be taken over integer keys and named afterwards.
+        freedom lets sums be taken per airport key, and be joined to the airports only afterwards.
         """
-        keys = _grouping_columns(grain)
-        joined_first = set(DIMENSIONS) - set(_named_afterwards(grain))
-        facts = self.flatten([*keys, *MEASURES.values()], require=joined_first)
-        return self._named(facts.groupBy(*keys).agg(*fact_measures()), grain)
+        later = self._joined_afterwards(grain, require)
+        keys = _grouping_columns(grain, later)
+        facts = self.flatten([*dict.fromkeys([*keys, *MEASURES.values()])], set(require) - {*later})
+        return self._named(facts.groupBy(*keys).agg(*sums), grain, later)
 
     def shared_totals(self, grains: Sequence[Sequence[str]]) -> list[DataFrame]:
         """``totals`` at several grains, stored from a single pass over the facts."""
-        key_sets = list(dict.fromkeys(map(_grouping_columns, grains)))
+        later = [self._joined_afterwards(grain, DIMENSIONS) for grain in grains]
+        key_sets = list(dict.fromkeys(map(_grouping_columns, grains, later)))
         levels = dict(enumerate(key_sets))
-        facts = self.flatten([*level_columns(levels), *MEASURES.values()])
+        joined_first = [d for d in DIMENSIONS if any(d not in tables for tables in later)]
+        facts = self.flatten([*level_columns(levels), *MEASURES.values()], joined_first)
         sums = materialize(roll_up(facts, levels, "key_set", fact_measures()))
 
-        def part(grain: Sequence[str]) -> DataFrame:
-            keys = _grouping_columns(grain)
+        def part(grain: Sequence[str], tables: Sequence[Table]) -> DataFrame:
+            keys = _grouping_columns(grain, tables)
             rows = sums.where(F.col("key_set") == key_sets.index(keys))
-            return self._named(rows.selectExpr(*keys, *MEASURES), grain)
+            return self._named(rows.selectExpr(*keys, *MEASURES), grain, tables)
 
-        return [part(grain) for grain in grains]
+        return list(map(part, grains, later))
 
-    def orphan_facts(self) -> DataFrame:
-        """The facts that lack a member, with ``failed_keys`` naming the keys that find none."""
+    def checked_facts(self) -> DataFrame:
+        """All facts, with ``failed_keys`` naming those of their keys that find no member."""
         facts, failures = self.fact, []
         for dimension in _JOIN_ORDER:
             found = f"_found_{dimension.key}"
             members = self.table(dimension).select(dimension.key, F.lit(True).alias(found))
             facts = self._join(facts, members, dimension, "left")
             failures.append(F.when(F.col(found).isNull(), dimension.key))
-        checked = facts.select(*FACT.columns, F.concat_ws(",", *failures).alias("failed_keys"))
-        return checked.where(F.col("failed_keys") != "")
+        return facts.select(*FACT.columns, F.concat_ws(",", *failures).alias("failed_keys"))
+
+    def orphan_facts(self) -> DataFrame:
+        """The checked facts that lack a member."""
+        return self.checked_facts().where("failed_keys != ''")
+
+    def split_facts(self) -> tuple[DataFrame, DataFrame]:
+        """The complete facts and the orphans, both from one stored check."""
+        checked = materialize(self.checked_facts())
+        complete = checked.where("failed_keys = ''").drop("failed_keys")
+        return complete, checked.where("failed_keys != ''")
 
     def _join(
         self, rows: DataFrame, members: DataFrame, table: Table, how: str, spread_by: str = FACT.key
     ) -> DataFrame:
         def hot_keys() -> HotKeys:
-            return self._hot_keys[table.key]
+            return self.hot_keys.get(table.key, {})
 
         return join_lookup(rows, members, table.key, how, spread_by=spread_by, hot_keys=hot_keys)
 
-    @cached_property
-    def _hot_keys(self) -> dict[str, HotKeys]:
-        """One probe of the facts serves all joins with dimensions too large to broadcast."""
-        large = [table.key for table in DIMENSIONS if not fits_broadcast(self.table(table))]
-        return defaultdict(dict, sample_hot_keys(self.fact, large, FACT.key))
+    def _joined_afterwards(self, grain: Sequence[str], require: Collection[Table]) -> list[Table]:
+        """The dimensions to sum by key.
 
-    def _named(self, sums: DataFrame, grain: Sequence[str]) -> DataFrame:
+        Those are all places if the grain reaches down to airports anyway. Otherwise it is the
+        airports alone, and only if joining them first would shuffle the facts.
+        """
+        owners = set(map(owner, grain))
+        if "airport_name" in grain:
+            return [place for place in (AIRPORT, COUNTRY, REGION) if place in owners]
+        needs_airports = AIRPORT in require or AIRPORT in owners
+        return [AIRPORT] if needs_airports and not fits_broadcast(self.table(AIRPORT)) else []
+
+    def _named(self, sums: DataFrame, grain: Sequence[str], tables: Sequence[Table]) -> DataFrame:
         """Swap the keys that the sums were taken by for the labels of ``grain``."""
-        for dimension in _named_afterwards(grain):
+        figures = sums.columns[len(_grouping_columns(grain, tables)) :]
+        for dimension in tables:
             labels = [column for column in grain if owner(column) is dimension]
             members = self.table(dimension).selectExpr(dimension.key, *labels)
             if dimension is AIRPORT:
-                # Summing has left even the busiest airport with only a few rows.
-                sums = sums.join(members, AIRPORT.key)
+                # Summing has left even the busiest airport with only one row for each label.
+                sums = sums.join(members, AIRPORT.key, "inner" if labels else "left_semi")
             else:
                 sums = self._join(sums, members, dimension, "inner", spread_by=AIRPORT.key)
-        return sums.selectExpr(*grain, *MEASURES)
-
-
-def _named_afterwards(grain: Sequence[str]) -> list[Table]:
-    """The dimensions to sum by key: all places, if the grain reaches down to airports anyway."""
-    if "airport_name" not in grain:
-        return []
-    return [place for place in (AIRPORT, COUNTRY, REGION) if place in map(owner, grain)]
+        return sums.selectExpr(*grain, *figures)
 
 
-def _grouping_columns(grain: Sequence[str]) -> tuple[str, ...]:
-    by_key = _named_afterwards(grain)
-    return tuple(sorted({owner(c).key if owner(c) in by_key else c for c in grain}))
+def _grouping_columns(grain: Sequence[str], by_key: Sequence[Table]) -> tuple[str, ...]:
+    labels = {column for column in grain if owner(column) not in by_key}
+    return tuple(sorted(labels | {table.key for table in by_key}))

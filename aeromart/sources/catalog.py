@@ -1,15 +1,19 @@
 """A schema in Spark's catalog, where warehouse tables and cubes are published by name."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aeromart.concurrency import for_each
 from aeromart.functions.text import quote_text
 from aeromart.sources import files
 from aeromart.sources.scratch import scratch_folder
 
+_EDITIONS = "_editions"
+_PUBLISHED = "_PUBLISHED"
+
 
 class CatalogSchema:
     """A catalog schema, created if it is absent.
@@ -35,15 +39,35 @@ class CatalogSchema:
 
     def save(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the table or replace all of it, including partitions that ``df`` lacks."""
-        writer = df.write.format(self._format).option("partitionOverwriteMode", "static")
-        if self._location:
-            folder = files.join_path(self._location, table)
-            if not self.has(table):
-                files.check_replaceable(self.spark, folder)
-            writer = writer.option("path", folder)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self._full_name(table), mode="overwrite")
+        folder = self._location and files.join_path(self._location, table)
+        if folder and not self.has(table):
+            files.check_replaceable(self.spark, folder)
+        self._write(table, df, partition_by, folder)
+
+    def replace_together(
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Replace several tables, of which readers keep the old ones until all new ones are written.
+
+        They go to a new folder below ``_editions``. One marker publishes that folder, and the
+        catalog's names are then pointed at it. Earlier editions are left for an operator to remove,
+        since someone may still be reading them.
+        """
+        home = self._location or self.spark.catalog.getDatabase(self._name).locationUri
+        editions = files.join_path(home, _EDITIONS)
+        numbers = [int(name) for name in files.list_names(self.spark, editions) if name.isdigit()]
+        edition = files.join_path(editions, f"{max(numbers, default=0) + 1:06d}")
+
+        def write(table: str) -> None:
+            folder = files.join_path(edition, table)
+            self._write(f"{table}_next", tables[table], partition_by.get(table, ()), folder)
+
+        for_each(self.spark, write, tables)
+        files.create_text(self.spark, files.join_path(edition, _PUBLISHED), "")
+        for table in tables:
+            name, successor = self._full_name(table), self._full_name(f"{table}_next")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
 
     def attach(self, table: str, path: str, ddl: str | None = None) -> None:
         """Make existing files known as a table, without copying them.
@@ -59,7 +83,8 @@ class CatalogSchema:
     def identifier(self, table: str) -> str:
         """An existing table's name for SQL. One that an earlier session saved is attached first."""
         if self._location and not self.has(table):
-            self.attach(table, files.join_path(self._location, table))
+            own_folder = files.join_path(self._location, table)
+            self.attach(table, self._stored_tables().get(table, own_folder))
         return self._full_name(table)
 
     def read(self, table: str) -> DataFrame:
@@ -71,14 +96,35 @@ class CatalogSchema:
 
     def use(self) -> None:
         """Make this the session's current schema, with every table at its location attached."""
-        for table in files.list_names(self.spark, self._location) if self._location else []:
-            if table.isidentifier():
-                self.identifier(table)
+        for table in self._stored_tables() if self._location else []:
+            self.identifier(table)
         self.spark.sql(f"USE {self._name}")
 
     def create_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(view)} AS {query}")
 
+    def _write(
+        self, table: str, df: DataFrame, partition_by: Sequence[str], folder: str | None
+    ) -> None:
+        writer = df.write.format(self._format).option("partitionOverwriteMode", "static")
+        if folder:
+            writer = writer.option("path", folder)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self._full_name(table), mode="overwrite")
+
+    def _stored_tables(self) -> dict[str, str]:
+        """The folder of every table at the location. The latest published edition has the say."""
+        root = files.join_path(self._location, _EDITIONS)
+        editions = [files.join_path(root, name) for name in files.list_names(self.spark, root)]
+        folders = {}
+        for parent in (self._location, *editions):
+            names = files.list_names(self.spark, parent)
+            if parent == self._location or _PUBLISHED in names:
+                tables = [name for name in names if name.isidentifier() and name[0] != "_"]
+                folders.update({table: files.join_path(parent, table) for table in tables})
+        return folders
+
     def _full_name(self, table: str) -> str:
         return f"{self._name}.{_quote_name(table)}"
 

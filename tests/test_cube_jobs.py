@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.jobs import load
-from aeromart.jobs.cubes import export_answers, refresh_cubes, stored_cubes
-from aeromart.plans.cubes.definitions import TIME_CUBE
-from aeromart.plans.cubes.reconciliation import reconcile
+from aeromart.jobs.cubes import define_analysis_view, export_answers, refresh_cubes, stored_cubes
+from aeromart.plans.cubes.definitions import CUBES, TIME_CUBE
+from aeromart.plans.cubes.reconciliation import level_totals, reconcile
 from aeromart.plans.reports.questions import NAVAID_PERFORMANCE, QUESTIONS, ReportSettings
 from aeromart.plans.star import Star
 from aeromart.sources.catalog import CatalogSchema
 from aeromart.sql_statements import load_statements
 from tests.support.comparison import assert_matches_sql, rows
 from tests.support.exports import read_csv_folder
+from tests.support.stops import Stop, stopping_at_commit
 
 STATEMENTS = load_statements()
 
@@ -39,6 +40,52 @@ def test_stored_cubes_hold_no_stale_cell(schema, awkward_dir):
         assert_matches_sql(laid_out, STATEMENTS[cube.name], awkward_dir)
 
 
+@pytest.mark.parametrize("managed", [False, True])
+def test_the_old_cubes_stay_until_all_new_ones_are_written(spark, small_dir, tmp_path, managed):
+    def open_schema():
+        return CatalogSchema(spark, f"editions_{managed}", None if managed else str(tmp_path))
+
+    def records_by_cube():
+        return set(rows(level_totals(stored_cubes(open_schema())), "total_records"))
+
+    star = Star.from_folder(spark, small_dir)
+    refresh_cubes(open_schema(), star.with_facts(star.fact.where("fact_id % 2 = 0")))
+    (old,) = records_by_cube()
+    with stopping_at_commit(), pytest.raises(Stop):
+        refresh_cubes(open_schema(), star)
+    assert records_by_cube() == {old}
+    if not managed:
+        for cube in CUBES:
+            spark.sql(f"DROP TABLE editions_{managed}.{cube.name}")
+        assert records_by_cube() == {old}
+    refresh_cubes(open_schema(), star)
+    (new,) = records_by_cube()
+    assert new > old
+
+
+def test_the_stored_view_splits_its_hot_airport(spark, small_dir, tmp_path):
+    """Only the airports are too large to broadcast, so the rows stay where that join puts them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    star = Star.from_folder(session, small_dir)
+    facts = star.split_facts()[0].selectExpr("*", "explode(sequence(0, 29)) AS copy")
+    facts = facts.withColumn("fact_id", F.expr("fact_id * 30 + copy"))
+    facts = facts.withColumn("airport_key", F.expr("if(copy < 10, 7, fact_id % 5000)")).drop("copy")
+    airports = session.range(200_000).selectExpr("id AS airport_key", "uuid() AS airport_name")
+    airports = star.table(schemas.AIRPORT).limit(0).unionByName(airports, allowMissingColumns=True)
+    replaced = {schemas.FACT: facts, schemas.AIRPORT: airports}
+    schema = CatalogSchema(session, "hot_view", str(tmp_path))
+    for table in schemas.STAR_TABLES:
+        schema.save(table.name, replaced.get(table, star.table(table)))
+
+    define_analysis_view(schema)
+    tasks = schema.read("analysis_base").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == facts.count() and len(sizes) == 16 and max(sizes) < sum(sizes) / 5
+
+
 def test_reconciliation_exposes_a_doubled_level(schema):
     cells = schema.read(TIME_CUBE.name)
     doubled = cells.union(TIME_CUBE.level(cells, "Year"))

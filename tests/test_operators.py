@@ -9,7 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from aeromart.operators import components
-from aeromart.operators.joins import join_lookup, without_keys
+from aeromart.operators import joins
+from aeromart.operators.joins import join_lookup, sample_hot_keys, without_keys
 from aeromart.operators.keyed import first_per_key, last_per_key, most_frequent, tally
 from aeromart.operators.kmeans import refine_clusters
 from aeromart.operators.numbering import number_rows
@@ -65,9 +66,11 @@ def skewed(shuffling_spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(shuffling_spark, skewed, how):
     lookup = shuffling_spark.range(20_000).selectExpr("nullif(id, 0) AS k", "-id AS value")
-    assert rows(join_lookup(skewed, lookup, "k", how, spread_by="id")) == rows(
-        skewed.join(lookup, "k", how)
-    )
+    # With these rows twice, both frequent keys clearly exceed one of the three partitions.
+    skewed = skewed.union(skewed.where("k <=> 7 OR k IS NULL"))
+    joined = join_lookup(skewed, lookup, "k", how, spread_by="id")
+    assert len(sample_hot_keys(skewed, ["k"], "id")["k"]) == 2
+    assert rows(joined) == rows(skewed.join(lookup, "k", how))
 
 
 def test_salted_join_spreads_hot_and_null_keys(spark):
@@ -82,6 +85,26 @@ def test_salted_join_spreads_hot_and_null_keys(spark):
     assert max(sizes.values()) < 90_000 / 8
 
 
+def test_only_keys_above_a_fair_share_are_split_and_in_proportion(spark):
+    facts = spark.range(400_000).selectExpr(
+        "id", "id % 40 AS even", "array(1, 1, 2, id)[int(id % 4)] AS skewed"
+    )
+    hot = sample_hot_keys(facts, ["even", "skewed"], spread_by="id")
+    half, quarter = spark.sql("SELECT xxhash64(1L), xxhash64(2L)").first()
+    assert hot["even"] == {}
+    assert hot["skewed"] == {half: pytest.approx(16, abs=1), quarter: pytest.approx(8, abs=1)}
+
+
+def test_a_lookup_with_counts_needs_no_sample(shuffling_spark, monkeypatch):
+    monkeypatch.delattr(joins, "sample_hot_keys")
+    skewed = shuffling_spark.range(3000).selectExpr("id", "if(id % 4 = 0, id, 7) AS k")
+    counts = skewed.groupBy("k").count()
+    joined = joins.join_counted(skewed, counts, "k", count="count", spread_by="id")
+    assert rows(joined) == rows(skewed.join(counts, "k"))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.k == 7}) > 1
+
+
 def test_known_keys_are_removed_after_the_reduction(shuffling_spark, skewed, capsys):
     known = shuffling_spark.range(8, 30_000).selectExpr("id AS k")
     new = without_keys(skewed.groupBy("k").count(), known, "k")
