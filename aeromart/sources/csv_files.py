@@ -1,26 +1,18 @@
 """Header CSV in the RFC 4180 dialect: quotes are doubled, and null is an empty field."""
 
-import csv
-import math
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from aeromart.concurrency import for_each
 from aeromart.errors import DataQualityError
 from aeromart.operators.numbering import number_in_file_order, with_file_offsets
 from aeromart.schemas import to_ddl
 from aeromart.sources import files
+from aeromart.sources.csv_layouts import BYTE_ORDER_MARK, Layout, find_layouts
 from aeromart.sources.literals import literal_rows
 
-BYTE_ORDER_MARK = "\ufeff"
-MAX_PROBED_FILES = 1000
-
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -29,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 Header = tuple[str, ...]
 
@@ -69,33 +62,35 @@ def read_by_header(
     *,
     position: str | None = None,
     multiline: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the given columns as text from a file, folder or glob of foreign CSV files.
 
-    Headers match whatever their case and punctuation, so ``Passenger ID`` fills
-    ``passenger_id``. Files may differ in layout; a column that a file lacks is null, and other
-    columns are ignored. Undecodable bytes become U+FFFD. In a file whose lines end in CRLF,
-    Spark also reads a CRLF within a value as LF.
+    Each file is matched by its own header, whatever its case and punctuation, so ``Passenger ID``
+    fills ``passenger_id``. A column that a file lacks is null, and other columns are ignored.
+    Undecodable bytes become U+FFFD. Nothing else changes, not even a line break within a value.
 
     ``position`` names the column that gives the records their order. If the files lack it,
     records are numbered by file name and then by place in the file.
 
-    A file that may hold quoted line breaks has to be read by one task. Pass ``multiline=False``
-    for files without them, and Spark will split large ones.
+    A file with quoted line breaks has to be read by one task; all other large files are split.
+    ``multiline=False`` declares that there are none, so that a stray quote spoils only its line.
+    With ``strict``, a stray quote or a record with too few or too many fields is an error.
     """
-    layouts, all_probed = _find_layouts(spark, path)
+    layouts = find_layouts(spark, path, strict=strict)
     if not layouts:
         return literal_rows(spark, [], to_ddl(dict.fromkeys(columns, "string")))
     needs_numbers = position is not None and not _all_or_none_have(layouts, position)
 
     parts = []
-    for header, paths in layouts.items():
-        # Without enforceSchema, each task checks its file's header against the schema.
-        reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=all_probed)
-        reader = reader.schema(_text_schema(header))
+    for layout, paths in layouts.items():
+        reader = spark.read.options(**_DIALECT, **(_STRICT if strict else {}))
+        if multiline and layout.line_end:
+            # Given the line end, the parser no longer rewrites the ones inside values.
+            reader = reader.options(multiLine=True, lineSep=layout.line_end)
+        reader = reader.schema(to_ddl({f"_c{n}": "string" for n in range(len(layout.header))}))
         records = reader.csv(path if len(layouts) == 1 else list(map(_escape_glob, paths)))
-        numbered = records.toDF(*[f"_c{place}" for place in range(len(header))])
-        part = numbered.selectExpr(*_pick_columns(header, columns, paths[0]))
+        part = records.selectExpr(*_pick_columns(layout.header, columns, paths[0]))
         parts.append(with_file_offsets(part) if needs_numbers else part)
     records = reduce(DataFrame.unionByName, parts)
     return number_in_file_order(records, position) if needs_numbers else records
@@ -113,48 +108,14 @@ def cast_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return text.selectExpr(*typed)
 
 
-def _find_layouts(spark: SparkSession, path: str) -> tuple[dict[Header, list[str]], bool]:
-    """The files by header, and whether all were opened: of very many, a uniform sample will do."""
-    paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    if len(paths) > MAX_PROBED_FILES:
-        layouts = _files_by_header(spark, paths[:: math.ceil(len(paths) / MAX_PROBED_FILES)])
-        if len(layouts) == 1:
-            return layouts, False
-    return _files_by_header(spark, paths), True
-
-
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[Header, list[str]]:
-    """Group the non-empty files by their first record, which is all that is read here."""
-    layouts = defaultdict(list)
-    for file, header in zip(paths, for_each(spark, partial(_read_header, spark), paths)):
-        if header:
-            layouts[header].append(file)
-    return layouts
-
-
-def _read_header(spark: SparkSession, file: str) -> Header:
-    with files.open_lines(spark, file) as lines:
-        records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
-        return tuple(next(filter(None, records), ()))
-
-
-def _all_or_none_have(layouts: Mapping[Header, list[str]], column: str) -> bool:
+def _all_or_none_have(layouts: Mapping[Layout, list[str]], column: str) -> bool:
     """Whether every file has the column; an error if only some do."""
-    lacking = [paths[0] for header, paths in layouts.items() if _place(column, header) is None]
+    lacking = [layouts[layout][0] for layout in layouts if _place(column, layout.header) is None]
     if 0 < len(lacking) < len(layouts):
         raise DataQualityError(f"{lacking[0]} lacks {column}, which other files have.")
     return not lacking
 
 
-def _text_schema(header: Header) -> StructType:
-    """The header's own names, which Spark expects, with blank and repeated ones made distinct."""
-    schema = StructType()
-    for place, name in enumerate(header):
-        usable = name and _place(name, header) == place
-        schema.add(name if usable else f"{name} ({place})", "string")
-    return schema
-
-
 def _pick_columns(header: Header, columns: Sequence[str], file: str) -> list[str]:
     places = {column: _place(column, header) for column in columns}
     if set(places.values()) == {None}:

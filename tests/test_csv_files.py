@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from aeromart.errors import ConfigurationError, DataQualityError
 from aeromart.schemas import RAW_COUNTRIES, RAW_NAVAIDS
-from aeromart.sources import csv_files
+from aeromart.sources import files
 from aeromart.sources.csv_files import cast_columns, read_by_header, read_export, write_csv
 from aeromart.sources.delivery import read_source_csv
 from tests.support.comparison import rows
@@ -45,16 +45,45 @@ def test_other_programs_read_what_is_written(spark, tmp_path):
     assert parsed == nasty_records()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_foreign_text_survives_whatever_its_lines_end_in(spark, tmp_path, line_end):
+    breaks = ["\r", "\n", "\r\n", "\n\r", "x\r\ny", '"\r\n', '\r\n"']
+    records = nasty_records() + [(text, 3000 + n, text) for n, text in enumerate(breaks)]
+    with (tmp_path / "in.csv").open("w", encoding="utf-8-sig", newline="") as text:
+        csv.writer(text, lineterminator=line_end).writerows([list(TYPES), *records])
+    for strict in (False, True):
+        parsed = cast_columns(read_by_header(spark, str(tmp_path), list(TYPES), strict=strict), TYPES)
+        assert [tuple(row) for row in parsed.sort("id").collect()] == records
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_foreign_text_survives_with_its_line_ends_read_as_line_feeds(spark, tmp_path, line_end):
+def test_a_file_without_quoted_line_breaks_is_split(spark, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    records = [r for r in nasty_records() if not {"\r", "\n"} & {*(r[0] or ""), *(r[2] or "")}]
     with (tmp_path / "in.csv").open("w", encoding="utf-8-sig", newline="") as text:
-        csv.writer(text, lineterminator=line_end).writerows([list(TYPES), *nasty_records()])
-    parsed = cast_columns(read_by_header(spark, str(tmp_path), list(TYPES)), TYPES)
-    expected = [
-        (a and a.replace(line_end, "\n"), number, b and b.replace(line_end, "\n"))
-        for a, number, b in nasty_records()
+        csv.writer(text, lineterminator=line_end).writerows([list(TYPES), *records])
+    parsed = cast_columns(read_by_header(session, str(tmp_path), list(TYPES), strict=True), TYPES)
+    assert parsed.rdd.getNumPartitions() > 3
+    assert [tuple(row) for row in parsed.sort("id").collect()] == records
+
+
+def test_stray_quotes_do_not_hide_a_quoted_line_break(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('a,id,b\n5" disk,"two\nlines",3" disk\n')
+    (tmp_path / "2.csv").write_text('"I\nD",a\n7,x\n')
+    assert rows(read_by_header(spark, str(tmp_path), list(TYPES))) == [
+        ('5" disk', "two\nlines", '3" disk'),
+        ("x", "7", None),
     ]
-    assert [tuple(row) for row in parsed.sort("id").collect()] == expected
+
+
+@pytest.mark.parametrize(
+    "body", ['1,"x\n2,y\n3,z\n', '1,"x\n2,y\n3,"z\n', "1,x\n2\n", "1,x\n2,y,z\n"]
+)
+def test_strict_reading_refuses_damaged_records(spark, tmp_path, body):
+    (tmp_path / "in.csv").write_text("id,a\n" + body)
+    with pytest.raises((DataQualityError, Py4JJavaError), match="in.csv"):
+        read_by_header(spark, str(tmp_path), ["id", "a"], strict=True).collect()
 
 
 def test_files_may_differ_in_layout(spark, tmp_path):
@@ -72,20 +101,15 @@ def test_files_may_differ_in_layout(spark, tmp_path):
 
 
 @pytest.mark.parametrize("multiline", [False, True])
-def test_headers_that_were_not_probed_are_still_checked(spark, tmp_path, monkeypatch, multiline):
-    def read():
-        countries = read_source_csv(spark, str(tmp_path), RAW_COUNTRIES, multiline=multiline)
-        return rows(countries, "code")
-
-    monkeypatch.setattr(csv_files, "MAX_PROBED_FILES", 2)
-    for n in range(4):
+def test_each_of_many_files_is_read_by_its_own_header(spark, tmp_path, monkeypatch, multiline):
+    for n in range(1100):
         (tmp_path / f"{n}.csv").write_text(f"src_pos,Code,Name\n{n},AA,x\n", encoding="utf-8-sig")
-    assert read() == [("AA",)] * 4
-    (tmp_path / "3.csv").write_text("src_pos,Name,Code\n3,x,AA\n")
-    with pytest.raises(Py4JJavaError, match="3.csv"):
-        read()
-    (tmp_path / "2.csv").write_text("src_pos,Name,Code\n2,x,AA\n")
-    assert read() == [("AA",)] * 4
+    (tmp_path / "501.csv").write_text("Name,src_pos,Code\nx,501,AA\n")
+    (tmp_path / "777.csv").write_text("src_pos,Code\n777,AA\n")
+    monkeypatch.delattr(files, "open_lines")
+    countries = read_source_csv(spark, str(tmp_path), RAW_COUNTRIES, multiline=multiline)
+    expected = [(n, "AA", None if n == 777 else "x") for n in range(1100)]
+    assert rows(countries, "src_pos", "code", "name") == expected
 
 
 def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
