@@ -23,7 +23,7 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_status_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the status rules from a sample, with confidences within 0.03."""
+    """A preview of the status rules: their support and confidence, without ranks."""
     return sketches.preview_rules(Star.from_folder(spark, data_dir))
 
 

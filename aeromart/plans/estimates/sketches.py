@@ -1,20 +1,14 @@
 """Cheap estimates of figures that the additive cubes cannot give."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions.numbers import total
 from aeromart.functions.text import tidy_code
-from aeromart.operators.itemsets import WEIGHT
 from aeromart.operators.rollups import hierarchy, level_columns, roll_up
 from aeromart.operators.rules import RuleMiner
-from aeromart.operators.sizing import broadcast_if_bounded, fits_broadcast
 from aeromart.plans.mining.baskets import STATUS_MINER, star_patterns
 from aeromart.plans.star import Star
-from aeromart.schemas import FACT, Table
-from aeromart.sources.scratch import checkpoint, materialize
+from aeromart.sources.scratch import checkpoint
 
 # 2^13 registers give distinct counts a standard error of about 1.2%.
 HLL_PRECISION = 13
@@ -25,8 +19,6 @@ SKETCH_MERGE_GROUPS = 256
 
 AGE_QUANTILES = {"age_p25": 0.25, "age_p50": 0.5, "age_p75": 0.75}
 
-_SAMPLE_MARGIN = 1.25
-_MAX_BROADCAST_KEYS = 4_000_000
 _KEY_GEOGRAPHY = hierarchy(
     "All Geography",
     {
@@ -105,52 +97,15 @@ def age_quantiles(star: Star) -> DataFrame:
     return histogram.groupBy(*group).agg(F.sum("count").alias("aged_records"), *quantiles)
 
 
-def required_sample(miner: RuleMiner, confidence_error: float, risk: float) -> int:
-    """How many baskets keep all rules' confidences within the error, except with chance ``risk``.
-
-    This is Hoeffding's bound for the fewest baskets that a reported rule can rest on, with a
-    union bound over the rules. Supports rest on the whole sample and are far more accurate.
-    """
-    per_rule = math.log(2 * miner.max_rules / risk) / (2 * confidence_error**2)
-    return math.ceil(per_rule / miner.min_support)
-
-
-def preview_rules(
-    star: Star, miner: RuleMiner = STATUS_MINER, confidence_error: float = 0.03, risk: float = 1e-6
-) -> DataFrame:
-    """Mine a random sample whose size depends on the allowed error and not on the data.
+def preview_rules(star: Star, miner: RuleMiner = STATUS_MINER) -> DataFrame:
+    """The rules with their support and confidence, unranked and unpruned.
 
-    Facts are sampled before they are joined. If too many of them turn out to lack a member, the
-    sample is enlarged. A star with fewer facts than the sample needs is mined whole.
+    All baskets are counted, so the error is zero at every size. A sample would have to scan the
+    facts just the same, and everything after that scan works on a bounded number of patterns.
     """
-    needed = required_sample(miner, confidence_error, risk)
-    fraction, drawn = 1.0, star.fact.count()
-    while True:
-        fraction = min(1.0, fraction * _SAMPLE_MARGIN * needed / max(drawn, 1))
-        sample = star if fraction == 1.0 else _sampled(star, fraction)
-        patterns = star_patterns(sample, miner.attributes)
-        if fraction == 1.0 or (drawn := patterns.agg(total(WEIGHT)).first()[0]) >= needed:
-            break
-    return miner.mine(patterns).select(
+    return miner.mine(star_patterns(star, miner.attributes)).select(
         miner.antecedent(),
         "rhs",
         F.col("support").alias("support_estimate"),
         F.col("confidence").alias("confidence_estimate"),
     )
-
-
-def _sampled(star: Star, fraction: float) -> Star:
-    """A sample of the facts with just their members, so that large tables are only scanned."""
-    facts = materialize(star.fact.sample(fraction, seed=0))
-    size = facts.count()
-
-    def load(table: Table) -> DataFrame:
-        if table is FACT:
-            return facts
-        members = star.table(table)
-        if fits_broadcast(members):
-            return members
-        keys = broadcast_if_bounded(facts.select(table.key).distinct(), size, _MAX_BROADCAST_KEYS)
-        return members.join(keys, table.key, "left_semi")
-
-    return Star(load)

@@ -70,8 +70,8 @@ def test_the_rule_preview_is_close(spark, data_dir):
     assert_rules_close(queries.approx_status_rules(spark, data_dir), data_dir)
 
 
-def test_the_rule_preview_samples_a_large_star(spark, sample_dir, monkeypatch):
-    """Every fact occurs 500 times, half of them without a date, so the first sample falls short."""
+def test_the_rule_preview_is_close_on_a_large_star(spark, sample_dir):
+    """Every fact occurs 500 times, half of them without a date."""
     star = Star.from_folder(spark, sample_dir)
     copies = star.fact.repartition(8).selectExpr("*", "explode(sequence(0, 499)) AS copy")
     facts = copies.selectExpr(
@@ -79,15 +79,7 @@ def test_the_rule_preview_samples_a_large_star(spark, sample_dir, monkeypatch):
         "fact_id * 500 + copy AS fact_id",
         "if(copy < 250, date_key, -1) AS date_key",
     )
-    sizes, star_patterns = [], sketches.star_patterns
-
-    def measured(sample, attributes):
-        sizes.append(sample.fact.count())
-        return star_patterns(sample, attributes)
-
-    monkeypatch.setattr(sketches, "star_patterns", measured)
     assert_rules_close(sketches.preview_rules(star.with_facts(facts)), sample_dir)
-    assert len(sizes) == 2 and sizes[0] < sizes[1] < facts.count()
 
 
 def test_probabilities_equal_naive_bayes_on_the_earlier_years(spark, data_dir):
