@@ -4,26 +4,27 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.concurrency import for_each, together
 from aeromart.errors import DataQualityError
 from aeromart.plans.etl import staging
-from aeromart.plans.etl.facts import star_rows
+from aeromart.plans.etl.facts import KeyedLookups, keyed_lookups, star_rows
 from aeromart.plans.etl.integration import integrated_records, match_delivery
 from aeromart.plans.etl.navaids import profile_navaids
 from aeromart.plans.quality.run_summary import check_retention, summarise_run
 from aeromart.schemas import FACT, POSITION, STAR_TABLES
 from aeromart.sources.csv_files import read_export, write_csv
 from aeromart.sources.delivery import Delivery
-from aeromart.sources.files import join_path
+from aeromart.sources.files import exists, join_path, qualified
 from aeromart.sources.scratch import materialize, scratch_scope
 from aeromart.sources.tables import record_json
 
 STAGING = "staging"
 WAREHOUSE = "warehouse"
 SUMMARY = "summary"
+TABLE_COUNTS = "table_counts"
 STAGED_FLIGHTS = "stg_airline"
 CLEANED_RECORDS = "cleaned_flight_records"
 
@@ -41,7 +42,8 @@ def run_etl(
 
     Raises:
         DataQualityError: If too many flight records were lost, if any were multiplied, or if
-            ``strict_dates`` is set and a date is unreadable. The latter touches no table.
+            ``strict_dates`` is set and a date is unreadable. All that is checked before any table
+            is touched, and the counts once more afterwards.
     """
     spark = delivery.flights.sparkSession
 
@@ -59,24 +61,39 @@ def run_etl(
 
     with scratch_scope(spark):
         # Flights are cleaned and matched once. Every table at flight grain is cut from this copy.
-        matched = materialize(match_delivery(delivery).drop(*_UNUSED_COLUMNS))
-        _report_unreadable_dates(matched, join_path(output, "unreadable_dates"), strict_dates)
-        staged, warehoused, summary = together(
+        keyed = keyed_lookups(delivery)
+        matched, raw_rows = together(
+            spark,
+            lambda: materialize(match_delivery(delivery, keyed.lookups).drop(*_UNUSED_COLUMNS)),
+            delivery.flights.count,
+        )
+        check_retention(raw_rows, matched.count(), "Cleaning")
+        _report_unreadable_dates(matched, output, strict_dates, byte_order_mark)
+        staged, warehoused, _ = together(
             spark,
             lambda: export(STAGING, _staging_tables(delivery, matched)),
-            lambda: export(WAREHOUSE, _star_tables(matched)),
+            lambda: export(WAREHOUSE, _star_tables(matched, keyed)),
             lambda: record_json(summarise_run(delivery, matched), join_path(output, SUMMARY)),
         )
     counts = record_json(
-        reduce(DataFrame.union, staged + warehoused), join_path(output, "table_counts")
+        reduce(DataFrame.union, staged + warehoused), join_path(output, TABLE_COUNTS)
     )
     rows = {row.table_name: row.row_count for row in counts.collect()}
-    raw_rows = summary.first().raw_flight_rows
     for table in (STAGED_FLIGHTS, CLEANED_RECORDS, FACT.name):
         check_retention(raw_rows, rows[table], table)
     return counts
 
 
+def recorded_counts(spark: SparkSession, layer_folder: str) -> dict[str, int]:
+    """The rows that a run wrote to each table of a layer; nothing if no run made that folder."""
+    output, _, layer = qualified(spark, layer_folder).rpartition("/")
+    if not exists(spark, join_path(output, TABLE_COUNTS)):
+        return {}
+    layout = "layer string, table_name string, row_count bigint"
+    counts = spark.read.json(join_path(output, TABLE_COUNTS), layout).collect()
+    return {row.table_name: row.row_count for row in counts if row.layer == layer}
+
+
 def _staging_tables(delivery: Delivery, matched: DataFrame) -> dict[str, DataFrame]:
     navaids = staging.staged_navaids(delivery.navaids)
     return {
@@ -90,14 +107,17 @@ def _staging_tables(delivery: Delivery, matched: DataFrame) -> dict[str, DataFra
     }
 
 
-def _star_tables(matched: DataFrame) -> dict[str, DataFrame]:
-    star = star_rows(integrated_records(matched)).as_new_star()
+def _star_tables(matched: DataFrame, keyed: KeyedLookups) -> dict[str, DataFrame]:
+    star = star_rows(integrated_records(matched, *keyed.key_columns), keyed).as_new_star()
     return {table.name: star.table(table) for table in STAR_TABLES}
 
 
-def _report_unreadable_dates(cleaned: DataFrame, folder: str, strict: bool) -> None:
+def _report_unreadable_dates(
+    cleaned: DataFrame, output: str, strict: bool, byte_order_mark: bool
+) -> None:
+    folder = join_path(output, "unreadable_dates")
     unreadable = cleaned.where(F.col("date_state") == staging.INVALID_DATE)
-    write_csv(unreadable.select(POSITION, "departure_date"), folder)
+    write_csv(unreadable.select(POSITION, "departure_date"), folder, byte_order_mark=byte_order_mark)
     if count := unreadable.count():
         message = f"{count} departure dates are unreadable; they are listed in {folder}."
         if strict:

@@ -4,8 +4,9 @@ The warehouse lives in a ``TableStore``, so each job changes all of its tables o
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.concurrency import for_each
@@ -13,12 +14,12 @@ from aeromart.errors import DataQualityError
 from aeromart.operators.sizing import use_all_cores
 from aeromart.plans.etl.airport_changes import changed_airports
 from aeromart.plans.etl.dimensions import PASSENGERS, greatest_key
-from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, star_rows
-from aeromart.plans.etl.integration import integrate
+from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, keyed_lookups, star_rows
+from aeromart.plans.etl.integration import integrated_records, match_delivery
 from aeromart.plans.etl.staging import with_passenger
 from aeromart.plans.quality.star_audits import check_foreign_keys
 from aeromart.plans.star import Star
-from aeromart.schemas import AIRPORT, FACT, PASSENGER, POSITION, STAR_TABLES, Table
+from aeromart.schemas import AIRPORT, FACT, PASSENGER, POSITION, RAW_TABLES, STAR_TABLES, Table
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.scratch import materialize, scratch_scope
 from aeromart.sources.store import Snapshot, TableStore
@@ -38,18 +39,27 @@ def stored_star(snapshot: Snapshot) -> Star:
     return Star(lambda table: snapshot.read(table.name).select(*table.columns))
 
 
-def is_pending(snapshot: Snapshot, delivery_id: str, records: int) -> bool:
-    """Whether a delivery still has to be applied.
+def checksum(columns: Iterable[str]) -> Column:
+    """An aggregate that changes with any value of the columns, but not with the order of rows."""
+    # Spark's hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*[part for name in columns for part in (F.col(name), F.isnull(name))])
+    return F.xxhash64(F.sum(row_hash.cast("decimal(28, 0)")))
+
+
+def is_pending(snapshot: Snapshot, delivery_id: str, records: int, content: int) -> bool:
+    """Whether a delivery with that many records and that checksum still has to be applied.
 
     Raises:
-        DataQualityError: If it was applied with another number of records. Skipping it would
-            lose records, and applying it again would double some.
+        DataQualityError: If it was applied with other records. Skipping it would lose some, and
+            applying it again would double some.
     """
     applied = snapshot.applied(delivery_id)
     if applied not in (None, records):
         raise DataQualityError(
             f"Delivery {delivery_id} was applied with {applied} records and now has {records}."
         )
+    if snapshot.checksum(delivery_id) not in (None, content):
+        raise DataQualityError(f"Delivery {delivery_id} has changed since it was applied.")
     return applied is None
 
 
@@ -89,16 +99,24 @@ def append_delivery(store: TableStore, delivery: Delivery, delivery_id: str) ->
     Appended facts keep ``delivery_id`` and their source position, to trace them by. Returns the
     delivery's facts as stored.
     """
-    record_count = delivery.flights.count()
+    record_count, content = delivery.flights.count(), _delivery_checksum(delivery)
     with scratch_scope(store.spark), store.change() as change:
-        if is_pending(change, delivery_id, record_count):
+        if is_pending(change, delivery_id, record_count, content):
             standing = stored_star(store.snapshot())
-            added = star_rows(materialize(integrate(delivery)), standing)
+            keyed = keyed_lookups(delivery, standing)
+            matched = match_delivery(delivery, keyed.lookups)
+            records = materialize(integrated_records(matched, *keyed.key_columns))
+            added = star_rows(records, keyed, standing)
             rows = {FACT.name: added.facts.withColumn(DELIVERY_ID, F.lit(delivery_id))}
             for dimension, members in added.members.items():
                 table = dimension.table
                 rows[table.name] = dimension.with_unknown_member(members, standing.table(table))
             for_each(store.spark, lambda name: change.append(name, rows[name], delivery_id), rows)
             check_foreign_keys(stored_star(change).with_facts(change.read(FACT.name, delivery_id)))
-            change.mark_applied(delivery_id, record_count)
+            change.mark_applied(delivery_id, record_count, content)
     return store.snapshot().read(FACT.name, delivery_id).select(*TRACEABLE_FACT_COLUMNS)
+
+
+def _delivery_checksum(delivery: Delivery) -> int:
+    sources = [delivery.table(t).agg(checksum(t.columns).alias("source")) for t in RAW_TABLES]
+    return reduce(DataFrame.union, sources).agg(checksum(["source"])).first()[0]

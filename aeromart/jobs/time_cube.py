@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.text import or_default
-from aeromart.jobs.incremental import DELIVERY_ID, is_pending
+from aeromart.jobs.incremental import DELIVERY_ID, checksum, is_pending
 from aeromart.operators.keyed import RECORDS, tally
 from aeromart.plans.cubes.definitions import TIME_CUBE
 from aeromart.plans.etl import staging
@@ -33,14 +33,15 @@ def merge_monthly_deliveries(store: TableStore, flights: DataFrame) -> DataFrame
     departure, however late it came.
     """
     cells = checkpoint(_CUBE_PER_DELIVERY.from_totals(_delivery_totals(flights)))
-    deliveries = TIME_CUBE.level(cells, "All Time").groupBy(DELIVERY_ID).agg(F.sum("total_records"))
-    for delivery_id, records in sorted(deliveries.collect()):
+    overall = F.when(F.col(TIME_CUBE.level_column) == "All Time", F.col("total_records"))
+    deliveries = cells.groupBy(DELIVERY_ID).agg(F.sum(overall), checksum(cells.columns))
+    for delivery_id, records, content in sorted(deliveries.collect()):
         with store.change() as change:
-            if is_pending(change, delivery_id, records):
+            if is_pending(change, delivery_id, records, content):
                 delivered = cells.where(F.col(DELIVERY_ID) == delivery_id).drop(DELIVERY_ID)
                 merged = TIME_CUBE.merge(change.read(TIME_CUBE.name), delivered)
                 change.replace(TIME_CUBE.name, merged)
-                change.mark_applied(delivery_id, records)
+                change.mark_applied(delivery_id, records, content)
     return store.read(TIME_CUBE.name)
 
 

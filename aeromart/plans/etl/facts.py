@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 
 from aeromart.concurrency import together
 from aeromart.functions.text import or_default
-from aeromart.operators.joins import join_lookup
+from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
 from aeromart.operators.keyed import tally
 from aeromart.operators.numbering import number_rows
 from aeromart.operators.sizing import fits_broadcast
-from aeromart.plans.etl import dimensions
+from aeromart.plans.etl import dimensions, integration, staging
 from aeromart.plans.etl.dimensions import ALL_DIMENSIONS, UNKNOWN_KEY, Dimension, greatest_key
-from aeromart.plans.etl.staging import with_measures
+from aeromart.plans.etl.integration import AIRPORT_CODE, STATED_AIRPORT, Lookups
 from aeromart.plans.star import Star
-from aeromart.schemas import FACT, POSITION
+from aeromart.schemas import AIRPORT, FACT, POSITION
+from aeromart.sources.delivery import Delivery
 from aeromart.sources.scratch import materialize
 
 TRACEABLE_FACT_COLUMNS = (FACT.key, POSITION, *FACT.columns[1:])
@@ -40,21 +41,62 @@ class StarRows:
         return Star(tables.__getitem__)
 
 
-def star_rows(records: DataFrame, standing: Star | None = None) -> StarRows:
-    """Derive new members and facts from integrated records, which should be stored.
+@dataclass(frozen=True)
+class KeyedLookups:
+    """Lookups that may hand out airport keys as well, and then the ``airports`` that are new."""
+
+    lookups: Lookups
+    airports: DataFrame | None = None
+
+    @property
+    def key_columns(self) -> list[str]:
+        """The surrogate keys that matched records have."""
+        return [] if self.airports is None else [AIRPORT.key]
+
 
-    Fact ids and new surrogate keys follow those of ``standing`` without gaps, in source order. A
-    business key that it already knows keeps its surrogate key.
+def keyed_lookups(
+    delivery: Delivery, standing: Star | None = None, *, with_navaids: bool = True
+) -> KeyedLookups:
+    """The lookups to match a delivery with, if facts are to be built from it.
+
+    A directory too large to broadcast shuffles all records by their airport, and looking up the
+    surrogate keys would do so again. So the airports are then keyed beforehand, from a tally of what
+    the records state, and the directory hands out the keys along with the listings.
+    """
+    lookups = Lookups.from_delivery(delivery, with_navaids=with_navaids)
+    if fits_broadcast(lookups.directory):
+        return KeyedLookups(lookups)
+
+    stated = staging.with_stated_airport(tally(delivery.flights, *staging.STATED_AIRPORT_COLUMNS))
+    matched = integration.with_stated_identity(lookups.match(materialize(stated)))
+    attributes = integration.place_attributes if with_navaids else integration.airport_attributes
+    places = materialize(matched.withColumns(attributes()))
+    airports, keys = _extend(dimensions.AIRPORTS, places, standing)
+
+    business_key = dimensions.AIRPORTS.business_key
+    listing = [column for column in lookups.directory.columns if column != AIRPORT_CODE]
+    entries = places.select(STATED_AIRPORT, business_key, *listing).distinct()
+    directory = join_lookup(entries, keys, business_key, spread_by=STATED_AIRPORT)
+    return KeyedLookups(Lookups(directory.drop(business_key), lookups.countries), airports)
+
+
+def star_rows(records: DataFrame, keyed: KeyedLookups, standing: Star | None = None) -> StarRows:
+    """Derive new members and facts from integrated records with ``keyed.key_columns``.
+
+    The records should be stored. Fact ids and new surrogate keys follow those of ``standing``
+    without gaps, in source order. A business key that it already knows keeps its surrogate key.
     """
     candidates = {dimension: _candidates(records, dimension) for dimension in ALL_DIMENSIONS}
-    return _assign_keys(records.select(*_KEY_COLUMNS), candidates, standing)
+    keys = records.select(*_KEY_COLUMNS, *keyed.key_columns)
+    return _assign_keys(keys, candidates, keyed, standing)
 
 
-def fact_table(records: DataFrame) -> DataFrame:
+def fact_table(delivery: Delivery) -> DataFrame:
     """Just the facts of a new warehouse, which take nothing but the records' business keys."""
-    keys = materialize(records.select(*_KEY_COLUMNS))
+    keyed = keyed_lookups(delivery, with_navaids=False)
+    keys = materialize(integration.business_keys(delivery, keyed.lookups, *keyed.key_columns))
     candidates = {d: keys.select(POSITION, d.business_key) for d in ALL_DIMENSIONS}
-    return _assign_keys(keys, candidates, standing=None).facts.drop(POSITION)
+    return _assign_keys(keys, candidates, keyed, standing=None).facts.drop(POSITION)
 
 
 def _candidates(records: DataFrame, dimension: Dimension) -> DataFrame:
@@ -69,23 +111,30 @@ def _candidates(records: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def _assign_keys(
-    business_keys: DataFrame, candidates: Mapping[Dimension, DataFrame], standing: Star | None
+    records: DataFrame,
+    candidates: Mapping[Dimension, DataFrame],
+    keyed: KeyedLookups,
+    standing: Star | None,
 ) -> StarRows:
+    members = {} if keyed.airports is None else {dimensions.AIRPORTS: keyed.airports}
+    pending = [dimension for dimension in candidates if dimension not in members]
+    records = records.drop(*[dimension.business_key for dimension in members])
+
     def number_facts() -> DataFrame:
         last_id = greatest_key(standing.fact, FACT.key) if standing else 0
-        return with_measures(number_rows(business_keys, [POSITION], FACT.key, after=last_id))
+        return staging.with_measures(number_rows(records, [POSITION], FACT.key, after=last_id))
+
+    def hot_keys(business_key: str) -> HotKeys:
+        return sample_hot_keys(records, [business_key], POSITION)[business_key]
 
     facts, *extensions = together(
-        business_keys.sparkSession,
+        records.sparkSession,
         number_facts,
-        *[partial(_extend, dimension, rows, standing) for dimension, rows in candidates.items()],
+        *[partial(_extend, dimension, candidates[dimension], standing) for dimension in pending],
     )
-    members = {}
-    for dimension, (added, keys) in zip(candidates, extensions):
-        members[dimension] = added
-        facts = join_lookup(
-            facts, keys, dimension.business_key, spread_by=POSITION, keys_from=business_keys
-        )
+    for dimension, (added, keys) in zip(pending, extensions):
+        members[dimension], key = added, dimension.business_key
+        facts = join_lookup(facts, keys, key, spread_by=POSITION, hot_keys=partial(hot_keys, key))
     defaults = {d.table.key: or_default(d.table.key, UNKNOWN_KEY) for d in members}
     return StarRows(members, facts.withColumns(defaults).selectExpr(*TRACEABLE_FACT_COLUMNS))
 

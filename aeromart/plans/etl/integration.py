@@ -24,6 +24,7 @@ from aeromart.schemas import PASSENGER, POSITION
 from aeromart.sources.delivery import Delivery
 
 AIRPORT_CODE = "departure_airport_code"
+STATED_AIRPORT = "stated_airport"
 AIRPORT_COLUMNS = (
     "airport_ident",
     AIRPORT_CODE,
@@ -68,15 +69,28 @@ def with_navaid_profile(directory: DataFrame, navaids: DataFrame) -> DataFrame:
     return join_lookup(directory, profiles, "listing_ident", spread_by="listing_pos")
 
 
+def with_stated_identity(flights: DataFrame) -> DataFrame:
+    """Add what alone decides a cleaned record's airport: its code or, without one, its name."""
+    name = F.when(F.col(AIRPORT_CODE).isNull(), F.col("airport_name")).alias("name")
+    return flights.withColumn(STATED_AIRPORT, F.struct(AIRPORT_CODE, name))
+
+
 def match_listing(
     flights: DataFrame, directory: DataFrame, codes: DataFrame | None = None
 ) -> DataFrame:
-    """Attach the directory row of each record's code. Hot codes are looked for in ``codes``."""
+    """Attach each record's row of a directory by code or by stated airport.
+
+    Hot keys are looked for in ``codes``, if that is cheaper to compute than ``flights``.
+    """
+    key, codes = AIRPORT_CODE, flights if codes is None else codes
+    if STATED_AIRPORT in directory.columns:
+        key, flights, codes = STATED_AIRPORT, *map(with_stated_identity, (flights, codes))
 
-    def hot_codes() -> HotKeys:
-        return sample_hot_keys(codes, [AIRPORT_CODE], POSITION)[AIRPORT_CODE]
+    def hot_keys() -> HotKeys:
+        return sample_hot_keys(codes, [key], POSITION)[key]
 
-    return join_lookup(flights, directory, AIRPORT_CODE, spread_by=POSITION, hot_keys=hot_codes)
+    matched = join_lookup(flights, directory, key, spread_by=POSITION, hot_keys=hot_keys)
+    return matched.drop(STATED_AIRPORT)
 
 
 @dataclass(frozen=True)
@@ -172,10 +186,10 @@ def integrated_records(matched: DataFrame, *extra_columns: str) -> DataFrame:
     return resolved.selectExpr(*INTEGRATED_COLUMNS, *extra_columns)
 
 
-def match_delivery(delivery: Delivery) -> DataFrame:
+def match_delivery(delivery: Delivery, lookups: Lookups | None = None) -> DataFrame:
     """Clean a delivery's flight records and match them against its other four sources."""
     flights = use_all_cores(delivery.flights, POSITION)
-    return Lookups.from_delivery(delivery).clean_and_match(flights)
+    return (lookups or Lookups.from_delivery(delivery)).clean_and_match(flights)
 
 
 def integrate(delivery: Delivery) -> DataFrame:
@@ -183,7 +197,7 @@ def integrate(delivery: Delivery) -> DataFrame:
     return integrated_records(match_delivery(delivery))
 
 
-def business_keys(delivery: Delivery) -> DataFrame:
+def business_keys(delivery: Delivery, lookups: Lookups, *extra_columns: str) -> DataFrame:
     """Each flight record's position and six business keys, with no other column cleaned."""
     flights = use_all_cores(delivery.flights, POSITION)
     own_keys = [POSITION, "passenger_lookup_key", "full_date", "flight_status"]
@@ -195,7 +209,7 @@ def business_keys(delivery: Delivery) -> DataFrame:
         .transform(split_generated_code)
         .transform(staging.with_stated_airport)
     )
-    lookups = Lookups.from_delivery(delivery, with_navaids=False)
     matched = lookups.match(cleaned, staging.with_stated_airport(flights))
     resolved = matched.withColumns({**airport_attributes(), **geography_attributes()})
-    return resolved.select(*own_keys, "airport_lookup_key", "region_code", "country_code")
+    place_keys = ["airport_lookup_key", "region_code", "country_code"]
+    return resolved.select(*own_keys, *place_keys, *extra_columns)

@@ -139,7 +139,7 @@ def build_dim_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: six surrogate keys and four measures for every flight record."""
-    return fact_table(integration.business_keys(Delivery.from_folder(spark, data_dir)))
+    return fact_table(Delivery.from_folder(spark, data_dir))
 
 
 def _geography(flights: DataFrame, delivery: Delivery) -> DataFrame:

@@ -40,6 +40,10 @@ class Snapshot:
         """How much of a source the tables contain: a delivery's records, or a stream's batches."""
         return self._manifest["applied"].get(source)
 
+    def checksum(self, source: str) -> int | None:
+        """The checksum that a source had when it was applied, if one was recorded."""
+        return self._manifest.get("checksums", {}).get(source)
+
     def folders(self, table: str, source: str | None = None) -> list[str]:
         """The Parquet folders that make up a table, or just those appended from ``source``."""
         if not self.has_table(table):
@@ -71,8 +75,10 @@ class Change(Snapshot):
                 raise TypeError(f"{table}.{column} is {entry['types'][column]}, not {kind}.")
         entry["parts"][part] = source
 
-    def mark_applied(self, source: str, amount: int) -> None:
+    def mark_applied(self, source: str, amount: int, checksum: int | None = None) -> None:
         self._manifest["applied"][source] = amount
+        if checksum is not None:
+            self._manifest.setdefault("checksums", {})[source] = checksum
 
     def _write(self, table: str, rows: DataFrame) -> str:
         part = f"{self._manifest['version']:010d}-{uuid.uuid4().hex[:8]}"

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from aeromart import schemas
 from aeromart.errors import DataQualityError
 from aeromart.jobs import incremental, time_cube
+from aeromart.jobs.cubes import export_answers, refresh_cubes
 from aeromart.plans.cubes.definitions import TIME_CUBE
 from aeromart.plans.etl.airport_changes import REFRESHED_COLUMNS
 from aeromart.plans.quality.star_audits import check_primary_keys
 from aeromart.plans.star import Star
+from aeromart.sources.catalog import CatalogSchema
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.store import TableStore
 from aeromart.sql_statements import load_statements
@@ -84,6 +86,37 @@ def test_a_delivery_is_appended_exactly_once(store, star, delivery, awkward_dir)
     assert set(rows(loaded.table(schemas.PASSENGER))) == {row[:-1] for row in passengers}
 
 
+def test_a_corrected_delivery_of_the_same_size_is_refused(spark, store, tmp_path):
+    def append(flights, airports=()):
+        tables = {schemas.RAW_FLIGHTS: flights, schemas.RAW_AIRPORTS: airports}
+        delivery = Delivery(lambda table: table_frame(spark, table, tables.get(table, [])))
+        return incremental.append_delivery(store, delivery, "first")
+
+    one, two = {"src_pos": 1, "first_name": "Ode"}, {"src_pos": 2, "age": "30"}
+    assert rows(append([one, two])) == rows(append([two, one]))
+    with pytest.raises(DataQualityError, match="first has changed"):
+        append([{"src_pos": 1, "last_name": "Ode"}, two])
+    with pytest.raises(DataQualityError, match="first has changed"):
+        append([one, two], airports=[{"ident": "NEW"}])
+
+
+def test_cubes_and_questions_follow_an_appended_delivery(spark, store, delivery, tmp_path):
+    schema = CatalogSchema(spark, "store_cubes", str(tmp_path / "cubes"))
+
+    def records_in_reports():
+        cubes = refresh_cubes(schema, incremental.stored_star(store.snapshot()))
+        exports = export_answers(cubes, str(tmp_path / "questions"))
+        return exports.where("question = 'bq5'").first().record_sum
+
+    before = records_in_reports()
+    appended = incremental.append_delivery(store, delivery, "first")
+    assert records_in_reports() >= before + appended.count()
+    cube = schema.read(TIME_CUBE.name)
+    expected = TIME_CUBE.build(incremental.stored_star(store.snapshot()))
+    assert rows(cube, *expected.columns) == rows(expected)
+    assert not schema.has(schemas.FACT.name)
+
+
 def test_a_second_delivery_reuses_the_members_of_the_first(store, delivery):
     first = incremental.append_delivery(store, delivery, "first")
     second = incremental.append_delivery(store, delivery, "second")
@@ -115,9 +148,9 @@ def test_the_time_cube_takes_deliveries_in_any_order(store, star, delivery, awkw
         assert_matches_sql(cube, STATEMENTS["incremental_time_cube"], awkward_dir)
 
 
-def test_a_delivery_that_has_grown_is_refused(spark, store, star):
-    def merge(copies):
-        record = {"received_at": datetime(2025, 3, 1), "departure_date": "2021-01-05"}
+def test_a_month_that_has_grown_or_changed_is_refused(spark, store, star):
+    def merge(copies, departure_date="2021-01-05"):
+        record = {"received_at": datetime(2025, 3, 1), "departure_date": departure_date}
         flights = table_frame(spark, schemas.RAW_FLIGHTS, [record] * copies)
         return time_cube.merge_monthly_deliveries(store, flights)
 
@@ -126,3 +159,5 @@ def test_a_delivery_that_has_grown_is_refused(spark, store, star):
     assert rows(late, "month_name", "total_records") == [("January", 1)]
     with pytest.raises(DataQualityError, match="2025-03 was applied with 1 records and now has 2"):
         merge(copies=2)
+    with pytest.raises(DataQualityError, match="2025-03 has changed"):
+        merge(copies=1, departure_date="2021-02-05")

@@ -4,6 +4,10 @@ import re
 
 import pytest
 
+from aeromart.operators import numbering
+from aeromart.plans import star
+from aeromart.plans.etl import facts
+from aeromart.plans.mining import baskets
 from aeromart.queries import QUERIES
 
 
@@ -76,3 +80,69 @@ def test_generated_methods_are_small_enough_to_compile(spark, sample_dir, capsys
     code = capsys.readouterr().out
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
     assert 0 < min(sizes) and max(sizes) <= 8000
+
+
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def recording_plans(monkeypatch, module, step):
+    """The plans of what a module passes to ``materialize`` or ``checkpoint``."""
+    plans, original = [], getattr(module, step)
+    monkeypatch.setattr(module, step, lambda df: plans.append(plan_text(df)) or original(df))
+    return plans
+
+
+def assert_airports_meet_only_sums(plan):
+    """The facts are the left side of every join, so all that precedes their scan lies above it."""
+    above_scan = plan[: plan.index("FileScan")]
+    below_sum = above_scan[above_scan.rfind("HashAggregate") :]
+    assert re.search(r"Join \[passenger_key", below_sum)
+    assert not re.search(r"Join \[airport_key|hashpartitioning\(airport_key", below_sum)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cube_time_status",
+        "cube_passenger_status",
+        "disruption_rate_leaders",
+        "status_mix_by_period",
+        "segment_status_mix",
+    ],
+)
+def test_facts_are_summed_before_they_meet_many_airports(shuffling_spark, small_dir, name):
+    plan = plan_text(QUERIES[name](shuffling_spark, small_dir))
+    assert "Join [airport_key" in plan
+    assert_airports_meet_only_sums(plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "step"),
+    [("status_rules", baskets, "checkpoint"), ("cube_refresh_job", star, "materialize")],
+)
+def test_stored_sums_come_before_many_airports_too(
+    shuffling_spark, small_dir, monkeypatch, name, module, step
+):
+    plans = recording_plans(monkeypatch, module, step)
+    QUERIES[name](shuffling_spark, small_dir)
+    assert_airports_meet_only_sums(plans[0])
+
+
+def test_a_star_is_probed_for_hot_keys_once(shuffling_spark, small_dir, monkeypatch):
+    probes, probe = [], star.sample_hot_keys
+    monkeypatch.setattr(star, "sample_hot_keys", lambda *args: probes.append(1) or probe(*args))
+    QUERIES["analysis_base"](shuffling_spark, small_dir)
+    assert len(probes) == 1
+
+
+def test_flights_are_shuffled_by_their_airport_only_once(shuffling_spark, small_dir, monkeypatch):
+    stored = recording_plans(monkeypatch, facts, "materialize")
+    numbered = recording_plans(monkeypatch, numbering, "materialize")
+    result = QUERIES["build_fact_flights"](shuffling_spark, small_dir)
+    at_flight_grain = [
+        plan for plan in (*stored, *numbered, plan_text(result)) if "passenger_lookup_key" in plan
+    ]
+    above_flights = "".join(plan[: plan.index("FileScan")] for plan in at_flight_grain)
+    keys = re.findall(r"hashpartitioning\((\w+)", above_flights)
+    assert [key for key in keys if "airport" in key] == ["stated_airport"]
