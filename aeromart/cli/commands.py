@@ -63,6 +63,7 @@ def _command(*option_groups: Options) -> Callable[[Command], Command]:
     options.reports,
     options.mining,
     options.top_rules,
+    options.byte_order_mark,
 )
 def run_all(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run ETL, load, checks, cubes, questions and mining; resume a run that stopped."""
@@ -74,6 +75,7 @@ def run_all(spark: SparkSession, arguments: Namespace) -> DataFrame:
         options.report_settings(arguments),
         options.rule_miner(arguments),
         arguments.top_rules,
+        arguments.byte_order_mark,
     )
     return RawToReports(spark, settings, arguments.output).run().orderBy("geography_level", "rank")
 
@@ -89,10 +91,15 @@ def etl(spark: SparkSession, arguments: Namespace) -> DataFrame:
     )
 
 
-@_command(option("--exports", required=True, help="folder with the CSV tables"), options.schema)
+@_command(
+    option("--exports", required=True, help="folder with the CSV tables"),
+    options.single_line,
+    options.schema,
+)
 def load_exports(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load the seven CSV exports of a star into typed catalog tables."""
-    return load.load_exports(arguments.exports, options.open_schema(spark, arguments))
+    schema = options.open_schema(spark, arguments)
+    return load.load_exports(arguments.exports, schema, multiline=not arguments.single_line)
 
 
 @_command(options.star, options.schema)
@@ -116,10 +123,11 @@ def publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return publish_star(options.open_star(spark, arguments), database)
 
 
-@_command(options.schema)
+@_command(options.schema, partial(options.star, required=False))
 def refresh_cubes(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Define the analysis view and rebuild the four cubes beside a loaded star."""
-    return level_totals(cubes.refresh_cubes(options.open_schema(spark, arguments)))
+    """Rebuild a schema's four cubes from its own star, or from another one."""
+    schema, star = options.open_schema(spark, arguments), options.open_star(spark, arguments)
+    return level_totals(cubes.refresh_cubes(schema, star))
 
 
 @_command(options.schema, options.output, options.reports)
@@ -134,7 +142,7 @@ def sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Ask an ad-hoc question of a schema's star, cubes and analysis view."""
     schema = options.open_schema(spark, arguments)
     schema.use()
-    if not schema.has(VIEW_NAME):
+    if schema.has(FACT.name) and not schema.has(VIEW_NAME):
         cubes.define_analysis_view(schema)
     return spark.sql(arguments.statement)
 
@@ -147,11 +155,15 @@ def mine(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return export(mining.store_cleaned_records(delivery, arguments.output))
 
 
-@_command(option("--records", required=True, help="cleaned records as CSV"), *_RULE_EXPORT_OPTIONS)
+@_command(
+    option("--records", required=True, help="cleaned records as CSV"),
+    options.single_line,
+    *_RULE_EXPORT_OPTIONS,
+)
 def mine_records(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Mine flight-status rules from the cleaned flight records of an earlier ETL run."""
-    export = _rule_export(arguments)
-    return export(mining.exported_records(spark, arguments.records))
+    export, multiline = _rule_export(arguments), not arguments.single_line
+    return export(mining.exported_records(spark, arguments.records, multiline=multiline))
 
 
 @_command(options.star, options.store)

@@ -39,6 +39,7 @@ output = option("--output", required=True, help="folder to write to")
 store = option("--store", required=True, help="folder of the incrementally maintained tables")
 strict_dates = option("--strict-dates", action="store_true", help="stop on an unreadable date")
 byte_order_mark = option("--byte-order-mark", action="store_true", help="mark CSV files as UTF-8")
+single_line = option("--single-line", action="store_true", help="CSV values hold no line breaks")
 top_rules = option("--top-rules", type=int, default=TOP_RULES, help="non-redundant rules to report")
 
 
@@ -54,9 +55,7 @@ def delivery(parser: ArgumentParser) -> None:
     group.add_argument("--input", required=True, help="folder with raw_flights.<format> and so on")
     group.add_argument("--input-format", choices=SOURCE_FORMATS, default="parquet")
     pairs("--source", "NAME=PATH", "another place for one source, such as flights")(group)
-    group.add_argument(
-        "--single-line", action="store_true", help="CSV values hold no line breaks: split files"
-    )
+    single_line(group)
 
 
 def delivery_files(arguments: Namespace) -> DeliveryFiles:
@@ -65,22 +64,22 @@ def delivery_files(arguments: Namespace) -> DeliveryFiles:
     )
 
 
-def star(parser: ArgumentParser) -> None:
-    group = parser.add_argument_group("star schema").add_mutually_exclusive_group(required=True)
+def star(parser: ArgumentParser, required: bool = True) -> None:
+    group = parser.add_argument_group("star schema").add_mutually_exclusive_group(required=required)
     group.add_argument("--star", help="folder with dw_fact.parquet and so on")
     group.add_argument("--star-exports", help="folder with the CSV tables that the ETL job wrote")
     group.add_argument("--star-schema", help="catalog schema with the star's tables")
     group.add_argument("--star-store", help="folder of an incrementally maintained warehouse")
 
 
-def open_star(spark: SparkSession, arguments: Namespace) -> Star:
+def open_star(spark: SparkSession, arguments: Namespace) -> Star | None:
     if arguments.star_exports:
         return exported_star(spark, arguments.star_exports)
     if arguments.star_schema:
         return catalog_star(CatalogSchema(spark, arguments.star_schema))
     if arguments.star_store:
         return stored_star(TableStore(spark, arguments.star_store).snapshot())
-    return Star.from_folder(spark, arguments.star)
+    return Star.from_folder(spark, arguments.star) if arguments.star else None
 
 
 def schema_name(parser: ArgumentParser) -> None:

@@ -35,6 +35,7 @@ class RunSettings:
     reports: ReportSettings = ReportSettings()
     miner: RuleMiner = STATUS_MINER
     top_rules: int = TOP_RULES
+    byte_order_mark: bool = False
 
 
 class RawToReports:
@@ -69,7 +70,12 @@ class RawToReports:
 
     def etl(self) -> None:
         delivery = self._settings.sources.open(self._spark)
-        run_etl(delivery, self._path("etl"), strict_dates=self._settings.strict_dates)
+        run_etl(
+            delivery,
+            self._path("etl"),
+            strict_dates=self._settings.strict_dates,
+            byte_order_mark=self._settings.byte_order_mark,
+        )
 
     def load(self) -> None:
         load_exports(self._path("etl", WAREHOUSE), self._schema)
@@ -85,23 +91,37 @@ class RawToReports:
         refresh_cubes(self._schema)
 
     def questions(self) -> None:
-        export_answers(stored_cubes(self._schema), self._path("questions"), self._settings.reports)
+        export_answers(
+            stored_cubes(self._schema),
+            self._path("questions"),
+            self._settings.reports,
+            byte_order_mark=self._settings.byte_order_mark,
+        )
 
     def mining(self) -> None:
-        records = exported_records(self._spark, self._path("etl", STAGING, CLEANED_RECORDS))
-        export_rules(records, self._path("rules"), self._settings.miner, self._settings.top_rules)
+        export_rules(
+            exported_records(self._spark, self._path("etl", STAGING, CLEANED_RECORDS)),
+            self._path("rules"),
+            self._settings.miner,
+            self._settings.top_rules,
+            byte_order_mark=self._settings.byte_order_mark,
+        )
 
     def _claim_output(self) -> None:
-        """Record the settings, or refuse to mix them with stages that ran under others."""
-        path = self._path("_stages", "settings.json")
-        settings = json.dumps(asdict(self._settings), sort_keys=True)
-        if not files.exists(self._spark, path):
-            files.create_text(self._spark, path, settings)
-        elif files.read_text(self._spark, path) != settings:
-            raise ConfigurationError(
-                f"{self._output} belongs to a run with other settings (see {path}); "
-                "choose a new output folder."
-            )
+        """Record the settings and sources, or refuse to mix them with stages that had others."""
+        claims = {
+            "settings": asdict(self._settings),
+            "sources": self._settings.sources.signature(self._spark),
+        }
+        for subject, claim in claims.items():
+            path, text = self._path("_stages", f"{subject}.json"), json.dumps(claim, sort_keys=True)
+            if not files.exists(self._spark, path):
+                files.create_text(self._spark, path, text)
+            elif files.read_text(self._spark, path) != text:
+                raise ConfigurationError(
+                    f"{self._output} belongs to a run with other {subject} (see {path}); "
+                    "choose a new output folder."
+                )
 
     def _path(self, *names: str) -> str:
         return files.join_path(self._output, *names)

@@ -28,9 +28,9 @@ def store_cleaned_records(delivery: Delivery, output: str) -> DataFrame:
     return store_parquet(integrate(delivery), join_path(output, CLEANED_RECORDS))
 
 
-def exported_records(spark: SparkSession, path: str) -> DataFrame:
+def exported_records(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Cleaned records from CSV, such as the ETL job writes. Text is all that mining needs."""
-    return read_by_header(spark, path, INTEGRATED_COLUMNS)
+    return read_by_header(spark, path, INTEGRATED_COLUMNS, multiline=multiline, strict=True)
 
 
 def export_rules(

@@ -66,7 +66,7 @@ class DeliveryFiles:
         folder: Holds ``raw_flights.<format>`` and its siblings.
         file_format: ``parquet`` or ``csv``.
         paths: Other places for single sources, by source name such as ``flights``.
-        multiline: Whether CSV values may hold line breaks. If not, large files are split.
+        multiline: Whether CSV values may hold line breaks.
     """
 
     folder: str
@@ -80,9 +80,20 @@ class DeliveryFiles:
         if strangers := set(self.paths) - {table.name for table in schemas.RAW_TABLES}:
             raise ConfigurationError(f"No such source: {', '.join(sorted(strangers))}.")
 
+    def path(self, table: Table) -> str:
+        return self.paths.get(table.name) or table_path(self.folder, table, self.file_format)
+
+    def signature(self, spark: SparkSession) -> dict[str, int]:
+        """Figures that change with the name, size or time of any source file. None is opened."""
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([self.path(table) for table in schemas.RAW_TABLES])
+        digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+        figures = listing.selectExpr("count(*) AS files", "sum(length) AS bytes", digest)
+        return figures.first().asDict()
+
     def open(self, spark: SparkSession) -> Delivery:
         def load(table: Table) -> DataFrame:
-            path = self.paths.get(table.name) or table_path(self.folder, table, self.file_format)
+            path = self.path(table)
             if self.file_format == "csv":
                 return read_source_csv(spark, path, table, multiline=self.multiline)
             return spark.read.schema(table.ddl).parquet(path)

@@ -6,10 +6,13 @@ import pytest
 
 from aeromart.errors import ConfigurationError
 from aeromart.jobs import end_to_end
+from aeromart.schemas import RAW_FLIGHTS
 from aeromart.sources.delivery import DeliveryFiles
 from aeromart.sql_statements import load_statements
 from tests.support.comparison import assert_matches_sql, run_sql
 from tests.support.exports import as_text, read_csv_folder
+from tests.support.stops import Stop, stopping_at_commit
+from tests.support.tables import write_tables
 
 STATEMENTS = load_statements()
 
@@ -31,7 +34,7 @@ def test_a_run_that_stops_in_every_stage_still_ends_right(spark, sample_dir, tmp
 
     for name in steps:
         monkeypatch.setattr(end_to_end, name, stopping_once(name, getattr(end_to_end, name)))
-    settings = end_to_end.RunSettings(DeliveryFiles(sample_dir), "restarted")
+    settings = end_to_end.RunSettings(DeliveryFiles(sample_dir), "restarted", byte_order_mark=True)
     for _ in steps:
         with pytest.raises(KeyboardInterrupt):
             end_to_end.RawToReports(spark, settings, str(tmp_path)).run()
@@ -45,5 +48,17 @@ def test_a_run_that_stops_in_every_stage_still_ends_right(spark, sample_dir, tmp
     _, expected_rules = run_sql(STATEMENTS["rule_mining_job"], sample_dir)
     _, rules = read_csv_folder(tmp_path / "rules/top_rules")
     assert [rule[:5] for rule in rules] == as_text(rule[:5] for rule in expected_rules)
+    assert {file.read_bytes()[:3] for file in tmp_path.rglob("*.csv")} == {b"\xef\xbb\xbf"}
     with pytest.raises(ConfigurationError, match="other settings"):
         end_to_end.RawToReports(spark, replace(settings, top_rules=1), str(tmp_path)).run()
+
+
+def test_a_run_is_not_resumed_on_changed_sources(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {RAW_FLIGHTS: [{"age": "30"}]})
+    settings = end_to_end.RunSettings(DeliveryFiles(data_dir), "changed_sources")
+    job = end_to_end.RawToReports(spark, settings, str(tmp_path / "out"))
+    with stopping_at_commit(after=1, committed=True), pytest.raises(Stop):
+        job.run()
+    write_tables(tmp_path / "data", {RAW_FLIGHTS: [{"age": "31"}]})
+    with pytest.raises(ConfigurationError, match="other sources"):
+        job.run()

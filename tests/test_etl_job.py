@@ -1,6 +1,7 @@
 """What the ETL job writes, and when it refuses to."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from aeromart import schemas
 from aeromart.errors import DataQualityError
 from aeromart.jobs import etl
-from aeromart.jobs.load import exported_star
+from aeromart.jobs.load import exported_star, load_exports
 from aeromart.plans.quality.run_summary import check_retention
+from aeromart.sources.catalog import scratch_schema
 from aeromart.sources.delivery import Delivery, DeliveryFiles
 from aeromart.sql_statements import load_statements
 from tests.support.comparison import rows, run_sql
@@ -67,12 +69,30 @@ def test_strict_mode_stops_before_any_table(spark, awkward_dir, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["unreadable_dates"]
 
 
-def test_losing_records_fails_the_run(spark, tmp_path, monkeypatch):
+def test_losing_records_fails_the_run_and_keeps_the_old_output(spark, tmp_path, monkeypatch):
+    def run():
+        etl.run_etl(Delivery.from_folder(spark, data_dir), str(tmp_path / "out"))
+
+    def contents():
+        return {file: file.read_bytes() for file in (tmp_path / "out").rglob("part-*")}
+
     data_dir = write_tables(tmp_path / "data", {schemas.RAW_FLIGHTS: [{}] * 10})
-    match = etl.match_delivery
-    monkeypatch.setattr(etl, "match_delivery", lambda d: match(d).where("src_pos > 1"))
+    run()
+    before, match = contents(), etl.match_delivery
+    monkeypatch.setattr(etl, "match_delivery", lambda *args: match(*args).where("src_pos > 1"))
     with pytest.raises(DataQualityError, match="kept 9 of 10"):
-        etl.run_etl(Delivery.from_folder(spark, data_dir), str(tmp_path / "out"))
+        run()
+    assert contents() == before
+
+
+def test_loading_notices_records_that_went_missing_after_the_run(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {schemas.RAW_FLIGHTS: [{}] * 10})
+    etl.run_etl(Delivery.from_folder(spark, data_dir), str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
+    (facts,) = (tmp_path / "copy/warehouse" / schemas.FACT.name).glob("*.csv")
+    facts.write_text("".join(facts.read_text().splitlines(keepends=True)[:-3]))
+    with pytest.raises(DataQualityError, match="written with 10 rows, read 7, loaded 7"):
+        load_exports(str(tmp_path / "copy/warehouse"), scratch_schema(spark))
 
 
 def test_retention_limits():
