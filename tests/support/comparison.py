@@ -2,13 +2,11 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from aeromart.schemas import RAW_TABLES, STAR_TABLES
-from aeromart.sources.tables import table_path
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -24,9 +22,8 @@ _SPARK_TYPES = {
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:
-        for table in (*RAW_TABLES, *STAR_TABLES):
-            path = table_path(data_dir, table)
-            connection.execute(f"CREATE VIEW {table.file_name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         result = connection.execute(statement)
         columns = [(c[0], _SPARK_TYPES.get(str(c[1]), str(c[1]))) for c in result.description]
         return columns, result.fetchall()
