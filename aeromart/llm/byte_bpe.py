@@ -68,7 +68,8 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoded})
 
     token_ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
-    return encoded.select(document_id(), token_ids).mapInArrow(decode, "doc_id long, decoded binary")
+    lists = encoded.select(document_id(), token_ids)
+    return lists.mapInArrow(decode, "doc_id long, decoded binary")
 
 
 def _encode_block(

@@ -73,7 +73,7 @@ class Tally:
         self._entries[order] = np.cumsum(is_new) - 1
 
     def totals(self, replies: pa.Table | None = None) -> np.ndarray:
-        """The combined value for each of the given hashes; with ``replies``, the corpus-wide one."""
+        """The combined value for each given hash; with ``replies``, over the whole corpus."""
         totals = self.values.copy()
         if replies is not None:
             totals[_unpack(replies["entries"], np.uint32)] = _unpack(replies["totals"], np.int64)

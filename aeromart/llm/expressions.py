@@ -21,9 +21,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def double_the_reach(partial: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
-        )
+
+        def extended(own: Column, i: Column) -> Column:
+            return F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+
+        return F.transform(partial, extended)
 
     def scan(array: Column) -> Column:
         last_level = F.log2(F.greatest(F.size(array), F.lit(1))).cast("int")

@@ -107,9 +107,8 @@ def _join_by_host(
 
 def _equivalence_classes(outlines: DataFrame, hosts: DataFrame, deduction: Deduction) -> DataFrame:
     """For each host, its ``classes``. A class of text alone is a popular passage, not template."""
-    tokens = outlines.select(
-        "host", "page", F.posexplode(F.arrays_zip("roles", "codes", "counts")).alias("place", "token")
-    )
+    zipped = F.arrays_zip("roles", "codes", "counts")
+    tokens = outlines.select("host", "page", F.posexplode(zipped).alias("place", "token"))
     vectors = (
         tokens.where("token.counts > 0")
         .groupBy("host", F.col("token.roles").alias("role"))

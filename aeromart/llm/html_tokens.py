@@ -160,7 +160,8 @@ class _Reader:
 
         page_header = tag == "header" and not (self._open["article"] or self._open["main"])
         element = _Element(tag, _role(f"<{tag} {name}", parent.role), doubt=parent.doubt)
-        element.is_furniture = parent.is_furniture or hidden or page_header or tag in _FURNITURE_TAGS
+        declared = hidden or page_header or tag in _FURNITURE_TAGS
+        element.is_furniture = declared or parent.is_furniture
         if doubtful or tag == "form":
             element.doubt = _Doubt(parent.doubt)
         if tag in ("h1", "main") and not element.is_furniture:
@@ -191,7 +192,7 @@ class _Reader:
 
 
 def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's name without serial numbers, whether it is hidden, and whether it is doubtful."""
+    """An element's name without serial numbers, and whether it is hidden, and doubtful."""
     if not attributes or tag in ("html", "body"):
         return "", False, False
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}

@@ -55,7 +55,7 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
             chosen.append(stock.take(length))
             gap -= length
         shortest = lengths[chosen[-1]]
-        # A piece that is alone stays: it is the longest left, and would be no easier to place later.
+        # A piece that is alone stays: as the longest left, it would be no easier to place later.
         if len(chosen) > 1 and (pair := stock.tightest_pair(shortest + 1, shortest + gap)):
             stock.put(chosen.pop(), shortest)
             chosen.extend(stock.take(length) for length in pair)

@@ -103,7 +103,8 @@ def _with_spans(rows: DataFrame, docs: DataFrame, patterns: DataFrame | None) ->
     else:
         rows = rows.join(materialize(_marked_spans(docs, patterns)), "key", "left")
     rows = settled(rows.withColumn("formatted", formatted_spans(F.col("text"))), "formatted")
-    discovered = F.when(F.col("marked").isNotNull(), apart_from(F.col("marked"), F.col("formatted")))
+    marked = F.col("marked")
+    discovered = F.when(marked.isNotNull(), apart_from(marked, F.col("formatted")))
     return rows.withColumn("discovered", discovered.otherwise(F.array()))
 
 

@@ -123,7 +123,8 @@ class ShingledShard:
                 order = np.argsort(counts, kind="stable")
                 matches = self._similarity.choose_matches(counts[order])
                 prefix = hashes[order[unique : spare + matches]].view(np.int64)
-                profile.update(matches=matches, shared=size - unique, prefix=prefix, text=row["text"])
+                profile.update(matches=matches, shared=size - unique, prefix=prefix)
+                profile["text"] = row["text"]
             profiles.append(profile)
         return pa.Table.from_pylist(profiles, _PROFILE_SCHEMA)
 

@@ -45,10 +45,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_texts(_documents(spark, data_dir), vocabulary, decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -112,7 +113,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_pieces(docs: DataFrame) -> DataFrame:
     """The documents, tokenized and cut for sequences of the standard length."""
-    return cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def standard_quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:

@@ -118,7 +118,8 @@ class RuleFit:
                 # A second bound on the same side of a statistic is tighter, and replaces the first.
                 others = [c for c in path if (c.statistic, c.above) != (name, above)]
                 inside = rows[condition.holds(sample[name][rows])]
-                yield from self._grow((*sorted([*others, condition]),), inside, sample, names, errors)
+                child = tuple(sorted([*others, condition]))
+                yield from self._grow(child, inside, sample, names, errors)
 
     def _best_split(self, values: np.ndarray, errors: np.ndarray) -> tuple[float, float]:
         """The greatest drop in squared error, and its threshold, midway between two values."""

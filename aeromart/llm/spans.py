@@ -71,7 +71,9 @@ def apart_from(extra: Column, base: Column) -> Column:
 
     def tagged(spans: Column, is_extra: bool) -> Column:
         tag = F.lit(is_extra).alias("is_extra")
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), tag, s.alias("span")))
+        return F.transform(
+            spans, lambda s: F.struct(s["start"].alias("start"), tag, s.alias("span"))
+        )
 
     def sweep(ordered: Column, reaches: Column) -> Column:
         def is_apart(item: Column, i: Column) -> Column:

@@ -17,7 +17,7 @@ from aeromart.llm.corpus import document_id, document_text
 from aeromart.llm.expressions import let
 
 # Thai, Lao, kana and Han characters, which are written without spaces, are each a word.
-_UNSPACED = r"฀-໿぀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]{{1,32}}+|\S"
 
 _ROLL_LENGTH = 16

@@ -46,8 +46,8 @@ def odd_rows() -> list[Row]:
         *[(7, passage)] * 3,
         (8, prose(3, 60)),
         (8, prose(4, 60)),
-        (-(2**62), "Ünï\0codé ﻿ 🛫 İ K 漢字 x \x1c y"),
-        (2**62, "ünï\0codé ﻿ 🛫 İ K 漢字 x \x1c y"),
+        (-(2**62), "Ünï\0codé \ufeff 🛫 İ K 漢字 x \x1c y"),
+        (2**62, "ünï\0codé \ufeff 🛫 İ K 漢字 x \x1c y"),
         (9, "z" * 5000),
     ]
 

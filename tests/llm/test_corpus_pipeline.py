@@ -20,7 +20,8 @@ from tests.support.comparison import in_order, rows
 def tables(spark, small_dir):
     """The sample documents with odd and planted ones, and what each stage makes of them."""
     sample = spark.read.parquet(f"{small_dir}/documents.parquet")
-    good = sample.join(spark.read.parquet(f"{small_dir}/labels.parquet").where("quality = 1"), "doc_id")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    good = sample.join(labels.where("quality = 1"), "doc_id")
     text = good.where("n_chars > 2000").sort("doc_id").first().text
     planted = [(9001, text), (9002, text + " Fin."), (9003, text[:900] + " ann@example.com")]
     odd = documents(spark, [(key and key + 5000, text) for key, text in odd_rows()] + planted)

@@ -32,7 +32,7 @@ def test_texts_that_end_or_differ_at_the_edge_of_a_digit(shuffling_spark):
     """Digits end after 2, 34 and 546 bytes, also inside a character. Half the rows are one text."""
     dice = random.Random(1)
     lengths = [0, 1, 2, 3, 32, 33, 34, 35, 544, 545, 546, 547]
-    texts = ["a" * dice.choice(lengths) + dice.choice(["", "\0", "é", "è", "A"]) for _ in range(300)]
+    texts = ["a" * dice.choice(lengths) + dice.choice(["", *"\0éèA"]) for _ in range(300)]
     corpus = list(enumerate(texts + ["b" * 600] * 300))
     groups = group_equal_texts(documents(shuffling_spark, corpus), first_digit_bytes=2)
     assert rows(groups) == in_order(brute_force.equal_groups(corpus))

@@ -38,7 +38,8 @@ def nameless_page(number):
 def table_page(number):
     headline, *paragraphs = article(number)
     return f"""<table><tr><td>Links<br>{prose(8000 + number, 10)}
-        <td><h2>{headline}</h2>{"<br>".join(paragraphs)}<br>Back to top<td>Weather {number}</table>"""
+        <td><h2>{headline}</h2>{"<br>".join(paragraphs)}<br>Back to top
+        <td>Weather {number}</table>"""
 
 
 def alone(html):
@@ -90,9 +91,9 @@ def test_odd_rows(spark):
         ("<title>T</title><SCRIPT>x = '</p>'</SCRIPT ><style>p {}</style>Text", "Text"),
         ("<p>See <svg><text>icon</text></svg>this<button>Go</button>", "See this"),
         ("<ul><li>one<li>two</ul><p hidden>x<p style='display: none'>y", "one\ntwo"),
-        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
-        ("<div><h1>Title</h1><div class=text><p>The story itself</div></div>", "Title\nThe story itself"),
-        ("<form><div class=has-sidebar><h1>Title</h1>Text<form>Sign up</form></div>", "Title\nText"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
+        ("<div><h1>Title</h1><div class=text><p>The story</div></div>", "Title\nThe story"),
+        ("<form><div class=has-sidebar><h1>Title</h1>Text<form>Join</form></div>", "Title\nText"),
     ],
     ids=range(9),
 )
@@ -104,7 +105,7 @@ def test_declared_furniture_goes_even_without_a_template():
     html = """<header><h1>Site</h1></header><nav>Menu</nav><div id=cookie-bar>Accept</div><main>
         <article><header><h1>Title</h1></header><section>One</section><div class="x ad">Buy</div>
         <section>Two</section><aside>More</aside><footer>Tags</footer>
-        <div id=comments><article>A much longer remark by a reader</article></div></article></main>"""
+        <div id=comments><article>A much longer remark by a reader</article></div></article>"""
     assert alone(html) == "Title\nOne\nTwo"
 
 

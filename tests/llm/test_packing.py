@@ -28,16 +28,17 @@ def count_gapless_sequences(packed, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids(spark, name):
     dice = random.Random(1)
-    parts = [*"  \t\n\x1c\x85 ,.'12²aAéÉßİΣς漢🛫́_", "'s", "'LL", "the", "<|endoftext|>", "</w>"]
+    parts = [*"  \t\n\x1c\x85 ,.'12²aAéÉßİΣς漢🛫\u0301_", "'s", "'LL", "the", "<|endoftext|>", "</w>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(60))) for _ in range(1500)]
     corpus = odd_rows() + list(enumerate(texts + ["a " * n for n in (62, 63, 64, 127)]))
-    pieces = cut_into_pieces(documents(spark, corpus), tokenizer_file(name), 64, 0, block_bytes=4000)
+    docs = documents(spark, corpus)
+    pieces = cut_into_pieces(docs, tokenizer_file(name), 64, 0, block_bytes=4000)
     digests = pieces.withColumn("token_bytes", F.crc32("token_bytes"))
     assert rows(digests) == in_order(brute_force.pieces(corpus, name, 64))
 
 
 def test_two_pieces_replace_the_smallest_where_they_fit_more_tightly():
-    """Greedy filling gives 5 + 4, 4 + 3 + 2 and 2. Swapping the first 4 for 3 + 2 saves a sequence."""
+    """Greedy filling gives 5 + 4, 4 + 3 + 2 and 2. Swapping a 4 for 3 + 2 saves a sequence."""
     lengths = [5, 4, 4, 3, 2, 2]
     sequences = [[lengths[piece] for piece in pieces] for pieces in best_two_fit(lengths, 10)]
     assert sequences == [[5, 3, 2], [4, 4, 2]]
@@ -66,7 +67,8 @@ def test_pools_waste_little(shuffling_spark):
 
 
 def test_repeated_rows_and_clashing_columns(spark):
-    pieces = with_clashing_columns(spark.range(6).selectExpr("'old' AS offset", "NULL + 1 AS doc_id"))
+    repeated = spark.range(6).selectExpr("'old' AS offset", "bigint(NULL) AS doc_id")
+    pieces = with_clashing_columns(repeated)
     packed = pack_pieces(pieces.withColumn("length", F.lit(5)), 10)
     assert count_gapless_sequences(packed, 10) == 3
     assert rows(packed, "doc_id", "row", "number", "pool") == [(None, "row", "number", "pool")] * 6

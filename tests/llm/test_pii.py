@@ -33,7 +33,8 @@ def test_formats_match_their_plain_patterns(spark, no_patterns):
     dice = random.Random(1)
     parts = [*"  ..@@+-()_%aZ019\n🛫é", "255", "256", "000", ".1.1", "a.b", CARD, "+1 555 0100"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(50))) for _ in range(4000)]
-    corpus = odd_rows() + list(enumerate([*texts, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1"]))
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1"]
+    corpus = odd_rows() + list(enumerate(texts))
     found = find_personal_data(documents(spark, corpus), no_patterns)
     assert rows(found) == in_order((key, brute_force.personal_spans(t), []) for key, t in corpus)
 
@@ -71,7 +72,7 @@ def test_copies_of_a_document_are_no_evidence(spark):
 
 def test_masking(spark):
     cases = {
-        f"🛫 a@b.cc﻿,1.2.3.4 and {CARD}": "🛫 [EMAIL]﻿,[IP] and [CARD]",
+        f"🛫 a@b.cc\ufeff,1.2.3.4 and {CARD}": "🛫 [EMAIL]\ufeff,[IP] and [CARD]",
         "1.2.3.4@b.cc, +1 22.33.44.55 end": "[EMAIL], [PHONE] end",
         "Member no AB-12345. Member no c@d.ee": "Member no [IDENTIFIER]. Member no [EMAIL]",
         "4111 1111 1111 1112 on 1.2.3.400": "4111 1111 1111 1112 on 1.2.3.400",

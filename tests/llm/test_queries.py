@@ -47,7 +47,8 @@ def test_no_rows_give_no_rows(spark, small_dir, tmp_path, name):
 
 @pytest.mark.parametrize("name", ["exact_dedup", "jaccard_join", "substring_dedup"])
 def test_query_matches_its_statement(spark, sample_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sample_dir), load_statements()[name], sample_dir)
+    result = getattr(queries, name)(spark, sample_dir)
+    assert_matches_sql(result, load_statements()[name], sample_dir)
 
 
 def test_byte_bpe(spark, sample_dir, corpus):
@@ -104,5 +105,5 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet").selectExpr("doc_id", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    models = [queries.standard_quality_model(docs, folder) for folder in (sample_dir, str(tmp_path))]
+    models = [queries.standard_quality_model(docs, str(path)) for path in (sample_dir, tmp_path)]
     assert models[0] == models[1]

@@ -13,7 +13,8 @@ OPAQUE = "q7Lm2Xv9Rt4Kp8Zc1Nb6Hw3Yd5"
 
 def test_known_shapes_match_their_plain_patterns(spark):
     dice = random.Random(1)
-    parts = [*"  :=='\"/.x🛫\n", "Token", "API_KEY", "passwd", "ſecret", "AKIA", "ABCD1234", "0f" * 8]
+    names = ["Token", "API_KEY", "passwd", "ſecret"]
+    parts = [*"  :=='\"/.x🛫\n", *names, "AKIA", "ABCD1234", "0f" * 8]
     texts = ["".join(dice.choices(parts, k=dice.randrange(40))) for _ in range(4000)]
     corpus = odd_rows() + list(enumerate(texts))
     found = [
