@@ -117,7 +117,8 @@ def _report_unreadable_dates(
 ) -> None:
     folder = join_path(output, "unreadable_dates")
     unreadable = cleaned.where(F.col("date_state") == staging.INVALID_DATE)
-    write_csv(unreadable.select(POSITION, "departure_date"), folder, byte_order_mark=byte_order_mark)
+    listing = unreadable.select(POSITION, "departure_date")
+    write_csv(listing, folder, byte_order_mark=byte_order_mark)
     if count := unreadable.count():
         message = f"{count} departure dates are unreadable; they are listed in {folder}."
         if strict:

@@ -60,7 +60,7 @@ def keyed_lookups(
     """The lookups to match a delivery with, if facts are to be built from it.
 
     A directory too large to broadcast shuffles all records by their airport, and looking up the
-    surrogate keys would do so again. So the airports are then keyed beforehand, from a tally of what
+    surrogate keys would do so again. The airports are then keyed beforehand, from a tally of what
     the records state, and the directory hands out the keys along with the listings.
     """
     lookups = Lookups.from_delivery(delivery, with_navaids=with_navaids)

@@ -47,7 +47,7 @@ class CatalogSchema:
     def replace_together(
         self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]]
     ) -> None:
-        """Replace several tables, of which readers keep the old ones until all new ones are written.
+        """Replace several tables. Readers keep the old ones until all the new ones are written.
 
         They go to a new folder below ``_editions``. One marker publishes that folder, and the
         catalog's names are then pointed at it. Earlier editions are left for an operator to remove,

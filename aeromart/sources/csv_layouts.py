@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aeromart.errors import DataQualityError
 from aeromart.sources import files
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A line that is a whole record however it is cut out: no quote stays open, there is no carriage
 # return inside, and it is more than white space, which Spark would skip.
@@ -33,7 +33,9 @@ class Layout:
     line_end: str | None
 
 
-def find_layouts(spark: SparkSession, path: str, *, strict: bool = False) -> dict[Layout, list[str]]:
+def find_layouts(
+    spark: SparkSession, path: str, *, strict: bool = False
+) -> dict[Layout, list[str]]:
     """The non-empty files of a file, folder or glob, by layout.
 
     Raises:
@@ -51,7 +53,7 @@ def find_layouts(spark: SparkSession, path: str, *, strict: bool = False) -> dic
         header = tuple(next(csv.reader([record + "\n", ""])))
         is_cut_short = any("\n" in name for name in header)
         for file in paths:
-            layout = _read_header(spark, file, line_end) if is_cut_short else Layout(header, line_end)
+            layout = Layout(_read_header(spark, file) if is_cut_short else header, line_end)
             layouts.setdefault(layout, []).append(file)
     return layouts
 

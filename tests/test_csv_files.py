@@ -52,7 +52,8 @@ def test_foreign_text_survives_whatever_its_lines_end_in(spark, tmp_path, line_e
     with (tmp_path / "in.csv").open("w", encoding="utf-8-sig", newline="") as text:
         csv.writer(text, lineterminator=line_end).writerows([list(TYPES), *records])
     for strict in (False, True):
-        parsed = cast_columns(read_by_header(spark, str(tmp_path), list(TYPES), strict=strict), TYPES)
+        text = read_by_header(spark, str(tmp_path), list(TYPES), strict=strict)
+        parsed = cast_columns(text, TYPES)
         assert [tuple(row) for row in parsed.sort("id").collect()] == records
 
 
