@@ -4,7 +4,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from aeromart.llm.html_tokens import CLOSE, OPEN_ARTICLE, OPEN_PARAGRAPH, Page
+from aeromart.llm.html_tokens import CLOSE, OPEN_ARTICLE, OPEN_PARAGRAPH, Page, kind_of
 
 RECORD_WEIGHT = 0.25
 """How much text counts in a repeating class with several fields, such as comments or teasers."""
@@ -17,20 +17,28 @@ class CandidateClasses:
 
     def __init__(self, classes: Sequence[Mapping]):
         self._roles = [group["roles"] for group in classes]
-        self._is_record = [
-            group["repeats"] and len(group["roles"]) > _TOKENS_OF_ONE_ELEMENT for group in classes
-        ]
         self._members = {
             role: (number, place)
             for number, roles in enumerate(self._roles)
             for place, role in enumerate(roles)
         }
+        # Like siblings that are all in one class come in a fixed number, so each has its own part
+        # in the template. Those in several classes are the items of a list.
+        classes_by_kind = defaultdict(set)
+        for role, (number, _) in self._members.items():
+            classes_by_kind[kind_of(role)].add(number)
+        self._fixed_kinds = {kind for kind, found in classes_by_kind.items() if len(found) == 1}
+        self._is_record = [
+            len(roles) > _TOKENS_OF_ONE_ELEMENT
+            and (group["repeats"] or kind_of(roles[0]) not in self._fixed_kinds)
+            for group, roles in zip(classes, self._roles)
+        ]
 
     def review(self, page: Page) -> tuple[set[int], int]:
         """The roles that break order or nesting on a page, and the role of its likely article."""
         misplaced = self._out_of_order(page)
         crossing, weights = self._nest(page, misplaced)
-        return misplaced | crossing, page.roles[heaviest_element(page, weights)]
+        return misplaced | crossing, page.roles[heaviest_element(page, weights, self._fixed_kinds)]
 
     def _out_of_order(self, page: Page) -> set[int]:
         """Every occurrence of a class must show its tokens in the same order."""
@@ -90,13 +98,16 @@ def main_text(page: Page, template: Collection[int], article_slots: Iterable[int
     return "\n".join(page.texts[i] for i in sorted({*headlines, *variable.intersection(inside)}))
 
 
-def heaviest_element(page: Page, weights: Sequence[float]) -> int:
+def heaviest_element(
+    page: Page, weights: Sequence[float], fixed_kinds: Collection[int] = ()
+) -> int:
     """The index of the start tag that most likely opens the article.
 
     From the root, follow the heaviest kind of child container for as long as there is just one of
     that kind, it outweighs its parent's own paragraphs, and no ``article`` has been reached.
+    Containers of the ``fixed_kinds`` each stand for themselves.
     """
-    stack = []  # For each open element: its index, its own weight, and its containers by role.
+    stack = []  # For each open element: its index, its own weight, and its containers by kind.
     for index, code in enumerate(page.codes):
         if code >= 0:
             stack[-1][1] += weights[index]
@@ -115,8 +126,10 @@ def heaviest_element(page: Page, weights: Sequence[float]) -> int:
             if page.codes[start] == OPEN_PARAGRAPH:
                 stack[-1][1] += total
             elif total:
-                weight, count, _ = stack[-1][2].get(page.roles[start], (0, 0, None))
-                stack[-1][2][page.roles[start]] = (weight + total, count + 1, best)
+                kind = kind_of(page.roles[start])
+                group = (kind, start if kind in fixed_kinds else None)
+                weight, count, _ = stack[-1][2].get(group, (0, 0, None))
+                stack[-1][2][group] = (weight + total, count + 1, best)
     raise ValueError("The page's tokens are not balanced.")
 
 

@@ -1,7 +1,8 @@
 """A web page as a balanced sequence of tokens: block elements that open and close, and text blocks.
 
 A token's *role* is a hash of its path from the root and, for a text block, of its words. Tokens
-with the same role play the same part on different pages of a site.
+with the same role play the same part on different pages of a site. Sibling containers that look
+alike are of one *kind*, and their roles differ only by their order.
 
 Text is left out where the page itself declares that it is no content: in scripts, forms, ``nav``
 and the like, and in elements named "ad" or "comments". All else is for the template to decide.
@@ -20,6 +21,8 @@ OPEN_CONTAINER, OPEN_ARTICLE, OPEN_PARAGRAPH, CLOSE = -1, -2, -3, -4
 _ARTICLE_WEIGHT = 4
 """How many times a character counts inside an ``article`` element."""
 
+_ORDER_BITS = 8
+
 # Elements that may hold a whole article, and elements that are parts of one.
 _CONTAINERS = frozenset(
     "html body main article section div center header footer nav aside form dialog menu "
@@ -29,6 +32,7 @@ _PARAGRAPHS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption caption "
     "address details summary fieldset legend".split()
 )
+_BLOCKS = _CONTAINERS | _PARAGRAPHS
 _LINE_BREAKS = frozenset(["br", "hr"])
 
 # The open elements that a start tag ends. Every block element also ends an open ``p``.
@@ -75,17 +79,29 @@ class Page:
 
 def tokenize(html: str) -> Page:
     """Any text is accepted. Missing end tags are supplied, and stray ones only end a text block."""
-    reader = _Reader()
     parts = _MARKUP.split(html)
+    closings, tags = parts[3::6], [tag and tag.lower() for tag in parts[4::6]]
+    # For each tag, the next block element if that opens and does not close.
+    first_children, upcoming = [], ""
+    for closing, tag in zip(reversed(closings), reversed(tags)):
+        first_children.append(upcoming)
+        if tag in _BLOCKS:
+            upcoming = "" if closing else tag
+
+    reader = _Reader()
     reader.add_text(parts[0])
-    for closing, tag, attributes, text in zip(parts[3::6], parts[4::6], parts[5::6], parts[6::6]):
-        if tag:
-            reader.add_tag(tag.lower(), attributes, bool(closing))
+    for closing, tag, attributes, text in zip(closings, tags, parts[5::6], parts[6::6]):
+        reader.add_tag(tag, attributes, bool(closing), first_children.pop())
         if text:
             reader.add_text(text)
     return reader.finish()
 
 
+def kind_of(role: int) -> int:
+    """What the start tag of a container has in common with those of its like siblings."""
+    return role >> _ORDER_BITS
+
+
 @dataclass(slots=True)
 class _Element:
     """An open element. ``doubt`` is the nearest element, itself included, that seems furniture."""
@@ -94,7 +110,7 @@ class _Element:
     role: int
     is_furniture: bool = False
     doubt: "_Doubt | None" = None
-    unnamed_children: int = 0
+    children_by_kind: dict[int, int] = field(default_factory=dict)
 
 
 @dataclass(slots=True)
@@ -119,13 +135,13 @@ class _Reader:
             self._pieces.append(text)
             self._linked += len(text) * self._in_link
 
-    def add_tag(self, tag: str, attributes: str, closing: bool) -> None:
+    def add_tag(self, tag: str | None, attributes: str, closing: bool, first_child: str) -> None:
         if tag == "a":
             self._in_link = not closing
-        elif tag in _PARAGRAPHS or tag in _CONTAINERS:
+        elif tag in _BLOCKS:
             self._end_block()
             if not closing:
-                self._start(tag, attributes)
+                self._start(tag, attributes, first_child)
             elif self._open[tag]:
                 while self._close() != tag:
                     pass
@@ -148,18 +164,22 @@ class _Reader:
             page.codes.append(code)
         return page
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, first_child: str) -> None:
         while self._stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._close()
         parent = self._stack[-1]
         name, hidden, doubtful = _read_attributes(tag, attributes)
-        if tag in _CONTAINERS and not name:
-            # Containers without a name can only be told apart by their order.
-            parent.unnamed_children += tag in ("div", "td", "table")
-            name = str(parent.unnamed_children) if tag in ("div", "td", "table") else ""
+        if tag in _CONTAINERS:
+            # A container that has neither a name nor a meaning is known by how it begins.
+            label = name or (f"<{first_child}" if tag in ("div", "td") else "")
+            kind = kind_of(_role(f"<{tag} {label}", parent.role))
+            order = parent.children_by_kind[kind] = parent.children_by_kind.get(kind, -1) + 1
+            role = kind << _ORDER_BITS | min(order, 2**_ORDER_BITS - 1)
+        else:
+            role = _role(f"<{tag} {name}", parent.role)
 
         page_header = tag == "header" and not (self._open["article"] or self._open["main"])
-        element = _Element(tag, _role(f"<{tag} {name}", parent.role), doubt=parent.doubt)
+        element = _Element(tag, role, doubt=parent.doubt)
         declared = hidden or page_header or tag in _FURNITURE_TAGS
         element.is_furniture = declared or parent.is_furniture
         if doubtful or tag == "form":

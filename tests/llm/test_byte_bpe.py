@@ -36,7 +36,8 @@ def test_odd_rows(spark, vocabulary):
 
 def test_awkward_characters_in_small_blocks(spark, vocabulary):
     dice = random.Random(1)
-    parts = [*" \t\n\r\x0b\x1c\x1f\x85  \u200b\u3000'.=0²٣aéß漢🛫\u0301", "'s", "'LL", "<|endoftext|>"]
+    spaces = " \t\n\r\x0b\x1c\x1f\x85\xa0" + "".join(map(chr, (0x2028, 0x200B, 0x3000)))
+    parts = [*spaces, *"'.=0²٣aéß漢🛫\N{COMBINING ACUTE ACCENT}", "'s", "'LL", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(40))) for _ in range(500)]
     runs = [part * n for part in ("a", " ", "=", "ab", "é") for n in (2, 3, 7, 64, 1001)]
     assert_as_tiktoken(spark, vocabulary, list(enumerate(texts + runs)), block_bytes=2000)

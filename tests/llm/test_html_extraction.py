@@ -42,13 +42,32 @@ def table_page(number):
         <td>Weather {number}</table>"""
 
 
+def bare_page(number):
+    """Paragraphs are plain divs like everything else, and a notice may come first."""
+    headline, *paragraphs = article(number)
+    return f"""{"<div>We use cookies.</div>" * (number % 3 == 0)}<div><ul><li>Home</ul></div>
+        <div><h1>{headline}</h1><div>{"</div><div>".join(paragraphs)}</div></div>
+        <div><h3>Elsewhere</h3><p>{prose(8000 + number, 20)}</div><div>Day {number}</div>"""
+
+
+def grid_page(number):
+    """The same element holds an advert, the article and the imprint."""
+    cells = [prose(8000 + number, 15), "<p>".join(article(number)), f"Issue {number}"]
+    return "".join(f"<div class=row><div class=col><p>{cell}</div></div>" for cell in cells)
+
+
 def alone(html):
     return main_text(tokenize(html), (), ())
 
 
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_each_host_gets_its_own_template(request, session):
-    sites = {"https://daily.example/": nameless_page, "HTTP://me@Old.Example:80/?p=": table_page}
+    sites = {
+        "https://daily.example/": nameless_page,
+        "HTTP://me@Old.Example:80/?p=": table_page,
+        "//bare.example/#": bare_page,
+        "grid.example/": grid_page,
+    }
     records = [(n, f"{url}{n}", page(n)) for url, page in sites.items() for n in range(40)]
     found = extract_main_text(pages_table(request.getfixturevalue(session), records))
     assert rows(found) == in_order((n, url, "\n".join(article(n))) for n, url, _ in records)

@@ -28,7 +28,8 @@ def count_gapless_sequences(packed, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids(spark, name):
     dice = random.Random(1)
-    parts = [*"  \t\n\x1c\x85 ,.'12²aAéÉßİΣς漢🛫\u0301_", "'s", "'LL", "the", "<|endoftext|>", "</w>"]
+    characters = "   \t\n\x1c\x85\xa0,.'12²aAéÉßİΣς漢🛫\N{COMBINING ACUTE ACCENT}_"
+    parts = [*characters, "'s", "'LL", "the", "<|endoftext|>", "</w>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(60))) for _ in range(1500)]
     corpus = odd_rows() + list(enumerate(texts + ["a " * n for n in (62, 63, 64, 127)]))
     docs = documents(spark, corpus)
