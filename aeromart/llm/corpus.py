@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.operators.sizing import use_all_cores
 from aeromart.sources.files import join_path
 
 LAST_ID = 2**63 - 1
@@ -14,6 +15,14 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return use_all_cores(read_corpus_table(spark, folder, "documents"), "doc_id")
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return use_all_cores(read_corpus_table(spark, folder, "pages"), "page_id")
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

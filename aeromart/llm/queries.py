@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeromart.llm import spans
 from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.byte_bpe import encode_texts
-from aeromart.llm.corpus import read_corpus_table
+from aeromart.llm.corpus import read_corpus_table, read_documents, read_pages
 from aeromart.llm.exact_dedup import group_equal_texts, normalised_text
 from aeromart.llm.html_extraction import extract_main_text
 from aeromart.llm.jaccard_join import group_similar_texts
@@ -23,6 +23,7 @@ from aeromart.llm.rule_ensemble import RuleEnsemble
 from aeromart.llm.secret_scan import KNOWN_SHAPES, scan_for_secrets
 from aeromart.llm.substring_dedup import remove_repeated_passages
 from aeromart.llm.token_pieces import cut_into_pieces
+from aeromart.llm.winnowing import fingerprint_documents
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -33,12 +34,12 @@ END_OF_DOCUMENT = 0
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one document of it that stays."""
     digest = F.sha2(normalised_text(), 256).alias("text_sha256")
-    return group_equal_texts(_documents(spark, data_dir), carry=[digest])
+    return group_equal_texts(read_documents(spark, data_dir), carry=[digest])
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under a similarity of 0.8 on five-word shingles."""
-    groups = group_similar_texts(_documents(spark, data_dir))
+    groups = group_similar_texts(read_documents(spark, data_dir))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
@@ -46,7 +47,7 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return encode_texts(_documents(spark, data_dir), vocabulary, decode_again=True).select(
+    return encode_texts(read_documents(spark, data_dir), vocabulary, decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
@@ -54,10 +55,15 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes and their positions."""
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts by format, and all spans."""
     formatted = F.col("formatted")
-    return find_personal_data(_documents(spark, data_dir)).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *spans.count_kinds(formatted, [detector.kind for detector in FORMATS]),
         F.sha2(spans.describe(formatted), 256).alias("base_sha256"),
@@ -67,13 +73,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's article."""
-    articles = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    articles = extract_main_text(read_pages(spark, data_dir))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in a training sequence."""
-    pieces = standard_pieces(_documents(spark, data_dir))
+    pieces = standard_pieces(read_documents(spark, data_dir))
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_bytes")).drop("token_bytes")
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
@@ -81,14 +87,14 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that an earlier one has."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}+|[\t-\r]", " "))
-    return remove_repeated_passages(_documents(spark, data_dir)).select(
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether its label was held out of the fit."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     return score_quality(docs, standard_quality_model(docs, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
@@ -102,7 +108,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [detector.kind for detector in KNOWN_SHAPES]
     findings = F.col("findings")
     known = F.filter(findings, lambda finding: finding["kind"].isin(kinds))
-    return scan_for_secrets(_documents(spark, data_dir)).select(
+    return scan_for_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *spans.count_kinds(findings, kinds),
         F.sha2(spans.describe(known), 256).alias("base_sha256"),
@@ -111,6 +117,23 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        exact_dedup,
+        jaccard_join,
+        byte_bpe,
+        fingerprints,
+        personal_data,
+        html_main_text,
+        sequence_packing,
+        substring_dedup,
+        quality_scores,
+        secret_scan,
+    )
+}
+
+
 def standard_pieces(docs: DataFrame) -> DataFrame:
     """The documents, tokenized and cut for sequences of the standard length."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
@@ -125,7 +148,3 @@ def standard_quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents")

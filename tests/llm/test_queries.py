@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aeromart.llm import queries
+from aeromart.llm.__main__ import main
 from aeromart.sql_statements import load_statements
 from tests.llm import brute_force
 from tests.llm.test_packing import count_gapless_sequences
@@ -18,6 +19,7 @@ COLUMNS = {
     "exact_dedup": "doc_id keep_id group_size kept text_sha256",
     "jaccard_join": "doc_id n_shingles component_id",
     "byte_bpe": "doc_id n_tokens ids_sha256 decoded_sha256",
+    "fingerprints": "doc_id fingerprint",
     "personal_data": "doc_id n_email n_ip n_card n_phone base_sha256 spans",
     "html_main_text": "page_id url text n_chars",
     "sequence_packing": "doc_id piece start length ids_crc32 sequence_id offset",
@@ -37,7 +39,7 @@ def corpus(sample_dir):
     return read(sample_dir, "documents", "doc_id", "text")
 
 
-@pytest.mark.parametrize("name", COLUMNS)
+@pytest.mark.parametrize("name", queries.QUERIES)
 def test_no_rows_give_no_rows(spark, small_dir, tmp_path, name):
     for table in ("documents.parquet", "labels.parquet", "pages.parquet"):
         pq.write_table(pq.read_table(f"{small_dir}/{table}").slice(0, 0), tmp_path / table)
@@ -107,3 +109,22 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     models = [queries.standard_quality_model(docs, str(path)) for path in (sample_dir, tmp_path)]
     assert models[0] == models[1]
+
+
+@pytest.mark.parametrize("name", ["fingerprints", "personal_data", "secret_scan", "quality_scores"])
+def test_column_operators_run_no_python_on_the_executors(spark, small_dir, monkeypatch, name):
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write
+
+    def recording_writer(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return writer.fget(df)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    queries.QUERIES[name](spark, small_dir).write.format("noop").mode("append").save()
+    assert not re.search("Python|Pandas|Arrow|RDD", "".join(plans))
+
+
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["fingerprints", "--data", small_dir, "--output", str(tmp_path / "out.parquet")])
+    assert read(tmp_path, "out", "doc_id") == read(small_dir, "documents", "doc_id")
