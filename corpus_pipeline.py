@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.llm.corpus import read_corpus_table
+from aeromart.llm.corpus import read_documents
 from aeromart.llm.exact_dedup import drop_exact_duplicates
 from aeromart.llm.jaccard_join import drop_near_duplicates
 from aeromart.llm.packing import pack_pieces
@@ -68,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
