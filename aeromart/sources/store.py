@@ -75,6 +75,13 @@ class Change(Snapshot):
                 raise TypeError(f"{table}.{column} is {entry['types'][column]}, not {kind}.")
         entry["parts"][part] = source
 
+    def merge_newest(self, table: str, count: int) -> None:
+        """Rewrite a table's newest folders as one, which belongs to no source."""
+        entry = self._manifest["tables"][table]
+        reader = self._spark.read.schema(to_ddl(entry["types"]))
+        merged = self._write(table, reader.parquet(*self.folders(table)[-count:]))
+        entry["parts"] = dict([*list(entry["parts"].items())[:-count], (merged, None)])
+
     def mark_applied(self, source: str, amount: int, checksum: int | None = None) -> None:
         self._manifest["applied"][source] = amount
         if checksum is not None:

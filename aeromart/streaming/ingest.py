@@ -15,6 +15,9 @@ from aeromart.streaming.batches import start_on_store
 INTEGRATED_RECORDS = "integrated_flight_records"
 UNREADABLE_DATES = "unreadable_dates"
 
+FOLDERS_PER_MERGE = 32
+"""So many batches become one folder, so many of those a larger one, and so on."""
+
 
 def ingest_flights(
     flights: DataFrame, lookups: Lookups, store: TableStore, interval: str | None = None
@@ -22,7 +25,8 @@ def ingest_flights(
     """Append every raw record once to ``integrated_flight_records``.
 
     A record with an unreadable date stays, and is also copied as it came to ``unreadable_dates``.
-    The lookups are computed once, when the query starts.
+    The lookups are computed once, when the query starts. Folders are merged as they pile up, so
+    their number grows only with the logarithm of the number of batches.
     """
     lookups = Lookups(materialize(lookups.directory), materialize(lookups.countries))
 
@@ -35,10 +39,21 @@ def ingest_flights(
             change.append(UNREADABLE_DATES, _with_unreadable_date(batch))
 
         together(batch.sparkSession, append_records, copy_unreadable)
+        if count := _folders_to_merge((change.applied(INTEGRATED_RECORDS) or 0) + 1):
+            for table in (INTEGRATED_RECORDS, UNREADABLE_DATES):
+                change.merge_newest(table, count)
 
     return start_on_store(flights, INTEGRATED_RECORDS, store, append, interval)
 
 
+def _folders_to_merge(batches: int) -> int:
+    """The folders are like the digits of the batch count: each carry merges those of one size."""
+    carries = 0
+    while batches % FOLDERS_PER_MERGE ** (carries + 1) == 0:
+        carries += 1
+    return carries * (FOLDERS_PER_MERGE - 1) + 1 if carries else 0
+
+
 def _with_unreadable_date(flights: DataFrame) -> DataFrame:
     dated = staging.with_departure_date(flights.withColumn("raw", F.struct(*flights.columns)))
     is_unreadable = F.col("date_state") == staging.INVALID_DATE

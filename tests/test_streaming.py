@@ -155,3 +155,14 @@ def test_a_stream_does_not_resume_without_its_checkpoint(spark, store, tmp_path)
         change.mark_applied(monitors.MONTHLY_STATUS, 3)
     with pytest.raises(ConfigurationError, match="is gone"):
         monitors.count_monthly_status(read_arrivals(spark, tmp_path, RAW_FLIGHTS), store)
+
+
+def test_ingest_merges_its_folders(spark, awkward_dir, store, run_with_stops, monkeypatch):
+    monkeypatch.setattr(ingest, "FOLDERS_PER_MERGE", 2)
+    assert [ingest._folders_to_merge(n) for n in range(1, 9)] == [0, 2, 0, 3, 0, 2, 0, 4]
+    delivery = Delivery.from_folder(spark, awkward_dir)
+    lookups = Lookups.from_delivery(delivery)
+    run_with_stops(RAW_FLIGHTS, lambda flights: ingest.ingest_flights(flights, lookups, store))
+    assert len(store.snapshot().folders(ingest.INTEGRATED_RECORDS)) == 2
+    integrated = store.read(ingest.INTEGRATED_RECORDS)
+    assert rows(integrated, "src_pos") == rows(delivery.flights, "src_pos")
