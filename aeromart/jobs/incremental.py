@@ -15,7 +15,6 @@ from aeromart.operators.sizing import use_all_cores
 from aeromart.plans.etl.airport_changes import changed_airports
 from aeromart.plans.etl.dimensions import PASSENGERS, greatest_key
 from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, keyed_lookups, star_rows
-from aeromart.plans.etl.integration import integrated_records, match_delivery
 from aeromart.plans.etl.staging import with_passenger
 from aeromart.plans.quality.star_audits import check_foreign_keys
 from aeromart.plans.star import Star
@@ -104,9 +103,7 @@ def append_delivery(store: TableStore, delivery: Delivery, delivery_id: str) ->
         if is_pending(change, delivery_id, record_count, content):
             standing = stored_star(store.snapshot())
             keyed = keyed_lookups(delivery, standing)
-            matched = match_delivery(delivery, keyed.lookups)
-            records = materialize(integrated_records(matched, *keyed.key_columns))
-            added = star_rows(records, keyed, standing)
+            added = star_rows(keyed.stored_records(delivery), keyed, standing)
             rows = {FACT.name: added.facts.withColumn(DELIVERY_ID, F.lit(delivery_id))}
             for dimension, members in added.members.items():
                 table = dimension.table

@@ -158,6 +158,21 @@ class RuleMiner:
             )
         )
 
+    def breakdown(self, rules: DataFrame, patterns: DataFrame, column: str) -> DataFrame:
+        """The rules once for each value of ``column`` at which they apply.
+
+        Adds that value's ``covered`` baskets, and of those the ``confirming`` ones with the target.
+        """
+        seen = self._antecedents(patterns).select(
+            self._itemset(), column, F.col("rhs").alias("_seen"), WEIGHT
+        )
+        confirming = total(WEIGHT, where=F.col("_seen") == F.col("rhs"))
+        return (
+            seen.join(self._bounded(rules.select("*", self._itemset())), _ITEMSET)
+            .groupBy(*rules.columns, column)
+            .agg(total(WEIGHT).alias("covered"), confirming.alias("confirming"))
+        )
+
     def remeasure(self, rules: DataFrame, patterns: DataFrame, period: str) -> DataFrame:
         """Measure every rule within each period that has baskets, and say whether it ``holds``.
 

@@ -88,6 +88,12 @@ class Dimension:
             unknown = unknown.join(standing.where(F.col(key) == UNKNOWN_KEY), key, "left_anti")
         return unknown.unionByName(members.selectExpr(*self.table.columns))
 
+    def placeholders(self, keys: DataFrame) -> DataFrame:
+        """Members under the given surrogate keys, of which nothing is known."""
+        table, known = self.table, self.unknown_member
+        attributes = [F.lit(known.get(c)).cast(table.types[c]).alias(c) for c in table.columns[1:]]
+        return keys.select(table.key, *attributes)
+
 
 def _is_known(business_key: Column) -> Column:
     return business_key.cast("string") != V.UNKNOWN_CODE

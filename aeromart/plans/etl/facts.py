@@ -53,6 +53,11 @@ class KeyedLookups:
         """The surrogate keys that matched records have."""
         return [] if self.airports is None else [AIRPORT.key]
 
+    def stored_records(self, delivery: Delivery) -> DataFrame:
+        """A delivery's integrated records, as ``star_rows`` wants them."""
+        matched = integration.match_delivery(delivery, self.lookups)
+        return materialize(integration.integrated_records(matched, *self.key_columns))
+
 
 def keyed_lookups(
     delivery: Delivery, standing: Star | None = None, *, with_navaids: bool = True

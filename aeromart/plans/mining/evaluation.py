@@ -12,6 +12,7 @@ from aeromart.functions.numbers import ratio
 from aeromart.functions.text import or_default
 from aeromart.operators.itemsets import WEIGHT
 from aeromart.operators.joins import join_lookup
+from aeromart.operators.ranking import top_per_group
 from aeromart.operators.rules import RULE_FIGURES, RuleMiner
 from aeromart.operators.sizing import broadcast_if_bounded
 from aeromart.plans.mining.baskets import (
@@ -24,6 +25,7 @@ from aeromart.plans.mining.baskets import (
     with_item_values,
 )
 from aeromart.plans.star import Star
+from aeromart.schemas import AIRPORT
 from aeromart.sources.scratch import checkpoint, materialize
 
 
@@ -93,6 +95,38 @@ def rules_by_country(
     return rules.select("country_code", "rank", miner.antecedent(), "rhs", *RULE_FIGURES)
 
 
+def airports_behind_rules(
+    star: Star, miner: RuleMiner = STATUS_MINER, top_k: int = 10
+) -> DataFrame:
+    """For each non-redundant rule that raises delays or cancellations, where to look first.
+
+    These are the airports with scheduled service at which the rule's flights have its status most
+    often beyond the overall share. ``scheduled_service`` must be one of the miner's attributes.
+    """
+    by_airport = star_patterns(star, miner.attributes, AIRPORT.key)
+    patterns = by_airport.groupBy(*miner.attributes, "rhs").agg(F.sum(WEIGHT).alias(WEIGHT))
+    rules = miner.prune(checkpoint(miner.ranked_rules(checkpoint(patterns))))
+    harmful = rules.where("kept AND lift > 1").where(F.col("rhs").isin(V.DELAYED, V.CANCELLED))
+    harmful = harmful.select(*miner.attributes, "rhs", "support_count", "rhs_count", "basket_count")
+
+    # The excess times the number of baskets is a whole number, so ties are exact.
+    excess = F.expr(
+        "CAST(confirming AS decimal(18)) * basket_count - CAST(covered AS decimal(18)) * rhs_count"
+    )
+    traced = miner.breakdown(harmful, by_airport.where("scheduled_service = 'yes'"), AIRPORT.key)
+    suspects = traced.where(excess > 0).select("*", miner.antecedent())
+    ranked = top_per_group(suspects, ["antecedent", "rhs"], [excess.desc(), AIRPORT.key], top_k)
+    airports = star.table(AIRPORT).select(AIRPORT.key, "airport_name", "country_code")
+    named = airports.join(broadcast_if_bounded(ranked, top_k * miner.max_rules), AIRPORT.key)
+    return named.select(
+        *("antecedent", "rhs", "rank", *airports.columns),
+        F.col("covered").alias("covered_flights"),
+        F.col("confirming").alias("status_flights"),
+        (F.col("covered") * ratio("rhs_count", "basket_count")).alias("expected_flights"),
+        ratio("confirming", "support_count").alias("share_of_rule"),
+    )
+
+
 def rule_status_classifier(star: Star, miner: RuleMiner = STATUS_MINER) -> DataFrame:
     """A confusion table for the latest year, classified by the rules of the earlier years.
 

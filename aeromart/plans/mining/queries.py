@@ -88,6 +88,11 @@ def rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rules_by_country(Star.from_folder(spark, data_dir))
 
 
+def resilience_review_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten scheduled-service airports that add most to each delay or cancellation rule."""
+    return evaluation.airports_behind_rules(Star.from_folder(spark, data_dir))
+
+
 def rule_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and misses when rules from earlier years classify the latest year."""
     return evaluation.rule_status_classifier(Star.from_folder(spark, data_dir))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.plans.quality import airport_audits, drift, record_audits, star_audits
+from aeromart.plans.etl.facts import keyed_lookups, star_rows
+from aeromart.plans.quality import airport_audits, drift, lineage, record_audits, star_audits
 from aeromart.plans.quality.run_summary import summarise_run
 from aeromart.plans.star import Star
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.files import join_path
-from aeromart.sources.scratch import scratch_folder
+from aeromart.sources.scratch import materialize, scratch_folder
 from aeromart.sources.tables import record_json
 
 
@@ -76,3 +77,12 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each attribute's distribution in a new delivery differs from the standing star's."""
     star, delivery = Star.from_folder(spark, data_dir), Delivery.from_folder(spark, data_dir)
     return drift.delivery_drift(star, delivery)
+
+
+def star_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in which a star built from a delivery departs from its cleaned records."""
+    delivery = Delivery.from_folder(spark, data_dir)
+    keyed = keyed_lookups(delivery)
+    records = keyed.stored_records(delivery)
+    star = star_rows(records, keyed).as_new_star()
+    return lineage.changed_values(star.with_facts(materialize(star.fact)), records)

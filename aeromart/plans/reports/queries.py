@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.plans.reports import analyses, questions
+from aeromart.plans.reports import adjusted_risk, analyses, questions
 from aeromart.plans.star import Star
 
 
@@ -64,3 +64,8 @@ def navaid_upgrade_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_peak_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most disrupted quarter of every busy airport with scheduled service."""
     return analyses.airport_peak_quarter(Star.from_folder(spark, data_dir))
+
+
+def navaid_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disruption with and without navaids, among flights of like country, airport and season."""
+    return adjusted_risk.navaid_adjusted_risk(Star.from_folder(spark, data_dir))

@@ -82,9 +82,16 @@ class Star:
         large = [table.key for table in DIMENSIONS if not fits_broadcast(self.table(table))]
         return sample_hot_keys(self.fact, large, FACT.key) if large else {}
 
+    def probe(self, dimension: Table) -> Callable[[], HotKeys]:
+        """How a join of the facts with a dimension finds its hot keys, if it needs them."""
+        return lambda: self.hot_keys.get(dimension.key, {})
+
+    def with_table(self, replaced: Table, rows: DataFrame) -> Star:
+        return Star(lambda table: rows if table is replaced else self.table(table))
+
     def with_facts(self, facts: DataFrame) -> Star:
-        """The same dimensions around other facts, such as a sample or one batch of a stream."""
-        return Star(lambda table: facts if table is FACT else self.table(table))
+        """The same dimensions around other facts, such as one batch of a stream."""
+        return self.with_table(FACT, facts)
 
     def flatten(self, columns: Sequence[str], require: Collection[Table] = DIMENSIONS) -> DataFrame:
         """One row per fact with the given fact and dimension columns.
@@ -163,9 +170,7 @@ class Star:
     def _join(
         self, rows: DataFrame, members: DataFrame, table: Table, how: str, spread_by: str = FACT.key
     ) -> DataFrame:
-        def hot_keys() -> HotKeys:
-            return self.hot_keys.get(table.key, {})
-
+        hot_keys = self.probe(table)
         return join_lookup(rows, members, table.key, how, spread_by=spread_by, hot_keys=hot_keys)
 
     def _joined_afterwards(self, grain: Sequence[str], require: Collection[Table]) -> list[Table]:
