@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.cli import options
 from aeromart.cli.options import Options, option
-from aeromart.jobs import cubes, incremental, load, mining, time_cube
+from aeromart.jobs import cubes, incremental, load, mining, repair, time_cube
 from aeromart.jobs.end_to_end import RawToReports, RunSettings
 from aeromart.jobs.etl import run_etl
 from aeromart.jobs.publish import publish_star
+from aeromart.jobs.refresh import refresh_with_delivery
 from aeromart.plans.cubes.analysis_view import VIEW_NAME
 from aeromart.plans.cubes.reconciliation import level_totals
 from aeromart.plans.etl.integration import Lookups
 from aeromart.queries import QUERIES
-from aeromart.schemas import FACT, RAW_FLIGHTS, Table
+from aeromart.schemas import DIMENSIONS, FACT, RAW_FLIGHTS, Table
 from aeromart.sources import files
 from aeromart.sources.sql_database import SqlDatabase
 from aeromart.sources.store import TableStore
@@ -174,11 +175,7 @@ def init_store(spark: SparkSession, arguments: Namespace) -> None:
     time_cube.initialise_time_cube(store, star)
 
 
-@_command(
-    options.delivery,
-    options.store,
-    option("--delivery-id", required=True, help="a name under which it is loaded only once"),
-)
+@_command(options.delivery, options.store, options.delivery_id)
 def append(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Add a delivery's members and facts to the warehouse in a store."""
     delivery = options.delivery_files(arguments).open(spark)
@@ -187,6 +184,48 @@ def append(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return facts.selectExpr("count(*) AS facts", "max(fact_id) AS last_fact_id")
 
 
+@_command(
+    options.delivery,
+    options.store,
+    options.delivery_id,
+    options.schema,
+    options.output,
+    options.reports,
+    options.byte_order_mark,
+)
+def append_and_refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Append a delivery to a store, rebuild the cubes from it and export the five questions."""
+    return refresh_with_delivery(
+        TableStore(spark, arguments.store),
+        options.delivery_files(arguments).open(spark),
+        arguments.delivery_id,
+        options.open_schema(spark, arguments),
+        arguments.output,
+        options.report_settings(arguments),
+        byte_order_mark=arguments.byte_order_mark,
+    )
+
+
+@_command(options.store)
+def add_placeholders(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Give the keys that lack a member in a store placeholders, so that their facts count."""
+    placeholders = repair.add_placeholders(TableStore(spark, arguments.store))
+    return placeholders.groupBy("dimension").count()
+
+
+@_command(
+    option("dimension", choices=[table.name for table in DIMENSIONS]),
+    option("--members", required=True, help="the arriving members, as Parquet"),
+    options.store,
+)
+def admit_members(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Replace placeholders in a store by the members that have arrived for them."""
+    (table,) = [table for table in DIMENSIONS if table.name == arguments.dimension]
+    arrivals = spark.read.parquet(arguments.members)
+    admitted = repair.admit_members(TableStore(spark, arguments.store), table, arrivals)
+    return admitted.selectExpr("count(*) AS members_admitted")
+
+
 @_command(options.delivery, options.store)
 def merge_passengers(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Add a delivery's new passengers to the dimension in a store."""

@@ -37,6 +37,7 @@ def pairs(flag: str, metavar: str, description: str) -> Options:
 
 output = option("--output", required=True, help="folder to write to")
 store = option("--store", required=True, help="folder of the incrementally maintained tables")
+delivery_id = option("--delivery-id", required=True, help="a name under which it loads only once")
 strict_dates = option("--strict-dates", action="store_true", help="stop on an unreadable date")
 byte_order_mark = option("--byte-order-mark", action="store_true", help="mark CSV files as UTF-8")
 single_line = option("--single-line", action="store_true", help="CSV values hold no line breaks")

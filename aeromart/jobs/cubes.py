@@ -43,7 +43,8 @@ def refresh_cubes(schema: CatalogSchema, star: Star | None = None) -> dict[Cube,
 
 
 def stored_cubes(schema: CatalogSchema) -> dict[Cube, DataFrame]:
-    return {cube: schema.read(cube.name) for cube in CUBES}
+    """The four cubes of the latest refresh. A later one does not disturb them."""
+    return dict(zip(CUBES, schema.read_together([cube.name for cube in CUBES])))
 
 
 def export_answers(

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.text import or_default
-from aeromart.jobs import incremental, time_cube
+from aeromart.jobs import incremental, repair, time_cube
 from aeromart.jobs.cubes import export_answers, refresh_cubes
 from aeromart.jobs.end_to_end import RawToReports, RunSettings
 from aeromart.jobs.etl import run_etl
 from aeromart.jobs.load import load_with_constraints
 from aeromart.jobs.mining import export_rules, store_cleaned_records
 from aeromart.jobs.publish import publish_star
+from aeromart.jobs.refresh import cube_sizes, refresh_with_delivery
 from aeromart.plans.cubes.reconciliation import level_totals
 from aeromart.plans.etl.airport_changes import REFRESHED_COLUMNS
 from aeromart.plans.star import Star
@@ -87,6 +88,22 @@ def append_flights_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
     return incremental.append_delivery(store, Delivery.from_folder(spark, data_dir), "trial")
 
 
+def delivery_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a delivery to a copy of the star and renew cubes and answers; their sizes by stage."""
+    store, schema = _stored_copy(spark, data_dir, *STAR_TABLES), scratch_schema(spark)
+    before = cube_sizes(refresh_cubes(schema, incremental.stored_star(store.snapshot())))
+    delivery, output = Delivery.from_folder(spark, data_dir), scratch_folder(spark, "questions")
+    after = refresh_with_delivery(store, delivery, "trial", schema, output)
+    return before.selectExpr("'before' AS stage", "*").union(after.selectExpr("'after'", "*"))
+
+
+def late_member_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add placeholders for missing members to a copy of the star; the facts that this wins back."""
+    store = _stored_copy(spark, data_dir, *STAR_TABLES)
+    repair.add_placeholders(store)
+    return repair.recovered_facts(store.snapshot())
+
+
 def incremental_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the flight records month by month into the standing time cube; the cube afterwards."""
     store = TableStore(spark, scratch_folder(spark, "time_cube"))

@@ -1,5 +1,6 @@
 """A schema in Spark's catalog, where warehouse tables and cubes are published by name."""
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -51,24 +52,36 @@ class CatalogSchema:
 
         They go to a new folder below ``_editions``. One marker publishes that folder, and the
         catalog's names are then pointed at it. Earlier editions are left for an operator to remove,
-        since someone may still be reading them.
+        since someone may still be reading them. A schema has one such set of tables.
         """
-        home = self._location or self.spark.catalog.getDatabase(self._name).locationUri
-        editions = files.join_path(home, _EDITIONS)
+        editions = self._editions_folder()
         numbers = [int(name) for name in files.list_names(self.spark, editions) if name.isdigit()]
         edition = files.join_path(editions, f"{max(numbers, default=0) + 1:06d}")
 
-        def write(table: str) -> None:
+        def write(table: str) -> str:
             folder = files.join_path(edition, table)
             self._write(f"{table}_next", tables[table], partition_by.get(table, ()), folder)
+            return self.read(f"{table}_next").schema.toDDL()
 
-        for_each(self.spark, write, tables)
-        files.create_text(self.spark, files.join_path(edition, _PUBLISHED), "")
+        layouts = dict(zip(tables, for_each(self.spark, write, tables)))
+        files.create_text(self.spark, files.join_path(edition, _PUBLISHED), json.dumps(layouts))
         for table in tables:
             name, successor = self._full_name(table), self._full_name(f"{table}_next")
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
 
+    def read_together(self, tables: Sequence[str]) -> list[DataFrame]:
+        """Tables of one edition, even if a stop left only some of the catalog's names moved."""
+        published = self._published_tables()
+
+        def read(table: str) -> DataFrame:
+            if table not in published:
+                return self.read(table)
+            folder, ddl = published[table]
+            return self.spark.read.load(folder, self._format, ddl)
+
+        return list(map(read, tables))
+
     def attach(self, table: str, path: str, ddl: str | None = None) -> None:
         """Make existing files known as a table, without copying them.
 
@@ -114,16 +127,25 @@ class CatalogSchema:
         writer.saveAsTable(self._full_name(table), mode="overwrite")
 
     def _stored_tables(self) -> dict[str, str]:
-        """The folder of every table at the location. The latest published edition has the say."""
-        root = files.join_path(self._location, _EDITIONS)
-        editions = [files.join_path(root, name) for name in files.list_names(self.spark, root)]
-        folders = {}
-        for parent in (self._location, *editions):
-            names = files.list_names(self.spark, parent)
-            if parent == self._location or _PUBLISHED in names:
-                tables = [name for name in names if name.isidentifier() and name[0] != "_"]
-                folders.update({table: files.join_path(parent, table) for table in tables})
-        return folders
+        """The folder of every table at the location."""
+        names = files.list_names(self.spark, self._location)
+        folders = {n: files.join_path(self._location, n) for n in names if n.isidentifier()}
+        folders.pop(_EDITIONS, None)
+        return folders | {table: folder for table, (folder, _) in self._published_tables().items()}
+
+    def _published_tables(self) -> dict[str, tuple[str, str]]:
+        """The folder and the columns of each table of the latest published edition."""
+        editions = self._editions_folder()
+        for name in reversed(files.list_names(self.spark, editions)):
+            marker = files.join_path(editions, name, _PUBLISHED)
+            if files.exists(self.spark, marker):
+                layouts = json.loads(files.read_text(self.spark, marker))
+                return {t: (files.join_path(editions, name, t), ddl) for t, ddl in layouts.items()}
+        return {}
+
+    def _editions_folder(self) -> str:
+        home = self._location or self.spark.catalog.getDatabase(self._name).locationUri
+        return files.join_path(home, _EDITIONS)
 
     def _full_name(self, table: str) -> str:
         return f"{self._name}.{_quote_name(table)}"

@@ -67,6 +67,19 @@ def test_incremental_commands(run, small_dir, tmp_path):
     assert "dim_airport" in run("list-unused", "--store", tmp_path)
 
 
+def test_repairing_and_refreshing_a_store(run, small_dir, tmp_path):
+    store, schema = ["--store", tmp_path / "store"], ["--schema", "cli_store_cubes"]
+    run("init-store", "--star", small_dir, *store)
+    assert "dim_passenger" in run("add-placeholders", *store)
+    members = ["--members", f"{small_dir}/dw_passenger.parquet"]
+    assert "members_admitted" in run("admit-members", "dim_passenger", *members, *store)
+    assert "1400" in run("refresh-cubes", *schema, "--star-store", tmp_path / "store")
+    delivery = ["--input", small_dir, "--delivery-id", "2025"]
+    assert "Export" in run("append-and-refresh", *delivery, *store, *schema, "--output", tmp_path)
+    question = "SELECT sum(total_records) FROM cube_time_status WHERE time_level = 'Year'"
+    assert "3000" in run("sql", question, *schema)
+
+
 def test_streams_share_a_store_one_after_another(run, small_dir, tmp_path):
     for table in ("raw_flights", "dw_fact"):
         (tmp_path / table).mkdir()

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from aeromart import schemas
 from aeromart.errors import DataQualityError
 from aeromart.jobs import incremental, time_cube
-from aeromart.jobs.cubes import export_answers, refresh_cubes
 from aeromart.plans.cubes.definitions import TIME_CUBE
 from aeromart.plans.etl.airport_changes import REFRESHED_COLUMNS
 from aeromart.plans.quality.star_audits import check_primary_keys
 from aeromart.plans.star import Star
-from aeromart.sources.catalog import CatalogSchema
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.store import TableStore
 from aeromart.sql_statements import load_statements
@@ -100,23 +98,6 @@ def test_a_corrected_delivery_of_the_same_size_is_refused(spark, store, tmp_path
         append([one, two], airports=[{"ident": "NEW"}])
 
 
-def test_cubes_and_questions_follow_an_appended_delivery(spark, store, delivery, tmp_path):
-    schema = CatalogSchema(spark, "store_cubes", str(tmp_path / "cubes"))
-
-    def records_in_reports():
-        cubes = refresh_cubes(schema, incremental.stored_star(store.snapshot()))
-        exports = export_answers(cubes, str(tmp_path / "questions"))
-        return exports.where("question = 'bq5'").first().record_sum
-
-    before = records_in_reports()
-    appended = incremental.append_delivery(store, delivery, "first")
-    assert records_in_reports() >= before + appended.count()
-    cube = schema.read(TIME_CUBE.name)
-    expected = TIME_CUBE.build(incremental.stored_star(store.snapshot()))
-    assert rows(cube, *expected.columns) == rows(expected)
-    assert not schema.has(schemas.FACT.name)
-
-
 def test_a_second_delivery_reuses_the_members_of_the_first(store, delivery):
     first = incremental.append_delivery(store, delivery, "first")
     second = incremental.append_delivery(store, delivery, "second")
