@@ -2,17 +2,19 @@
 
 1. Copies of a text are reduced to one. A census counts every shingle, and each text chooses its
    own prefix length from those counts (``prefixes``). The prefixes form an inverted index.
-2. Two texts are candidates if their prefixes share as many shingles as the less demanding of them
-   asks for, each early enough in both sets to leave room for the overlap that a link needs.
-3. Candidates are verified on their words, and the links are closed into components.
+2. Two texts become candidates where they meet in the index, early enough in both sets to leave room
+   for the overlap that a link needs.
+3. A candidate goes on only if the lengthened prefixes share correspondingly more shingles.
+4. Those are verified on their words, and the links are closed into components.
 
 A family of near copies has quadratically many links, but few are needed to connect it. So the index
 is searched twice. First each text is only tried against the leaders of its lists, which gathers
-such families with linear work. Then all candidates are tried that still lie in different components.
+such families with linear work. Then every candidate is tried that still spans two components.
 Only links inside a known component are passed over, so the components are exact.
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from aeromart.llm.components import smallest_connected
 from aeromart.llm.corpus import LAST_ID, document_id, document_key, document_text, keep_documents
 from aeromart.llm.prefixes import PROFILES, ShingledShard, Similarity
 from aeromart.llm.workspace import workspace
-from aeromart.operators.joins import join_counted, join_lookup
+from aeromart.operators.joins import join_counted, join_lookup, sample_hot_keys
 from aeromart.sources.scratch import materialize
 
 LEADERS_PER_TEXT = 2
@@ -129,34 +131,32 @@ def _connect(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     return roots if bridges.isEmpty() else smallest_connected(roots.union(bridges))
 
 
-def _index(profiles: DataFrame, *columns: str) -> DataFrame:
-    """An ``entry`` for each ``shingle`` of each prefix.
+def _index(profiles: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
+    """An ``entry`` for each ``shingle`` that could be the first which a text shares with a partner.
 
-    Its ``room`` is the largest overlap that the text can have with another, if this shingle is
-    among the first ``matches`` that the two share.
+    Its ``room`` is the largest overlap that the two can then have. The rest of a lengthened prefix
+    is left out: there, all that just miss a family would meet each of its members.
     """
-    room = F.col("shared") - F.greatest(F.col("place") - F.col("matches") + 1, F.lit(0))
-    entry = F.struct("serial", "size", "matches", room.alias("room"))
+    room = (F.col("shared") - F.col("place")).alias("room")
     placed = profiles.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    return placed.select("shingle", entry.alias("entry"), *columns)
+    return placed.where(100 * room >= similarity.percent * F.col("size")).select(
+        "shingle", F.struct("serial", "size", room).alias("entry"), *columns
+    )
 
 
-def _suffices(overlap: Column, sizes: Column, similarity: Similarity) -> Column:
-    """Whether two sets whose sizes add up to ``sizes`` link if they share ``overlap``."""
-    return 100 * overlap >= similarity.percent * (sizes - overlap)
+def _needed_overlap(sizes: Column, similarity: Similarity) -> Column:
+    """The least overlap at which two sets link whose sizes add up to ``sizes``."""
+    whole = 100 + similarity.percent
+    return F.call_function("div", similarity.percent * sizes + (whole - 1), F.lit(whole))
 
 
-def _with_enough_matches(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose ``entry`` and ``partner`` meet under enough shingles, with that count."""
-    room = F.least("entry.room", "partner.room")
+def _pairs_with_room(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose ``entry`` and ``partner`` meet early enough, and how often they do."""
+    needed = _needed_overlap(F.col("entry.size") + F.col("partner.size"), similarity)
     return (
-        meetings.where(_suffices(room, F.col("entry.size") + F.col("partner.size"), similarity))
+        meetings.where(F.least("entry.room", "partner.room") >= needed)
         .groupBy(F.col("entry.serial").alias("one"), F.col("partner.serial").alias("other"))
-        .agg(
-            F.count("*").alias("found"),
-            F.min(F.least("entry.matches", "partner.matches")).alias("needed"),
-        )
-        .where("found >= needed")
+        .agg(F.count("*").alias("found"))
     )
 
 
@@ -165,7 +165,7 @@ def _candidates_among_leaders(profiles: DataFrame, similarity: Similarity) -> Da
 
     A list is led by the text that has the least of its own, which is likely the others' original.
     """
-    index = _index(profiles)
+    index = _index(profiles, similarity)
     typicality = F.struct(F.col("entry.room") / F.col("entry.size"), "entry.serial")
     lists = materialize(
         index.groupBy("shingle")
@@ -173,7 +173,7 @@ def _candidates_among_leaders(profiles: DataFrame, similarity: Similarity) -> Da
         .where("length > 1")
     )
     meetings = join_counted(index, lists, "shingle", "inner", count="length", spread_by="entry")
-    pairs = _with_enough_matches(meetings.where("entry.serial != partner.serial"), similarity)
+    pairs = _pairs_with_room(meetings.where("entry.serial != partner.serial"), similarity)
     rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("found"), "other"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= LEADERS_PER_TEXT)
 
@@ -212,14 +212,15 @@ def _candidates_across_components(profiles: DataFrame, similarity: Similarity) -
         .where("prober_component != component")
         .where("NOT outsider OR prober.serial < entry.serial")
         .select(
-            F.least("prober", "entry").alias("entry"), F.greatest("prober", "entry").alias("partner")
+            F.least("prober", "entry").alias("entry"),
+            F.greatest("prober", "entry").alias("partner"),
         )
     )
-    return _with_enough_matches(meetings, similarity)
+    return _pairs_with_room(meetings, similarity)
 
 
 def _entries_of_mixed_lists(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    index = _index(profiles, "component")
+    index = _index(profiles, similarity, "component")
     lists = materialize(
         index.groupBy("shingle", "component")
         .agg(F.count("*").alias("members"), F.min("entry.size").alias("smallest"))
@@ -233,8 +234,8 @@ def _entries_of_mixed_lists(profiles: DataFrame, similarity: Similarity) -> Data
         .where("outsiders > 0")
     )
     entries = join_counted(index, lists, "shingle", "inner", count="length", spread_by="entry")
-    has_room = _suffices(F.col("entry.room"), F.col("entry.size") + F.col("smallest"), similarity)
-    return entries.where(has_room).select(
+    needed = _needed_overlap(F.col("entry.size") + F.col("smallest"), similarity)
+    return entries.where(F.col("entry.room") >= needed).select(
         "shingle",
         "entry",
         "component",
@@ -244,12 +245,35 @@ def _entries_of_mixed_lists(profiles: DataFrame, similarity: Similarity) -> Data
     )
 
 
+def _has_enough_matches(similarity: Similarity) -> Column:
+    """Whether two texts share as many shingles as the less demanding asks for, and that in time."""
+    needed = _needed_overlap(F.col("one_size") + F.col("other_size"), similarity)
+    matches = F.least("one_matches", "other_matches")
+
+    def prefix(end: str) -> Column:
+        length = F.greatest(F.col(f"{end}_shared") - needed + matches, F.lit(0))
+        return F.slice(f"{end}_prefix", 1, length.cast("int"))
+
+    return F.size(F.array_intersect(prefix("one"), prefix("other"))) >= matches
+
+
 def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The two nodes of each candidate pair that really links, stored."""
-    pairs = materialize(candidates.select("one", "other"))
-    for end, opposite in (("one", "other"), ("other", "one")):
-        texts = profiles.select("serial", "node", "text").toDF(end, f"{end}_node", f"{end}_text")
-        pairs = join_lookup(pairs, texts, end, "inner", spread_by=opposite)
+    stored = materialize(candidates.select("one", "other"))
+    stored = stored.withColumn("pair", F.hash("one", "other"))
+    hot_keys = cache(lambda: sample_hot_keys(stored, ["one", "other"], "pair"))
+
+    def fetch(pairs: DataFrame, end: str, *columns: str) -> DataFrame:
+        lookup = profiles.select("serial", *columns).toDF(end, *[f"{end}_{c}" for c in columns])
+        return join_lookup(
+            pairs, lookup, end, "inner", spread_by="pair", hot_keys=lambda: hot_keys()[end]
+        )
+
+    # No text travels with a pair until its prefixes have passed.
+    prefix = ["size", "shared", "matches", "prefix"]
+    pairs = fetch(fetch(stored, "one", *prefix), "other", *prefix, "node", "text")
+    pairs = fetch(pairs.where(_has_enough_matches(similarity)), "one", "node", "text")
+    pairs = pairs.select("one_node", "other_node", "one_text", "other_text")
     ends = ["one_node", "other_node"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
