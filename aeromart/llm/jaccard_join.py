@@ -42,37 +42,57 @@ LEADERS_PER_TEXT = 2
 TILE_SIDE = 512
 """A long list is searched in tiles with about this many entries on each side."""
 
+_ENDS = ["one_node", "other_node"]
+
 
 def group_similar_texts(
     docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and the document's ``key``.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``text_id`` and its ``key``.
 
+    ``text_id`` is the smallest id that has the very same text.
     ``component_id`` is the smallest id that links lead to, the row's own included; null ids take
     part, but name a component only if it has no others. A null, empty or blank text links with
     nothing. Rows that share an id are judged each by its own text, and repeated rows get the same
     answer. Other columns are ignored, and no rows give no rows.
     """
-    text = document_text().cast("binary")
-    rows = docs.select(
-        document_id(),
-        document_key(),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        text_weight(text).alias("weight"),
-        text.alias("text"),
-    )
     with workspace(docs.sparkSession) as keep:
-        members = materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
-        profiles = materialize(_profile_texts(rows, members, similarity, shard_bytes))
+        members, profiles = _profile_texts(docs, similarity, shard_bytes)
         roots = _connect(profiles.where("matches IS NOT NULL"), similarity)
-
-        smallest_id = F.nullif(F.coalesce("root", "node")["first_id"], F.lit(LAST_ID))
         by_text = profiles.join(roots, "node", "left").select(
-            "digest", F.col("size").alias("n_shingles"), smallest_id.alias("smallest_id")
+            "digest", "size", "node", F.coalesce("root", "node").alias("root")
+        )
+
+        def unless_wordless(node: str) -> Column:
+            return F.when(F.col("size") > 0, _first_id(node)).otherwise(F.col("doc_id"))
+
+        labelled = join_lookup(members, by_text, "digest", spread_by="row").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            unless_wordless("root").alias("component_id"),
+            unless_wordless("node").alias("text_id"),
+            "key",
+        )
+        return keep(labelled)
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Every link between two different texts, once: ``text_id``, ``other_id`` and ``jaccard``.
+
+    Texts are named as in ``group_similar_texts``, which tells the documents that each stands for.
+    Unlike there, nothing is passed over, so a family of n near copies gives about n * n / 2 rows.
+    """
+    with workspace(docs.sparkSession) as keep:
+        _, profiles = _profile_texts(docs, similarity, shard_bytes)
+        apart = profiles.where("matches IS NOT NULL").withColumn("component", F.col("serial"))
+        links = _verified(_candidates_across_components(apart, similarity), apart, similarity)
+        ordered = links.select(
+            F.least(*_ENDS).alias("first"), F.greatest(*_ENDS).alias("second"), "jaccard"
         )
-        component = F.when(F.col("n_shingles") > 0, F.col("smallest_id")).otherwise(F.col("doc_id"))
-        labelled = join_lookup(members, by_text, "digest", spread_by="row")
-        return keep(labelled.select("doc_id", "n_shingles", component.alias("component_id"), "key"))
+        ids = [_first_id("first").alias("text_id"), _first_id("second").alias("other_id")]
+        return keep(ordered.select(*ids, "jaccard"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -84,10 +104,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_documents(docs, groups.where("doc_id <=> component_id"))
 
 
+def _first_id(node: str) -> Column:
+    return F.nullif(F.col(node)["first_id"], F.lit(LAST_ID))
+
+
 def _profile_texts(
-    rows: DataFrame, members: DataFrame, similarity: Similarity, shard_bytes: int
-) -> DataFrame:
-    """The size and prefix of each distinct text, and a ``node`` that sorts by its smallest id."""
+    docs: DataFrame, similarity: Similarity, shard_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows without their texts, and the stored profiles of the distinct texts.
+
+    The two share a ``digest``. A profile also has a ``node``, which sorts by its smallest id.
+    """
+    text = document_text().cast("binary")
+    rows = docs.select(
+        document_id(),
+        document_key(),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        text_weight(text).alias("weight"),
+        text.alias("text"),
+    )
+    members = materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
     shards = count_shards(members, F.col("weight"), shard_bytes)
     texts = _without_mass_copies(rows, members, max_weight=shard_bytes // 4)
     texts = texts.withColumn("shard", F.pmod(F.xxhash64("digest"), shards).cast("int"))
@@ -102,7 +138,8 @@ def _profile_texts(
 
     counts = census.replies(visit_shards(texts, send_shingles, SLICES))
     profiles = visit_shards(texts, choose_prefixes, PROFILES, counts)
-    return profiles.withColumn("node", F.struct("first_id", "serial")).drop("first_id")
+    profiles = profiles.withColumn("node", F.struct("first_id", "serial")).drop("first_id")
+    return members, materialize(profiles)
 
 
 def _without_mass_copies(rows: DataFrame, members: DataFrame, max_weight: int) -> DataFrame:
@@ -123,12 +160,12 @@ def _without_mass_copies(rows: DataFrame, members: DataFrame, max_weight: int) -
 def _connect(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that is not the smallest of its component."""
     to_leaders = _candidates_among_leaders(profiles, similarity)
-    roots = smallest_connected(_verified(to_leaders, profiles, similarity))
+    roots = smallest_connected(_verified(to_leaders, profiles, similarity).select(_ENDS))
 
     labelled = profiles.join(roots, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("root.serial", "serial"))
     bridges = _verified(_candidates_across_components(labelled, similarity), profiles, similarity)
-    return roots if bridges.isEmpty() else smallest_connected(roots.union(bridges))
+    return roots if bridges.isEmpty() else smallest_connected(roots.union(bridges.select(_ENDS)))
 
 
 def _index(profiles: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
@@ -258,7 +295,7 @@ def _has_enough_matches(similarity: Similarity) -> Column:
 
 
 def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The two nodes of each candidate pair that really links, stored."""
+    """The two nodes and the ``jaccard`` similarity of each candidate that links, stored."""
     stored = materialize(candidates.select("one", "other"))
     stored = stored.withColumn("pair", F.hash("one", "other"))
     hot_keys = cache(lambda: sample_hot_keys(stored, ["one", "other"], "pair"))
@@ -273,13 +310,14 @@ def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity
     prefix = ["size", "shared", "matches", "prefix"]
     pairs = fetch(fetch(stored, "one", *prefix), "other", *prefix, "node", "text")
     pairs = fetch(pairs.where(_has_enough_matches(similarity)), "one", "node", "text")
-    pairs = pairs.select("one_node", "other_node", "one_text", "other_text")
-    ends = ["one_node", "other_node"]
+    pairs = pairs.select(*_ENDS, "one_text", "other_text")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch["one_text"], batch["other_text"])
-            linked = [similarity.links(one.as_py(), other.as_py()) for one, other in texts]
-            yield batch.select(ends).filter(pa.array(linked, pa.bool_()))
+            found = [similarity.link(one.as_py(), other.as_py()) for one, other in texts]
+            jaccard = pa.array(found, pa.float64())
+            yield batch.select(_ENDS).append_column("jaccard", jaccard).filter(jaccard.is_valid())
 
-    return materialize(pairs.mapInArrow(verify, pairs.select(ends).schema))
+    schema = pairs.select(_ENDS).schema.add("jaccard", "double")
+    return materialize(pairs.mapInArrow(verify, schema))

@@ -61,11 +61,12 @@ class Similarity:
         words = self.words(text)
         return set(zip(*(words[offset:] for offset in range(self.shingle_words))))
 
-    def links(self, one: bytes, other: bytes) -> bool:
-        """The exact test, on the words themselves."""
+    def link(self, one: bytes, other: bytes) -> float | None:
+        """The similarity of two texts if they link. The test is exact, on the words themselves."""
         first, second = self.shingles(one), self.shingles(other)
         common = len(first & second)
-        return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
+        either = len(first) + len(second) - common
+        return common / either if common and 100 * common >= self.percent * either else None
 
     def spare(self, size: int) -> int:
         """How many shingles of a set its partner may lack."""

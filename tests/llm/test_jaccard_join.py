@@ -1,13 +1,14 @@
 """The prefix join finds the same components as trying all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from aeromart.llm import jaccard_join
 from aeromart.llm.components import smallest_connected
-from aeromart.llm.jaccard_join import drop_near_duplicates, group_similar_texts
+from aeromart.llm.jaccard_join import drop_near_duplicates, group_similar_texts, similar_pairs
 from aeromart.llm.prefixes import Similarity
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_unchanged, documents, edited, odd_rows, prose
@@ -16,7 +17,7 @@ from tests.support.tables import frame
 
 
 def components(spark, corpus, *settings):
-    return rows(group_similar_texts(documents(spark, corpus), *settings).drop("key"))
+    return rows(group_similar_texts(documents(spark, corpus), *settings).drop("text_id", "key"))
 
 
 def numbered(texts, seed=0):
@@ -62,6 +63,21 @@ def test_dense_sets_from_a_tiny_vocabulary(spark, similarity):
     assert components(spark, corpus, similarity) == in_order(expected)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 60, 4)], ids=str)
+def test_no_link_between_different_texts_is_lost(spark, similarity):
+    texts = [edited(prose(n % 10, 5 + n % 10 * 15, vocabulary=40), n, n % 4) for n in range(200)]
+    corpus = numbered(texts * 2 + ["", None])
+    first_ids = {text: key for key, text in sorted(corpus, reverse=True)}
+    sets = {key: brute_force.shingles(t, similarity.shingle_words) for t, key in first_ids.items()}
+    expected = [
+        (one, other, common / len(sets[one] | sets[other]))
+        for one, other in combinations(sorted(sets), 2)
+        if (common := len(sets[one] & sets[other]))
+        and 100 * common >= similarity.percent * len(sets[one] | sets[other])
+    ]
+    assert rows(similar_pairs(documents(spark, corpus), similarity)) == expected != []
+
+
 def test_a_large_family_takes_linear_work(spark, monkeypatch):
     tried, verified = [], jaccard_join._verified
 
