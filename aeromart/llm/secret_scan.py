@@ -22,6 +22,9 @@ from aeromart.sources.scratch import materialize
 CREDENTIAL, EXAMPLE, UNCERTAIN = "credential", "example", "uncertain"
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([\w+/.=-]++)"""
+_UUID = r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$"
+# Thirty bytes in base64, as cloud access secrets have, or any long run of word characters.
+_OPAQUE = r"(?<![\w-])(?:(?<![+/.])[A-Za-z0-9+/]{40}(?![\w+/-])|[\w-]{24,}+)"
 _PLACEHOLDER = "(?i)example|sample|dummy|placeholder|changeme|redacted|your|xxxx"
 
 
@@ -40,9 +43,10 @@ def _entropy(value: Column) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    """Capitals, digits scattered among the letters, and little repetition: not a name or a slug."""
-    scattered = F.regexp_count(value, F.lit("[0-9][A-Za-z]")) >= 2
-    return value.rlike("[A-Z]") & scattered & (_entropy(value) >= 3.5)
+    """Digits scattered among the letters, and little repetition: no name, slug or UUID."""
+    switches = F.regexp_count(value, F.lit("[0-9][A-Za-z]"))
+    scattered = switches >= F.when(value.rlike("[A-Z]"), 2).otherwise(4)
+    return scattered & ~value.rlike(_UUID) & (_entropy(value) >= 3.5)
 
 
 ASSIGNMENTS = Detector("assign", _ASSIGNMENT, lambda match: F.length(_assigned_value(match)) >= 8)
@@ -51,7 +55,7 @@ KNOWN_SHAPES = (
     Detector("access", "AKIA[A-Z0-9]{12,}+", clue="AKIA"),
     Detector("hex", "[0-9a-f]{32,}+"),
 )
-OPAQUE_STRINGS = Detector("opaque", r"(?<![\w-])[\w-]{24,}+", _looks_random)
+OPAQUE_STRINGS = Detector("opaque", _OPAQUE, _looks_random)
 
 
 @dataclass(frozen=True)

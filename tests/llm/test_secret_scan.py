@@ -53,6 +53,8 @@ def test_an_opaque_string_is_added_only_if_one_owner_has_it(spark):
         *[(2, f"checksum {OPAQUE[::-1]}", owner) for owner in ("ann", "bob", "cy")],
         (3, f"secret: {OPAQUE}x", "ann"),
         (4, "AbstractSingletonProxyFactoryBean2 my-holiday-pictures-from-2024-01-05", "ann"),
+        (5, "123e4567-e89b-12d3-a456-4266f4a7c0d9 my-1st-and-2nd-holiday-pictures", "ann"),
+        (6, f"{OPAQUE[:13]}/aB3+{OPAQUE[13:]}/Qe8+jU0s sk-{OPAQUE.lower()}", "ann"),
     ]
     found = scan_for_secrets(frame(spark, "doc_id bigint, text string, source string", records))
     assert [(key, [f[:4] for f in findings]) for key, findings in rows(found)] == [
@@ -60,6 +62,8 @@ def test_an_opaque_string_is_added_only_if_one_owner_has_it(spark):
         *[(2, [])] * 3,
         (3, [("assign", 0, 35, "credential")]),
         (4, []),
+        (5, []),
+        (6, [("opaque", 0, 40, "credential"), ("opaque", 41, 70, "credential")]),
     ]
 
 
