@@ -1,12 +1,15 @@
 """Small corpora of made-up words."""
 
 import random
+from collections import defaultdict
 from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.comparison import rows
+
 Row = tuple[int | None, str | None]
 
 # Names that the operators use for working columns or for results.
@@ -67,3 +70,11 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 def assert_other_columns_unchanged(result: DataFrame, docs: DataFrame) -> None:
     assert result.dtypes == docs.dtypes
     assert {tuple(row)[-len(CLASHING_NAMES) :] for row in result.collect()} <= {(*CLASHING_NAMES,)}
+
+
+def count_gapless_sequences(packed: DataFrame, capacity: int) -> int:
+    filled = defaultdict(int)
+    for sequence_id, offset, length in rows(packed, "sequence_id", "offset", "length"):
+        assert offset == filled[sequence_id] <= capacity - length
+        filled[sequence_id] += length
+    return len(filled)

@@ -8,11 +8,11 @@ from aeromart.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_other_columns_unchanged,
+    count_gapless_sequences,
     documents,
     odd_rows,
     with_clashing_columns,
 )
-from tests.llm.test_packing import count_gapless_sequences
 from tests.support.comparison import in_order, rows
 
 

@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -13,18 +12,10 @@ from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.packing import best_two_fit, pack_pieces
 from aeromart.llm.token_pieces import cut_into_pieces
 from tests.llm import brute_force
-from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import count_gapless_sequences, documents, odd_rows, with_clashing_columns
 from tests.support.comparison import in_order, rows
 
 
-def count_gapless_sequences(packed, capacity):
-    filled = defaultdict(int)
-    for sequence_id, offset, length in rows(packed, "sequence_id", "offset", "length"):
-        assert offset == filled[sequence_id] <= capacity - length
-        filled[sequence_id] += length
-    return len(filled)
-
-
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids(spark, name):
     dice = random.Random(1)

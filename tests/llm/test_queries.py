@@ -12,7 +12,7 @@ from aeromart.llm import queries
 from aeromart.llm.__main__ import main
 from aeromart.sql_statements import load_statements
 from tests.llm import brute_force
-from tests.llm.test_packing import count_gapless_sequences
+from tests.llm.corpora import count_gapless_sequences
 from tests.support.comparison import assert_matches_sql, rows
 
 COLUMNS = {
