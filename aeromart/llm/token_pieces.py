@@ -1,12 +1,14 @@
 """Documents as pieces of token ids that each fit into a training sequence."""
 
+import re
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from aeromart.llm.blocks import BLOCK_BYTES, broadcast_tokenizer, text_blocks
 from aeromart.llm.corpus import document_id, document_text
@@ -17,8 +19,11 @@ REMEMBERED_BYTES = 2**25
 _PIECES = "doc_id long, piece int, start long, length long, token_bytes binary"
 _ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  one,\ttwo\r\n3 4 \x0b\x0c(five) . six\n\n"
+
+# Latin letters, which no Unicode normal form combines with each other.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
+_PROBE = f" It's  one,\ttwo.\r\n3 4 \x0b\x0c(Five) . {_LETTERS} {' '.join(_LETTERS)}\n\n"
 
 
 def cut_into_pieces(
@@ -75,13 +80,16 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """For tokenizers that drop white space: asks the tokenizer only about words it has not seen."""
+    """For tokenizers that drop white space: encodes only the words that it has not seen before.
+
+    The library spends most of its time on normalising and splitting. For a plain word that comes
+    down to respelling each letter, so such a word goes straight to the tokenizer's model.
+    """
 
     def __init__(self, path: str):
-        self._tokenizer = _load(path)
-        # Words go to the tokenizer many at a time, with this token between them.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._separator = self._tokenizer.token_to_id("\n")
+        self._tokenizer = tokenizer = _load(path)
+        self._spelling = {ord(letter): _prepared(tokenizer, letter) for letter in _LETTERS}
+        self._stops = {stop: _ids(tokenizer, stop) for stop in ("", ".", ",")}
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], _ID_LISTS)
 
@@ -107,21 +115,34 @@ class _WordEncoder:
         return ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        found = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            found.append(np.array(_ids(self._tokenizer, "\n".join(some) + "\n"), np.uint32))
-        ids = np.concatenate(found or [np.empty(0, np.uint32)])
-        ends = np.flatnonzero(ids == self._separator)
-        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+        tokenize = self._tokenizer.model.tokenize
+
+        def word_ids(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                tokens = tokenize(plain[1].translate(self._spelling))
+                return [token.id for token in tokens] + self._stops[plain[2]]
+            return _ids(self._tokenizer, word)
+
+        ids, offsets = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += word_ids(word)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, _ID_LISTS.value_type))
 
 
 def _encoder_for(path: str) -> _TextEncoder | _WordEncoder:
-    tokenizer = _load(path)
-    word_by_word = [i for word in _SPACING_PROBE.split() for i in _ids(tokenizer, word)]
-    drops_white_space = word_by_word == _ids(tokenizer, _SPACING_PROBE)
-    return _WordEncoder(path) if drops_white_space else _TextEncoder(path)
+    """The faster encoder, if it agrees with the library on a text made to tell them apart."""
+    by_texts, by_words, probe = _TextEncoder(path), _WordEncoder(path), pa.array([_PROBE])
+    return by_words if by_words.encode(probe).equals(by_texts.encode(probe)) else by_texts
+
+
+def _prepared(tokenizer: Tokenizer, text: str) -> str:
+    """A text as the tokenizer's model gets to see it."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
 
 
 def _load(path: str) -> Tokenizer:
