@@ -82,8 +82,8 @@ def _describe_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_header(spark: SparkSession, file: str, line_end: str | None) -> Layout:
+def _read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
     """Only a file with a line break inside a column name has to be opened here."""
     with files.open_lines(spark, file) as lines:
         records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
-        return Layout(tuple(next(filter(None, records))), line_end)
+        return tuple(next(filter(None, records)))
