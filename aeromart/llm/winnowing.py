@@ -7,6 +7,7 @@ window alone, so two texts that share a whole window of k-grams share a selected
 Everything is a column expression: fingerprinting needs no shuffle and no Python.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,10 @@ _UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]{{1,32}}+|\S"
 
 _ROLL_LENGTH = 16
-"""The hash is rolled this far and then started afresh, because appending to an array copies it."""
+"""The hash is rolled this far and then started afresh, because adding to an array copies it."""
+
+_MAX_GRAM = 8
+"""In a longer k-gram, too few bits of the hash would depend on the first word."""
 
 _POSITION_BITS = 2**31 - 1
 
@@ -38,7 +42,7 @@ class Winnowing:
     window: int = 6
 
     def __post_init__(self):
-        if not (0 < self.gram < 64 and self.window > 0):
+        if not (0 < self.gram <= _MAX_GRAM and self.window > 0):
             raise ValueError(f"Not a usable winnowing: {self}")
 
     @property
@@ -60,34 +64,32 @@ class Winnowing:
         return let(F.transform(words, lambda word: F.xxhash64(word)), of_words)
 
     def _gram_hashes(self, words: Column) -> Column:
-        """Cyclic polynomial hashes: rotate by a bit, cancel the word that leaves, add the next."""
+        """Gear hashes (Xia et al., 2014): shift the hash left, and mix in the next word's.
 
-        def fresh(position: Column) -> Column:
-            inside = [F.coalesce(F.get(words, position + i), F.lit(0)) for i in range(self.gram)]
-            terms = [_rotated(word, self.gram - 1 - i) for i, word in enumerate(inside)]
-            return reduce(Column.bitwiseXOR, terms)
+        The shift is so wide that a word has dropped out just when it leaves the k-gram.
+        """
+        shift = math.ceil(64 / self.gram)
+        last = F.greatest(F.size(words) - self.gram, F.lit(0))
 
-        def roll(hashes: Column, position: Column) -> Column:
-            rolled = (
-                _rotated(F.element_at(hashes, -1), 1)
-                .bitwiseXOR(_rotated(words[position - 1], self.gram))
-                .bitwiseXOR(words[position + (self.gram - 1)])
-            )
-            return F.concat(hashes, F.array(rolled))
+        def rolled(value: Column, word: Column) -> Column:
+            return F.shiftleft(value, shift).bitwiseXOR(word) if self.gram > 1 else word
 
-        last = F.greatest(F.size(words) - self.gram, F.lit(0))
+        def roll_on(latest_first: Column, entering: Column) -> Column:
+            return F.array_prepend(latest_first, rolled(latest_first[0], words[entering]))
 
         def run_from(start: Column) -> Column:
+            opening = [F.coalesce(F.get(words, start + i), F.lit(0)) for i in range(self.gram)]
             end = F.least(start + (_ROLL_LENGTH - 1), last)
-            further = F.when(end > start, F.sequence(start + 1, end)).otherwise(F.array())
-            return F.aggregate(further, F.array(fresh(start)), roll)
+            entering = F.when(end > start, F.sequence(start + self.gram, end + (self.gram - 1)))
+            first = F.array(reduce(rolled, opening))
+            return F.reverse(F.aggregate(entering.otherwise(F.array()), first, roll_on))
 
         starts = F.sequence(F.lit(0), last, F.lit(_ROLL_LENGTH))
         return F.flatten(F.transform(starts, run_from))
 
     def _select(self, hashes: Column) -> Column:
         """Hashes compete by their upper 33 bits. Below those, a later position is made smaller."""
-        minima = F.transform(hashes, lambda value, i: value.bitwiseOR(_POSITION_BITS) - i)
+        minima = F.transform(hashes, lambda value, i: value.bitwiseOR(_POSITION_BITS).bitwiseXOR(i))
         covered = 1
         while covered < self.window:
             step = min(covered, self.window - covered)
@@ -123,12 +125,6 @@ def _widened(minima: Column, step: int) -> Column:
         shift = F.least(F.lit(step), F.size(values) - 1)
         count = F.size(values) - shift
         first, second = F.slice(values, 1, count), F.slice(values, shift + 1, count)
-        return F.zip_with(first, second, lambda left, right: F.least(left, right))
+        return F.zip_with(first, second, lambda a, b: F.call_function("if", a < b, a, b))
 
     return let(minima, combine)
-
-
-def _rotated(value: Column, bits: int) -> Column:
-    if bits == 0:
-        return value
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))

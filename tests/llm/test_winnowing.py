@@ -1,5 +1,6 @@
 """Fingerprints equal those of textbook winnowing, and keep its guarantee."""
 
+import math
 from functools import reduce
 
 import pytest
@@ -18,7 +19,7 @@ def winnow(text, gram, window):
     """Every hash is computed afresh, and every window is searched in full."""
 
     def add_word(value, word):
-        return (value << 1 | value >> 63) % 2**64 ^ word
+        return (value << math.ceil(64 / gram)) % 2**64 ^ word
 
     words = [xxh64_intdigest(word.encode(), SPARK_SEED) for word in text.lower().split()]
     words += [0] * (gram - len(words)) if words else []
