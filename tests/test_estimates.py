@@ -129,6 +129,6 @@ def test_clusters_are_stable_and_beat_a_split_by_punctuality(spark, data_dir):
     assert sum(own**2) <= sum(((run - run.mean(0)) ** 2).sum() for run in np.array_split(points, 4))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("name", [n for n in QUERIES if QUERIES[n].__module__ == queries.__name__])
 def test_empty_tables_give_no_estimates(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
