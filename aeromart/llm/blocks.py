@@ -2,19 +2,29 @@
 
 import os
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromart.errors import ConfigurationError
+from aeromart.llm.corpus import document_id, document_text
 
 BLOCK_BYTES = 2**23
 """The text that a task works on at once. Tokenizing takes about twenty times as much memory."""
 
+REMEMBERED_BYTES = 2**25
+"""How much a worker keeps of the words that it has encoded, and of their ids."""
+
+
+def texts_to_tokenize(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, in which bytes that are not UTF-8 have become U+FFFD."""
+    return docs.select(document_id(), F.make_valid_utf8(document_text()).alias("text"))
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even blocks of at most ``block_bytes`` plus one ``text``."""
@@ -27,6 +37,42 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
                 yield batch.slice(start, end - start)
 
 
+class WordMemory:
+    """Assembles texts from the ids of their words, of which only the unseen ones are encoded.
+
+    It keeps the words that it meets first, and the frequent ones are among those.
+    """
+
+    def __init__(self):
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(
+        self, texts: pa.ListArray, encode_unseen: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
+        """The ids of each text, given as a list of words."""
+        words = texts.values.dictionary_encode()
+        in_text_order = self._look_up(words.dictionary, encode_unseen).take(words.indices)
+        offsets = in_text_order.offsets.take(texts.offsets)
+        return pa.ListArray.from_arrays(offsets, in_text_order.values)
+
+    def _look_up(
+        self, distinct: pa.Array, encode_unseen: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
+        # Searching this way round builds the hash table from the smaller side.
+        hits = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+
+        words = pa.concat_arrays([self._words, unseen])
+        ids = pa.concat_arrays([self._ids, encode_unseen(unseen)])
+        if words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids.take(places)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -1,24 +1,27 @@
 """Byte-level BPE encoding and decoding of a corpus, with the same ids as ``tiktoken``.
 
-Each task takes its part of the corpus in blocks of thousands of documents, reduces a block to its
-distinct words, and replays the merges on all of them together (``merge_replay``). Documents are
-then assembled from their words' ids. Nothing is shuffled: exchanging words between tasks would
-move about as many bytes as the corpus has, to save only a part of the replay.
+Each task takes its part of the corpus in blocks of thousands of documents. It reduces a block to
+the distinct words that its worker has not met yet, and replays the merges on all of them together
+(``merge_replay``). Documents are then assembled from their words' ids. Nothing is shuffled:
+exchanging the rare words between workers would move about as many bytes as the corpus has.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.llm.blocks import BLOCK_BYTES, broadcast_tokenizer, text_blocks
-from aeromart.llm.corpus import document_id, document_text
+from aeromart.llm.blocks import (
+    BLOCK_BYTES,
+    WordMemory,
+    broadcast_tokenizer,
+    text_blocks,
+    texts_to_tokenize,
+)
+from aeromart.llm.corpus import document_id
 from aeromart.llm.merge_replay import Vocabulary, encode_words
 
 # How GPT-2 and its descendants split a text into the words that are encoded separately.
@@ -38,21 +41,18 @@ def encode_texts(
     passing the ids to Python a second time. A null or empty text has no ids. Null ids and repeated
     rows pass through, other columns are ignored, and no rows give no rows.
     """
-    shared = broadcast_tokenizer(docs.sparkSession, vocabulary)
-    splitter = regex.compile(split_pattern)
-    if splitter.groups:
-        raise ValueError("The split pattern must not have capturing groups.")
+    shared = broadcast_tokenizer(docs.sparkSession, _Encoder(vocabulary, split_pattern))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
-            token_ids = _encode_block(block["text"], splitter.findall, shared.value)
+            token_ids = shared.value.encode(block["text"])
             columns = {"doc_id": block["doc_id"], "token_ids": token_ids}
             if decode_again:
-                columns["decoded"] = _decode_block(token_ids, shared.value)
+                columns["decoded"] = _decode_block(token_ids, shared.value.vocabulary)
             yield pa.record_batch(columns)
 
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if decode_again else "")
-    return docs.select(document_id(), document_text().alias("text")).mapInArrow(encode, schema)
+    return texts_to_tokenize(docs).mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -72,16 +72,21 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return lists.mapInArrow(decode, "doc_id long, decoded binary")
 
 
-def _encode_block(
-    texts: pa.Array, split: Callable[[str], list[str]], vocabulary: Vocabulary
-) -> pa.ListArray:
-    numbers = defaultdict(count().__next__)
-    per_text = [np.fromiter(map(numbers.__getitem__, split(t.as_py())), np.int32) for t in texts]
-    words = [word.encode() for word in numbers]
-    numbers.clear()
-    in_text_order = encode_words(words, vocabulary).take(np.concatenate(per_text))
-    first_words = np.cumsum([0, *map(len, per_text)])
-    return pa.ListArray.from_arrays(in_text_order.offsets.take(first_words), in_text_order.values)
+class _Encoder:
+    def __init__(self, vocabulary: Vocabulary, split_pattern: str):
+        self.vocabulary = vocabulary
+        self._splitter = regex.compile(split_pattern)
+        self._memory = WordMemory()
+        if self._splitter.groups:
+            raise ValueError("The split pattern must not have capturing groups.")
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        split, word_list = self._splitter.findall, pa.list_(pa.string())
+        words = pa.concat_arrays([pa.array([split(text.as_py())], word_list) for text in texts])
+        return self._memory.encode(words, self._replay)
+
+    def _replay(self, words: pa.Array) -> pa.ListArray:
+        return encode_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False), self.vocabulary)
 
 
 def _decode_block(token_ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:

@@ -10,15 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from aeromart.llm.blocks import BLOCK_BYTES, broadcast_tokenizer, text_blocks
-from aeromart.llm.corpus import document_id, document_text
-
-REMEMBERED_BYTES = 2**25
-"""How much a worker keeps of the words that it has encoded, and of their ids."""
+from aeromart.llm.blocks import (
+    BLOCK_BYTES,
+    WordMemory,
+    broadcast_tokenizer,
+    text_blocks,
+    texts_to_tokenize,
+)
 
 _PIECES = "doc_id long, piece int, start long, length long, token_bytes binary"
 _ID_TYPE = np.dtype("<u4")
-_ID_LISTS = pa.list_(pa.uint32())
+_ID_LISTS = pa.list_(pa.int32())
 
 # Latin letters, which no Unicode normal form combines with each other.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -46,7 +48,7 @@ def cut_into_pieces(
         for block in text_blocks(batches, block_bytes):
             yield _pieces(block["doc_id"], shared.value.encode(block["text"]), capacity, end_id)
 
-    return docs.select(document_id(), document_text().alias("text")).mapInArrow(cut, _PIECES)
+    return texts_to_tokenize(docs).mapInArrow(cut, _PIECES)
 
 
 def _pieces(doc_ids: pa.Array, texts: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -90,29 +92,11 @@ class _WordEncoder:
         self._tokenizer = tokenizer = _load(path)
         self._spelling = {ord(letter): _prepared(tokenizer, letter) for letter in _LETTERS}
         self._stops = {stop: _ids(tokenizer, stop) for stop in ("", ".", ",")}
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _ID_LISTS)
+        self._memory = WordMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.values.dictionary_encode()
-        in_text_order = self._look_up(words.dictionary).take(words.indices)
-        offsets = in_text_order.offsets.take(split.offsets)
-        return pa.ListArray.from_arrays(offsets, in_text_order.values)
-
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        # Searching this way round builds the hash table from the smaller side.
-        hits = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        unseen = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-
-        words = pa.concat_arrays([self._words, unseen])
-        ids = pa.concat_arrays([self._ids, self._tokenize(unseen)])
-        if words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = words, ids
-        return ids.take(places)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        return self._memory.encode(words, self._tokenize)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         tokenize = self._tokenizer.model.tokenize

@@ -7,11 +7,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aeromart.llm import blocks
 from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.byte_bpe import decode_tokens, encode_texts
 from aeromart.llm.merge_replay import Vocabulary, encode_words
 from tests.llm.brute_force import tiktoken_encoding
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.comparison import in_order, rows
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -43,6 +44,19 @@ def test_awkward_characters_in_small_blocks(spark, vocabulary):
     assert_as_tiktoken(spark, vocabulary, list(enumerate(texts + runs)), block_bytes=2000)
 
 
+def test_a_full_memory_changes_nothing(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(blocks, "REMEMBERED_BYTES", 20_000)
+    corpus = [(n, prose(n, 100, vocabulary=3000)) for n in range(200)]
+    assert_as_tiktoken(spark, vocabulary, corpus, block_bytes=2000)
+
+
+def test_bytes_that_are_not_utf_8_are_replaced(spark, vocabulary):
+    # This text is damaged on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    encoded = encode_texts(docs, vocabulary, decode_again=True)
+    assert encoded.first().decoded.decode() == "a\N{REPLACEMENT CHARACTER}b"
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
