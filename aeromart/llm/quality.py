@@ -4,6 +4,8 @@ The statistics and the fitted rules are column expressions, so scoring is one pa
 with no shuffle and no Python. ``print(model)`` shows why documents are rejected.
 """
 
+from collections.abc import Collection
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +87,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     A null text scores like an empty one. Null ids and repeated rows pass through, other columns are
     ignored, and no rows give no rows.
     """
-    measured = _with_statistics(docs.select(document_id(), document_text().alias("text")))
+    texts = docs.select(document_id(), document_text().alias("text"))
+    measured = _with_statistics(texts, model.statistics)
     return measured.select("doc_id", model.probability(F.col("statistics")).alias("score"))
 
 
@@ -93,11 +96,11 @@ def drop_low_quality(
     docs: DataFrame, model: RuleEnsemble, accept_score: float = ACCEPT_SCORE
 ) -> DataFrame:
     """The rows that score ``accept_score`` or more, unchanged and with all their columns."""
-    measured = _with_statistics(boxed(docs, document_text().alias("text")))
+    measured = _with_statistics(boxed(docs, document_text().alias("text")), model.statistics)
     return measured.where(model.probability(F.col("statistics")) >= accept_score).select("row.*")
 
 
-def _with_statistics(rows: DataFrame) -> DataFrame:
+def _with_statistics(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
     """Add the struct ``statistics``, computed once however many rules read it."""
     split = rows.withColumns(
         {
@@ -106,5 +109,5 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         }
     )
     statistics = text_statistics(F.col("text"), F.col("words"), F.col("lines"))
-    fields = [value.alias(name) for name, value in statistics.items()]
+    fields = [statistics[name].alias(name) for name in (statistics if names is None else names)]
     return settled(split.select(*rows.columns, F.struct(*fields).alias("statistics")), "statistics")

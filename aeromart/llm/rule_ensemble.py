@@ -45,6 +45,11 @@ class RuleEnsemble:
     intercept: float
     rules: tuple[tuple[Rule, float], ...] = ()
 
+    @property
+    def statistics(self) -> list[str]:
+        """The statistics that some rule reads. No others need to be computed."""
+        return sorted({condition.statistic for rule, _ in self.rules for condition in rule})
+
     def probability(self, statistics: Column) -> Column:
         """The model as an expression over a struct of statistics."""
         log_odds = F.lit(self.intercept)
