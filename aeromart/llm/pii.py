@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.corpus import boxed, document_id, document_key, document_text
 from aeromart.llm.expressions import let
-from aeromart.llm.pii_formats import EMAIL, formatted_spans
+from aeromart.llm.pii_formats import EMAIL, formatted_spans, may_hold_identifier
 from aeromart.llm.spans import SPAN_LIST, apart_from, mask, matches, span
 from aeromart.llm.workspace import workspace
 from aeromart.operators.barrier import settled
@@ -126,7 +126,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
         last, before = F.try_element_at(words, F.lit(-1)), F.try_element_at(words, F.lit(-2))
         return F.array_compact(F.array(last, F.concat(before, F.lit(" "), last)))
 
-    found = docs.select(document_key(), F.inline(matches(document_text(), _INSTANCE)))
+    keyed = docs.select(document_key(), document_text().alias("text"))
+    found = keyed.where(may_hold_identifier(F.col("text"))).select(
+        "key", F.inline(matches(F.col("text"), _INSTANCE))
+    )
     patterns = let(_words(F.right("gap", F.lit(_CONTEXT_CHARACTERS))), last_one_and_two)
     return found.where(F.length("value") >= _MIN_INSTANCE_CHARACTERS).select(
         "key", "start", "end", "value", F.explode(patterns).alias("pattern")

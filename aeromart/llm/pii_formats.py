@@ -51,7 +51,12 @@ FORMATS = (
 )
 
 
+def may_hold_identifier(text: Column) -> Column:
+    """A quick test that spares most texts the patterns."""
+    return text.rlike("[0-9@]")
+
+
 def formatted_spans(text: Column) -> Column:
     """The spans of all formats, by kind and then by start. Different kinds may overlap."""
     spans = F.concat(*[detector.spans(text) for detector in FORMATS])
-    return F.when(text.rlike("[0-9@]"), spans).otherwise(F.array())
+    return F.when(may_hold_identifier(text), spans).otherwise(F.array())
