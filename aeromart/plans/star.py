@@ -37,6 +37,10 @@ MEASURES = {
 # are still narrow then.
 _JOIN_ORDER = (PASSENGER, AIRPORT, DATE, COUNTRY, REGION, STATUS)
 
+# What takes only a few values among the facts of one airport.
+_FEW_PER_AIRPORT = (AIRPORT, COUNTRY, REGION, STATUS)
+_NARROW_COLUMNS = {"year", "quarter", *(name for t in _FEW_PER_AIRPORT for name in t.columns)}
+
 
 def fact_measures() -> list[Column]:
     """Aggregates that sum fact rows into the measures."""
@@ -101,11 +105,10 @@ class Star:
         """
         facts = self.fact
         for dimension in _JOIN_ORDER:
-            attributes = [column for column in columns if owner(column) is dimension]
-            if attributes or dimension in require:
-                members = self.table(dimension).selectExpr(dimension.key, *attributes)
-                how = "inner" if attributes else "left_semi"
-                facts = self._join(facts, members, dimension, how)
+            supplies = dimension in map(owner, columns)
+            if supplies or dimension in require:
+                members = self._members(dimension, columns)
+                facts = self._join(facts, members, dimension, "inner" if supplies else "left_semi")
         return facts.selectExpr(*columns)
 
     def for_reuse(self, flattened: DataFrame) -> DataFrame:
@@ -177,23 +180,31 @@ class Star:
         """The dimensions to sum by key.
 
         Those are all places if the grain reaches down to airports anyway. Otherwise it is the
-        airports alone, and only if joining them first would shuffle the facts.
+        airports alone, if joining them first would shuffle the facts and the grain is narrow. By
+        month or by passenger segment, an airport has nearly as many sums as facts, and taking
+        them costs more than it saves.
         """
         owners = set(map(owner, grain))
         if "airport_name" in grain:
             return [place for place in (AIRPORT, COUNTRY, REGION) if place in owners]
-        needs_airports = AIRPORT in require or AIRPORT in owners
-        return [AIRPORT] if needs_airports and not fits_broadcast(self.table(AIRPORT)) else []
+        if AIRPORT not in {*require, *owners} or not _NARROW_COLUMNS.issuperset(grain):
+            return []
+        return [] if fits_broadcast(self._members(AIRPORT, grain)) else [AIRPORT]
+
+    def _members(self, dimension: Table, columns: Sequence[str]) -> DataFrame:
+        """A dimension's key, and those of the columns that it supplies."""
+        attributes = [column for column in columns if owner(column) is dimension]
+        return self.table(dimension).selectExpr(dimension.key, *attributes)
 
     def _named(self, sums: DataFrame, grain: Sequence[str], tables: Sequence[Table]) -> DataFrame:
         """Swap the keys that the sums were taken by for the labels of ``grain``."""
         figures = sums.columns[len(_grouping_columns(grain, tables)) :]
         for dimension in tables:
-            labels = [column for column in grain if owner(column) is dimension]
-            members = self.table(dimension).selectExpr(dimension.key, *labels)
+            members = self._members(dimension, grain)
             if dimension is AIRPORT:
                 # Summing has left even the busiest airport with only one row for each label.
-                sums = sums.join(members, AIRPORT.key, "inner" if labels else "left_semi")
+                how = "inner" if AIRPORT in map(owner, grain) else "left_semi"
+                sums = sums.join(members, AIRPORT.key, how)
             else:
                 sums = self._join(sums, members, dimension, "inner", spread_by=AIRPORT.key)
         return sums.selectExpr(*grain, *figures)

@@ -7,7 +7,6 @@ import pytest
 from aeromart.operators import numbering
 from aeromart.plans import star
 from aeromart.plans.etl import facts
-from aeromart.plans.mining import baskets
 from aeromart.queries import QUERIES
 
 
@@ -86,47 +85,29 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def recording_plans(monkeypatch, module, step):
-    """The plans of what a module passes to ``materialize`` or ``checkpoint``."""
-    plans, original = [], getattr(module, step)
-    monkeypatch.setattr(module, step, lambda df: plans.append(plan_text(df)) or original(df))
+def stored_plans(monkeypatch, module):
+    """Collects the plans that a module materializes."""
+    plans, store = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df: plans.append(plan_text(df)) or store(df))
     return plans
 
 
-def assert_airports_meet_only_sums(plan):
-    """The facts are the left side of every join, so all that precedes their scan lies above it."""
-    above_scan = plan[: plan.index("FileScan")]
-    below_sum = above_scan[above_scan.rfind("HashAggregate") :]
-    assert re.search(r"Join \[passenger_key", below_sum)
-    assert not re.search(r"Join \[airport_key|hashpartitioning\(airport_key", below_sum)
-
-
 @pytest.mark.parametrize(
     "name",
     [
-        "cube_time_status",
-        "cube_passenger_status",
         "disruption_rate_leaders",
-        "status_mix_by_period",
-        "segment_status_mix",
+        "disruption_volume_leaders",
+        "disruption_rate_intervals",
+        "navaid_adjusted_risk",
+        "cube_geo_status",
     ],
 )
 def test_facts_are_summed_before_they_meet_many_airports(shuffling_spark, small_dir, name):
+    """The facts are the left side of every join, so all that precedes their scan lies above it."""
     plan = plan_text(QUERIES[name](shuffling_spark, small_dir))
-    assert "Join [airport_key" in plan
-    assert_airports_meet_only_sums(plan)
-
-
-@pytest.mark.parametrize(
-    ("name", "module", "step"),
-    [("status_rules", baskets, "checkpoint"), ("cube_refresh_job", star, "materialize")],
-)
-def test_stored_sums_come_before_many_airports_too(
-    shuffling_spark, small_dir, monkeypatch, name, module, step
-):
-    plans = recording_plans(monkeypatch, module, step)
-    QUERIES[name](shuffling_spark, small_dir)
-    assert_airports_meet_only_sums(plans[0])
+    above_sum, _, below_sum = plan[: plan.index("FileScan")].rpartition("HashAggregate")
+    assert "Join [airport_key" in above_sum
+    assert not re.search(r"Join \[airport_key|hashpartitioning\(airport_key", below_sum)
 
 
 def test_a_star_is_probed_for_hot_keys_once(shuffling_spark, small_dir, monkeypatch):
@@ -137,8 +118,7 @@ def test_a_star_is_probed_for_hot_keys_once(shuffling_spark, small_dir, monkeypa
 
 
 def test_flights_are_shuffled_by_their_airport_only_once(shuffling_spark, small_dir, monkeypatch):
-    stored = recording_plans(monkeypatch, facts, "materialize")
-    numbered = recording_plans(monkeypatch, numbering, "materialize")
+    stored, numbered = stored_plans(monkeypatch, facts), stored_plans(monkeypatch, numbering)
     result = QUERIES["build_fact_flights"](shuffling_spark, small_dir)
     at_flight_grain = [
         plan for plan in (*stored, *numbered, plan_text(result)) if "passenger_lookup_key" in plan
