@@ -50,11 +50,11 @@ def group_similar_texts(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``text_id`` and its ``key``.
 
-    ``text_id`` is the smallest id that has the very same text.
-    ``component_id`` is the smallest id that links lead to, the row's own included; null ids take
-    part, but name a component only if it has no others. A null, empty or blank text links with
-    nothing. Rows that share an id are judged each by its own text, and repeated rows get the same
-    answer. Other columns are ignored, and no rows give no rows.
+    ``component_id`` is the smallest id that links lead to, the row's own included, and ``text_id``
+    the smallest with the very same text. Null ids take part, but name a group only if it has no
+    others. A null, empty or blank text links with nothing. Rows that share an id are judged each by
+    its own text, and repeated rows get the same answer. Other columns are ignored, and no rows give
+    no rows.
     """
     with workspace(docs.sparkSession) as keep:
         members, profiles = _profile_texts(docs, similarity, shard_bytes)

@@ -73,6 +73,11 @@ def test_each_host_gets_its_own_template(request, session):
     assert rows(found) == in_order((n, url, "\n".join(article(n))) for n, url, _ in records)
 
 
+@pytest.mark.parametrize("page", [nameless_page, table_page, bare_page, grid_page])
+def test_these_sites_cannot_be_read_without_their_template(page):
+    assert any(alone(page(n)) != "\n".join(article(n)) for n in range(40))
+
+
 def test_popular_passages_and_copied_articles_are_no_template(spark):
     def page(*blocks):
         return f"<div id=page><article><p>{'<p>'.join(blocks)}</article></div>"
