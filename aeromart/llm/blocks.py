@@ -35,6 +35,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             starts = np.unique(np.searchsorted(ends, np.arange(blocks) * ends[-1] // blocks))
             for start, end in zip(starts, [*starts[1:], len(ends)]):
                 yield batch.slice(start, end - start)
+                # Otherwise a worker keeps a block's memory while it idles through later stages.
+                pa.default_memory_pool().release_unused()
 
 
 class WordMemory:
