@@ -5,8 +5,11 @@ shuffle them three times. Here the texts are dealt into small *shards*. A shard
 to a ``Tally`` and sends one packed slice of it to each *bucket*, a range of hashes. The bucket
 combines the slices, and replies only where the rest of the corpus changes a shard's own figure.
 
-A bucket gets a hash at most once from each shard, however many texts hold it. The texts are
-shuffled once: all visits to the shards within one plan read the same exchange.
+A bucket gets a hash at most once from each shard, however many texts hold it. So that this stays
+bounded, and slices do not shrink to single hashes, a very large corpus is divided into *districts*
+with their own buckets. These then consult corpus-wide buckets, just as the shards consult them.
+
+The texts are shuffled once: all visits to the shards within one plan read the same exchange.
 """
 
 import math
@@ -15,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,14 @@ SHARD_BYTES = 2**21
 ROW_OVERHEAD_BYTES = 32
 """Added to the size of each text, so that short and empty ones count too."""
 
+DISTRICT_SHARDS = 2**14
+"""The most shards that send to one bucket: 32 GiB of text. 100 TB make about 3,000 districts."""
+
 _SHARDS_PER_BUCKET = 4
 
+# Multiplying by an odd number loses no bit, and makes the upper bits depend on the lower ones.
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
+
 SLICES = "bucket int, shard int, offset long, labels binary, values binary"
 _SLICE_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
 _SLICE_SCHEMA = pa.schema(zip(["bucket", "shard", "offset", "labels", "values"], _SLICE_TYPES))
@@ -84,49 +94,94 @@ class Tally:
 class Census:
     """One aggregate over the tallies of all shards.
 
-    The upper half of a hash picks its bucket, and within the bucket it is known by a *label*. By
-    default that is its lower half, and about one hash in 4,000 is then confused with another. That
-    suits counts which may be too high; an exact census takes a second 64-bit hash as the label.
+    The upper bits of a hash pick its bucket, and from there on it is known by a *label*. That is
+    derived from the hash and kept so short that up to one hash in 4,000 is confused with another,
+    which suits counts that may be too high. An ``exact`` census is given a second 64-bit hash.
     """
 
     shards: int
     combine: np.ufunc
-    label_type: type = np.uint32
+    exact: bool = False
 
     def slices(self, shard: int, tally: Tally, labels: np.ndarray | None = None) -> pa.Table:
         """What a shard sends, as rows of ``SLICES``. ``labels`` has one for each tallied hash."""
-        buckets = np.uint64(math.ceil(self.shards / _SHARDS_PER_BUCKET))
-        half = np.uint64(32)
-        targets, starts = np.unique((tally.hashes >> half) * buckets >> half, return_index=True)
-        labels = (tally.hashes if labels is None else labels).astype(self.label_type)
-        ranges = list(zip(starts, [*starts[1:], len(labels)]))
-        columns = [
-            targets,
-            [shard] * len(ranges),
-            starts,
-            [labels[start:end].tobytes() for start, end in ranges],
-            [tally.values[start:end].tobytes() for start, end in ranges],
-        ]
-        return pa.table(columns, schema=_SLICE_SCHEMA)
+        labels = (tally.hashes * _SCRAMBLER if labels is None else labels).astype(self._label_type)
+        first = shard % self._districts * self._ranges
+        return _sliced(shard, tally, labels, range(first, first + self._ranges))
 
     def replies(self, slices: DataFrame) -> DataFrame:
         """Combine the slices of all shards, for ``Tally.totals``."""
-        return slices.groupBy("bucket").applyInArrow(lambda rows: self._reply(rows), _REPLIES)
 
-    def _reply(self, slices: pa.Table) -> pa.Table:
+        def answered(sent: DataFrame) -> DataFrame:
+            return sent.groupBy("bucket").applyInArrow(lambda rows: self._reply(rows), _REPLIES)
+
+        if self._districts == 1:
+            return answered(slices)
+        buckets = slices.groupBy("bucket")
+        from_above = answered(buckets.applyInArrow(lambda rows: self._pass_up(rows), SLICES))
+        informed = buckets.cogroup(from_above.groupBy("shard"))
+        return informed.applyInArrow(lambda rows, answers: self._reply(rows, answers), _REPLIES)
+
+    @property
+    def _districts(self) -> int:
+        return math.ceil(self.shards / DISTRICT_SHARDS)
+
+    @property
+    def _ranges(self) -> int:
+        """The number of buckets in a district."""
+        return math.ceil(self.shards / self._districts / _SHARDS_PER_BUCKET)
+
+    @property
+    def _label_type(self) -> type:
+        return np.uint64 if self.exact or self._districts > 1 else np.uint32
+
+    def _pass_up(self, slices: pa.Table) -> pa.Table:
+        """A district's bucket acts as a shard. Its range is cut again, now by the labels."""
+        bucket, values = slices["bucket"][0].as_py(), _unpack(slices["values"], np.int64)
+        tally = Tally(_unpack(slices["labels"], self._label_type), values, self.combine)
+        first = bucket % self._ranges * self._districts
+        return _sliced(bucket, tally, tally.hashes, range(first, first + self._districts))
+
+    def _reply(self, slices: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
         values = _unpack(slices["values"], np.int64)
-        totals = Tally(_unpack(slices["labels"], self.label_type), values, self.combine).totals()
-        replies, start = [], 0
-        for row in slices.select(["shard", "offset", "values"]).to_pylist():
-            end = start + len(row["values"]) // values.itemsize
-            changed = np.flatnonzero(totals[start:end] != values[start:end])
-            if len(changed):
-                entries = (changed + row["offset"]).astype(np.uint32).tobytes()
-                news = totals[start + changed].tobytes()
-                replies.append({"shard": row["shard"], "entries": entries, "totals": news})
-            start = end
-        return pa.Table.from_pylist(replies, _REPLY_SCHEMA)
+        tally = Tally(_unpack(slices["labels"], self._label_type), values, self.combine)
+        totals = tally.totals(from_above)
+        changed = np.flatnonzero(totals != values)
+
+        sizes = pc.binary_length(slices["values"]).to_numpy() // values.itemsize
+        slice_starts = np.cumsum(sizes) - sizes
+        origins = slice_starts.searchsorted(changed, "right") - 1
+        entries = changed + (slices["offset"].to_numpy() - slice_starts)[origins]
+        answered, starts = np.unique(origins, return_index=True)
+        columns = [
+            slices["shard"].to_numpy()[answered],
+            _pack(entries.astype(np.uint32), starts),
+            _pack(totals[changed], starts),
+        ]
+        return pa.table(columns, schema=_REPLY_SCHEMA)
+
+
+def _sliced(sender: int, tally: Tally, labels: np.ndarray, buckets: range) -> pa.Table:
+    """Cut a tally into even ranges of its hashes, one for each of the buckets."""
+    half = np.uint64(32)
+    ranges = (tally.hashes >> half) * np.uint64(len(buckets)) >> half
+    targets, starts = np.unique(ranges.astype(np.int64), return_index=True)
+    columns = [
+        buckets.start + targets,
+        np.full(len(starts), sender),
+        starts,
+        _pack(labels, starts),
+        _pack(tally.values, starts),
+    ]
+    return pa.table(columns, schema=_SLICE_SCHEMA)
+
+
+def _pack(items: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the items from each start to the next."""
+    offsets = pa.array(np.append(starts, len(items)) * items.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(items.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _unpack(packed: pa.ChunkedArray, item_type: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), item_type)
+    return np.frombuffer(b"".join(packed.to_numpy()), item_type)

@@ -12,7 +12,8 @@ CPM 2003).
    paired, so a passage costs the same for each of its copies, however many there are.
 4. Each document loses the words under the windows that a smaller id also has.
 
-Windows are told apart by a bucket and 64 further bits of hash, which confuses about one in 10**13.
+Windows are told apart by a bucket and 64 further bits of hash, which confuses about one in 10**13,
+and fewer than one in 10**9 if the corpus has 100 TB.
 """
 
 import re
@@ -83,7 +84,7 @@ def remove_repeated_passages(
     origin = F.xxhash64("doc_id", "text", F.spark_partition_id())
     texts = texts.withColumn("shard", F.pmod(origin, shards).cast("int"))
     anchor_census = Census(shards, np.add)
-    window_census = Census(shards, np.minimum, np.uint64)
+    window_census = Census(shards, np.minimum, exact=True)
 
     def send_anchors(rows: pa.Table) -> pa.Table:
         shard = _Shard(rows, anchoring)
