@@ -35,6 +35,13 @@ def test_odd_rows(spark, vocabulary):
     assert_as_tiktoken(spark, vocabulary, odd_rows())
 
 
+def test_letters_of_every_unicode_version(spark, vocabulary):
+    """A letter or digit ends before the apostrophe. Any other character takes it along."""
+    points = [point for point in range(0, 0x40000, 11) if not 0xD800 <= point < 0xE000]
+    texts = [" ".join(f"{chr(point)}'s" for point in points[start::50]) for start in range(50)]
+    assert_as_tiktoken(spark, vocabulary, list(enumerate(texts)))
+
+
 def test_awkward_characters_in_small_blocks(spark, vocabulary):
     dice = random.Random(1)
     spaces = " \t\n\r\x0b\x1c\x1f\x85\xa0" + "".join(map(chr, (0x2028, 0x200B, 0x3000)))
