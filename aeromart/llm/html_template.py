@@ -3,12 +3,16 @@
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import groupby
 
 from aeromart.llm.html_tokens import CLOSE, OPEN_ARTICLE, OPEN_PARAGRAPH, Page, kind_of
 
 RECORD_WEIGHT = 0.25
 """How much text counts in a repeating class with several fields, such as comments or teasers."""
 
+MENU_LINKS = 3
+"""This many text blocks in a row that are nothing but links make a menu."""
+
 _TOKENS_OF_ONE_ELEMENT = 2
 
 
@@ -83,7 +87,7 @@ def main_text(page: Page, template: Collection[int], article_slots: Iterable[int
     """The text blocks in a page's article slot that are not part of the ``template``.
 
     The slot is the first of ``article_slots`` that the page has once. Failing that, it is the
-    page's own heaviest element. A headline just outside the slot is added.
+    page's own heaviest element. A headline just outside the slot is added, and menus are left out.
     """
     variable = {i for i in page.texts if page.roles[i] not in template} or set(page.texts)
     slot = next((role for role in article_slots if page.roles.count(role) == 1), None)
@@ -95,7 +99,8 @@ def main_text(page: Page, template: Collection[int], article_slots: Iterable[int
     inside = range(start, _end_of(page, start))
     headlines = [i for i in page.headlines if i in inside]
     headlines = headlines or [i for i in page.headlines if i < start and i in variable][-1:]
-    return "\n".join(page.texts[i] for i in sorted({*headlines, *variable.intersection(inside)}))
+    blocks = _without_menus(page, sorted(variable.intersection(inside)))
+    return "\n".join(page.texts[i] for i in sorted({*headlines, *blocks}))
 
 
 def heaviest_element(
@@ -133,6 +138,12 @@ def heaviest_element(
     raise ValueError("The page's tokens are not balanced.")
 
 
+def _without_menus(page: Page, blocks: Sequence[int]) -> list[int]:
+    """A block has no weight if all of its text is linked."""
+    runs = (list(run) for _, run in groupby(blocks, lambda i: page.codes[i] > 0))
+    return [i for run in runs if page.codes[run[0]] or len(run) < MENU_LINKS for i in run]
+
+
 def _end_of(page: Page, start: int) -> int:
     depth, index = 1, start
     while depth:

@@ -34,6 +34,8 @@ _PARAGRAPHS = frozenset(
 )
 _BLOCKS = _CONTAINERS | _PARAGRAPHS
 _LINE_BREAKS = frozenset(["br", "hr"])
+# The other elements that have neither content nor an end tag.
+_VOID = frozenset("area base col embed img input link meta source track wbr".split())
 
 # The open elements that a start tag ends. Every block element also ends an open ``p``.
 _IMPLIED_ENDS = {
@@ -47,10 +49,11 @@ _IMPLIED_ENDS = {
 
 # Elements that are never content, and words in a class, id or role that suggest the same.
 _FURNITURE_TAGS = frozenset(["nav", "aside", "footer", "dialog", "menu"])
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu nav navbar navigation "
-    "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies footer header masthead menu nav navbar navigation newsletter notice popup promo "
+    "related share sidebar social subscribe".split()
 )
 
 _MARKUP = re.compile(
@@ -58,12 +61,14 @@ _MARKUP = re.compile(
         !--.*?(?:-->|\Z)
       | [!?][^>]*>?
       | (script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
-      | (svg|noscript|template|iframe|object|select|button)(?=[\s>])(?:(?!<\2).)*?</\2\s*>
+      | (svg|noscript|template|iframe|object|audio|video|canvas|select|button)
+        (?=[\s>])(?:(?!<\2).)*?</\2\s*>
       | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_WORD_BORDER = re.compile("[^A-Za-z0-9]+|(?<=[A-Za-z][a-z])(?=[A-Z][a-z]{2})")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -122,23 +127,24 @@ class _Doubt:
 
 
 class _Reader:
+    """A link or a muted inline element ends with its text block, since its end tag may be lost."""
+
     def __init__(self):
         self._stack = [_Element("", 0)]
         self._open = Counter()
         self._tokens = [(0, OPEN_CONTAINER, None, None)]
         self._pieces, self._linked, self._in_link = [], 0, False
+        self._muted_tag, self._muted_depth = None, 0
 
     def add_text(self, text: str) -> None:
-        if not self._stack[-1].is_furniture:
+        if not (self._stack[-1].is_furniture or self._muted_depth):
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
             self._pieces.append(text)
             self._linked += len(text) * self._in_link
 
     def add_tag(self, tag: str | None, attributes: str, closing: bool, first_child: str) -> None:
-        if tag == "a":
-            self._in_link = not closing
-        elif tag in _BLOCKS:
+        if tag in _BLOCKS:
             self._end_block()
             if not closing:
                 self._start(tag, attributes, first_child)
@@ -146,7 +152,10 @@ class _Reader:
                 while self._close() != tag:
                     pass
         elif tag in _LINE_BREAKS:
-            self._end_block()
+            if not self._muted_depth:
+                self._end_block()
+        elif tag and tag not in _VOID and not self._stack[-1].is_furniture:
+            self._add_inline_tag(tag, attributes, closing)
 
     def finish(self) -> Page:
         self._end_block()
@@ -164,6 +173,15 @@ class _Reader:
             page.codes.append(code)
         return page
 
+    def _add_inline_tag(self, tag: str, attributes: str, closing: bool) -> None:
+        if self._muted_depth:
+            if tag == self._muted_tag:
+                self._muted_depth += -1 if closing else 1
+        elif attributes and not closing and _mutes_inline_text(attributes):
+            self._muted_tag, self._muted_depth = tag, 1
+        elif tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+
     def _start(self, tag: str, attributes: str, first_child: str) -> None:
         while self._stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._close()
@@ -201,6 +219,7 @@ class _Reader:
         return element.tag
 
     def _end_block(self) -> None:
+        self._muted_depth = 0
         if not self._pieces:
             return
         text, element = " ".join("".join(self._pieces).split()), self._stack[-1]
@@ -208,6 +227,7 @@ class _Reader:
             weight = max(len(text) - self._linked, 0)
             weight *= _ARTICLE_WEIGHT if self._open["article"] else 1
             self._tokens.append((_role(f">{text}", element.role), weight, text, element))
+            self._in_link = False
         self._pieces, self._linked = [], 0
 
 
@@ -215,13 +235,30 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's name without serial numbers, and whether it is hidden, and doubtful."""
     if not attributes or tag in ("html", "body"):
         return "", False, False
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    classes, identifier = values.get("class", ""), values.get("id", "")
-    first_class = re.sub("[0-9]{3,}", "", "".join(classes.split()[:1]))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = re.split("[^a-z0-9]+", f"{classes} {identifier} {values.get('role', '')}")
-    name = first_class + re.sub("[0-9]+", "", identifier)
-    return name, hidden, not _FURNITURE_WORDS.isdisjoint(words)
+    values = _attribute_values(attributes)
+    first_class = re.sub("[0-9]{3,}", "", "".join(values.get("class", "").split()[:1]))
+    name = first_class + re.sub("[0-9]+", "", values.get("id", ""))
+    return name.lower(), _is_hidden(values), _is_named(values, _FURNITURE_WORDS)
+
+
+def _mutes_inline_text(attributes: str) -> bool:
+    """Of the names, only an advert's counts here. A "comment" may be one in highlighted code."""
+    values = _attribute_values(attributes)
+    return _is_hidden(values) or _is_named(values, _ADVERT_WORDS)
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+
+
+def _is_named(values: dict[str, str], words: frozenset[str]) -> bool:
+    """Whether the class, id or role has one of the words, as "top-ad" and "adSlot" have "ad"."""
+    names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+    return not words.isdisjoint(map(str.lower, _WORD_BORDER.split(names)))
 
 
 def _role(label: str, parent: int) -> int:

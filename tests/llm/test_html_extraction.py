@@ -125,6 +125,32 @@ def test_markup(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("opening", ["<div>Hi <a href=/>Home</div>", "<div>Hi</div><a name=top>"])
+def test_a_link_that_is_never_closed_does_not_swallow_the_article(opening):
+    html = f"{opening}<div class=m><p>A long story<p>More<p>And more<p>The end</div>"
+    assert alone(html) == "A long story\nMore\nAnd more\nThe end"
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("One<span hidden>x<span>y</span><br>z</span> two", "One two"),
+        ("One<a class='top-ad' href=/>Buy</a><img class=ad> two", "One two"),
+        ("One<ins class=ad>Buy<p>Two", "One\nTwo"),
+        ("x = 1 <span class=comment># one</span>", "x = 1 # one"),
+        ("One<video src=v>Your browser is too old.</video>", "One"),
+        ("One<div class=adSlot>Buy</div><div ID=commentList>Nice</div>", "One"),
+        ("One<div class=kAdQx>Two</div>", "One\nTwo"),
+        (f"One<ul>{'<li><a href=/>Next</a> ' * 3}</ul>Two", "One\nTwo"),
+        (f"One<ul>{'<li><a href=/>Source</a>' * 2}</ul>", "One\nSource\nSource"),
+        ("<p>See <a href=/>this</a>" * 3, "See this\nSee this\nSee this"),
+    ],
+    ids=range(10),
+)
+def test_furniture_inside_an_article(html, text):
+    assert alone(f"<article><p>{html}</article>") == text
+
+
 def test_declared_furniture_goes_even_without_a_template():
     html = """<header><h1>Site</h1></header><nav>Menu</nav><div id=cookie-bar>Accept</div><main>
         <article><header><h1>Title</h1></header><section>One</section><div class="x ad">Buy</div>
