@@ -46,6 +46,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES
     return stored.join(places, "number").select(placed.alias("row")).select("row.*")
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """A row for each sequence, as a trainer reads it, from packed pieces with ``token_bytes``.
+
+    It has ``sequence_id``, ``length``, the joined ``token_bytes`` and its ``pieces`` in order, each
+    with ``offset``, ``length``, ``doc_id`` and ``piece``. Those tell where attention should stop.
+    Nothing is padded, and no group is larger than a sequence's capacity. Null ids and repeated
+    documents pass through, other columns are ignored, and no rows give no rows.
+    """
+    pieces = F.collect_list(F.struct("offset", "length", "doc_id", "piece"))
+    return packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.expr("listagg(token_bytes) WITHIN GROUP (ORDER BY `offset`)").alias("token_bytes"),
+        F.sort_array(pieces).alias("pieces"),
+    )
+
+
 def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
     """Yield the contents of each sequence, as indexes into ``lengths``."""
     stock = _Stock(lengths, capacity)

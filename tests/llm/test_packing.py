@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aeromart.llm.blocks import tokenizer_file
-from aeromart.llm.packing import best_two_fit, pack_pieces
+from aeromart.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from aeromart.llm.token_pieces import cut_into_pieces
 from tests.llm import brute_force
 from tests.llm.corpora import count_gapless_sequences, documents, odd_rows, with_clashing_columns
@@ -29,6 +30,23 @@ def test_pieces_hold_the_tokenizers_ids(spark, name):
     assert rows(digests) == in_order(brute_force.pieces(corpus, name, 64))
 
 
+def test_every_piece_can_be_cut_out_of_its_assembled_sequence(shuffling_spark):
+    corpus = odd_rows() + [(100 + n, f"text {n} " * (n % 17)) for n in range(200)]
+    docs = documents(shuffling_spark, corpus)
+    packed = pack_pieces(cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json"), 256, 0), 256)
+    found = []
+    for sequence in assemble_sequences(packed).collect():
+        filled = 0
+        for offset, length, doc_id, piece in sequence.pieces:
+            assert offset == filled
+            filled += length
+            digest = zlib.crc32(sequence.token_bytes[4 * offset : 4 * filled])
+            found.append((doc_id, piece, 256 * piece, length, digest))
+        assert len(sequence.token_bytes) == 4 * sequence.length == 4 * filled
+    assert in_order(found) == in_order(brute_force.pieces(corpus, capacity=256))
+    assert assemble_sequences(packed.limit(0)).isEmpty()
+
+
 def test_two_pieces_replace_the_smallest_where_they_fit_more_tightly():
     """Greedy filling gives 5 + 4, 4 + 3 + 2 and 2. Swapping a 4 for 3 + 2 saves a sequence."""
     lengths = [5, 4, 4, 3, 2, 2]
