@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart import schemas
 from aeromart.errors import ConfigurationError
 from aeromart.schemas import POSITION, Table
+from aeromart.sources import files
 from aeromart.sources.csv_files import cast_columns, read_by_header
 from aeromart.sources.tables import table_path
 
@@ -85,11 +86,7 @@ class DeliveryFiles:
 
     def signature(self, spark: SparkSession) -> dict[str, int]:
         """Figures that change with the name, size or time of any source file. None is opened."""
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([self.path(table) for table in schemas.RAW_TABLES])
-        digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
-        figures = listing.selectExpr("count(*) AS files", "sum(length) AS bytes", digest)
-        return figures.first().asDict()
+        return files.signature(spark, [self.path(table) for table in schemas.RAW_TABLES])
 
     def open(self, spark: SparkSession) -> Delivery:
         def load(table: Table) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -43,6 +43,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(listing.split("," + join_path(paths[0].getParent().toString(), ""))[1:])
 
 
+def signature(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """Figures that change with the name, size or time of any file at the paths. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load(list(paths))
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    return listing.selectExpr("count(*) AS files", "sum(length) AS bytes", digest).first().asDict()
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a folder for overwriting unless all that it holds looks like Spark's own output."""
     for name in list_names(spark, folder):
