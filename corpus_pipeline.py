@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work FOLDER] [--sequences]
 
 The data folder holds ``documents.parquet`` and ``labels.parquet``. Every stage takes the session,
 the documents that the stage before it kept, and that folder. Its result is stored as Parquet and
@@ -11,19 +11,25 @@ null texts, repeated rows and empty tables are treated as each stage's operator
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.errors import ConfigurationError
 from aeromart.llm.corpus import read_documents
 from aeromart.llm.exact_dedup import drop_exact_duplicates
 from aeromart.llm.jaccard_join import drop_near_duplicates
-from aeromart.llm.packing import pack_pieces
+from aeromart.llm.packing import assemble_sequences, pack_pieces
 from aeromart.llm.pii import redact_personal_data
 from aeromart.llm.quality import drop_low_quality
 from aeromart.llm.queries import SEQUENCE_TOKENS, standard_pieces, standard_quality_model
 from aeromart.session import build_session
-from aeromart.sources.scratch import materialize
+from aeromart.sources import files
+from aeromart.sources.scratch import materialize, scratch_scope, shared_folder
+from aeromart.sources.store import TableStore
+
+SOURCE_FILES = ("documents.parquet", "labels.parquet")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,19 +73,61 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the packed pieces."""
+    """Apply all stages to the folder's documents, and return the packed pieces.
+
+    A stage's table is freed as soon as the next is written, so no more than two exist at a time.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = files.TemporaryFolder(spark, shared_folder(spark))
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), files.join_path(folder.path, name))
+        if previous:
+            previous.remove()
+        previous = folder
+    return docs
+
+
+def run_resumably(store: TableStore, sf_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's table stays in ``store``, under the stage's name.
+
+    After a stop, the same call goes on at the first stage that has no table.
+
+    Raises:
+        ConfigurationError: If the source files are not those that the store was begun with.
+    """
+    spark = store.spark
+    sources = files.signature(spark, [files.join_path(sf_dir, name) for name in SOURCE_FILES])
+    with store.change() as change:
+        if change.checksum("corpus") not in (None, sources["digest"]):
+            raise ConfigurationError(f"{store.root} belongs to a run with other sources.")
+        change.mark_applied("corpus", sources["bytes"], sources["digest"])
+
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark), store.change() as change:
+            if not change.has_table(name):
+                change.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--work", help="keep every stage's table here, and resume from them")
+    parser.add_argument("--sequences", action="store_true", help="join the pieces of a sequence")
+    arguments = parser.parse_args(argv)
+
+    spark = build_session()
+    if files.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} already exists")
+    if arguments.work:
+        pieces = run_resumably(TableStore(spark, arguments.work), arguments.data)
+    else:
+        pieces = run(spark, arguments.data)
+    (assemble_sequences(pieces) if arguments.sequences else pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
