@@ -1,10 +1,14 @@
 """Every stage's decisions take effect in the next. The planted texts are made up for the test."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from aeromart.errors import ConfigurationError
 from aeromart.sources.scratch import materialize
+from aeromart.sources.store import TableStore
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_other_columns_unchanged,
@@ -83,3 +87,52 @@ def test_an_empty_corpus_gives_no_pieces(spark, small_dir, tmp_path, tables):
         spark.read.parquet(f"{small_dir}/{table}").limit(0).write.parquet(str(tmp_path / table))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.dtypes == tables["best_fit_packing"].dtypes and result.isEmpty()
+
+
+def test_only_the_last_table_outlives_a_run(spark, small_dir, tmp_path, monkeypatch):
+    tables_seen = []
+
+    def copy(spark, docs, folder):
+        tables_seen.append(len(list(tmp_path.rglob("_SUCCESS"))))
+        return materialize(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, copy) for name in "abc"])
+    for module in ("corpus_pipeline", "aeromart.sources.scratch"):
+        monkeypatch.setattr(f"{module}.shared_folder", lambda _: str(tmp_path))
+    result = corpus_pipeline.run(spark, small_dir)
+    assert rows(result) == rows(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    assert tables_seen == [0, 1, 1]
+    assert [marker.parent.name for marker in tmp_path.rglob("_SUCCESS")] == ["c"]
+
+
+def test_a_stopped_run_resumes_unless_its_sources_changed(spark, small_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_all(spark, docs, folder):
+        calls.append("keep")
+        return docs
+
+    def pack_at_the_second_attempt(spark, docs, folder):
+        calls.append("pack")
+        if calls.count("pack") == 1:
+            raise OSError("This failure is made up for the test.")
+        return corpus_pipeline.pack_sequences(spark, docs, folder)
+
+    stages = [("kept", keep_all), ("packed", pack_at_the_second_attempt)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    for name in corpus_pipeline.SOURCE_FILES:
+        shutil.copyfile(f"{small_dir}/{name}", tmp_path / name)
+    store, output = TableStore(spark, tmp_path / "work"), str(tmp_path / "out")
+    command = [str(tmp_path), output, "--work", store.root, "--sequences"]
+
+    with pytest.raises(OSError, match="made up"):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main(command)
+    assert calls == ["keep", "pack", "pack"]
+    assert spark.read.parquet(output).count() == count_gapless_sequences(store.read("packed"), 2048)
+
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(command)
+    (tmp_path / "labels.parquet").touch()
+    with pytest.raises(ConfigurationError, match="other sources"):
+        corpus_pipeline.run_resumably(store, str(tmp_path))
