@@ -1,6 +1,6 @@
 """Hashes of word n-grams, for all texts of a shard at once."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -9,27 +9,67 @@ from xxhash import xxh3_64_intdigest
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
+_SHORT_WORD_BYTES = 15
+"""With its length, such a word fits into two 64-bit numbers."""
+
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+_GRAMS_AT_ONCE = 2**13
+"""So few that the arrays of all steps stay in the processor's cache."""
+
 
 class HashedWords:
-    """The words of several texts laid end to end. A *place* is an index into that sequence."""
+    """The words of several texts laid end to end. A *place* is an index into that sequence.
+
+    Words are separated by ASCII white space. A text that has some, but fewer than ``min_words``,
+    is filled up with empty ones.
+    """
+
+    def __init__(self, texts: Sequence[bytes], min_words: int = 0):
+        joined = b" ".join([b"", *texts, b" " * _SHORT_WORD_BYTES])
+        codes = np.frombuffer(joined, np.uint8)
+        is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+        edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
 
-    def __init__(self, texts: Iterable[list[bytes]]):
-        per_text = [np.fromiter(map(xxh3_64_intdigest, w), np.uint64, len(w)) for w in texts]
-        self.counts = np.array([len(hashes) for hashes in per_text], np.int64)
+        text_ends = starts.searchsorted(np.cumsum([len(text) + 1 for text in texts]))
+        counts = np.diff(text_ends, prepend=0)
+        missing = np.maximum(min_words - counts, 0) * (counts > 0)
+        self.counts = counts + missing
         self.starts = np.cumsum(self.counts) - self.counts
-        self._hashes = np.concatenate(per_text)
+        self._hashes = np.insert(_word_hashes(joined, starts, ends), text_ends.repeat(missing), 0)
 
     def grams(self, width: int, seed: int = 0) -> np.ndarray:
         """The hash of the ``width`` words from each place on. Each seed gives another hash.
 
         Grams that run from one text into the next are the caller's to leave out.
         """
-        hashes, covered = _mixed(self._hashes + np.uint64(seed)), 1
-        while covered < width:
-            step = min(covered, width - covered)
-            hashes = _mixed(hashes[:-step] * _GOLDEN + hashes[step:])
-            covered += step
-        return hashes
+        places = range(0, len(self._hashes) + 1, _GRAMS_AT_ONCE)
+        runs = (self._hashes[place : place + _GRAMS_AT_ONCE + width - 1] for place in places)
+        return np.concatenate([_gram_hashes(run, width, seed) for run in runs])
+
+
+def _word_hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Short words are read as numbers, all at once. Only the long ones are hashed one by one."""
+    from_each_byte = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    lengths = ends - starts
+    heads = from_each_byte[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    tails = from_each_byte[starts + 8] & _FIRST_BYTES[np.clip(lengths - 8, 0, 7)]
+    hashes = _mixed(_mixed(_mixed(heads)) + (tails << np.uint64(8)) + lengths.astype(np.uint64))
+
+    is_long = lengths > _SHORT_WORD_BYTES
+    long_words = map(slice, starts[is_long].tolist(), ends[is_long].tolist())
+    hashes[is_long] = np.fromiter((xxh3_64_intdigest(joined[w]) for w in long_words), np.uint64)
+    return hashes
+
+
+def _gram_hashes(words: np.ndarray, width: int, seed: int) -> np.ndarray:
+    hashes, covered = _mixed(words + np.uint64(seed)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = _mixed(hashes[:-step] * _GOLDEN + hashes[step:])
+        covered += step
+    return hashes
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -94,7 +94,7 @@ class ShingledShard:
         ordered = rows.sort_by([("digest", "ascending"), ("first_id", "descending")])
         self._rows = list({row["digest"]: row for row in ordered.to_pylist()}.values())
 
-        words = HashedWords(similarity.words(row["text"]) for row in self._rows)
+        words = HashedWords([row["text"].lower() for row in self._rows], similarity.shingle_words)
         grams = words.grams(similarity.shingle_words)
         ends = words.starts + np.maximum(words.counts - similarity.shingle_words + 1, 0)
         self._sets = [_distinct(grams[start:end]) for start, end in zip(words.starts, ends)]

@@ -119,7 +119,7 @@ class _Shard:
         self._anchoring = anchoring
         self._texts = rows["text"].to_pylist()
         self.number = rows["shard"][0].as_py()
-        self.words = words = HashedWords(text.split() for text in self._texts)
+        self.words = words = HashedWords(self._texts)
         self.ids = np.repeat(rows["doc_id"].fill_null(LAST_ID).to_numpy(), words.counts)
 
         # For each place, the words of its text before it and from it on.
