@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from aeromart.llm import spans
 from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.byte_bpe import encode_texts
+from aeromart.llm.clustering import cluster_embeddings
+from aeromart.llm.conversation_repair import repair_conversations
 from aeromart.llm.corpus import read_corpus_table, read_documents, read_pages
 from aeromart.llm.exact_dedup import group_equal_texts, normalised_text
 from aeromart.llm.html_extraction import extract_main_text
@@ -22,13 +24,16 @@ from aeromart.llm.quality import ACCEPT_SCORE, fit_quality_model, score_quality
 from aeromart.llm.rule_ensemble import RuleEnsemble
 from aeromart.llm.secret_scan import KNOWN_SHAPES, scan_for_secrets
 from aeromart.llm.substring_dedup import remove_repeated_passages
+from aeromart.llm.token_files import write_token_files
 from aeromart.llm.token_pieces import cut_into_pieces
 from aeromart.llm.winnowing import fingerprint_documents
+from aeromart.sources.scratch import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+END_OF_STORED_DOCUMENT = 1
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +122,29 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among all tokens and their checksum, read back from binary files."""
+    docs, tokenizer = read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER)
+    folder = scratch_folder(spark, "tokens")
+    stored = write_token_files(docs, folder, tokenizer, END_OF_STORED_DOCUMENT)
+    return stored.documents(F.crc32("token_bytes").alias("ids_crc32"))
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among sixteen, after three rounds of k-means."""
+    clustering = cluster_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = clustering.clusters().withColumn("centroid_sha256", digest).drop("centroid")
+    return clustering.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def conversation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make it well formed."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations")).reports()
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -130,6 +158,9 @@ QUERIES = {
         substring_dedup,
         quality_scores,
         secret_scan,
+        token_files,
+        centroid_clustering,
+        conversation_reports,
     )
 }
 

@@ -42,7 +42,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for at least one token.")
-    shared = broadcast_tokenizer(docs.sparkSession, _encoder_for(tokenizer_path))
+    shared = broadcast_tokenizer(docs.sparkSession, load_encoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
@@ -114,7 +114,7 @@ class _WordEncoder:
         return pa.ListArray.from_arrays(offsets, pa.array(ids, _ID_LISTS.value_type))
 
 
-def _encoder_for(path: str) -> _TextEncoder | _WordEncoder:
+def load_encoder(path: str) -> _TextEncoder | _WordEncoder:
     """The faster encoder, if it agrees with the library on a text made to tell them apart."""
     by_texts, by_words, probe = _TextEncoder(path), _WordEncoder(path), pa.array([_PROBE])
     return by_words if by_words.encode(probe).equals(by_texts.encode(probe)) else by_texts

@@ -26,6 +26,10 @@ COLUMNS = {
     "substring_dedup": "doc_id n_words n_removed kept_sha256",
     "quality_scores": "doc_id held_out score predicted",
     "secret_scan": "doc_id n_assign n_access n_hex base_sha256 spans verdicts",
+    "token_files": "doc_id start n_tokens ids_crc32",
+    "centroid_clustering": "vec_id cluster distance cluster_inertia inertia centroid_sha256",
+    "conversation_reports": """conv_id gaps blank duplicate truncated illegal cost audit
+        repaired_sha256""",
 }
 
 
@@ -41,13 +45,16 @@ def corpus(sample_dir):
 
 @pytest.mark.parametrize("name", queries.QUERIES)
 def test_no_rows_give_no_rows(spark, small_dir, tmp_path, name):
-    for table in ("documents.parquet", "labels.parquet", "pages.parquet"):
-        pq.write_table(pq.read_table(f"{small_dir}/{table}").slice(0, 0), tmp_path / table)
+    for table in ("documents", "labels", "pages", "embeddings", "conversations"):
+        no_rows = pq.read_table(f"{small_dir}/{table}.parquet").slice(0, 0)
+        pq.write_table(no_rows, tmp_path / f"{table}.parquet")
     result = getattr(queries, name)(spark, str(tmp_path))
     assert result.columns == COLUMNS[name].split() and not result.collect()
 
 
-@pytest.mark.parametrize("name", ["exact_dedup", "jaccard_join", "substring_dedup"])
+@pytest.mark.parametrize(
+    "name", ["exact_dedup", "jaccard_join", "substring_dedup", "centroid_clustering"]
+)
 def test_query_matches_its_statement(spark, sample_dir, name):
     result = getattr(queries, name)(spark, sample_dir)
     assert_matches_sql(result, load_statements()[name], sample_dir)
