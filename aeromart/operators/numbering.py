@@ -39,21 +39,26 @@ def number_rows(
 
 
 def with_file_offsets(scan: DataFrame) -> DataFrame:
-    """Note where each row of a file scan came from, for ``number_in_file_order``."""
+    """Store the rows of a file scan with where they came from, for ``number_in_file_order``."""
     origin = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
-    return scan.withColumns(
-        {**dict(zip(_FILE_SPLIT, origin)), _LOCAL_ID: F.monotonically_increasing_id()}
-    )
+    offsets = {**dict(zip(_FILE_SPLIT, origin)), _LOCAL_ID: F.monotonically_increasing_id()}
+    return materialize(scan.withColumns(offsets))
+
+
+def known_file_offsets(file: str, number: str) -> list[Column]:
+    """The columns of ``with_file_offsets``, for rows that have gap-free numbers in their file."""
+    origin = (F.col(file), F.lit(0).cast("long"), F.col(number))
+    return [column.alias(name) for column, name in zip(origin, [*_FILE_SPLIT, _LOCAL_ID])]
 
 
-def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
+def number_in_file_order(stored: DataFrame, name: str) -> DataFrame:
     """Number rows from 1 by file path and then by place in the file, without sorting them."""
-    stored = materialize(df)
     splits = stored.groupBy(*_FILE_SPLIT).agg(
         F.min(_LOCAL_ID).alias("first_id"), F.count("*").alias("size")
     )
+    path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
     # This window sees one row for each file split, not the records.
-    earlier_rows = F.sum("size").over(Window.orderBy(*_FILE_SPLIT)) - F.col("size")
+    earlier_rows = F.sum("size").over(Window.orderBy(path, "_split_start")) - F.col("size")
     shifts = splits.select(*_FILE_SPLIT, (earlier_rows + 1 - F.col("first_id")).alias("_shift"))
     return (
         stored.join(materialize(shifts), _FILE_SPLIT)

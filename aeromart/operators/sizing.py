@@ -27,9 +27,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     it also suffices that the sources are small, which bounds any plan that only cleans, reduces
     and looks up its inputs.
     """
-    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(amount) * 1024 ** _BYTE_UNITS.index(unit)
+    threshold = bytes_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return threshold >= 0 and (
         source_bytes(df) <= threshold
         or _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= threshold
@@ -45,6 +43,13 @@ def is_one_small_file(scan: DataFrame) -> bool:
     return source_bytes(scan) <= _UNSPLIT_FILE_BYTES and len(scan.inputFiles()) == 1
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``128m``, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** _BYTE_UNITS.index(unit)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

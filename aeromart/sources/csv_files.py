@@ -2,17 +2,23 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromart.errors import DataQualityError
-from aeromart.operators.numbering import number_in_file_order, with_file_offsets
+from aeromart.operators.barrier import settled
+from aeromart.operators.numbering import known_file_offsets, number_in_file_order, with_file_offsets
 from aeromart.schemas import to_ddl
-from aeromart.sources import files
-from aeromart.sources.csv_layouts import BYTE_ORDER_MARK, Layout, find_layouts
+from aeromart.sources import csv_syntax, files
+from aeromart.sources.csv_framing import frame_records
+from aeromart.sources.csv_layouts import Header, files_by_header, find_layouts
 from aeromart.sources.literals import literal_rows
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,8 +29,6 @@ _DIALECT = {
 }
 _STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
-Header = tuple[str, ...]
-
 
 def write_csv(df: DataFrame, folder: str, *, byte_order_mark: bool = False) -> None:
     """Write one file per partition, replacing earlier output.
@@ -70,30 +74,25 @@ def read_by_header(
     fills ``passenger_id``. A column that a file lacks is null, and other columns are ignored.
     Undecodable bytes become U+FFFD. Nothing else changes, not even a line break within a value.
 
-    ``position`` names the column that gives the records their order. If the files lack it,
-    records are numbered by file name and then by place in the file.
+    Any unquoted CR, LF or CRLF ends a record, and a file may mix them. Empty lines are no records.
+    Every large file is split, also if its values hold line breaks. ``multiline=False`` declares
+    that there are none, so that a stray quote spoils only its line. With ``strict``, a stray quote
+    or a record with too few or too many fields is an error.
 
-    A file with quoted line breaks has to be read by one task; all other large files are split.
-    ``multiline=False`` declares that there are none, so that a stray quote spoils only its line.
-    With ``strict``, a stray quote or a record with too few or too many fields is an error.
+    ``position`` names the column that gives the records their order. If the files lack it,
+    records are numbered as by ``read_numbered``.
     """
-    layouts = find_layouts(spark, path, strict=strict)
-    if not layouts:
-        return literal_rows(spark, [], to_ddl(dict.fromkeys(columns, "string")))
-    needs_numbers = position is not None and not _all_or_none_have(layouts, position)
+    groups = _file_groups(spark, path, multiline, strict)
+    needs_numbers = position is not None and not _all_or_none_have(groups, position)
+    return _read_groups(spark, groups, columns, position if needs_numbers else None)
 
-    parts = []
-    for layout, paths in layouts.items():
-        reader = spark.read.options(**_DIALECT, **(_STRICT if strict else {}))
-        if multiline and layout.line_end:
-            # Given the line end, the parser no longer rewrites the ones inside values.
-            reader = reader.options(multiLine=True, lineSep=layout.line_end)
-        reader = reader.schema(to_ddl({f"_c{n}": "string" for n in range(len(layout.header))}))
-        records = reader.csv(path if len(layouts) == 1 else list(map(_escape_glob, paths)))
-        part = records.selectExpr(*_pick_columns(layout.header, columns, paths[0]))
-        parts.append(with_file_offsets(part) if needs_numbers else part)
-    records = reduce(DataFrame.unionByName, parts)
-    return number_in_file_order(records, position) if needs_numbers else records
+
+def read_numbered(
+    spark: SparkSession, path: str, columns: Sequence[str], number: str, *, strict: bool = False
+) -> DataFrame:
+    """``read_by_header`` after a column ``number``, from 1 by file name and place in the file."""
+    records = _read_groups(spark, _file_groups(spark, path, True, strict), columns, number)
+    return records.select(number, *columns)
 
 
 def cast_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -108,24 +107,81 @@ def cast_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return text.selectExpr(*typed)
 
 
-def _all_or_none_have(layouts: Mapping[Layout, list[str]], column: str) -> bool:
+@dataclass(frozen=True)
+class _FileGroup:
+    """Files with one header. Their ``records`` have the fields ``_c0``, ``_c1`` and so on."""
+
+    header: Header
+    uris: list[str]
+    records: DataFrame
+    is_framed: bool
+
+    def pick(self, columns: Sequence[str], with_offsets: bool) -> DataFrame:
+        places = {column: _place(column, self.header) for column in columns}
+        if set(places.values()) == {None}:
+            names = ", ".join(columns)
+            raise DataQualityError(f"The header of {self.uris[0]} names none of: {names}.")
+        values = [
+            f"string(NULL) AS `{column}`" if place is None else f"_c{place} AS `{column}`"
+            for column, place in places.items()
+        ]
+        if not with_offsets:
+            return self.records.selectExpr(*values)
+        if not self.is_framed:
+            return with_file_offsets(self.records.selectExpr(*values))
+        return self.records.select(*map(F.expr, values), *known_file_offsets("file", "record_no"))
+
+
+def _file_groups(spark: SparkSession, path: str, multiline: bool, strict: bool) -> list[_FileGroup]:
+    """Plain files go to Spark's own parser, and all others are framed first."""
+    layouts, groups = find_layouts(spark, path, multiline=multiline), []
+    is_uniform = len(layouts.plain) == 1 and not layouts.irregular
+    for header, uris in layouts.plain.items():
+        reader = spark.read.options(**_DIALECT, **(_STRICT if strict else {}))
+        reader = reader.schema(to_ddl({f"_c{n}": "string" for n in range(len(header))}))
+        records = reader.csv(path if is_uniform else list(map(files.exact_path, uris)))
+        groups.append(_FileGroup(header, uris, records, is_framed=False))
+
+    if layouts.irregular:
+        framed = frame_records(spark, layouts.irregular, strict=strict)
+        headers = dict(files_by_header(framed.where("record_no = 1").select("file", "text")))
+        for header, found in headers.items():
+            uris = [row.file for row in found]
+            own = framed if len(headers) == 1 else framed.where(F.col("file").isin(uris))
+            records = _split_fields(own.where("record_no > 1"), len(header), strict)
+            groups.append(_FileGroup(header, uris, records, is_framed=True))
+    return groups
+
+
+def _split_fields(framed: DataFrame, width: int, strict: bool) -> DataFrame:
+    text = F.col("text")
+    records = settled(framed.withColumn("fields", csv_syntax.fields(text)), "fields")
+    if strict:
+        is_sound = csv_syntax.is_well_formed(text) & (F.size("fields") == width)
+        complaint = F.format_string("Record %d of %s is damaged.", F.col("record_no") - 1, "file")
+        records = records.where(F.assert_true(is_sound, complaint).isNull())
+    values = [f"nullif(get(fields, {n}), '') AS _c{n}" for n in range(width)]
+    return records.selectExpr("file", "record_no", *values)
+
+
+def _read_groups(
+    spark: SparkSession, groups: Sequence[_FileGroup], columns: Sequence[str], number: str | None
+) -> DataFrame:
+    if not groups:
+        types = dict.fromkeys(columns, "string") | ({number: "bigint"} if number else {})
+        return literal_rows(spark, [], to_ddl(types))
+    records = reduce(DataFrame.union, [group.pick(columns, bool(number)) for group in groups])
+    return number_in_file_order(records, number) if number else records
+
+
+def _all_or_none_have(groups: Sequence[_FileGroup], column: str) -> bool:
     """Whether every file has the column; an error if only some do."""
-    lacking = [layouts[layout][0] for layout in layouts if _place(column, layout.header) is None]
-    if 0 < len(lacking) < len(layouts):
+    lacking = [group.uris[0] for group in groups if _place(column, group.header) is None]
+    if 0 < len(lacking) < len(groups):
         raise DataQualityError(f"{lacking[0]} lacks {column}, which other files have.")
     return not lacking
 
 
-def _pick_columns(header: Header, columns: Sequence[str], file: str) -> list[str]:
-    places = {column: _place(column, header) for column in columns}
-    if set(places.values()) == {None}:
-        raise DataQualityError(f"The header of {file} names none of: {', '.join(columns)}.")
-    return [
-        f"string(NULL) AS `{column}`" if place is None else f"_c{place} AS `{column}`"
-        for column, place in places.items()
-    ]
-
-
 def _place(column: str, header: Header) -> int | None:
     """Where the header names the column; the last place, if it does so more than once."""
     return {_comparable(name): place for place, name in enumerate(header)}.get(_comparable(column))
@@ -133,7 +189,3 @@ def _place(column: str, header: Header) -> int | None:
 
 def _comparable(name: str) -> str:
     return re.sub(r"[\W_]", "", name).lower()
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,89 +1,84 @@
 """How each file of a CSV source has to be read, found by the executors before anything is parsed.
 
-Spark parses all files of a scan alike, but a source's files may differ in their headers and line
-ends, and only those without quoted line breaks can be split. One scan of the raw lines, which can
-always be split, tells all that for any number of files.
+Spark parses all files of a scan alike, but a source's files may differ in their headers, and only
+in some is every line a record. One scan of the lines tells both for any number of files. It ends a
+line at CR, LF or CRLF, so it can always be split.
 """
 
-import csv
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.errors import DataQualityError
-from aeromart.sources import files
+from aeromart.sources import csv_syntax
 
-BYTE_ORDER_MARK = "\ufeff"
+MAX_HEADER_CHARACTERS = 2**17
+"""Bounds what reaches the driver from a file. A longer first record is taken for an error."""
 
-# A line that is a whole record however it is cut out: no quote stays open, there is no carriage
-# return inside, and it is more than white space, which Spark would skip.
-_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r][^,\r]*+|)'
-_WHOLE_RECORD = rf"\A(?![\x00-\x20]*+\z){_FIELD}(?:,{_FIELD})*+\r?\z"
-_FIRST_RECORD = re.compile(r'((?:"[^"]*"|[^\r])*)(\r?)(.?)', re.DOTALL)
+Header = tuple[str, ...]
 
 
 @dataclass(frozen=True)
-class Layout:
-    """A file's column names and line end. The latter is None if every line is one record."""
+class Layouts:
+    """The files of a source that hold more than line ends, by their URI.
 
-    header: tuple[str, ...]
-    line_end: str | None
+    Attributes:
+        plain: For each header, the files in which every line is one well-formed record.
+        irregular: For each other file, its number of bytes that are neither CR nor LF.
+    """
 
+    plain: dict[Header, list[str]]
+    irregular: dict[str, int]
+
+
+def find_layouts(spark: SparkSession, path: str, *, multiline: bool = True) -> Layouts:
+    """Look through a file, folder or glob. Without ``multiline``, all files count as plain."""
+    described = _describe_files(spark, path)
+    is_plain = F.col("is_plain") | F.lit(not multiline)
+    layouts = Layouts({}, {})
+    for header, found in files_by_header(
+        described.select("file", "content", F.when(is_plain, F.col("first_line")).alias("text"))
+    ):
+        if header is None:
+            layouts.irregular.update((row.file, row.content) for row in found)
+        else:
+            layouts.plain[header] = [row.file for row in found]
+    return layouts
 
-def find_layouts(
-    spark: SparkSession, path: str, *, strict: bool = False
-) -> dict[Layout, list[str]]:
-    """The non-empty files of a file, folder or glob, by layout.
 
-    Raises:
-        DataQualityError: If ``strict`` is set and a file has a quote without a partner.
-    """
-    layouts = {}
-    kinds = _describe_files(spark, path).groupBy("first_line", "splittable", "unpaired_quote")
-    for kind in kinds.agg(F.sort_array(F.collect_list("file")).alias("files")).collect():
-        paths = list(map(unquote, kind.files))
-        if strict and kind.unpaired_quote:
-            raise DataQualityError(f"{paths[0]} has a quote that is never closed.")
-        first_line = kind.first_line.removeprefix(BYTE_ORDER_MARK)
-        record, carriage_return, more = _FIRST_RECORD.match(first_line).groups()
-        line_end = None if kind.splittable else "\r" if more else carriage_return + "\n"
-        header = tuple(next(csv.reader([record + "\n", ""])))
-        is_cut_short = any("\n" in name for name in header)
-        for file in paths:
-            layout = Layout(_read_header(spark, file) if is_cut_short else header, line_end)
-            layouts.setdefault(layout, []).append(file)
-    return layouts
+def files_by_header(first_records: DataFrame) -> Iterator[tuple[Header | None, list[Row]]]:
+    """Group rows by the column names in their ``text``. Their other columns begin with ``file``."""
+    text, others = F.col("text"), [name for name in first_records.columns if name != "text"]
+    is_too_long = F.length(text) > MAX_HEADER_CHARACTERS
+    kinds = first_records.groupBy(is_too_long, F.when(~is_too_long, csv_syntax.fields(text)))
+    groups = kinds.agg(F.sort_array(F.collect_list(F.struct(*others))))
+    for too_long, names, found in groups.collect():
+        if too_long:
+            raise DataQualityError(f"The first record of {found[0].file} is too long for a header.")
+        yield None if names is None else tuple(names), found
 
 
 def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    # Most lines need no pattern: they start with a visible character and have nothing special.
-    is_simple = (quotes == 0) & (line >= "!") & ~line.contains("\r")
-    lines = spark.read.text(path, lineSep="\n").select(
+    line, range_start = F.col("value"), F.col("_metadata.file_block_start")
+    # Spark's parser would skip a line of white space. Few lines need the pattern to tell.
+    is_visible = (line >= "!") | line.rlike(r"[^\x00-\x20]")
+    lines = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        quotes.alias("quotes"),
-        (is_simple | line.rlike(_WHOLE_RECORD)).alias("is_record"),
+        F.struct(range_start, F.monotonically_increasing_id()).alias("place"),
+        F.when(~(is_visible & csv_syntax.is_well_formed(line)), True).alias("is_odd"),
     )
     # With a set among the aggregates, Spark finds the first line by hashing instead of sorting.
+    all_records = F.size(F.collect_set("is_odd")) == 0
     return (
-        lines.where(~line.isin("", "\r"))
+        lines.where(line != "")
         .groupBy("file")
         .agg(
             F.min_by(line, "place").alias("first_line"),
-            F.array_min(F.collect_set("is_record")).alias("splittable"),
-            (F.sum("quotes") % 2 == 1).alias("unpaired_quote"),
+            F.sum(F.octet_length(line)).alias("content"),
+            # Spark looks for the header only in the first byte range.
+            (all_records & (F.min("place.file_block_start") == 0)).alias("is_plain"),
         )
     )
-
-
-def _read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    """Only a file with a line break inside a column name has to be opened here."""
-    with files.open_lines(spark, file) as lines:
-        records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines)
-        return tuple(next(filter(None, records)))

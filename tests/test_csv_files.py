@@ -83,7 +83,7 @@ def test_stray_quotes_do_not_hide_a_quoted_line_break(spark, tmp_path):
 )
 def test_strict_reading_refuses_damaged_records(spark, tmp_path, body):
     (tmp_path / "in.csv").write_text("id,a\n" + body)
-    with pytest.raises((DataQualityError, Py4JJavaError), match="in.csv"):
+    with pytest.raises((DataQualityError, Py4JJavaError, SparkRuntimeException), match="in.csv"):
         read_by_header(spark, str(tmp_path), ["id", "a"], strict=True).collect()
 
 
