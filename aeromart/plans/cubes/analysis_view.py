@@ -3,8 +3,8 @@
 from collections.abc import Callable, Mapping
 
 from aeromart.operators.joins import HotKeys, pieces_sql
-from aeromart.plans.star import MEASURES, owner
-from aeromart.schemas import DIMENSIONS, FACT, Table
+from aeromart.plans.star import JOIN_ORDER, MEASURES, owner
+from aeromart.schemas import FACT, Table
 
 VIEW_NAME = "analysis_base"
 VIEW_COLUMNS = (
@@ -38,5 +38,5 @@ def view_query(identifier: Callable[[str], str], hot_keys: Mapping[str, HotKeys]
         return f"JOIN {members} AS {dimension.name} ON {condition}"
 
     columns = ", ".join(f"{owner(column).name}.{column}" for column in VIEW_COLUMNS)
-    joins = " ".join(map(join, DIMENSIONS))
+    joins = " ".join(map(join, JOIN_ORDER))
     return f"SELECT {columns} FROM {identifier(FACT.name)} AS {FACT.name} {joins}"

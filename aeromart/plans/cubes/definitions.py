@@ -53,6 +53,11 @@ class Cube:
         """The star's columns that the cube needs."""
         return [*level_columns(self.levels), *filter(None, [self.caption]), *self.within]
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a cell, from its level down its hierarchy."""
+        return [self.level_column, *level_columns(self.levels), *self.within]
+
     def build(self, star: Star) -> DataFrame:
         return self.from_totals(star.totals(self.grain))
 
@@ -67,11 +72,10 @@ class Cube:
 
     def merge(self, cube: DataFrame, other: DataFrame) -> DataFrame:
         """The cube over the facts of both: shared cells are added up, and rates derived anew."""
-        cell = [self.level_column, *level_columns(self.levels), *self.within]
         aggregates = summed_measures()
         if self.caption:
             aggregates.append(F.min(self.caption).alias(self.caption))
-        return self._with_rates(cube.unionByName(other).groupBy(*cell).agg(*aggregates))
+        return self._with_rates(cube.unionByName(other).groupBy(*self.key).agg(*aggregates))
 
     def level(self, cube: DataFrame, label: str | int) -> DataFrame:
         """The cells of one level. They cover every fact exactly once."""

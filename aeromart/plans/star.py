@@ -8,6 +8,8 @@ from functools import cache, cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.operators.bitmaps import absent_keys, key_words
+from aeromart.operators.buckets import HOT, join_buckets
 from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
 from aeromart.operators.rollups import level_columns, roll_up
 from aeromart.operators.sizing import fits_broadcast
@@ -22,7 +24,7 @@ from aeromart.schemas import (
     STATUS,
     Table,
 )
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import checkpoint, materialize
 from aeromart.sources.tables import read_table
 
 MEASURES = {
@@ -33,9 +35,12 @@ MEASURES = {
 }
 """The additive measures of cubes and reports, and the fact column that each one sums."""
 
+MAX_MISSING_AIRPORTS = 2_000_000
+"""How many keys of missing airports may be broadcast, at eight bytes each."""
+
 # The two dimensions that grow with the data come first: they may need a shuffle, and the rows
 # are still narrow then.
-_JOIN_ORDER = (PASSENGER, AIRPORT, DATE, COUNTRY, REGION, STATUS)
+JOIN_ORDER = (PASSENGER, AIRPORT, DATE, COUNTRY, REGION, STATUS)
 
 # What takes only a few values among the facts of one airport.
 _FEW_PER_AIRPORT = (AIRPORT, COUNTRY, REGION, STATUS)
@@ -86,6 +91,22 @@ class Star:
         large = [table.key for table in DIMENSIONS if not fits_broadcast(self.table(table))]
         return sample_hot_keys(self.fact, large, FACT.key) if large else {}
 
+    @cached_property
+    def missing_airports(self) -> DataFrame | None:
+        """The keys that facts name and the airports lack, if it pays to broadcast them instead.
+
+        Most plans join the airports only to leave out the facts that have none. Finding these few
+        keys takes a scan of one column, and spares all those plans a shuffle of the facts.
+        """
+        if fits_broadcast(self._members(AIRPORT, ())):
+            return None
+        held, used = (
+            rows.selectExpr(f"'{AIRPORT.name}' AS table_name", f"{AIRPORT.key} AS key")
+            for rows in (self.table(AIRPORT), self.fact)
+        )
+        keys = checkpoint(absent_keys(key_words(held, used)).selectExpr(f"key AS {AIRPORT.key}"))
+        return F.broadcast(keys) if keys.count() <= MAX_MISSING_AIRPORTS else None
+
     def probe(self, dimension: Table) -> Callable[[], HotKeys]:
         """How a join of the facts with a dimension finds its hot keys, if it needs them."""
         return lambda: self.hot_keys.get(dimension.key, {})
@@ -104,11 +125,11 @@ class Star:
         supplies one of the columns.
         """
         facts = self.fact
-        for dimension in _JOIN_ORDER:
-            supplies = dimension in map(owner, columns)
-            if supplies or dimension in require:
-                members = self._members(dimension, columns)
-                facts = self._join(facts, members, dimension, "inner" if supplies else "left_semi")
+        for dimension in JOIN_ORDER:
+            if dimension in map(owner, columns):
+                facts = self._join(facts, dimension, _supplied_by(dimension, columns), "inner")
+            elif dimension in require:
+                facts = self._having_member(facts, dimension)
         return facts.selectExpr(*columns)
 
     def for_reuse(self, flattened: DataFrame) -> DataFrame:
@@ -153,11 +174,14 @@ class Star:
     def checked_facts(self) -> DataFrame:
         """All facts, with ``failed_keys`` naming those of their keys that find no member."""
         facts, failures = self.fact, []
-        for dimension in _JOIN_ORDER:
-            found = f"_found_{dimension.key}"
-            members = self.table(dimension).select(dimension.key, F.lit(True).alias(found))
-            facts = self._join(facts, members, dimension, "left")
-            failures.append(F.when(F.col(found).isNull(), dimension.key))
+        for dimension in JOIN_ORDER:
+            key, mark = dimension.key, f"_listed_{dimension.key}"
+            if dimension is AIRPORT and self.missing_airports is not None:
+                facts = facts.join(self.missing_airports.withColumn(mark, F.lit(True)), key, "left")
+                failures.append(F.when(F.col(mark) | F.isnull(key), key))
+            else:
+                facts = self._join(facts, dimension, [f"true AS {mark}"], "left")
+                failures.append(F.when(F.isnull(mark), key))
         return facts.select(*FACT.columns, F.concat_ws(",", *failures).alias("failed_keys"))
 
     def orphan_facts(self) -> DataFrame:
@@ -170,11 +194,23 @@ class Star:
         complete = checked.where("failed_keys = ''").drop("failed_keys")
         return complete, checked.where("failed_keys != ''")
 
+    def _having_member(self, facts: DataFrame, dimension: Table) -> DataFrame:
+        if dimension is AIRPORT and self.missing_airports is not None:
+            keyed = facts.where(F.col(AIRPORT.key).isNotNull())
+            return keyed.join(self.missing_airports, AIRPORT.key, "left_anti")
+        return self._join(facts, dimension, (), "left_semi")
+
     def _join(
-        self, rows: DataFrame, members: DataFrame, table: Table, how: str, spread_by: str = FACT.key
+        self,
+        rows: DataFrame,
+        dimension: Table,
+        attributes: Sequence[str],
+        how: str,
+        spread_by: str = FACT.key,
     ) -> DataFrame:
-        hot_keys = self.probe(table)
-        return join_lookup(rows, members, table.key, how, spread_by=spread_by, hot_keys=hot_keys)
+        key, hot_keys = dimension.key, self.probe(dimension)
+        members = self.table(dimension).selectExpr(key, *attributes)
+        return join_lookup(rows, members, key, how, spread_by=spread_by, hot_keys=hot_keys)
 
     def _joined_afterwards(self, grain: Sequence[str], require: Collection[Table]) -> list[Table]:
         """The dimensions to sum by key.
@@ -193,23 +229,52 @@ class Star:
 
     def _members(self, dimension: Table, columns: Sequence[str]) -> DataFrame:
         """A dimension's key, and those of the columns that it supplies."""
-        attributes = [column for column in columns if owner(column) is dimension]
-        return self.table(dimension).selectExpr(dimension.key, *attributes)
+        return self.table(dimension).selectExpr(dimension.key, *_supplied_by(dimension, columns))
 
     def _named(self, sums: DataFrame, grain: Sequence[str], tables: Sequence[Table]) -> DataFrame:
         """Swap the keys that the sums were taken by for the labels of ``grain``."""
         figures = sums.columns[len(_grouping_columns(grain, tables)) :]
         for dimension in tables:
-            members = self._members(dimension, grain)
             if dimension is AIRPORT:
                 # Summing has left even the busiest airport with only one row for each label.
                 how = "inner" if AIRPORT in map(owner, grain) else "left_semi"
-                sums = sums.join(members, AIRPORT.key, how)
+                sums = sums.join(self._members(AIRPORT, grain), AIRPORT.key, how)
             else:
-                sums = self._join(sums, members, dimension, "inner", spread_by=AIRPORT.key)
+                labels = _supplied_by(dimension, grain)
+                sums = self._join(sums, dimension, labels, "inner", spread_by=AIRPORT.key)
         return sums.selectExpr(*grain, *figures)
 
 
+class BucketedStar(Star):
+    """A stored star. If its facts and passengers lie in like buckets, they join without a shuffle."""
+
+    def __init__(self, load: Callable[[Table], DataFrame]):
+        self._stored = cache(load)
+        super().__init__(lambda table: self._stored(table).drop(HOT))
+
+    def with_table(self, replaced: Table, rows: DataFrame) -> Star:
+        return BucketedStar(lambda t: rows.drop(HOT) if t is replaced else self._stored(t))
+
+    def _join(
+        self,
+        rows: DataFrame,
+        dimension: Table,
+        attributes: Sequence[str],
+        how: str,
+        spread_by: str = FACT.key,
+    ) -> DataFrame:
+        if dimension is PASSENGER and rows is self.fact:
+            facts, passengers = self._stored(FACT), self._stored(PASSENGER)
+            if HOT in facts.columns and HOT in passengers.columns:
+                members = passengers.selectExpr(PASSENGER.key, HOT, *attributes)
+                return join_buckets(facts, members, PASSENGER.key, how)
+        return super()._join(rows, dimension, attributes, how, spread_by)
+
+
+def _supplied_by(dimension: Table, columns: Sequence[str]) -> list[str]:
+    return [column for column in columns if owner(column) is dimension]
+
+
 def _grouping_columns(grain: Sequence[str], by_key: Sequence[Table]) -> tuple[str, ...]:
     labels = {column for column in grain if owner(column) not in by_key}
     return tuple(sorted(labels | {table.key for table in by_key}))
