@@ -47,6 +47,11 @@ def quote_text(text: str) -> str:
     return "'" + text.translate(_SQL_ESCAPES) + "'"
 
 
+def quote_name(name: str) -> str:
+    """Write the name of a table or a column as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 # Plans use the expressions above dozens of times. Written as SQL, each takes one call into the
 # JVM instead of one per function and literal.
 def _tidied(column: str) -> str:

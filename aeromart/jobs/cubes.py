@@ -13,7 +13,7 @@ from aeromart.plans.cubes.analysis_view import VIEW_NAME, view_query
 from aeromart.plans.cubes.definitions import CUBES, Cube, build_all_cubes
 from aeromart.plans.reports.questions import QUESTIONS, Question, ReportSettings
 from aeromart.plans.star import Star
-from aeromart.sources.catalog import CatalogSchema
+from aeromart.sources.catalog import CatalogSchema, Edition
 from aeromart.sources.csv_files import read_export, write_report
 from aeromart.sources.files import join_path
 
@@ -26,25 +26,34 @@ def define_analysis_view(schema: CatalogSchema) -> Star:
 
 
 def refresh_cubes(schema: CatalogSchema, star: Star | None = None) -> dict[Cube, DataFrame]:
-    """Replace the schema's four cubes. The old ones stay until all the new ones are written.
+    """Replace the schema's four cubes at once. Their names always show cubes of one refresh.
 
     They are built from ``star``, such as the one in a store that deliveries are appended to. By
     default it is the schema's own star, on which the analysis view is then defined as well.
-
-    A cube is partitioned by level and sorted along its hierarchy within files, so a report reads
-    only its level and skips most of that when it filters on a place or a period.
     """
     cubes = build_all_cubes(star or define_analysis_view(schema))
-    schema.replace_together(
-        {c.name: cubes[c].sortWithinPartitions(c.level_column, *c.grain) for c in CUBES},
-        partition_by={cube.name: [cube.level_column] for cube in CUBES},
-    )
-    return stored_cubes(schema)
+    with schema.new_edition() as edition:
+        written = for_each(schema.spark, lambda c: write_cube(edition, c, cubes[c]), CUBES)
+    return dict(zip(CUBES, written))
+
+
+def write_cube(edition: Edition, cube: Cube, cells: DataFrame) -> DataFrame:
+    """Store a cube partitioned by level, so that a report reads only its own.
+
+    A cube that reaches down to airports grows with the data. Each of its files holds one range of
+    countries and of the places in them, so a filter on a place skips most files by their statistics.
+    """
+    if "airport_name" in cube.key:
+        ordered = cells.orderBy(*dict.fromkeys([cube.level_column, "country_name", *cube.key]))
+    else:
+        ordered = cells.sortWithinPartitions(*cube.key)
+    return edition.write(cube.name, ordered, [cube.level_column])
 
 
 def stored_cubes(schema: CatalogSchema) -> dict[Cube, DataFrame]:
     """The four cubes of the latest refresh. A later one does not disturb them."""
-    return dict(zip(CUBES, schema.read_together([cube.name for cube in CUBES])))
+    read = schema.snapshot()
+    return {cube: read(cube.name) for cube in CUBES}
 
 
 def export_answers(

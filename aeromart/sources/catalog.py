@@ -1,27 +1,54 @@
-"""A schema in Spark's catalog, where warehouse tables and cubes are published by name."""
+"""A schema in Spark's catalog, where warehouse tables and cubes are published by name.
+
+Tables that belong together are replaced by an *edition*: they are written under names of their own,
+audited, and then published by a single catalog statement (see ``edition_views``). A marker file,
+written just before, lists the published tables for sessions whose catalog does not know them yet.
+"""
+
+from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from aeromart.concurrency import for_each
-from aeromart.functions.text import quote_text
-from aeromart.sources import files
+from aeromart.functions.text import quote_name, quote_text
+from aeromart.schemas import to_ddl
+from aeromart.sources import edition_views, files
+from aeromart.sources.edition_views import EDITION_VIEW
 from aeromart.sources.scratch import scratch_folder
 
 _EDITIONS = "_editions"
-_PUBLISHED = "_PUBLISHED"
+_MARKER = "_published.json"
+_ADOPTED = "000000"
+
+Buckets = tuple[int, str]
+"""A number of buckets, and the column by which rows are put into them and sorted."""
+
+
+@dataclass(frozen=True)
+class _Stored:
+    """One table of one edition."""
+
+    edition: str
+    table_format: str
+    types: Mapping[str, str]
+    partition_by: Sequence[str]
+    buckets: Buckets | None
 
 
 class CatalogSchema:
-    """A catalog schema, created if it is absent.
+    """A catalog schema, created if it is absent. It has one writer at a time.
 
-    With a ``location``, each table lies in a folder of its own name there and can be found again
-    even if the catalog ends with the session. Without one, the catalog manages the files.
-    ``table_format`` is any format that the cluster has, such as parquet, orc or delta.
+    With a ``location``, the tables lie there and can be found again even if the catalog ends with
+    the session. Without one, they lie where the catalog puts the schema. ``table_format`` is any
+    format that the cluster has, such as parquet, orc or delta.
     """
 
     def __init__(
@@ -32,55 +59,74 @@ class CatalogSchema:
         table_format: str = "parquet",
     ):
         self.spark = spark
-        self._name = ".".join(map(_quote_name, name.split(".")))
+        self.table_format = table_format
+        self._name = ".".join(map(quote_name, name.split(".")))
         self._location = location and files.qualified(spark, location)
-        self._format = table_format
         where = f"LOCATION {quote_text(self._location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._name} {where}")
+        home = self._location or spark.catalog.getDatabase(self._name).locationUri
+        self._editions = files.join_path(home, _EDITIONS)
 
-    def save(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table or replace all of it, including partitions that ``df`` lacks."""
-        folder = self._location and files.join_path(self._location, table)
-        if folder and not self.has(table):
-            files.check_replaceable(self.spark, folder)
-        self._write(table, df, partition_by, folder)
+        published = self._published()
+        known = (self.has(t) and self.has(_own_name(t, s.edition)) for t, s in published.items())
+        if not all(known):
+            self._show(self._sources(published))
 
-    def replace_together(
-        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]]
-    ) -> None:
-        """Replace several tables. Readers keep the old ones until all the new ones are written.
+    @contextmanager
+    def new_edition(self) -> Iterator[Edition]:
+        """Publish all tables that the block writes at once, or none of them if it raises.
 
-        They go to a new folder below ``_editions``. One marker publishes that folder, and the
-        catalog's names are then pointed at it. Earlier editions are left for an operator to remove,
-        since someone may still be reading them. A schema has one such set of tables.
+        Tables that it does not write stay as they are. Whenever the job stops, plain SQL finds all
+        names in one edition. Nothing is deleted, since someone may still read an earlier one.
         """
-        editions = self._editions_folder()
-        numbers = [int(name) for name in files.list_names(self.spark, editions) if name.isdigit()]
-        edition = files.join_path(editions, f"{max(numbers, default=0) + 1:06d}")
-
-        def write(table: str) -> str:
-            folder = files.join_path(edition, table)
-            self._write(f"{table}_next", tables[table], partition_by.get(table, ()), folder)
-            return self.read(f"{table}_next").schema.toDDL()
-
-        layouts = dict(zip(tables, for_each(self.spark, write, tables)))
-        files.create_text(self.spark, files.join_path(edition, _PUBLISHED), json.dumps(layouts))
-        for table in tables:
-            name, successor = self._full_name(table), self._full_name(f"{table}_next")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-
-    def read_together(self, tables: Sequence[str]) -> list[DataFrame]:
-        """Tables of one edition, even if a stop left only some of the catalog's names moved."""
-        published = self._published_tables()
+        numbers = [int(n) for n in files.list_names(self.spark, self._editions) if n.isdigit()]
+        edition = Edition(self, f"{max(numbers, default=0) + 1:06d}")
+        yield edition
+
+        earlier = self._published()
+        tables = earlier | edition.written
+        sources = self._sources(tables)
+        if newcomers := {t: self._stand_in(t, sources[t]) for t in tables if t not in earlier}:
+            self._show(self._sources(earlier) | newcomers)
+        marker = json.dumps({table: asdict(stored) for table, stored in tables.items()})
+        files.create_text(self.spark, self._folder(edition.number, _MARKER), marker)
+        self._show(sources)
+
+    def snapshot(self) -> Callable[[str], DataFrame]:
+        """Reads tables by name as they are stored now. Later editions do not disturb it."""
+        published = self._published()
 
         def read(table: str) -> DataFrame:
             if table not in published:
                 return self.read(table)
-            folder, ddl = published[table]
-            return self.spark.read.load(folder, self._format, ddl)
+            return self.spark.table(self._attached(table, published[table]))
+
+        return read
+
+    def unused_tables(self) -> dict[str, str]:
+        """The catalog name and the folder of each table that is replaced or was never published.
+
+        An operator may remove these while no job is running.
+        """
+        current = {(stored.edition, table) for table, stored in self._published().items()}
+        names = partial(files.list_names, self.spark)
+        return {
+            self._full_name(_own_name(table, edition)): self._folder(edition, table)
+            for edition in names(self._editions)
+            for table in names(self._folder(edition))
+            if (edition, table) not in current and not table.startswith("_")
+        }
 
-        return list(map(read, tables))
+    def save(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Create one table or replace all of it, including partitions that ``df`` lacks."""
+        if table in self._published():
+            with self.new_edition() as edition:
+                edition.write(table, df, partition_by)
+            return
+        folder = self._location and files.join_path(self._location, table)
+        if folder and not self.has(table):
+            files.check_replaceable(self.spark, folder)
+        self._writer(df, partition_by, folder).saveAsTable(self._full_name(table))
 
     def attach(self, table: str, path: str, ddl: str | None = None) -> None:
         """Make existing files known as a table, without copying them.
@@ -89,15 +135,14 @@ class CatalogSchema:
         """
         catalog, name = self.spark.catalog, self._full_name(table)
         schema = StructType.fromDDL(ddl) if ddl else None
-        catalog.createTable(name, files.qualified(self.spark, path), self._format, schema)
+        catalog.createTable(name, files.qualified(self.spark, path), self.table_format, schema)
         if not ddl and any(column.isPartition for column in catalog.listColumns(name)):
             catalog.recoverPartitions(name)
 
     def identifier(self, table: str) -> str:
         """An existing table's name for SQL. One that an earlier session saved is attached first."""
         if self._location and not self.has(table):
-            own_folder = files.join_path(self._location, table)
-            self.attach(table, self._stored_tables().get(table, own_folder))
+            self.attach(table, files.join_path(self._location, table))
         return self._full_name(table)
 
     def read(self, table: str) -> DataFrame:
@@ -109,46 +154,115 @@ class CatalogSchema:
 
     def use(self) -> None:
         """Make this the session's current schema, with every table at its location attached."""
-        for table in self._stored_tables() if self._location else []:
-            self.identifier(table)
+        for name in files.list_names(self.spark, self._location) if self._location else []:
+            if name.isidentifier() and name != _EDITIONS:
+                self.identifier(name)
         self.spark.sql(f"USE {self._name}")
 
     def create_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(view)} AS {query}")
+        """Unlike CREATE OR REPLACE, which drops the view first, this never leaves it missing."""
+        verb = "ALTER" if self.has(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self._full_name(view)} AS {query}")
+
+    def _show(self, sources: Mapping[str, str]) -> None:
+        """Switch the edition view to these queries, and then add the names that are missing."""
+        self.create_view(EDITION_VIEW, edition_views.edition_query(sources))
+
+        def add_name(table: str) -> None:
+            query = edition_views.table_query(self._full_name(EDITION_VIEW), table)
+            self.spark.sql(f"CREATE VIEW {self._full_name(table)} WITH SCHEMA EVOLUTION AS {query}")
+
+        for_each(self.spark, add_name, [table for table in sources if not self.has(table)])
+
+    def _sources(self, tables: Mapping[str, _Stored]) -> dict[str, str]:
+        def source(table: str, stored: _Stored) -> str:
+            shown = [quote_name(column) for column in stored.types if not column.startswith("_")]
+            return f"SELECT {', '.join(shown)} FROM {self._attached(table, stored)}"
 
-    def _write(
-        self, table: str, df: DataFrame, partition_by: Sequence[str], folder: str | None
-    ) -> None:
-        writer = df.write.format(self._format).option("partitionOverwriteMode", "static")
+        return {table: source(table, stored) for table, stored in tables.items()}
+
+    def _stand_in(self, table: str, source: str) -> str:
+        """What a name shows until its first edition is published.
+
+        A plain table of that name has to make way for the view, and is shown by it. Only during
+        this one renaming is a name ever missing.
+        """
+        name, adopted = self._full_name(table), _own_name(table, _ADOPTED)
+        if self.has(table) and self.spark.catalog.getTable(name).tableType != "VIEW":
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {self._full_name(adopted)}")
+        if self.has(adopted):
+            return f"SELECT * FROM {self._full_name(adopted)}"
+        return edition_views.unpublished_query(source, table)
+
+    def _attached(self, table: str, stored: _Stored) -> str:
+        """The catalog name of an edition's table, which is made known again if need be."""
+        own_name = _own_name(table, stored.edition)
+        name = self._full_name(own_name)
+        if not self.has(own_name):
+            clauses = [f"({to_ddl(stored.types)}) USING {stored.table_format}"]
+            if stored.partition_by:
+                clauses.append(f"PARTITIONED BY ({', '.join(stored.partition_by)})")
+            if stored.buckets:
+                count, column = stored.buckets
+                clauses.append(f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {count} BUCKETS")
+            clauses.append(f"LOCATION {quote_text(self._folder(stored.edition, table))}")
+            self.spark.sql(f"CREATE TABLE {name} {' '.join(clauses)}")
+            if stored.partition_by:
+                self.spark.catalog.recoverPartitions(name)
+        return name
+
+    def _published(self) -> dict[str, _Stored]:
+        for edition in reversed(files.list_names(self.spark, self._editions)):
+            if files.exists(self.spark, marker := self._folder(edition, _MARKER)):
+                tables = json.loads(files.read_text(self.spark, marker))
+                return {table: _Stored(**stored) for table, stored in tables.items()}
+        return {}
+
+    def _writer(
+        self, df: DataFrame, partition_by: Sequence[str], folder: str | None
+    ) -> DataFrameWriter:
+        writer = df.write.format(self.table_format).mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static")
         if folder:
             writer = writer.option("path", folder)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self._full_name(table), mode="overwrite")
-
-    def _stored_tables(self) -> dict[str, str]:
-        """The folder of every table at the location."""
-        names = files.list_names(self.spark, self._location)
-        folders = {n: files.join_path(self._location, n) for n in names if n.isidentifier()}
-        folders.pop(_EDITIONS, None)
-        return folders | {table: folder for table, (folder, _) in self._published_tables().items()}
-
-    def _published_tables(self) -> dict[str, tuple[str, str]]:
-        """The folder and the columns of each table of the latest published edition."""
-        editions = self._editions_folder()
-        for name in reversed(files.list_names(self.spark, editions)):
-            marker = files.join_path(editions, name, _PUBLISHED)
-            if files.exists(self.spark, marker):
-                layouts = json.loads(files.read_text(self.spark, marker))
-                return {t: (files.join_path(editions, name, t), ddl) for t, ddl in layouts.items()}
-        return {}
+        return writer.partitionBy(*partition_by) if partition_by else writer
 
-    def _editions_folder(self) -> str:
-        home = self._location or self.spark.catalog.getDatabase(self._name).locationUri
-        return files.join_path(home, _EDITIONS)
+    def _folder(self, *names: str) -> str:
+        return files.join_path(self._editions, *names)
 
     def _full_name(self, table: str) -> str:
-        return f"{self._name}.{_quote_name(table)}"
+        return f"{self._name}.{quote_name(table)}"
+
+
+class Edition:
+    """Tables on their way into a schema. Their public names do not show them yet."""
+
+    def __init__(self, schema: CatalogSchema, number: str):
+        self._schema = schema
+        self.number = number
+        self.written: dict[str, _Stored] = {}
+
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
+        """Store the next state of a table, and return it as read back, for audits.
+
+        Columns that begin with an underscore serve the layout, and the public name omits them.
+        """
+        schema = self._schema
+        name = schema._full_name(_own_name(table, self.number))
+        writer = schema._writer(df, partition_by, schema._folder(self.number, table))
+        if buckets:
+            writer = writer.bucketBy(*buckets).sortBy(buckets[1])
+        writer.saveAsTable(name)
+        stored = schema.spark.table(name)
+        layout = (dict(stored.dtypes), list(partition_by), buckets)
+        self.written[table] = _Stored(self.number, schema.table_format, *layout)
+        return stored
 
 
 def unused_schema_name() -> str:
@@ -160,5 +274,5 @@ def scratch_schema(spark: SparkSession) -> CatalogSchema:
     return CatalogSchema(spark, unused_schema_name(), scratch_folder(spark, "tables"))
 
 
-def _quote_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _own_name(table: str, edition: str) -> str:
+    return f"{table}__{edition}"

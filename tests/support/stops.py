@@ -1,10 +1,14 @@
 """Stop a job at its most awkward moments."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from aeromart.sources import files
 
 
@@ -26,3 +30,41 @@ def stopping_at_commit(after: int = 0, *, committed: bool = False) -> Iterator[N
 
     with patch.object(files, "create_text", commit):
         yield
+
+
+@contextmanager
+def after_each_catalog_statement(action: Callable[[], None]) -> Iterator[None]:
+    """Call ``action`` in every state that a stop could leave the catalog in."""
+    sql, one_at_a_time = SparkSession.sql, Lock()
+
+    def run(session: SparkSession, statement: str):
+        if not re.match("(ALTER|CREATE|DROP) (TABLE|VIEW)", statement):
+            return sql(session, statement)
+        with one_at_a_time:
+            result = sql(session, statement)
+            action()
+        return result
+
+    with patch.object(SparkSession, "sql", run):
+        yield
+
+
+@contextmanager
+def stopping_at_catalog_statement(after: int) -> Iterator[None]:
+    """Let ``after`` catalog statements pass, and stop just after the next one."""
+    statements = count()
+
+    def stop() -> None:
+        if next(statements) >= after:
+            raise Stop
+
+    with after_each_catalog_statement(stop):
+        yield
+
+
+def forget_catalog(spark: SparkSession, schema: str) -> None:
+    """Lose all names of a schema but none of its files, as the end of a session may."""
+    views = {row.viewName for row in spark.sql(f"SHOW VIEWS IN {schema}").collect()}
+    for row in spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").collect():
+        kind = "VIEW" if row.tableName in views else "TABLE"
+        spark.sql(f"DROP {kind} {schema}.{row.tableName}")

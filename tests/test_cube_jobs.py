@@ -14,7 +14,7 @@ from aeromart.sources.catalog import CatalogSchema
 from aeromart.sql_statements import load_statements
 from tests.support.comparison import assert_matches_sql, rows
 from tests.support.exports import read_csv_folder
-from tests.support.stops import Stop, stopping_at_commit
+from tests.support.stops import Stop, forget_catalog, stopping_at_commit
 
 STATEMENTS = load_statements()
 
@@ -55,8 +55,7 @@ def test_the_old_cubes_stay_until_all_new_ones_are_written(spark, small_dir, tmp
         refresh_cubes(open_schema(), star)
     assert records_by_cube() == {old}
     if not managed:
-        for cube in CUBES:
-            spark.sql(f"DROP TABLE editions_{managed}.{cube.name}")
+        forget_catalog(spark, f"editions_{managed}")
         assert records_by_cube() == {old}
     refresh_cubes(open_schema(), star)
     (new,) = records_by_cube()
