@@ -9,9 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.cli import options
 from aeromart.cli.options import Options, option
-from aeromart.jobs import cubes, incremental, load, mining, repair, time_cube
+from aeromart.jobs import (
+    cubes,
+    incremental,
+    load,
+    mining,
+    repair,
+    restatement,
+    time_cube,
+    withdrawal,
+)
 from aeromart.jobs.end_to_end import RawToReports, RunSettings
 from aeromart.jobs.etl import run_etl
+from aeromart.jobs.landing import land_sources
 from aeromart.jobs.publish import publish_star
 from aeromart.jobs.refresh import refresh_with_delivery
 from aeromart.plans.cubes.analysis_view import VIEW_NAME
@@ -81,6 +91,27 @@ def run_all(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return RawToReports(spark, settings, arguments.output).run().orderBy("geography_level", "rank")
 
 
+@_command(
+    option("--input", required=True, help="folder with raw_flights.csv and so on"),
+    options.source_paths,
+    option(
+        "--expect",
+        required=True,
+        nargs="+",
+        type=options.name_and_count,
+        metavar="NAME=COUNT",
+        help="the records of each of the five sources, such as flights=1000",
+    ),
+    option("--strict", action="store_true", help="stop on a damaged record"),
+    options.schema,
+)
+def land(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Land five CSV sources as catalog tables, if all have the expected number of records."""
+    schema, paths = options.open_schema(spark, arguments), dict(arguments.source)
+    expected = dict(arguments.expect)
+    return land_sources(arguments.input, expected, schema, paths=paths, strict=arguments.strict)
+
+
 @_command(options.delivery, options.output, options.strict_dates, options.byte_order_mark)
 def etl(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Turn five raw sources into staging tables and a star schema, as CSV."""
@@ -206,6 +237,43 @@ def append_and_refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
     )
 
 
+@_command(options.store)
+def list_batches(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """List the batches of flight records that can be withdrawn from a store."""
+    batches = withdrawal.list_batches(TableStore(spark, arguments.store).snapshot())
+    return batches.orderBy(*batches.columns)
+
+
+@_command(
+    options.store,
+    option("--delivery-id", required=True, help="the delivery that brought the batch"),
+    option("--batch", required=True, help="the month in which it was received, such as 2025-01"),
+    options.schema,
+)
+def withdraw(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Take a batch's facts and members out of a store, and out of the cubes in a schema."""
+    store, schema = TableStore(spark, arguments.store), options.open_schema(spark, arguments)
+    batch = withdrawal.Batch(arguments.delivery_id, arguments.batch)
+    return withdrawal.withdraw_and_refresh(store, batch, schema)
+
+
+@_command(
+    options.delivery,
+    options.schema,
+    option("--store", help="the store that holds the star, if the schema has only its cubes"),
+)
+def restate_navaids(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Give the airports a delivery's navaids, and show how flights move between coverage classes."""
+    navaids = options.delivery_files(arguments).open(spark).navaids
+    schema = options.open_schema(spark, arguments)
+    if arguments.store:
+        store = TableStore(spark, arguments.store)
+        moves = restatement.restate_stored_navaids(store, schema, navaids)
+    else:
+        moves = restatement.restate_navaids(schema, navaids)
+    return moves.where("geography_level = 'All Geography'").orderBy(*moves.columns)
+
+
 @_command(options.store)
 def add_placeholders(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Give the keys that lack a member in a store placeholders, so that their facts count."""
@@ -305,6 +373,13 @@ def list_unused(spark: SparkSession, arguments: Namespace) -> None:
         print(folder)
 
 
+@_command(options.schema)
+def list_replaced(spark: SparkSession, arguments: Namespace) -> None:
+    """List the tables of a schema's earlier and abandoned editions, with their folders."""
+    for name, folder in options.open_schema(spark, arguments).unused_tables().items():
+        print(name, folder)
+
+
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     parser.add_argument("--data", required=True, help="folder with raw_*.parquet and dw_*.parquet")

@@ -29,6 +29,11 @@ def key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def name_and_count(text: str) -> tuple[str, int]:
+    name, count = key_value(text)
+    return name, int(count)
+
+
 def pairs(flag: str, metavar: str, description: str) -> Options:
     return option(
         flag, type=key_value, action="append", default=[], metavar=metavar, help=description
@@ -41,6 +46,7 @@ delivery_id = option("--delivery-id", required=True, help="a name under which it
 strict_dates = option("--strict-dates", action="store_true", help="stop on an unreadable date")
 byte_order_mark = option("--byte-order-mark", action="store_true", help="mark CSV files as UTF-8")
 single_line = option("--single-line", action="store_true", help="CSV values hold no line breaks")
+source_paths = pairs("--source", "NAME=PATH", "another place for one source, such as flights")
 top_rules = option("--top-rules", type=int, default=TOP_RULES, help="non-redundant rules to report")
 
 
@@ -55,13 +61,18 @@ def delivery(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("raw sources")
     group.add_argument("--input", required=True, help="folder with raw_flights.<format> and so on")
     group.add_argument("--input-format", choices=SOURCE_FORMATS, default="parquet")
-    pairs("--source", "NAME=PATH", "another place for one source, such as flights")(group)
+    source_paths(group)
     single_line(group)
+    group.add_argument("--landed", metavar="SCHEMA", help="--input locates these landed tables")
 
 
 def delivery_files(arguments: Namespace) -> DeliveryFiles:
     return DeliveryFiles(
-        arguments.input, arguments.input_format, dict(arguments.source), not arguments.single_line
+        arguments.input,
+        arguments.input_format,
+        dict(arguments.source),
+        not arguments.single_line,
+        arguments.landed,
     )
 
 

@@ -11,19 +11,30 @@ from pyspark.sql import functions as F
 
 from aeromart.concurrency import for_each
 from aeromart.errors import DataQualityError
+from aeromart.functions.text import or_default
 from aeromart.operators.sizing import use_all_cores
 from aeromart.plans.etl.airport_changes import changed_airports
 from aeromart.plans.etl.dimensions import PASSENGERS, greatest_key
-from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, keyed_lookups, star_rows
+from aeromart.plans.etl.facts import TRACEABLE_FACT_COLUMNS, StarRows, keyed_lookups, star_rows
 from aeromart.plans.etl.staging import with_passenger
 from aeromart.plans.quality.star_audits import check_foreign_keys
 from aeromart.plans.star import Star
 from aeromart.schemas import AIRPORT, FACT, PASSENGER, POSITION, RAW_TABLES, STAR_TABLES, Table
 from aeromart.sources.delivery import Delivery
+from aeromart.sources.literals import literal_rows
 from aeromart.sources.scratch import materialize, scratch_scope
 from aeromart.sources.store import Snapshot, TableStore
 
 DELIVERY_ID = "delivery_id"
+BATCH = "batch"
+UNDATED_BATCH = "undated"
+MEMBER = ["dimension", "member_key"]
+
+DELIVERED_RECORDS = "delivered_records"
+"""The integrated record behind every appended fact, by ``delivery_id`` and source position."""
+
+ADDED_MEMBERS = "added_members"
+"""The ``MEMBER`` columns of those members that some delivery's records have brought."""
 
 
 def initialise_store(store: TableStore, star: Star, tables: Iterable[Table] = STAR_TABLES) -> None:
@@ -95,16 +106,23 @@ def upsert_airports(store: TableStore, airports: DataFrame) -> DataFrame:
 def append_delivery(store: TableStore, delivery: Delivery, delivery_id: str) -> DataFrame:
     """Extend all six dimensions and append the delivery's facts, unless that was done before.
 
-    Appended facts keep ``delivery_id`` and their source position, to trace them by. Returns the
-    delivery's facts as stored.
+    Appended facts keep ``delivery_id``, their source position and their ``batch``, the month in
+    which they were received. With their records and the list of added members, that is all it takes
+    to trace or withdraw them. Returns the delivery's facts as stored.
     """
     record_count, content = delivery.flights.count(), _delivery_checksum(delivery)
     with scratch_scope(store.spark), store.change() as change:
         if is_pending(change, delivery_id, record_count, content):
             standing = stored_star(store.snapshot())
             keyed = keyed_lookups(delivery, standing)
-            added = star_rows(keyed.stored_records(delivery), keyed, standing)
-            rows = {FACT.name: added.facts.withColumn(DELIVERY_ID, F.lit(delivery_id))}
+            month = F.date_format(F.to_date("received_at"), "yyyy-MM")
+            origin = {DELIVERY_ID: F.lit(delivery_id), BATCH: or_default(month, UNDATED_BATCH)}
+            records = keyed.records(delivery, "received_at").withColumns(origin)
+            change.append(DELIVERED_RECORDS, records, delivery_id)
+
+            stored = change.read(DELIVERED_RECORDS, delivery_id).select(*records.columns)
+            added = star_rows(stored, keyed, standing, list(origin))
+            rows = {FACT.name: added.facts, ADDED_MEMBERS: _member_list(added)}
             for dimension, members in added.members.items():
                 table = dimension.table
                 rows[table.name] = dimension.with_unknown_member(members, standing.table(table))
@@ -114,6 +132,17 @@ def append_delivery(store: TableStore, delivery: Delivery, delivery_id: str) ->
     return store.snapshot().read(FACT.name, delivery_id).select(*TRACEABLE_FACT_COLUMNS)
 
 
+def member_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """The ``MEMBER`` columns for rows of a dimension."""
+    return rows.select(F.lit(table.name), table.key).toDF(*MEMBER)
+
+
+def _member_list(added: StarRows) -> DataFrame:
+    nobody = literal_rows(added.facts.sparkSession, [], "dimension string, member_key bigint")
+    keys = [member_keys(members, dimension.table) for dimension, members in added.members.items()]
+    return reduce(DataFrame.union, keys, nobody)
+
+
 def _delivery_checksum(delivery: Delivery) -> int:
     sources = [delivery.table(t).agg(checksum(t.columns).alias("source")) for t in RAW_TABLES]
     return reduce(DataFrame.union, sources).agg(checksum(["source"])).first()[0]

@@ -8,10 +8,12 @@ from aeromart.jobs import incremental, repair, time_cube
 from aeromart.jobs.cubes import export_answers, refresh_cubes
 from aeromart.jobs.end_to_end import RawToReports, RunSettings
 from aeromart.jobs.etl import run_etl
-from aeromart.jobs.load import load_with_constraints
+from aeromart.jobs.load import copy_star, load_with_constraints
 from aeromart.jobs.mining import export_rules, store_cleaned_records
 from aeromart.jobs.publish import publish_star
 from aeromart.jobs.refresh import cube_sizes, refresh_with_delivery
+from aeromart.jobs.restatement import restate_navaids
+from aeromart.jobs.withdrawal import Batch, list_batches, withdraw_and_refresh
 from aeromart.plans.cubes.reconciliation import level_totals
 from aeromart.plans.etl.airport_changes import REFRESHED_COLUMNS
 from aeromart.plans.star import Star
@@ -97,6 +99,23 @@ def delivery_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.selectExpr("'before' AS stage", "*").union(after.selectExpr("'after'", "*"))
 
 
+def withdraw_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a delivery to a copy of the star and withdraw its earliest batch; what that changes."""
+    store, schema = _stored_copy(spark, data_dir, *STAR_TABLES), scratch_schema(spark)
+    incremental.append_delivery(store, Delivery.from_folder(spark, data_dir), "trial")
+    refresh_cubes(schema, incremental.stored_star(store.snapshot()))
+    (earliest,) = list_batches(store.snapshot()).agg(F.min(incremental.BATCH)).first()
+    return withdraw_and_refresh(store, Batch("trial", earliest or ""), schema)
+
+
+def navaid_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a copy of the star and its cubes the delivery's navaids; each cell before and after."""
+    schema = scratch_schema(spark)
+    copy_star(Star.from_folder(spark, data_dir), schema)
+    refresh_cubes(schema)
+    return restate_navaids(schema, Delivery.from_folder(spark, data_dir).navaids)
+
+
 def late_member_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add placeholders for missing members to a copy of the star; the facts that this wins back."""
     store = _stored_copy(spark, data_dir, *STAR_TABLES)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aeromart.concurrency import for_each
 from aeromart.errors import DataQualityError
-from aeromart.jobs.incremental import stored_star
+from aeromart.jobs.incremental import MEMBER, member_keys, stored_star
 from aeromart.operators.joins import join_lookup
 from aeromart.plans.etl.dimensions import ALL_DIMENSIONS, Dimension
 from aeromart.schemas import DIMENSIONS, FACT, Table
@@ -28,8 +28,6 @@ RECOVERED_COLUMNS = (
     *("passenger_key", "age_group", "gender", "flight_status"),
 )
 
-_MEMBER = ["dimension", "member_key"]
-
 
 def add_placeholders(store: TableStore) -> DataFrame:
     """Give every key that facts name and its dimension lacks a placeholder, and list them all.
@@ -73,7 +71,7 @@ def admit_members(store: TableStore, table: Table, arrivals: DataFrame) -> DataF
         if not admitted.isEmpty():
             others = change.read(table.name).join(admitted, table.key, "left_anti")
             change.replace(table.name, others.unionByName(admitted))
-            still_awaited = listed.join(_members(admitted, table), _MEMBER, "left_anti")
+            still_awaited = listed.join(member_keys(admitted, table), MEMBER, "left_anti")
             change.replace(PLACEHOLDERS, still_awaited)
     return admitted
 
@@ -96,21 +94,17 @@ def _awaited_members(snapshot: Snapshot) -> DataFrame:
     """The keys in use that have no real member. One that ``is_new`` has no placeholder either."""
     star = stored_star(snapshot)
     keys = [F.col(table.key).alias(table.name) for table in DIMENSIONS]
-    uses = star.fact.unpivot([], keys, *_MEMBER).groupBy(_MEMBER).agg(F.count("*").alias("facts"))
-    members = reduce(DataFrame.union, [_members(star.table(t), t) for t in DIMENSIONS])
+    uses = star.fact.unpivot([], keys, *MEMBER).groupBy(MEMBER).agg(F.count("*").alias("facts"))
+    members = reduce(DataFrame.union, [member_keys(star.table(t), t) for t in DIMENSIONS])
     listed = snapshot.read(PLACEHOLDERS) if snapshot.has_table(PLACEHOLDERS) else members.limit(0)
     return (
-        uses.join(members.withColumn("is_member", F.lit(True)), _MEMBER, "left")
-        .join(listed.select(*_MEMBER, F.lit(True).alias("is_listed")), _MEMBER, "left")
+        uses.join(members.withColumn("is_member", F.lit(True)), MEMBER, "left")
+        .join(listed.select(*MEMBER, F.lit(True).alias("is_listed")), MEMBER, "left")
         .where("is_member IS NULL OR is_listed")
-        .select(*_MEMBER, "facts", F.col("is_member").isNull().alias("is_new"))
+        .select(*MEMBER, "facts", F.col("is_member").isNull().alias("is_new"))
     )
 
 
-def _members(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.select(F.lit(table.name), table.key).toDF(*_MEMBER)
-
-
 def _keys_of(members: DataFrame, table: Table) -> DataFrame:
     own = members.where(F.col("dimension") == table.name)
     return own.select(F.col("member_key").alias(table.key))

@@ -67,6 +67,11 @@ class Dimension:
         numbered = number_rows(members, [POSITION], self.table.key, after=last_key)
         return numbered.withColumns(derived) if derived else numbered
 
+    def described_by(self, records: DataFrame) -> DataFrame:
+        """Members in table layout, from one record each that has the member's surrogate key."""
+        derived = self.derived()
+        return records.select([derived.get(c, F.col(c)).alias(c) for c in self.table.columns])
+
     def standing_keys(self, standing: DataFrame) -> DataFrame:
         """The surrogate key for each business key of a stored dimension: its smallest."""
         recover = self.stored_business_key

@@ -1,6 +1,6 @@
 """Facts and the dimension members that they need, for a new or a standing warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,10 +53,10 @@ class KeyedLookups:
         """The surrogate keys that matched records have."""
         return [] if self.airports is None else [AIRPORT.key]
 
-    def stored_records(self, delivery: Delivery) -> DataFrame:
-        """A delivery's integrated records, as ``star_rows`` wants them."""
+    def records(self, delivery: Delivery, *extra_columns: str) -> DataFrame:
+        """A delivery's integrated records, as ``star_rows`` wants them once they are stored."""
         matched = integration.match_delivery(delivery, self.lookups)
-        return materialize(integration.integrated_records(matched, *self.key_columns))
+        return integration.integrated_records(matched, *self.key_columns, *extra_columns)
 
 
 def keyed_lookups(
@@ -85,15 +85,18 @@ def keyed_lookups(
     return KeyedLookups(Lookups(directory.drop(business_key), lookups.countries), airports)
 
 
-def star_rows(records: DataFrame, keyed: KeyedLookups, standing: Star | None = None) -> StarRows:
+def star_rows(
+    records: DataFrame, keyed: KeyedLookups, standing: Star | None = None, carry: Sequence[str] = ()
+) -> StarRows:
     """Derive new members and facts from integrated records with ``keyed.key_columns``.
 
     The records should be stored. Fact ids and new surrogate keys follow those of ``standing``
     without gaps, in source order. A business key that it already knows keeps its surrogate key.
+    A fact also gets its record's columns ``carry``.
     """
     candidates = {dimension: _candidates(records, dimension) for dimension in ALL_DIMENSIONS}
-    keys = records.select(*_KEY_COLUMNS, *keyed.key_columns)
-    return _assign_keys(keys, candidates, keyed, standing)
+    keys = records.select(*_KEY_COLUMNS, *keyed.key_columns, *carry)
+    return _assign_keys(keys, candidates, keyed, standing, carry)
 
 
 def fact_table(delivery: Delivery) -> DataFrame:
@@ -120,6 +123,7 @@ def _assign_keys(
     candidates: Mapping[Dimension, DataFrame],
     keyed: KeyedLookups,
     standing: Star | None,
+    carry: Sequence[str] = (),
 ) -> StarRows:
     members = {} if keyed.airports is None else {dimensions.AIRPORTS: keyed.airports}
     pending = [dimension for dimension in candidates if dimension not in members]
@@ -141,7 +145,8 @@ def _assign_keys(
         members[dimension], key = added, dimension.business_key
         facts = join_lookup(facts, keys, key, spread_by=POSITION, hot_keys=partial(hot_keys, key))
     defaults = {d.table.key: or_default(d.table.key, UNKNOWN_KEY) for d in members}
-    return StarRows(members, facts.withColumns(defaults).selectExpr(*TRACEABLE_FACT_COLUMNS))
+    facts = facts.withColumns(defaults).selectExpr(*TRACEABLE_FACT_COLUMNS, *carry)
+    return StarRows(members, facts)
 
 
 def _extend(

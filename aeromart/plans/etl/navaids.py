@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from aeromart import vocabulary as V
 from aeromart.functions.numbers import band
 from aeromart.functions.text import map_values, or_default
+from aeromart.operators.joins import join_lookup
 from aeromart.operators.keyed import RECORDS, most_frequent
-from aeromart.schemas import POSITION
+from aeromart.schemas import AIRPORT, POSITION
 
 _FAMILY_OF_TYPE = {kind: family for family, kinds in V.NAVAID_FAMILIES.items() for kind in kinds}
 
@@ -47,3 +48,20 @@ def profile_navaids(navaids: DataFrame) -> DataFrame:
         most_frequent("usage_type").alias("dominant_usage_type"),
         F.min("strongest")["power"].alias("max_power"),
     )
+
+
+def with_new_profiles(airports: DataFrame, navaids: DataFrame) -> DataFrame:
+    """The airport dimension with the profiles of a complete list of staged navaids.
+
+    An airport that the list does not name has no navaids any more. One without a known ident cannot
+    be named, and keeps what it has.
+    """
+    profile = F.struct(*V.EMPTY_NAVAID_PROFILE).alias("profile")
+    profiles = profile_navaids(navaids).select("airport_ident", profile)
+    is_unidentified = F.col("airport_ident") == V.UNKNOWN_CODE
+    renewed = {
+        name: F.when(is_unidentified, F.col(name)).otherwise(or_default(f"profile.{name}", empty))
+        for name, empty in V.EMPTY_NAVAID_PROFILE.items()
+    }
+    matched = join_lookup(airports, profiles, "airport_ident", spread_by=AIRPORT.key)
+    return matched.withColumns(renewed).select(*airports.columns)

@@ -7,6 +7,7 @@ from aeromart.plans.quality import airport_audits, drift, lineage, record_audits
 from aeromart.plans.quality.run_summary import summarise_run
 from aeromart.plans.star import Star
 from aeromart.sources.delivery import Delivery
+from aeromart.sources.scratch import materialize
 from aeromart.sources.files import join_path
 from aeromart.sources.scratch import materialize, scratch_folder
 from aeromart.sources.tables import record_json
@@ -83,6 +84,6 @@ def star_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in which a star built from a delivery departs from its cleaned records."""
     delivery = Delivery.from_folder(spark, data_dir)
     keyed = keyed_lookups(delivery)
-    records = keyed.stored_records(delivery)
+    records = materialize(keyed.records(delivery))
     star = star_rows(records, keyed).as_new_star()
     return lineage.changed_values(star.with_facts(materialize(star.fact)), records)

@@ -13,11 +13,15 @@ from aeromart import schemas
 from aeromart.errors import ConfigurationError
 from aeromart.schemas import POSITION, Table
 from aeromart.sources import files
+from aeromart.sources.catalog import CatalogSchema
 from aeromart.sources.csv_files import cast_columns, read_by_header
 from aeromart.sources.tables import table_path
 
 SOURCE_FORMATS = ("parquet", "csv")
 
+RECORD_NO = "record_no"
+"""In a landed table, a record's place in its source files."""
+
 
 def read_source_csv(
     spark: SparkSession, path: str, table: Table, *, multiline: bool = True
@@ -38,6 +42,17 @@ class Delivery:
         """Open ``raw_flights.parquet`` and its siblings."""
         return DeliveryFiles(folder).open(spark)
 
+    @staticmethod
+    def from_schema(schema: CatalogSchema) -> Delivery:
+        """Open the tables that were last landed in a schema."""
+        read = schema.snapshot()
+
+        def load(table: Table) -> DataFrame:
+            text = read(table.file_name).withColumnRenamed(RECORD_NO, POSITION)
+            return cast_columns(text, table.types)
+
+        return Delivery(load)
+
     @property
     def flights(self) -> DataFrame:
         return self.table(schemas.RAW_FLIGHTS)
@@ -68,12 +83,14 @@ class DeliveryFiles:
         file_format: ``parquet`` or ``csv``.
         paths: Other places for single sources, by source name such as ``flights``.
         multiline: Whether CSV values may hold line breaks.
+        landed_schema: Read the tables landed in this schema instead; ``folder`` is its location.
     """
 
     folder: str
     file_format: str = "parquet"
     paths: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = True
+    landed_schema: str | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in SOURCE_FORMATS:
@@ -86,9 +103,16 @@ class DeliveryFiles:
 
     def signature(self, spark: SparkSession) -> dict[str, int]:
         """Figures that change with the name, size or time of any source file. None is opened."""
+        if self.landed_schema:
+            tables = map(self.open(spark).table, schemas.RAW_TABLES)
+            uris = [uri for table in tables for uri in table.inputFiles()]
+            return files.signature(spark, list(map(files.exact_path, uris)))
         return files.signature(spark, [self.path(table) for table in schemas.RAW_TABLES])
 
     def open(self, spark: SparkSession) -> Delivery:
+        if self.landed_schema:
+            return Delivery.from_schema(CatalogSchema(spark, self.landed_schema, self.folder))
+
         def load(table: Table) -> DataFrame:
             path = self.path(table)
             if self.file_format == "csv":

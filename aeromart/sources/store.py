@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromart.errors import ConfigurationError
 from aeromart.schemas import to_ddl
@@ -75,6 +76,28 @@ class Change(Snapshot):
                 raise TypeError(f"{table}.{column} is {entry['types'][column]}, not {kind}.")
         entry["parts"][part] = source
 
+    def delete(self, table: str, keys: DataFrame) -> bool:
+        """Remove the rows that match a row of ``keys`` in its columns, and tell if there were any.
+
+        Only the folders that hold such a row are rewritten, and each keeps its source.
+        """
+        entry = self._manifest["tables"][table]
+        part_name = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_part")
+        located = self.read(table).select(*keys.columns, part_name)
+        matches = located.join(keys, keys.columns, "left_semi")
+        touched = {part for (part,) in matches.select("_part").distinct().collect()}
+
+        def rewritten(part: str) -> str:
+            reader = self._spark.read.schema(to_ddl(entry["types"]))
+            rows = reader.parquet(files.join_path(self._root, table, part))
+            return self._write(table, rows.join(keys, keys.columns, "left_anti"))
+
+        entry["parts"] = {
+            rewritten(part) if part in touched else part: source
+            for part, source in entry["parts"].items()
+        }
+        return bool(touched)
+
     def merge_newest(self, table: str, count: int) -> None:
         """Rewrite a table's newest folders as one, which belongs to no source."""
         entry = self._manifest["tables"][table]

@@ -6,7 +6,8 @@ import pytest
 
 from aeromart.cli import main
 from aeromart.queries import QUERIES
-from tests.support.exports import read_csv_folder
+from aeromart.schemas import RAW_TABLES
+from tests.support.exports import read_csv_folder, write_csv_file
 
 
 @pytest.fixture
@@ -79,6 +80,25 @@ def test_repairing_and_refreshing_a_store(run, small_dir, tmp_path):
     question = "SELECT sum(total_records) FROM cube_time_status WHERE time_level = 'Year'"
     assert "3000" in run("sql", question, *schema)
 
+    assert "records_after" in run("restate-navaids", "--input", small_dir, *schema, *store)
+    assert "2025-03" in run("list-batches", *store)
+    batch = ["--delivery-id", "2025", "--batch", "2025-03"]
+    assert "rows_removed" in run("withdraw", *store, *batch, *schema)
+    assert "2025-03" not in run("list-batches", *store)
+    assert "3000" not in run("sql", question, *schema)
+    assert "cube_time_status__000001" in run("list-replaced", *schema)
+
+
+def test_landed_sources_feed_the_other_jobs(run, tmp_path):
+    for table in RAW_TABLES:
+        write_csv_file(tmp_path / f"{table.file_name}.csv", table.text_columns[:1], [["AA"]] * 2)
+    landing = ["land", "--input", tmp_path, "--schema", "cli_raw", "--location", tmp_path / "raw"]
+    counts = [f"{table.name}=2" for table in RAW_TABLES]
+    assert "instead of 3" in run(*landing, "--expect", *counts, "flights=3", status=1)
+    assert "landed" in run(*landing, "--expect", *counts)
+    run("etl", "--input", tmp_path / "raw", "--landed", "cli_raw_again", "--output", tmp_path)
+    assert len(read_csv_folder(tmp_path / "warehouse/fact_passenger_flight")[1]) == 2
+
 
 def test_streams_share_a_store_one_after_another(run, small_dir, tmp_path):
     for table in ("raw_flights", "dw_fact"):
