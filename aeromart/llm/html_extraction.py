@@ -6,8 +6,8 @@ Tokens that one piece of a template writes occur equally often on every page of
    token's *occurrence vector*, its count on each page, as one order-free hash.
 2. Frequent tokens with the same vector form an *equivalence class*.
 3. A class is valid where its tokens keep their order and it nests in a slot of another class. Every
-   page checks that, and votes for the slot that holds most of its own prose (``html_template``).
-4. The valid classes are the host's template. What remains in the elected slot is the article.
+   page checks that, and votes for the slots around most of its own prose (``html_regions``).
+4. The valid classes are the host's template. What remains in the elected slots is the article.
 
 The pages of a host are only ever aggregated, never gathered. A host's classes are gathered, but a
 token must be on a fixed share of the pages, so they are at most a few pages' worth of tokens.
@@ -31,9 +31,9 @@ from aeromart.sources.scratch import materialize
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*+:)?//)?(?:[^/?#@]*+@)?([^/?#:\s]*+)"
 
 _OUTLINES = "host string, roles array<long>, codes array<long>, counts array<long>"
-_REVIEWS = "host string, role long, misplaced long, votes long"
+_REVIEWS = "host string, role long, misplaced long, voters long, votes long"
 _REVIEW_SCHEMA = pa.schema(
-    {"host": pa.string(), "role": pa.int64(), "misplaced": pa.int64(), "votes": pa.int64()}
+    {"host": pa.string(), **dict.fromkeys(["role", "misplaced", "voters", "votes"], pa.int64())}
 )
 _PAGES_AT_ONCE = 500
 
@@ -54,7 +54,9 @@ class Deduction:
 def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
     """For each ``host`` with enough pages: its ``template`` and ``article_slots``, as roles.
 
-    ``host_rows`` counts its rows. As evidence, pages with the same content count once.
+    ``host_rows`` counts its rows. As evidence, pages with the same content count once, and so do
+    repeated rows. Null html is an empty page, rows without a host are passed over, and no rows give
+    no rows. A page is read whole, and a task needs some tens of times its size in memory.
     """
     sited = _with_host(pages).where("host != ''").select("host", "html")
     with workspace(pages.sparkSession) as keep:
@@ -134,23 +136,19 @@ def _equivalence_classes(outlines: DataFrame, hosts: DataFrame, deduction: Deduc
 
 
 def _valid_templates(classes: DataFrame, reviews: DataFrame, deduction: Deduction) -> DataFrame:
-    """A slot is elected by more than half of the pages that have it; the clearest vote is first."""
+    """A slot is elected by more than half of the pages that have text in it."""
     members = classes.select("host", "host_rows", F.inline("classes")).select(
         "host", "host_rows", "pages", F.explode("roles").alias("role")
     )
     findings = reviews.groupBy("host", "role").agg(
-        F.sum("misplaced").alias("misplaced"), F.sum("votes").alias("votes")
+        *[F.sum(name).alias(name) for name in ("misplaced", "voters", "votes")]
     )
-    approval = F.col("votes") / F.col("pages")
-    elected = F.collect_list(F.when(approval > 0.5, F.struct(approval, "role")))
+    elected = F.collect_list(F.when(2 * F.col("votes") > F.col("voters"), F.col("role")))
     return (
         members.join(findings, ["host", "role"], "left")
         .where(F.coalesce("misplaced", F.lit(0)) <= deduction.max_misplaced_share * F.col("pages"))
         .groupBy("host", "host_rows")
-        .agg(
-            F.collect_list("role").alias("template"),
-            F.sort_array(elected, asc=False)["role"].alias("article_slots"),
-        )
+        .agg(F.collect_list("role").alias("template"), elected.alias("article_slots"))
     )
 
 
@@ -170,16 +168,15 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _review(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        misplaced, votes = Counter(), Counter()
+        tallies = misplaced, voters, _ = Counter(), Counter(), Counter()
         sites = _once_per_host(batch, "classes", CandidateClasses)
         for host, site, roles, codes in zip(
             batch["host"].to_pylist(), sites, batch["roles"], batch["codes"]
         ):
             page = Page(roles.values.to_numpy().tolist(), codes.values.to_numpy().tolist())
-            offenders, article = site.review(page)
-            misplaced.update((host, role) for role in offenders)
-            votes[host, article] += 1
-        findings = [(*key, misplaced[key], votes[key]) for key in misplaced.keys() | votes.keys()]
+            for tally, found in zip(tallies, site.review(page)):
+                tally.update((host, role) for role in found)
+        findings = [(*key, *(tally[key] for tally in tallies)) for key in misplaced | voters]
         rows = [dict(zip(_REVIEW_SCHEMA.names, finding)) for finding in findings]
         yield pa.RecordBatch.from_pylist(rows, _REVIEW_SCHEMA)
 

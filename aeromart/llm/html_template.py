@@ -1,19 +1,27 @@
-"""Matching one page against the equivalence classes of its site, and reading its article slot."""
+"""Matching one page against the equivalence classes of its site, and reading its article slots.
+
+The container tags of a template cut a page into *slots*. A slot is named by the role of the tag
+that precedes it.
+"""
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from aeromart.llm.html_tokens import CLOSE, OPEN_ARTICLE, OPEN_PARAGRAPH, Page, kind_of
+from aeromart.llm import html_tokens as T
+from aeromart.llm.html_regions import Node, Outline
+from aeromart.llm.html_tokens import Page, kind_of
 
-RECORD_WEIGHT = 0.25
-"""How much text counts in a repeating class with several fields, such as comments or teasers."""
+_TOKENS_OF_ONE_ELEMENT = 2
 
-MENU_LINKS = 3
-"""This many text blocks in a row that are nothing but links make a menu."""
 
-_TOKENS_OF_ONE_ELEMENT = 2
+class Review(NamedTuple):
+    """The roles that break order or nesting, the slots with text, and those with the article's."""
+
+    misplaced: set[int]
+    filled_slots: set[int]
+    article_slots: set[int]
 
 
 class CandidateClasses:
@@ -38,11 +46,21 @@ class CandidateClasses:
             for group, roles in zip(classes, self._roles)
         ]
 
-    def review(self, page: Page) -> tuple[set[int], int]:
-        """The roles that break order or nesting on a page, and the role of its likely article."""
+    def review(self, page: Page) -> Review:
+        misplaced, records = self.match(page)
+        outline = Outline(page, self._members, records, self._fixed_kinds)
+        slots = _slot_starts(page, self._members)
+        filled, chosen = (
+            {page.roles[slots[text.start]] for text in texts}
+            for texts in (outline.texts, outline.article())
+        )
+        return Review(misplaced, filled, chosen)
+
+    def match(self, page: Page) -> tuple[set[int], set[int]]:
+        """The roles that break order or nesting, and the indexes of the tokens inside records."""
         misplaced = self._out_of_order(page)
-        crossing, weights = self._nest(page, misplaced)
-        return misplaced | crossing, page.roles[heaviest_element(page, weights, self._fixed_kinds)]
+        crossing, records = self._nest(page, misplaced)
+        return misplaced | crossing, records
 
     def _out_of_order(self, page: Page) -> set[int]:
         """Every occurrence of a class must show its tokens in the same order."""
@@ -58,21 +76,17 @@ class CandidateClasses:
                     misplaced.update(roles[p] for p in set(expected) - _longest_rise(occurrence))
         return misplaced
 
-    def _nest(self, page: Page, misplaced: set[int]) -> tuple[set[int], list[float]]:
-        """Every occurrence of a class must lie within one slot of the class around it.
-
-        Returns the roles of the classes that cross a slot's end, and the weight of each token: none
-        for the template's own text, and less for the text in a slot that is nested in a record.
-        """
+    def _nest(self, page: Page, misplaced: set[int]) -> tuple[set[int], set[int]]:
+        """Every occurrence of a class must lie within one slot of the class around it."""
         sizes = [len(roles) for roles in self._roles]
         for role in misplaced:
             sizes[self._members[role][0]] -= 1
-        crossing, weights = set(), [0.0] * len(page.roles)
+        crossing, records = set(), set()
         awaited = {}  # For each open class, from the outermost on, the tokens still to come.
         for index, role in enumerate(page.roles):
             if role not in self._members:
-                in_record = any(self._is_record[number] for number in awaited)
-                weights[index] = page.codes[index] * (RECORD_WEIGHT if in_record else 1)
+                if any(self._is_record[number] for number in awaited):
+                    records.add(index)
             elif role not in misplaced and role not in crossing:
                 number = self._members[role][0]
                 awaited[number] = awaited.get(number, sizes[number]) - 1
@@ -80,77 +94,73 @@ class CandidateClasses:
                     crossing.update(self._roles[awaited.popitem()[0]])
                 if not awaited[number]:
                     awaited.popitem()
-        return crossing, weights
+        return crossing, records
 
 
-def main_text(page: Page, template: Collection[int], article_slots: Iterable[int]) -> str:
-    """The text blocks in a page's article slot that are not part of the ``template``.
+def main_text(page: Page, template: Collection[int], article_slots: Collection[int]) -> str:
+    """The text in all of a page's ``article_slots``, without what the ``template`` frames it with.
 
-    The slot is the first of ``article_slots`` that the page has once. Failing that, it is the
-    page's own heaviest element. A headline just outside the slot is added, and menus are left out.
+    A page is read by its own judgement if those slots are empty, as they are without a template,
+    or if they miss the article that it declares. It then has another layout than most of its site.
     """
-    variable = {i for i in page.texts if page.roles[i] not in template} or set(page.texts)
-    slot = next((role for role in article_slots if page.roles.count(role) == 1), None)
-    if slot is None:
-        start = heaviest_element(page, [c * (i in variable) for i, c in enumerate(page.codes)])
-    else:
-        start = page.roles.index(slot)
-
-    inside = range(start, _end_of(page, start))
-    headlines = [i for i in page.headlines if i in inside]
-    headlines = headlines or [i for i in page.headlines if i < start and i in variable][-1:]
-    blocks = _without_menus(page, sorted(variable.intersection(inside)))
-    return "\n".join(page.texts[i] for i in sorted({*headlines, *blocks}))
-
-
-def heaviest_element(
-    page: Page, weights: Sequence[float], fixed_kinds: Collection[int] = ()
-) -> int:
-    """The index of the start tag that most likely opens the article.
-
-    From the root, follow the heaviest kind of child container for as long as there is just one of
-    that kind, it outweighs its parent's own paragraphs, and no ``article`` has been reached.
-    Containers of the ``fixed_kinds`` each stand for themselves.
+    outline, slots = Outline(page, template), _slot_starts(page, template)
+    # Furniture that is too rare to have a slot of its own has not been voted on.
+    blocks = [
+        text
+        for text in outline.texts
+        if page.roles[slots[text.start]] in article_slots and text.last_hint <= slots[text.start]
+    ]
+    declared = outline.declared_article()
+    if not any(declared is None or text in declared for text in blocks):
+        blocks = outline.article()
+    return "\n".join(page.texts[text.start] for text in _without_frame(page, outline, blocks))
+
+
+def _slot_starts(page: Page, template: Collection[int]) -> list[int]:
+    """For each token, the index of the tag that begins its slot."""
+    starts, start = [], 0
+    for index, (role, code) in enumerate(zip(page.roles, page.codes)):
+        if code < 0 and -code & T.CONTAINER and role in template:
+            start = index
+        starts.append(start)
+    return starts
+
+
+def _without_frame(page: Page, outline: Outline, blocks: list[Node]) -> list[Node]:
+    """The template's own text goes at both ends, and where it is a menu or a box of its own.
+
+    Elsewhere it is part of the article, as the headings of a recipe or of a table are. If even the
+    only headline is constant, the site's pages are versions of one story, and nothing is frame.
     """
-    stack = []  # For each open element: its index, its own weight, and its containers by kind.
-    for index, code in enumerate(page.codes):
-        if code >= 0:
-            stack[-1][1] += weights[index]
-        elif code != CLOSE:
-            stack.append([index, 0, {}])
-        else:
-            start, total, children = stack.pop()
-            best = start
-            if children:
-                weight, count, best_below = max(children.values(), key=lambda child: child[0])
-                if count == 1 and weight > total and page.codes[start] != OPEN_ARTICLE:
-                    best = best_below
-                total += sum(child[0] for child in children.values())
-            if not stack:
-                return best
-            if page.codes[start] == OPEN_PARAGRAPH:
-                stack[-1][1] += total
-            elif total:
-                kind = kind_of(page.roles[start])
-                group = (kind, start if kind in fixed_kinds else None)
-                weight, count, _ = stack[-1][2].get(group, (0, 0, None))
-                stack[-1][2][group] = (weight + total, count + 1, best)
-    raise ValueError("The page's tokens are not balanced.")
-
-
-def _without_menus(page: Page, blocks: Sequence[int]) -> list[int]:
-    """A block has no weight if all of its text is linked."""
-    runs = (list(run) for _, run in groupby(blocks, lambda i: page.codes[i] > 0))
-    return [i for run in runs if page.codes[run[0]] or len(run) < MENU_LINKS for i in run]
-
-
-def _end_of(page: Page, start: int) -> int:
-    depth, index = 1, start
-    while depth:
-        index += 1
-        if page.codes[index] < 0:
-            depth += -1 if page.codes[index] == CLOSE else 1
-    return index
+    variable = [text for text in blocks if not outline.is_constant(text)]
+    if len(variable) in (0, len(blocks)):
+        return blocks
+    is_titled = any(text.within & T.HEADING for text in variable)
+    if blocks[0].within & T.HEADLINE and blocks[0].within & T.ARTICLE and not is_titled:
+        return blocks
+
+    filled = {text.container for text in variable}
+    boxes = {text.container for text in blocks if not text.within & T.HEADING} - filled
+
+    def is_box_or_menu(text: Node) -> bool:
+        box = text.container
+        surrounds_story = any(other in box for other in (variable[0], variable[-1]))
+        is_box = box in boxes and not (box.traits & (T.SECTION | T.TABLE) or surrounds_story)
+        return is_box or not (page.codes[text.start] or text.within & T.HEADING)
+
+    inner = [text for text in blocks if not (outline.is_constant(text) and is_box_or_menu(text))]
+    first, last = inner.index(variable[0]), inner.index(variable[-1])
+    while first and _introduces(inner[first - 1], inner[first]):
+        first -= 1
+    return inner[first : last + 1]
+
+
+def _introduces(text: Node, following: Node) -> bool:
+    """Whether a block is a lesser heading over what follows, or a cell of the same table."""
+    if text.container.traits & following.container.traits & T.TABLE:
+        return text.container is not following.container
+    is_heading = text.within & T.HEADING and not text.within & T.HEADLINE
+    return bool(is_heading) and not following.within & T.HEADING
 
 
 def _longest_rise(values: Sequence[int]) -> set[int]:

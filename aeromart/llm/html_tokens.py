@@ -4,8 +4,8 @@ A token's *role* is a hash of its path from the root and, for a text block, of i
 with the same role play the same part on different pages of a site. Sibling containers that look
 alike are of one *kind*, and their roles differ only by their order.
 
-Text is left out where the page itself declares that it is no content: in scripts, forms, ``nav``
-and the like, and in elements named "ad" or "comments". All else is for the template to decide.
+Every visible text block becomes a token, menus and footers included. What the markup says about an
+element is only noted, in its *traits*.
 """
 
 import re
@@ -15,24 +15,39 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
-OPEN_CONTAINER, OPEN_ARTICLE, OPEN_PARAGRAPH, CLOSE = -1, -2, -3, -4
-"""The codes of tags. The code of a text block is its weight, which is never negative."""
-
-_ARTICLE_WEIGHT = 4
-"""How many times a character counts inside an ``article`` element."""
-
-_ORDER_BITS = 8
-
-# Elements that may hold a whole article, and elements that are parts of one.
-_CONTAINERS = frozenset(
-    "html body main article section div center header footer nav aside form dialog menu "
-    "table thead tbody tfoot tr td th".split()
-)
-_PARAGRAPHS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption caption "
-    "address details summary fieldset legend".split()
-)
-_BLOCKS = _CONTAINERS | _PARAGRAPHS
+TAG = 1
+END = 2
+CONTAINER = 4
+"""It may hold a whole article, unlike a paragraph or a list."""
+ARTICLE = 8
+MAIN = 16
+HEADING = 32
+HEADLINE = 64
+SECTION = 128
+TABLE = 256
+"""A table, or any of its parts."""
+FURNITURE = 512
+"""Its tag says that it is no content, as ``nav`` does."""
+DOUBTFUL = 1024
+"""Its name suggests the same, as "cookie-bar" does."""
+FORM = 2048
+
+_ORDER_BITS = 24
+
+_TAGS_BY_TRAITS = {
+    TAG: "p hgroup ul ol li dl dt dd blockquote pre figure figcaption caption address details "
+    "summary fieldset legend",
+    HEADING | HEADLINE: "h1",
+    HEADING: "h2 h3 h4 h5 h6",
+    CONTAINER: "html body div center header",
+    CONTAINER | ARTICLE: "article",
+    CONTAINER | MAIN: "main",
+    CONTAINER | SECTION: "section",
+    CONTAINER | TABLE: "table thead tbody tfoot tr td th",
+    CONTAINER | FORM: "form",
+    CONTAINER | FURNITURE: "nav aside footer dialog menu",
+}
+_BLOCKS = {tag: TAG | traits for traits, tags in _TAGS_BY_TRAITS.items() for tag in tags.split()}
 _LINE_BREAKS = frozenset(["br", "hr"])
 # The other elements that have neither content nor an end tag.
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
@@ -47,14 +62,19 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Elements that are never content, and words in a class, id or role that suggest the same.
-_FURNITURE_TAGS = frozenset(["nav", "aside", "footer", "dialog", "menu"])
+# A class, id or role is doubtful if it has a word for furniture, and otherwise only plain words.
 _ADVERT_WORDS = frozenset("ad ads advert advertisement sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies footer header masthead menu nav navbar navigation newsletter notice popup promo "
-    "related share sidebar social subscribe".split()
+    "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
+    "share sidebar social subscribe".split()
+)
+_PLAIN_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form "
+    "icons inline inner item items left link links list main page panel post posts primary reader "
+    "right section signup site slot stories thread top unit user widget wrap wrapper".split()
 )
+_PAGE_HEADER = re.compile("(site|main|top|global)?[-_]?header")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -68,18 +88,20 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_WORD_BORDER = re.compile("[^A-Za-z0-9]+|(?<=[A-Za-z][a-z])(?=[A-Z][a-z]{2})")
+_WORD_BORDER = re.compile("[^A-Za-z]+|(?<=[A-Za-z][a-z])(?=[A-Z][a-z]{2})")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
 class Page:
-    """``roles`` and ``codes`` have an entry for each token; ``texts`` is keyed by its index."""
+    """``roles`` and ``codes`` have an entry for each token; ``texts`` is keyed by its index.
+
+    The code of a tag is its traits, negated. That of a text block is its length outside of links.
+    """
 
     roles: list[int] = field(default_factory=list)
     codes: list[int] = field(default_factory=list)
     texts: dict[int, str] = field(default_factory=dict)
-    headlines: list[int] = field(default_factory=list)
 
 
 def tokenize(html: str) -> Page:
@@ -108,36 +130,25 @@ def kind_of(role: int) -> int:
 
 
 @dataclass(slots=True)
-class _Element:
-    """An open element. ``doubt`` is the nearest element, itself included, that seems furniture."""
-
+class _OpenElement:
     tag: str
     role: int
-    is_furniture: bool = False
-    doubt: "_Doubt | None" = None
+    traits: int
+    is_hidden: bool = False
     children_by_kind: dict[int, int] = field(default_factory=dict)
 
 
-@dataclass(slots=True)
-class _Doubt:
-    """A name such as "has-sidebar" is no proof. The doubt is lifted if the headline is inside."""
-
-    outer: "_Doubt | None"
-    lifted: bool = False
-
-
 class _Reader:
     """A link or a muted inline element ends with its text block, since its end tag may be lost."""
 
     def __init__(self):
-        self._stack = [_Element("", 0)]
-        self._open = Counter()
-        self._tokens = [(0, OPEN_CONTAINER, None, None)]
+        self._page, self._stack, self._open = Page(), [], Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
         self._muted_tag, self._muted_depth = None, 0
+        self._push(_OpenElement("", 0, TAG | CONTAINER))
 
     def add_text(self, text: str) -> None:
-        if not (self._stack[-1].is_furniture or self._muted_depth):
+        if not (self._stack[-1].is_hidden or self._muted_depth):
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
             self._pieces.append(text)
@@ -154,24 +165,14 @@ class _Reader:
         elif tag in _LINE_BREAKS:
             if not self._muted_depth:
                 self._end_block()
-        elif tag and tag not in _VOID and not self._stack[-1].is_furniture:
+        elif tag and tag not in _VOID:
             self._add_inline_tag(tag, attributes, closing)
 
     def finish(self) -> Page:
         self._end_block()
         while self._stack:
             self._close()
-        page = Page()
-        for role, code, text, element in self._tokens:
-            if text:
-                if element.doubt and not element.doubt.lifted:
-                    continue
-                page.texts[len(page.roles)] = text
-                if element.tag == "h1":
-                    page.headlines.append(len(page.roles))
-            page.roles.append(role)
-            page.codes.append(code)
-        return page
+        return self._page
 
     def _add_inline_tag(self, tag: str, attributes: str, closing: bool) -> None:
         if self._muted_depth:
@@ -186,79 +187,89 @@ class _Reader:
         while self._stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._close()
         parent = self._stack[-1]
-        name, hidden, doubtful = _read_attributes(tag, attributes)
-        if tag in _CONTAINERS:
+        values = _attribute_values(attributes) if attributes and tag not in ("html", "body") else {}
+        traits, name = self._traits(tag, values), _name(values) if values else ""
+        if traits & CONTAINER:
             # A container that has neither a name nor a meaning is known by how it begins.
             label = name or (f"<{first_child}" if tag in ("div", "td") else "")
             kind = kind_of(_role(f"<{tag} {label}", parent.role))
             order = parent.children_by_kind[kind] = parent.children_by_kind.get(kind, -1) + 1
-            role = kind << _ORDER_BITS | min(order, 2**_ORDER_BITS - 1)
+            role = (kind << _ORDER_BITS) ^ order
         else:
             role = _role(f"<{tag} {name}", parent.role)
-
-        page_header = tag == "header" and not (self._open["article"] or self._open["main"])
-        element = _Element(tag, role, doubt=parent.doubt)
-        declared = hidden or page_header or tag in _FURNITURE_TAGS
-        element.is_furniture = declared or parent.is_furniture
-        if doubtful or tag == "form":
-            element.doubt = _Doubt(parent.doubt)
-        if tag in ("h1", "main") and not element.is_furniture:
-            doubt = element.doubt
-            while doubt and not doubt.lifted:
-                doubt.lifted, doubt = True, doubt.outer
-
-        code = OPEN_CONTAINER if tag in _CONTAINERS else OPEN_PARAGRAPH
-        self._tokens.append((element.role, OPEN_ARTICLE if tag == "article" else code, None, None))
+        self._push(_OpenElement(tag, role, traits, parent.is_hidden or _is_hidden(values)))
+
+    def _traits(self, tag: str, values: dict[str, str]) -> int:
+        """A header is furniture unless it is the story's own. So is an article within an article."""
+        traits, names = _BLOCKS[tag], _names(values) if values else ()
+        in_story = self._open["article"] or self._open["main"]
+        if tag == "header" and not in_story:
+            traits |= FURNITURE
+        if tag == "article" and self._open["article"]:
+            traits |= DOUBTFUL
+        if names and not traits & (HEADING | MAIN):
+            heads_page = not in_story and any(_PAGE_HEADER.fullmatch(n.lower()) for n in names)
+            if values.get("role") == "main":
+                traits |= MAIN
+            elif heads_page or _is_named(names, _FURNITURE_WORDS):
+                traits |= DOUBTFUL
+        return traits
+
+    def _push(self, element: _OpenElement) -> None:
         self._stack.append(element)
-        self._open[tag] += 1
+        self._open[element.tag] += 1
+        self._add_token(element.role, -element.traits)
 
     def _close(self) -> str:
         element = self._stack.pop()
         self._open[element.tag] -= 1
-        self._tokens.append((~element.role, CLOSE, None, None))
+        self._add_token(~element.role, -(element.traits | END))
         return element.tag
 
     def _end_block(self) -> None:
         self._muted_depth = 0
         if not self._pieces:
             return
-        text, element = " ".join("".join(self._pieces).split()), self._stack[-1]
-        if text:
-            weight = max(len(text) - self._linked, 0)
-            weight *= _ARTICLE_WEIGHT if self._open["article"] else 1
-            self._tokens.append((_role(f">{text}", element.role), weight, text, element))
+        if text := " ".join("".join(self._pieces).split()):
+            self._page.texts[len(self._page.roles)] = text
+            unlinked = max(len(text) - self._linked, 0)
+            self._add_token(_role(f">{text}", self._stack[-1].role), unlinked)
             self._in_link = False
         self._pieces, self._linked = [], 0
 
+    def _add_token(self, role: int, code: int) -> None:
+        self._page.roles.append(role)
+        self._page.codes.append(code)
 
-def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's name without serial numbers, and whether it is hidden, and doubtful."""
-    if not attributes or tag in ("html", "body"):
-        return "", False, False
-    values = _attribute_values(attributes)
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _name(values: dict[str, str]) -> str:
+    """An element's first class and its id, without serial numbers."""
     first_class = re.sub("[0-9]{3,}", "", "".join(values.get("class", "").split()[:1]))
-    name = first_class + re.sub("[0-9]+", "", values.get("id", ""))
-    return name.lower(), _is_hidden(values), _is_named(values, _FURNITURE_WORDS)
+    return (first_class + re.sub("[0-9]+", "", values.get("id", ""))).lower()
+
+
+def _names(values: dict[str, str]) -> list[str]:
+    return [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
 
 
 def _mutes_inline_text(attributes: str) -> bool:
     """Of the names, only an advert's counts here. A "comment" may be one in highlighted code."""
     values = _attribute_values(attributes)
-    return _is_hidden(values) or _is_named(values, _ADVERT_WORDS)
-
-
-def _attribute_values(attributes: str) -> dict[str, str]:
-    return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    return _is_hidden(values) or _is_named(_names(values), _ADVERT_WORDS)
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
 
 
-def _is_named(values: dict[str, str], words: frozenset[str]) -> bool:
-    """Whether the class, id or role has one of the words, as "top-ad" and "adSlot" have "ad"."""
-    names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
-    return not words.isdisjoint(map(str.lower, _WORD_BORDER.split(names)))
+def _is_named(names: list[str], words: frozenset[str]) -> bool:
+    """So "top-ad" and "adSlot" name an advert, but "ad-hoc" does not."""
+    spelled = ({word.lower() for word in _WORD_BORDER.split(name) if word} for name in names)
+    return any(own & words and own - words <= _PLAIN_WORDS for own in spelled)
 
 
 def _role(label: str, parent: int) -> int:

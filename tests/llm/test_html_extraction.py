@@ -1,10 +1,14 @@
 """Templates are deduced from the pages of a site, also where the markup gives no hints."""
 
+import re
+from collections import Counter, defaultdict
+
 import pytest
 
+from aeromart.llm import html_extraction, html_tokens
 from aeromart.llm.html_extraction import deduce_templates, extract_main_text
 from aeromart.llm.html_template import CandidateClasses, main_text
-from aeromart.llm.html_tokens import CLOSE, OPEN_CONTAINER, Page, tokenize
+from aeromart.llm.html_tokens import Page, tokenize
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support.comparison import in_order, rows
 from tests.support.tables import frame
@@ -78,6 +82,94 @@ def test_these_sites_cannot_be_read_without_their_template(page):
     assert any(alone(page(n)) != "\n".join(article(n)) for n in range(40))
 
 
+# Whole stories. A block in braces is part of the article, and each capital stands for its own prose.
+STORIES = [
+    "<main><h1>{T}</h1><div class=lead><p>{A}</div><div class=body><p>{L}<p>{M}</div></main>",
+    "<main><div class=lead><p>{A}</div><div class=body><p>{L}</div><div class=end>{B}</div></main>",
+    "<main><p>{A}</p><table><tr><th>{Name}<th>{Use}<tr><td>{L}<td>{M}</table><p>{B}</main>",
+    "<div class=x><p>{A}</p><table><tr><td>{L}<tr><td>{M}</table><p>{B}</div>",
+    "<div class=x><h1>{T}</h1><div class=y>{A}</div><div class=z><p>{L}</div><p>{B}</div>",
+    '<h1>{T}</h1><article class="post category-cookies"><p>{A}<p>{L}</article>',
+    '<article class="post tag-social"><h2>{T}</h2><p>{L}</article>',
+    "<article><h1>{T}</h1><p>{L}<section id=related-work><h2>{Related work}</h2><p>{A}</section>"
+    "<h2 class=section-header>{B}</h2><p>{M}</article>",
+    "<article><h2>{T}</h2><p>{A}</article><div id=comments><h1>U</h1><p>L<p>M</div>",
+    "<article><h1>{T}</h1><h2>{Ingredients}</h2><ul><li>{A}<li>{Salt}<li>{B}</ul>"
+    "<h2>{Method}</h2><p>{L}</article>",
+    "<article><h1>{T}</h1><p>{L}<ul><li><a href=/>{A}</a><li><a href=/>{B}</a>"
+    "<li><a href=/>{U}</a></ul></article>",
+    "<div class=notice><h1>{T}</h1><p>{L}</div>",
+    "<article><h1>{T}</h1><p>{A}<div class=ad>L</div><p>{B}<form>U</form></article>",
+]
+
+
+def story_page(story, number):
+    """A story between the usual furniture, and its article."""
+    sizes = {"T": 3, "U": 4, "A": 9, "B": 8, "L": 70, "M": 60, "N": 2, "S": 30}
+    html = f"<nav><a href=/>N</a></nav><div class=ad>S</div>{story}<footer>Imprint N</footer>"
+    html = re.sub(r"\b[A-Z]\b", lambda m: prose(ord(m[0]) + 100 * number, sizes[m[0]]), html)
+    return re.sub("[{}]", "", html), "\n".join(re.findall("{(.*?)}", html))
+
+
+def test_whole_articles_are_kept_on_small_and_large_hosts_alike(spark):
+    cases = [
+        (n, f"//{kind}.of{size}.example/", *story_page(story, n))
+        for kind, story in enumerate(STORIES)
+        for size in (1, 3, 4, 30)
+        for n in range(size)
+    ]
+    pages = pages_table(spark, [case[:3] for case in cases])
+    templates = deduce_templates(pages)
+    assert templates.where("size(article_slots) > 0").count() == 2 * len(STORIES)
+    assert rows(extract_main_text(pages, templates)) == in_order((*c[:2], c[3]) for c in cases)
+
+
+def test_the_template_decides_what_is_a_menu_or_a_box(spark):
+    story = (
+        "<article><h1>{T}</h1><ul><li><a href=/>Print</a><li><a href=/>Mail</a></ul><p>{L}"
+        "<div class=q><h3>Stay informed</h3><p>Get our letter.</div><p>{M}<p>The end</article>"
+    )
+    cases = [(n, "//a.example/", *story_page(story, n)) for n in range(9)]
+    found = extract_main_text(pages_table(spark, [case[:3] for case in cases]))
+    assert rows(found) == [(*case[:2], case[3]) for case in cases]
+
+
+def test_the_sample_needs_neither_telling_names_nor_telling_tags(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    pages = pages.selectExpr("page_id", "'//one.example/' AS url", "html")
+    nameless = "replace(html, '<div class=\"ad\">', '<div class=q>')"
+    telling_tags = "'<(/?)(?:(n)av|(a)rticle|(f)ooter)>'"
+    plain = f"regexp_replace({nameless}, {telling_tags}, '<$1div class=$2$3$4>')"
+    disguised = pages.selectExpr("page_id", "url", f"{plain} AS html")
+    assert rows(extract_main_text(disguised)) == rows(extract_main_text(pages))
+
+
+def test_classes_are_the_frequent_tokens_with_one_occurrence_vector(spark, monkeypatch):
+    htmls, stored = [nameless_page(n) for n in range(40)], []
+    pages = list(map(tokenize, htmls))
+    counts, by_vector = [Counter(page.roles) for page in pages], defaultdict(set)
+    for role in set().union(*counts):
+        by_vector[tuple(count[role] for count in counts)].add(role)
+    tags = {role for page in pages for role, code in zip(page.roles, page.codes) if code < 0}
+    frequent = [roles for vector, roles in by_vector.items() if sum(map(bool, vector)) >= 4]
+
+    validate = html_extraction._valid_templates
+    monkeypatch.setattr(
+        html_extraction,
+        "_valid_templates",
+        lambda classes, *rest: stored.extend(classes.first().classes) or validate(classes, *rest),
+    )
+    deduce_templates(pages_table(spark, [(1, "//a.example/", html) for html in htmls]))
+    found = sorted(sorted(group.roles) for group in stored)
+    assert found == sorted(sorted(roles) for roles in frequent if roles & tags)
+
+
+def test_like_siblings_keep_their_own_roles_however_many():
+    page = tokenize("<div>x</div>" * 1000)
+    assert len(set(page.roles)) == len(page.roles)
+    assert len({html_tokens.kind_of(role) for role in page.roles[1:-1:3]}) == 1
+
+
 def test_popular_passages_and_copied_articles_are_no_template(spark):
     def page(*blocks):
         return f"<div id=page><article><p>{'<p>'.join(blocks)}</article></div>"
@@ -141,7 +233,7 @@ def test_a_link_that_is_never_closed_does_not_swallow_the_article(opening):
         ("One<video src=v>Your browser is too old.</video>", "One"),
         ("One<div class=adSlot>Buy</div><div ID=commentList>Nice</div>", "One"),
         ("One<div class=kAdQx>Two</div>", "One\nTwo"),
-        (f"One<ul>{'<li><a href=/>Next</a> ' * 3}</ul>Two", "One\nTwo"),
+        (f"One<ul>{'<li><a href=/>Next</a> ' * 3}</ul>Two", "One\nNext\nNext\nNext\nTwo"),
         (f"One<ul>{'<li><a href=/>Source</a>' * 2}</ul>", "One\nSource\nSource"),
         ("<p>See <a href=/>this</a>" * 3, "See this\nSee this\nSee this"),
     ],
@@ -170,5 +262,4 @@ def test_declared_furniture_goes_even_without_a_template():
 )
 def test_classes_must_be_ordered_and_nested(roles, offenders):
     classes = [{"roles": [1, 2, 3, 4, 5], "repeats": False}, {"roles": [7, 8], "repeats": True}]
-    page = Page(roles, [OPEN_CONTAINER, *[1] * (len(roles) - 2), CLOSE])
-    assert CandidateClasses(classes).review(page)[0] == offenders
+    assert CandidateClasses(classes).match(Page(roles))[0] == offenders
