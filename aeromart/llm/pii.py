@@ -1,9 +1,9 @@
 """Personal data, found by form and by contexts that are bootstrapped from the corpus.
 
-Every string that looks like some identifier is an *instance*, and the one or two words before it
-are its *patterns*. Instances in a known format (``pii_formats``) are the seeds. Trust then flows
-back and forth over the graph of patterns and instances, as in Snowball (Agichtein and Gravano,
-2000):
+Every string with a digit or an @ is an *instance*, however short, and the last one or two words
+before it, however far, are its *patterns*. Instances in a known format (``pii_formats``) are the
+seeds. Trust then flows back and forth over the graph of patterns and instances, as in Snowball
+(Agichtein and Gravano, 2000):
 
 - A pattern's confidence is the trust in its distinct instances, as a share of everything that
   follows those words anywhere in the corpus. So ``passport no`` can score high, but ``the`` cannot,
@@ -14,13 +14,14 @@ Confident patterns mark identifiers that no format describes, and these vouch fo
 All steps are joins and aggregates over the whole corpus, without Python.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm.corpus import boxed, document_id, document_key, document_text
-from aeromart.llm.expressions import let
+from aeromart.llm.expressions import let, running
 from aeromart.llm.pii_formats import EMAIL, formatted_spans, may_hold_identifier
 from aeromart.llm.spans import SPAN_LIST, apart_from, mask, matches, span
 from aeromart.llm.workspace import workspace
@@ -30,12 +31,10 @@ from aeromart.sources.scratch import materialize
 
 DISCOVERED_KIND = "identifier"
 
-MAX_BROADCAST_PATTERNS = 200_000
-"""No pattern is longer than its context, so this many take some tens of megabytes at most."""
+MAX_BROADCAST_PATTERN_BYTES = 2**22
 
 _SETTLED = 0.01
-_CONTEXT_CHARACTERS = 64
-_MIN_INSTANCE_CHARACTERS = 6
+_GLANCE_CHARACTERS = 64
 
 # An address, a number in groups, or a word with a digit or an @ in it.
 _INSTANCE = (
@@ -58,7 +57,11 @@ class Bootstrap:
 
 
 def learn_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """The confident patterns of a corpus: ``pattern``, ``confidence`` and ``support``."""
+    """The confident patterns of a corpus: ``pattern``, ``confidence`` and ``support``.
+
+    Whole texts are read, however long. Null and empty ones are no evidence, a repeated row adds no
+    instance, and no rows give no patterns.
+    """
     with workspace(docs.sparkSession) as keep:
         graph = materialize(_pattern_graph(docs, bootstrap))
         seeds = graph.where("is_seed").select("instance", F.lit(1.0).alias("trust")).distinct()
@@ -86,13 +89,19 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> Da
     return _with_spans(rows, docs, patterns).select("doc_id", "formatted", "discovered")
 
 
-def redact_personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame,
+    patterns: DataFrame | None = None,
+    further_spans: Callable[[Column], Column] = lambda text: F.array(),
+) -> DataFrame:
     """All rows and columns, with what ``find_personal_data`` finds replaced by ``[KIND]``.
 
-    A text without personal data is unchanged, also if it is null.
+    The ``further_spans`` of a text are replaced along with those. A text without any span is
+    unchanged, also if it is null.
     """
     rows = _with_spans(boxed(docs, document_key(), document_text().alias("text")), docs, patterns)
-    masked = mask(F.col("row.text").cast("string"), F.concat("formatted", "discovered"))
+    found = F.concat("formatted", "discovered", further_spans(F.col("text")))
+    masked = mask(F.col("row.text").cast("string"), found)
     return rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
@@ -119,31 +128,57 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
 
 
+def _last_two(words: Column) -> Column:
+    return let(words, lambda own: F.slice(own, F.greatest(F.size(own) - 1, F.lit(1)), 2))
+
+
+def _last_two_words(text: Column) -> Column:
+    """A glance at the end suffices if it shows three words, as only the first may be cut."""
+    glance = _words(F.right(text, F.lit(_GLANCE_CHARACTERS)))
+    words = let(glance, lambda seen: F.when(F.size(seen) > 2, seen).otherwise(_words(text)))
+    return _last_two(words)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
-    """A row for each pattern of each occurrence of an instance, which is ``value``."""
+    """A row for each pattern of each occurrence of an instance, which is ``value``.
 
-    def last_one_and_two(words: Column) -> Column:
-        last, before = F.try_element_at(words, F.lit(-1)), F.try_element_at(words, F.lit(-2))
-        return F.array_compact(F.array(last, F.concat(before, F.lit(" "), last)))
+    An instance ``is_first`` unless it has its words from an instance before it.
+    """
+
+    def in_context(found: Column) -> Column:
+        def words_since_previous(match: Column, i: Column) -> Column:
+            return _last_two_words(F.concat_ws("", F.get(found, i - 1)["value"], match["gap"]))
+
+        def described(nearest: Column) -> Column:
+            def mention(words: Column, i: Column) -> Column:
+                parts = [found[i][part].alias(part) for part in ("start", "end", "value")]
+                is_first = (F.size(nearest[i]) > 0).alias("is_first")
+                return F.struct(*parts, is_first, words.alias("words"))
+
+            contexts = running(nearest, lambda earlier, own: _last_two(F.concat(earlier, own)))
+            return F.transform(contexts, mention)
+
+        return let(F.transform(found, words_since_previous), described)
 
     keyed = docs.select(document_key(), document_text().alias("text"))
-    found = keyed.where(may_hold_identifier(F.col("text"))).select(
-        "key", F.inline(matches(F.col("text"), _INSTANCE))
-    )
-    patterns = let(_words(F.right("gap", F.lit(_CONTEXT_CHARACTERS))), last_one_and_two)
-    return found.where(F.length("value") >= _MIN_INSTANCE_CHARACTERS).select(
-        "key", "start", "end", "value", F.explode(patterns).alias("pattern")
+    instances = keyed.where(may_hold_identifier(F.col("text"))).select(
+        "key", F.inline(let(matches(F.col("text"), _INSTANCE), in_context))
     )
+    last, before = (F.try_element_at("words", F.lit(place)) for place in (-1, -2))
+    patterns = F.array_compact(F.array(last, F.concat(before, F.lit(" "), last)))
+    return instances.withColumn("pattern", F.explode(patterns)).drop("words")
 
 
 def _pattern_graph(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The edges of the patterns that could become confident, each with its pattern's ``trials``.
 
     A pattern is tried once by each distinct instance, once by each use without an instance, and
-    once more so that a few lucky hits do not make it certain. Instances are stored as digests.
+    once more so that a few lucky hits do not make it certain. Of a list of instances only the first
+    is evidence, so that one use never counts more than once. Instances are stored as digests.
     """
     edges = materialize(
         _mentions(docs)
+        .where("is_first")
         .groupBy("pattern", "value")
         .agg(F.count("*").alias("mentions"))
         .select(
@@ -176,7 +211,8 @@ def _count_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     uses = shifted.select(F.inline_outer(F.arrays_zip("before", "word"))).select(
         F.explode(F.array("word", pair)).alias("pattern")
     )
-    if patterns.count() <= MAX_BROADCAST_PATTERNS:
+    (size,) = patterns.agg(F.sum(F.octet_length("pattern"))).first()
+    if (size or 0) <= MAX_BROADCAST_PATTERN_BYTES:
         uses = uses.join(F.broadcast(patterns), "pattern", "left_semi")
     return uses.groupBy("pattern").agg(F.count("*").alias("uses"))
 

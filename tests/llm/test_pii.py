@@ -1,13 +1,16 @@
 """Personal data by format and by learned context. All of it is made up for these tests."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from aeromart.llm.pii import Bootstrap, find_personal_data, learn_patterns, redact_personal_data
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_unchanged, documents, odd_rows
-from tests.support.comparison import in_order, rows
+from tests.support.comparison import assert_same_rows, in_order, rows
 from tests.support.tables import frame
 
 CARD = "4111 1111-1111 1111"
@@ -64,6 +67,69 @@ def test_the_first_iteration_counts_only_seeds(spark):
     assert rows(patterns) == [("me at", 12 / 19, 12)]
 
 
+def test_a_context_reaches_any_identifier_at_any_distance(spark):
+    cases = {
+        "member no A1234": ["A1234"],
+        f"member{'-' * 90}no{' ' * 70}AB-12345": ["AB-12345"],
+        "member no 1: AB-12345, and 7": ["1", "AB-12345"],
+        f"{'re' * 40}member no 5": [],
+    }
+    texts, patterns = list(cases), frame(spark, "pattern string", [("member no",)])
+    found = rows(find_personal_data(documents(spark, enumerate(texts)), patterns))
+    assert {texts[n]: [texts[n][s.start : s.end] for s in own] for n, _, own in found} == cases
+
+
+def plain_patterns(texts, bootstrap):
+    """Bootstrapping for texts in which spaces set every instance apart."""
+    uses, mentions, instances = Counter(), Counter(), defaultdict(set)
+    for text in texts:
+        words, is_fresh = [], False
+        for token in text.split():
+            if re.search("[0-9@]", token):
+                for pattern in {" ".join(words[-n:]) for n in (1, 2) if is_fresh}:
+                    instances[pattern].add(token.rstrip(";"))
+                    mentions[pattern] += 1
+                is_fresh = False
+            for word in re.findall("[a-z]+", token.lower()):
+                words, is_fresh = [*words, word], True
+                uses.update({" ".join(words[-n:]) for n in (1, 2)})
+
+    seeds = {i: 1.0 for own in instances.values() for i in own if brute_force.personal_spans(i)}
+    trust, total = seeds, 0
+    for _ in range(bootstrap.max_iterations):
+        confident = {}
+        for pattern, own in instances.items():
+            trusted = [trust[i] for i in own if i in trust]
+            confidence = sum(trusted) / (len(own) + uses[pattern] - mentions[pattern] + 1)
+            if confidence >= bootstrap.min_confidence and len(trusted) >= bootstrap.min_support:
+                confident[pattern] = (confidence, len(trusted))
+        previous, total = total, sum(confidence for confidence, _ in confident.values())
+        if total - previous < 0.01:
+            break
+        doubts = defaultdict(list)
+        for pattern, (confidence, _) in confident.items():
+            for instance in instances[pattern]:
+                doubts[instance].append(1 - confidence)
+        trust = {i: bootstrap.decay * (1 - math.prod(own)) for i, own in doubts.items()} | seeds
+    return [(pattern, *figures) for pattern, figures in confident.items()]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_bootstrapping_agrees_with_a_plain_version(spark, seed):
+    dice, bootstrap = random.Random(seed), Bootstrap(min_confidence=0.3)
+
+    def phrase():
+        n = dice.randrange(12)
+        telling = [f"Mail to u{dice.randrange(40)}@example.com", f"mail to K-{n}", f"badge K-{n}"]
+        return dice.choice([*telling, f"host 10.0.0.{n}; {n};", f"to {n};", "go to sea", "mail"])
+
+    texts = [" ".join(phrase() for _ in range(dice.randrange(6))) for _ in range(80)]
+    expected = plain_patterns(texts, bootstrap)
+    learned = learn_patterns(documents(spark, enumerate(texts)), bootstrap)
+    assert_same_rows(learned.collect(), expected)
+    assert "badge" in dict(row[:2] for row in expected)
+
+
 def test_copies_of_a_document_are_no_evidence(spark):
     corpus = [(n, "Write to a@example.com today.") for n in range(50)]
     corpus += [(50, "Write to order-1234 now."), (51, "Write to order-5678 now.")]
