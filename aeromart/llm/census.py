@@ -66,10 +66,32 @@ def visit_shards(
     return paired.applyInArrow(lambda rows, answers: visit(rows, answers), schema)
 
 
+class LeastPair:
+    """Combines values that are pairs of numbers into the least pair, as a ufunc would."""
+
+    dtype = np.dtype([("first", np.int64), ("second", np.int64)])
+
+    @classmethod
+    def reduceat(cls, pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        least = np.empty(len(starts), cls.dtype)
+        least["first"] = np.minimum.reduceat(pairs["first"], starts)
+        is_tied = pairs["first"] == least["first"].repeat(np.diff(starts, append=len(pairs)))
+        seconds = np.where(is_tied, pairs["second"], np.iinfo(np.int64).max)
+        least["second"] = np.minimum.reduceat(seconds, starts)
+        return least
+
+
+Combine = np.ufunc | type[LeastPair]
+
+
+def _value_type(combine: Combine) -> np.dtype:
+    return getattr(combine, "dtype", np.dtype(np.int64))
+
+
 class Tally:
     """The distinct ``hashes`` in ascending order, each with its ``values`` combined."""
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray, combine: np.ufunc):
+    def __init__(self, hashes: np.ndarray, values: np.ndarray, combine: Combine):
         order = np.argsort(hashes)
         ordered = hashes[order]
         is_new = np.ones(len(order), bool)
@@ -77,7 +99,7 @@ class Tally:
         starts = np.flatnonzero(is_new)
 
         self.hashes = ordered[starts]
-        self.values = combine.reduceat(values[order].astype(np.int64), starts)
+        self.values = combine.reduceat(values[order].astype(_value_type(combine)), starts)
         self.examples = order[starts]
         self._entries = np.empty(len(order), np.int64)
         self._entries[order] = np.cumsum(is_new) - 1
@@ -86,7 +108,8 @@ class Tally:
         """The combined value for each given hash; with ``replies``, over the whole corpus."""
         totals = self.values.copy()
         if replies is not None:
-            totals[_unpack(replies["entries"], np.uint32)] = _unpack(replies["totals"], np.int64)
+            changed = _unpack(replies["entries"], np.uint32)
+            totals[changed] = _unpack(replies["totals"], totals.dtype)
         return totals[self._entries]
 
 
@@ -96,16 +119,16 @@ class Census:
 
     The upper bits of a hash pick its bucket, and from there on it is known by a *label*. That is
     derived from the hash and kept so short that up to one hash in 4,000 is confused with another,
-    which suits counts that may be too high. An ``exact`` census is given a second 64-bit hash.
+    which suits counts that may be too high. A ``wide`` census keeps all 64 bits.
     """
 
     shards: int
-    combine: np.ufunc
-    exact: bool = False
+    combine: Combine
+    wide: bool = False
 
-    def slices(self, shard: int, tally: Tally, labels: np.ndarray | None = None) -> pa.Table:
-        """What a shard sends, as rows of ``SLICES``. ``labels`` has one for each tallied hash."""
-        labels = (tally.hashes * _SCRAMBLER if labels is None else labels).astype(self._label_type)
+    def slices(self, shard: int, tally: Tally) -> pa.Table:
+        """What a shard sends, as rows of ``SLICES``."""
+        labels = (tally.hashes * _SCRAMBLER).astype(self._label_type)
         first = shard % self._districts * self._ranges
         return _sliced(shard, tally, labels, range(first, first + self._ranges))
 
@@ -133,17 +156,20 @@ class Census:
 
     @property
     def _label_type(self) -> type:
-        return np.uint64 if self.exact or self._districts > 1 else np.uint32
+        return np.uint64 if self.wide or self._districts > 1 else np.uint32
+
+    def _values(self, slices: pa.Table) -> np.ndarray:
+        return _unpack(slices["values"], _value_type(self.combine))
 
     def _pass_up(self, slices: pa.Table) -> pa.Table:
         """A district's bucket acts as a shard. Its range is cut again, now by the labels."""
-        bucket, values = slices["bucket"][0].as_py(), _unpack(slices["values"], np.int64)
+        bucket, values = slices["bucket"][0].as_py(), self._values(slices)
         tally = Tally(_unpack(slices["labels"], self._label_type), values, self.combine)
         first = bucket % self._ranges * self._districts
         return _sliced(bucket, tally, tally.hashes, range(first, first + self._districts))
 
     def _reply(self, slices: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
-        values = _unpack(slices["values"], np.int64)
+        values = self._values(slices)
         tally = Tally(_unpack(slices["labels"], self._label_type), values, self.combine)
         totals = tally.totals(from_above)
         changed = np.flatnonzero(totals != values)

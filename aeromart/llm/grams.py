@@ -1,6 +1,10 @@
-"""Hashes of word n-grams, for all texts of a shard at once."""
+"""Hashes of word n-grams, for all texts of a shard at once.
+
+They are fast and easy to collide on purpose, so they may propose a match but never prove one.
+"""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -37,16 +41,28 @@ class HashedWords:
         missing = np.maximum(min_words - counts, 0) * (counts > 0)
         self.counts = counts + missing
         self.starts = np.cumsum(self.counts) - self.counts
-        self._hashes = np.insert(_word_hashes(joined, starts, ends), text_ends.repeat(missing), 0)
+        self._spans, self._fillers = (joined, starts, ends), text_ends.repeat(missing)
 
-    def grams(self, width: int, seed: int = 0) -> np.ndarray:
-        """The hash of the ``width`` words from each place on. Each seed gives another hash.
+    def grams(self, width: int) -> np.ndarray:
+        """The hash of the ``width`` words from each place on.
 
         Grams that run from one text into the next are the caller's to leave out.
         """
         places = range(0, len(self._hashes) + 1, _GRAMS_AT_ONCE)
         runs = (self._hashes[place : place + _GRAMS_AT_ONCE + width - 1] for place in places)
-        return np.concatenate([_gram_hashes(run, width, seed) for run in runs])
+        return np.concatenate([_gram_hashes(run, width) for run in runs])
+
+    def grams_at(self, places: np.ndarray, width: int) -> np.ndarray:
+        """Another hash of the ``width`` words from just these places on. No others are hashed."""
+        hashes = np.zeros(len(places), np.uint64)
+        for offset in range(width):
+            hashes *= _GOLDEN
+            hashes += self._hashes[offset:].take(places)
+        return _mixed(hashes)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.insert(_word_hashes(*self._spans), self._fillers, 0)
 
 
 def _word_hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -63,8 +79,8 @@ def _word_hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return hashes
 
 
-def _gram_hashes(words: np.ndarray, width: int, seed: int) -> np.ndarray:
-    hashes, covered = _mixed(words + np.uint64(seed)), 1
+def _gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    hashes, covered = _mixed(words), 1
     while covered < width:
         step = min(covered, width - covered)
         hashes = _mixed(hashes[:-step] * _GOLDEN + hashes[step:])

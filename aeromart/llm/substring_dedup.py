@@ -8,28 +8,31 @@ CPM 2003).
 
 1. A census counts the anchors. With the standard cover they start at 6 words in 31.
 2. Each anchor that occurs again is extended, left and right, to all the windows that contain it.
-3. A second census finds the smallest document id for each of these windows. Occurrences are never
-   paired, so a passage costs the same for each of its copies, however many there are.
-4. Each document loses the words under the windows that a smaller id also has.
-
-Windows are told apart by a bucket and 64 further bits of hash, which confuses about one in 10**13,
-and fewer than one in 10**9 if the corpus has 100 TB.
+3. A second census finds the earliest occurrence of each of these windows' hashes. Every other
+   occurrence *claims* to repeat it, in runs of consecutive windows.
+4. Each claim is compared, word for word, with that one occurrence. Occurrences are never paired, so
+   a passage costs the same for each of its copies, however many there are. If a claim fails, hashes
+   have collided, and its windows are grouped by their words instead. No hash decides anything.
+5. Each document loses the words under the windows that a smaller id also has.
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.llm.census import (
     SHARD_BYTES,
     SLICES,
     Census,
+    LeastPair,
     Tally,
     count_shards,
     text_weight,
@@ -37,10 +40,21 @@ from aeromart.llm.census import (
 )
 from aeromart.llm.corpus import LAST_ID, document_id, document_text
 from aeromart.llm.grams import HashedWords
+from aeromart.llm.workspace import workspace
+from aeromart.operators.joins import join_lookup
+from aeromart.sources.scratch import materialize
+
+_PLACE_BITS = 32
+"""A location is a shard's number, followed by this many bits for a word's place in it."""
 
+_CLAIMS = (
+    "shard int, location long, windows long, first_id long, words binary, "
+    "holders array<struct<place: long, id: long>>"
+)
+_HOLDERS = pa.list_(pa.struct({"place": pa.int64(), "id": pa.int64()}))
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
-    "removed array<struct<start: long, end: long>>, text binary"
+    "removed array<struct<start: long, end: long>>, text binary, copies long"
 )
 _WORD_RANGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -77,72 +91,170 @@ def remove_repeated_passages(
 
     Rows with equal ids take nothing from each other, nor does a text from itself. A null id counts
     as the largest, and a null text as empty. Other columns are ignored, and no rows give no rows.
+    A text is never split, so a task needs about forty times the longest one in memory.
+    """
+    texts, shards = _deal_into_shards(docs, shard_bytes)
+    with workspace(docs.sparkSession) as keep:
+        claims = keep(_claims(texts, shards, anchoring))
+
+    def quote(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+        shard, runs = _Shard(rows, anchoring), wanted.select(["location", "windows"])
+        places = runs["location"].to_numpy() % 2**_PLACE_BITS
+        originals = map(shard.passage, places.tolist(), runs["windows"].to_pylist())
+        return runs.append_column("original", pa.array(originals, pa.binary()))
+
+    def cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
+        places, windows = (repeats[name].to_numpy() for name in ("place", "windows"))
+        return _Shard(rows, anchoring).without_windows(places, windows)
+
+    home = F.shiftright("location", _PLACE_BITS).cast("int").alias("shard")
+    wanted = claims.select(home, "location", "windows").distinct()
+    originals = visit_shards(texts, quote, "location long, windows long, original binary", wanted)
+    run = F.struct("location", "windows").alias("run")
+    compared = join_lookup(
+        claims.select("*", run), originals.select(run, "original"), "run", spread_by="shard"
+    )
+    result = visit_shards(texts, cut, _RESULT, _repeats(compared, anchoring.window))
+    copies = result.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    return copies.withColumn("text", F.col("text").cast("string"))
+
+
+def _deal_into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """A row's shard follows from its content alone, so every reading of the input agrees on it.
+
+    If a row is repeated often enough to swamp its shard, rows go there once, with their ``copies``.
     """
     texts = docs.select(document_id(), document_text().cast("binary").alias("text"))
-    shards = count_shards(texts, text_weight(F.col("text")), shard_bytes)
-    # Copies need not meet, so even the repeats of one row are spread, by where they were read.
-    origin = F.xxhash64("doc_id", "text", F.spark_partition_id())
-    texts = texts.withColumn("shard", F.pmod(origin, shards).cast("int"))
-    anchor_census = Census(shards, np.add)
-    window_census = Census(shards, np.minimum, exact=True)
+    texts = texts.selectExpr("*", "xxhash64(doc_id, text) AS lot", "1L AS copies")
+    weight = text_weight(F.col("text"))
+    lots = materialize(
+        texts.groupBy("lot").agg(F.sum(weight).alias("weight"), F.max(weight).alias("single"))
+    )
+    if not lots.where(F.col("weight") - F.col("single") > shard_bytes).isEmpty():
+        texts = texts.groupBy("doc_id", "text", "lot").agg(F.sum("copies").alias("copies"))
+    shards = count_shards(lots, F.col("weight"), shard_bytes)
+    return texts.withColumn("shard", F.pmod("lot", shards).cast("int")).drop("lot"), shards
+
+
+def _claims(texts: DataFrame, shards: int, anchoring: Anchoring) -> DataFrame:
+    anchor_census, window_census = Census(shards, np.add), Census(shards, LeastPair, wide=True)
 
     def send_anchors(rows: pa.Table) -> pa.Table:
         shard = _Shard(rows, anchoring)
-        return anchor_census.slices(shard.number, shard.anchor_tally)
+        return anchor_census.slices(shard.number, shard.anchors()[1])
 
     def send_windows(rows: pa.Table, anchor_replies: pa.Table) -> pa.Table:
         shard = _Shard(rows, anchoring)
-        places, tally = shard.extend_anchors(anchor_replies)
-        labels = shard.words.grams(anchoring.window, seed=1)[places[tally.examples]]
-        return window_census.slices(shard.number, tally, labels)
+        return window_census.slices(shard.number, shard.extend_anchors(anchor_replies)[1])
 
-    def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
+    def claim(rows: pa.Table, replies: pa.Table) -> pa.Table:
         shard = _Shard(rows, anchoring)
         places, tally = shard.extend_anchors(replies.filter(pc.invert(replies["on_windows"])))
-        first_ids = tally.totals(replies.filter(replies["on_windows"]))
-        return shard.without_windows(places[first_ids < shard.ids[places]])
+        return shard.claims(places, tally.totals(replies.filter(replies["on_windows"])))
 
     on_anchors = anchor_census.replies(visit_shards(texts, send_anchors, SLICES))
     on_windows = window_census.replies(visit_shards(texts, send_windows, SLICES, on_anchors))
     replies = on_anchors.withColumn("on_windows", F.lit(False)).union(
         on_windows.withColumn("on_windows", F.lit(True))
     )
-    result = visit_shards(texts, cut, _RESULT, replies)
-    return result.withColumn("text", F.col("text").cast("string"))
+    return visit_shards(texts, claim, _CLAIMS, replies)
+
+
+def _repeats(compared: DataFrame, window: int) -> DataFrame:
+    """The runs of ``windows`` that a smaller id also has, by their ``shard`` and first ``place``.
+
+    A window that differs from the earliest with its hash does so wherever it occurs. So the failed
+    claims and their originals hold every occurrence that the windows among them need.
+    """
+
+    def window_of(run: str) -> Column:
+        words = F.split(F.decode(run, "ISO-8859-1"), " ")
+        return F.slice(words, F.col("offset") + 1, window).alias("content")
+
+    holds = F.col("words") == F.col("original")
+    confirmed = compared.where(holds).select("shard", "windows", "first_id", F.inline("holders"))
+
+    offsets = F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1))
+    original = F.struct(F.lit(None).cast("long").alias("place"), F.col("first_id").alias("id"))
+    sides = F.array(
+        F.struct(window_of("words"), F.col("holders")),
+        F.struct(window_of("original"), F.array(original).alias("holders")),
+    )
+    regrouped = (
+        compared.where(~holds)
+        .withColumn("offset", offsets)
+        .select("shard", "offset", F.inline(sides))
+        .select("shard", "offset", "content", F.inline("holders"))
+        .withColumn("first_id", F.min("id").over(Window.partitionBy("content")))
+        .selectExpr("shard", "1L AS windows", "first_id", "place + offset AS place", "id")
+    )
+    return confirmed.union(regrouped).where("first_id < id").select("shard", "place", "windows")
 
 
 class _Shard:
-    """The words and anchors of one shard's texts."""
+    """The words of one shard's texts, which are laid out in a fixed order."""
 
     def __init__(self, rows: pa.Table, anchoring: Anchoring):
-        self._rows = rows
+        self._rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self._anchoring = anchoring
-        self._texts = rows["text"].to_pylist()
+        self._texts, self._split_texts = self._rows["text"].to_pylist(), {}
         self.number = rows["shard"][0].as_py()
-        self.words = words = HashedWords(self._texts)
-        self.ids = np.repeat(rows["doc_id"].fill_null(LAST_ID).to_numpy(), words.counts)
+        self.words = HashedWords(self._texts)
+        self.ids = np.repeat(self._rows["doc_id"].fill_null(LAST_ID).to_numpy(), self.words.counts)
 
-        # For each place, the words of its text before it and from it on.
-        self._before = np.arange(len(self.ids)) - np.repeat(words.starts, words.counts)
-        self._ahead = np.repeat(words.counts, words.counts) - self._before
-
-        on_cover = np.isin(np.arange(anchoring.period), np.mod(anchoring.cover, anchoring.period))
-        is_anchor = on_cover[self._before % anchoring.period] & (self._ahead >= anchoring.anchor)
-        self._anchors = np.flatnonzero(is_anchor)
-        hashes = words.grams(anchoring.anchor)[self._anchors]
-        self.anchor_tally = Tally(hashes, np.ones(len(hashes), np.int64), np.add)
+    def anchors(self) -> tuple[np.ndarray, Tally]:
+        """The places of the anchors, and how often each occurs here."""
+        period, length = self._anchoring.period, self._anchoring.anchor
+        on_cover = np.isin(np.arange(period), np.mod(self._anchoring.cover, period))
+        places = np.flatnonzero(on_cover[self._before % period] & (self._ahead >= length))
+        hashes = self.words.grams_at(places, length)
+        return places, Tally(hashes, np.ones(len(hashes), np.int64), np.add)
 
     def extend_anchors(self, replies: pa.Table) -> tuple[np.ndarray, Tally]:
-        """The places of the windows around repeated anchors, and the smallest id here for each."""
+        """The places of the windows around repeated anchors, and each one's earliest occurrence."""
         period, window = self._anchoring.period, self._anchoring.window
-        anchors = self._anchors[self.anchor_tally.totals(replies) > 1]
+        anchors, tally = self.anchors()
+        anchors = anchors[tally.totals(replies) > 1]
         leftmost = anchors - np.minimum(self._before[anchors], period - 1)
         places = np.flatnonzero(self._covered(leftmost, anchors + 1) & (self._ahead >= window))
-        return places, Tally(self.words.grams(window)[places], self.ids[places], np.minimum)
+        occurrences = np.empty(len(places), LeastPair.dtype)
+        occurrences["first"], occurrences["second"] = self.ids[places], self._located(places)
+        return places, Tally(self.words.grams_at(places, window), occurrences, LeastPair)
+
+    def claims(self, places: np.ndarray, earliest: np.ndarray) -> pa.Table:
+        """The runs of windows that follow each other both here and in their earliest occurrence."""
+        is_later = earliest["second"] != self._located(places)
+        places, earliest = places[is_later], earliest[is_later]
+        steps = np.diff([places, earliest["second"]], prepend=-2)
+        starts = np.flatnonzero((steps != 1).any(axis=0))
+        firsts, lengths = places[starts], np.diff(starts, append=len(places))
 
-    def without_windows(self, places: np.ndarray) -> pa.Table:
-        """The result rows, after removing the windows that start at ``places``."""
-        covered = self._covered(places, places + self._anchoring.window)
+        holders = defaultdict(list)
+        columns = (firsts, self.ids[firsts], lengths, earliest[starts])
+        for place, own_id, windows, (first_id, location) in zip(*(c.tolist() for c in columns)):
+            words = self.passage(place, windows)
+            holders[location, windows, first_id, words].append((place, own_id))
+        numbers = np.array([claim[:3] for claim in holders], np.int64).reshape(-1, 3)
+        return pa.table(
+            {
+                "shard": np.full(len(holders), self.number, np.int32),
+                **dict(zip(["location", "windows", "first_id"], numbers.T)),
+                "words": pa.array([claim[3] for claim in holders], pa.binary()),
+                "holders": pa.array(holders.values(), _HOLDERS),
+            }
+        )
+
+    def passage(self, place: int, windows: int) -> bytes:
+        """The words under a run of windows, joined by spaces."""
+        row = self.words.starts.searchsorted(place, "right") - 1
+        if row not in self._split_texts:
+            self._split_texts[row] = self._texts[row].split()
+        first = place - self.words.starts[row]
+        return b" ".join(self._split_texts[row][first : first + self._words_under(windows)])
+
+    def without_windows(self, places: np.ndarray, windows: np.ndarray) -> pa.Table:
+        """The result rows, after removing the runs of windows that start at ``places``."""
+        covered = self._covered(places, places + self._words_under(windows))
         masks = np.split(covered, self.words.starts[1:])
         remains = [_without_words(text, mask) for text, mask in zip(self._texts, masks)]
         return pa.table(
@@ -152,9 +264,26 @@ class _Shard:
                 "n_removed": pa.array([np.count_nonzero(mask) for mask in masks], pa.int64()),
                 "removed": pa.array([ranges for _, ranges in remains], _WORD_RANGES),
                 "text": pa.array([text for text, _ in remains], pa.binary()),
+                "copies": self._rows["copies"],
             }
         )
 
+    @cached_property
+    def _before(self) -> np.ndarray:
+        """For each place, the words of its text before it."""
+        return np.arange(len(self.ids)) - np.repeat(self.words.starts, self.words.counts)
+
+    @cached_property
+    def _ahead(self) -> np.ndarray:
+        """For each place, the words of its text from it on."""
+        return np.repeat(self.words.counts, self.words.counts) - self._before
+
+    def _located(self, places: np.ndarray) -> np.ndarray:
+        return (self.number << _PLACE_BITS) + places
+
+    def _words_under(self, windows: np.ndarray | int) -> np.ndarray | int:
+        return windows + self._anchoring.window - 1
+
     def _covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each place, whether it lies in one of the ranges."""
         size = len(self.ids) + 1

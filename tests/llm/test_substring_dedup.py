@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from aeromart.llm import grams
 from aeromart.llm.substring_dedup import Anchoring, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose
@@ -38,6 +40,27 @@ def test_overlapping_repeats_in_a_tiny_vocabulary(shuffling_spark):
     assert_as_brute_force(shuffling_spark, corpus, Anchoring(8, 7, (0, 1, 3)), shard_bytes=2000)
 
 
+def test_words_that_were_made_to_collide_are_told_apart(spark):
+    one, other = "abcdefghMMMMMMM " * 50, "llpuvfzicuwr:Zc " * 50
+    assert len(set(grams.HashedWords([one.encode(), other.encode()]).grams(1))) == 1
+    found = assert_as_brute_force(spark, [(1, one), (2, other), (3, other), (4, one + other)])
+    assert [row[2] for row in sorted(found)] == [0, 0, 50, 100]
+
+
+def test_even_a_hash_that_mostly_collides_changes_nothing(shuffling_spark, monkeypatch):
+    def last_bit(joined, starts, ends):
+        return (np.frombuffer(joined, np.uint8)[ends - 1] & 1).astype(np.uint64)
+
+    monkeypatch.setattr(grams, "_word_hashes", last_bit)
+    corpus = [(seed % 150, prose(seed, seed % 60, 3)) for seed in range(200)]
+    assert_as_brute_force(shuffling_spark, corpus, Anchoring(8, 7, (0, 1, 3)), shard_bytes=2000)
+
+
+def test_a_row_that_would_swamp_its_shard_is_visited_once(spark):
+    corpus = [(1, prose(1, 60)), *[(2, prose(1, 70))] * 300]
+    assert_as_brute_force(spark, corpus, shard_bytes=20_000)
+
+
 def test_the_rest_keeps_its_white_space_and_a_text_may_repeat_itself(spark):
     passage = prose(1, 50)
     corpus = [(1, f"{passage}\n{passage}"), (2, f"Title\n\n{passage}\nThe  end\n")]
@@ -47,11 +70,11 @@ def test_the_rest_keeps_its_white_space_and_a_text_may_repeat_itself(spark):
     ]
 
 
-def test_the_texts_are_shuffled_once(spark, small_dir):
+def test_quoting_and_cutting_share_one_shuffle_of_the_texts(spark, small_dir):
     result = remove_repeated_passages(spark.read.parquet(f"{small_dir}/documents.parquet"))
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert plan[: plan.index("== Initial Plan ==")].count("FileScan") == 1
+    assert plan[: plan.index("== Initial Plan ==")].count("struct<doc_id:bigint,text:string>") == 1
 
 
 @pytest.mark.parametrize("settings", [(50, 7, (0, 1, 2)), (5, 7, (0, 1, 3))])
