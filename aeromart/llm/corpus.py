@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.operators.sizing import use_all_cores
+from aeromart.operators.sizing import broadcast_if_bounded, use_all_cores
 from aeromart.sources.files import join_path
+from aeromart.sources.scratch import materialize
 
 LAST_ID = 2**63 - 1
 """Stands in for a null id wherever the smallest id wins."""
 
+MAX_BROADCAST_KEYS = 500_000
+"""A ``document_key`` has sixteen bytes."""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` with whatever columns it has."""
@@ -42,7 +46,22 @@ def boxed(docs: DataFrame, *working_columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *working_columns)
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``document_key`` is in ``keys``, one row for each key."""
-    distinct = boxed(docs, document_key()).dropDuplicates(["key"])
-    return distinct.join(keys.select("key"), "key", "left_semi").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``document_key`` that is kept.
+
+    ``verdicts`` has a ``key`` and ``kept`` for each row. Most rows are kept and occur once, so only
+    the others are looked up. If those are few, no text is shuffled.
+    """
+    by_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = materialize(by_key.where("NOT kept OR n > 1"))
+    count, repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
+
+    def looked_up(keys: DataFrame, size: int, how: str) -> DataFrame:
+        rows = boxed(docs, document_key())
+        return rows.join(broadcast_if_bounded(keys, size, MAX_BROADCAST_KEYS), "key", how)
+
+    kept = looked_up(exceptions, count, "left_anti")
+    if repeated:
+        copies = looked_up(exceptions.where("kept"), repeated, "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")

@@ -66,8 +66,7 @@ def group_equal_texts(
 
 def drop_exact_duplicates(docs: DataFrame, compared: Column | None = None) -> DataFrame:
     """The rows that ``group_equal_texts`` keeps, unchanged and with all their columns."""
-    groups = group_equal_texts(docs, compared, carry=[document_key()])
-    return keep_documents(docs, groups.where("kept"))
+    return keep_documents(docs, group_equal_texts(docs, compared, carry=[document_key()]))
 
 
 def _split_buckets(rows: DataFrame, width: int, spread_by: str) -> DataFrame:

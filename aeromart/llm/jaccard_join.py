@@ -3,7 +3,7 @@
 1. Copies of a text are reduced to one. A census counts every shingle, and each text chooses its
    own prefix length from those counts (``prefixes``). The prefixes form an inverted index.
 2. Two texts become candidates where they meet in the index, early enough in both sets to leave room
-   for the overlap that a link needs.
+   for the overlap that a link needs. In the full search, their signatures must allow for it too.
 3. A candidate goes on only if the lengthened prefixes share correspondingly more shingles.
 4. Those are verified on their words, and the links are closed into components.
 
@@ -31,7 +31,7 @@ from aeromart.llm.census import (
 )
 from aeromart.llm.components import smallest_connected
 from aeromart.llm.corpus import LAST_ID, document_id, document_key, document_text, keep_documents
-from aeromart.llm.prefixes import PROFILES, ShingledShard, Similarity
+from aeromart.llm.prefixes import PROFILES, SIGNATURE_WORDS, ShingledShard, Similarity
 from aeromart.llm.workspace import workspace
 from aeromart.operators.joins import join_counted, join_lookup, sample_hot_keys
 from aeromart.sources.scratch import materialize
@@ -54,7 +54,7 @@ def group_similar_texts(
     the smallest with the very same text. Null ids take part, but name a group only if it has no
     others. A null, empty or blank text links with nothing. Rows that share an id are judged each by
     its own text, and repeated rows get the same answer. Other columns are ignored, and no rows give
-    no rows.
+    no rows. A text is never split, so a task needs about forty times the longest one in memory.
     """
     with workspace(docs.sparkSession) as keep:
         members, profiles = _profile_texts(docs, similarity, shard_bytes)
@@ -101,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of a repeated row one copy stays. Different texts under the winning id all stay.
     """
     groups = group_similar_texts(docs, similarity)
-    return keep_documents(docs, groups.where("doc_id <=> component_id"))
+    return keep_documents(docs, groups.selectExpr("key", "doc_id <=> component_id AS kept"))
 
 
 def _first_id(node: str) -> Column:
@@ -220,8 +220,10 @@ def _candidates_across_components(profiles: DataFrame, similarity: Similarity) -
 
     Every such pair has an *outsider*, a text that is not in the largest component of the list. So
     only outsiders are matched against a list, and the members of a family never with each other.
+    A pair whose signatures differ too much ends in its tile, before it is shuffled or stored.
     """
-    entries = materialize(_entries_of_mixed_lists(profiles, similarity))
+    entries = _entries_of_mixed_lists(profiles, similarity).selectExpr("*", "entry.serial")
+    entries = materialize(entries.join(profiles.select("serial", "signature"), "serial"))
 
     def own_band(bands: str) -> Column:
         return F.pmod(F.xxhash64("entry.serial"), bands)
@@ -235,6 +237,7 @@ def _candidates_across_components(profiles: DataFrame, similarity: Similarity) -
         every_band("tile_columns").alias("tile_column"),
         F.col("entry").alias("prober"),
         F.col("component").alias("prober_component"),
+        F.col("signature").alias("prober_signature"),
     )
     listed = entries.select(
         "shingle",
@@ -243,11 +246,15 @@ def _candidates_across_components(profiles: DataFrame, similarity: Similarity) -
         "entry",
         "component",
         "outsider",
+        "signature",
     )
+    flipped = (f"bit_count(prober_signature[{n}] ^ signature[{n}])" for n in range(SIGNATURE_WORDS))
+    sizes = F.col("prober.size") + F.col("entry.size")
     meetings = (
         outsiders.join(listed, ["shingle", "tile_row", "tile_column"])
         .where("prober_component != component")
         .where("NOT outsider OR prober.serial < entry.serial")
+        .where(F.expr(" + ".join(flipped)) <= sizes - 2 * _needed_overlap(sizes, similarity))
         .select(
             F.least("prober", "entry").alias("entry"),
             F.greatest("prober", "entry").alias("partner"),

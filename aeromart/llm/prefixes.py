@@ -16,7 +16,7 @@ from aeromart.llm.grams import HashedWords
 
 PROFILES = (
     "digest binary, first_id long, serial long, size long, matches int, shared long, "
-    "prefix array<long>, text binary"
+    "prefix array<long>, signature array<long>, text binary"
 )
 _PROFILE_SCHEMA = pa.schema(
     {
@@ -27,10 +27,14 @@ _PROFILE_SCHEMA = pa.schema(
         "matches": pa.int32(),
         "shared": pa.int64(),
         "prefix": pa.list_(pa.int64()),
+        "signature": pa.list_(pa.int64()),
         "text": pa.binary(),
     }
 )
 
+SIGNATURE_WORDS = 16
+"""Each shingle flips one bit of a signature, so two sets differ at least as much as theirs do."""
+
 _VERIFICATION_COST = 0.5
 """The cost of verifying a candidate, for each shingle of the set, counted in index entries."""
 
@@ -97,7 +101,10 @@ class ShingledShard:
         words = HashedWords([row["text"].lower() for row in self._rows], similarity.shingle_words)
         grams = words.grams(similarity.shingle_words)
         ends = words.starts + np.maximum(words.counts - similarity.shingle_words + 1, 0)
-        self._sets = [_distinct(grams[start:end]) for start, end in zip(words.starts, ends)]
+        self._sets = [
+            self._distinct(grams[start:end], row["text"])
+            for row, start, end in zip(self._rows, words.starts, ends)
+        ]
         hashes = np.concatenate(self._sets)
         self.tally = Tally(hashes, np.ones(len(hashes), np.int64), np.add)
 
@@ -125,11 +132,31 @@ class ShingledShard:
                 matches = self._similarity.choose_matches(counts[order])
                 prefix = hashes[order[unique : spare + matches]].view(np.int64)
                 profile.update(matches=matches, shared=size - unique, prefix=prefix)
-                profile["text"] = row["text"]
+                profile.update(signature=_signature(hashes), text=row["text"])
             profiles.append(profile)
         return pa.Table.from_pylist(profiles, _PROFILE_SCHEMA)
 
+    def _distinct(self, hashes: np.ndarray, text: bytes) -> np.ndarray:
+        """One hash for each distinct shingle of a text, in ascending order.
 
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(hashes)
-    return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
+        Where a hash repeats, the words decide. Further shingles with one hash get the next numbers,
+        so hashed sets have the true sizes, and overlap at least as much as the true ones.
+        """
+        ordered = np.sort(hashes)
+        is_repeat = ordered[1:] == ordered[:-1]
+        if not is_repeat.any():
+            return ordered
+        words, width = self._similarity.words(text), self._similarity.shingle_words
+        repeated = ordered[1:][is_repeat]
+        places = np.flatnonzero(repeated.take(repeated.searchsorted(hashes), mode="clip") == hashes)
+        examples = {tuple(words[place : place + width]): place for place in places.tolist()}
+        spelled = np.sort(hashes[list(examples.values())])
+        ranks = (np.arange(len(spelled)) - spelled.searchsorted(spelled)).astype(np.uint64)
+        further = (spelled + ranks)[ranks > 0]
+        return np.sort(np.concatenate((ordered[:1], ordered[1:][~is_repeat], further)))
+
+
+def _signature(hashes: np.ndarray) -> np.ndarray:
+    bits = 64 * SIGNATURE_WORDS
+    flips = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)

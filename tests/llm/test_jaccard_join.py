@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from aeromart.llm import jaccard_join
+from aeromart.llm import grams, jaccard_join
 from aeromart.llm.components import smallest_connected
 from aeromart.llm.jaccard_join import drop_near_duplicates, group_similar_texts, similar_pairs
 from aeromart.llm.prefixes import Similarity
@@ -78,19 +78,43 @@ def test_no_link_between_different_texts_is_lost(spark, similarity):
     assert rows(similar_pairs(documents(spark, corpus), similarity)) == expected != []
 
 
-def test_a_large_family_takes_linear_work(spark, monkeypatch):
-    tried, verified = [], jaccard_join._verified
+@pytest.fixture
+def tried(monkeypatch):
+    """The number of candidates that each search has stored."""
+    counts, verified = [], jaccard_join._verified
 
     def counting(candidates, *args):
-        tried.append(candidates.count())
+        counts.append(candidates.count())
         return verified(candidates, *args)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_a_large_family_takes_linear_work(spark, tried):
     corpus = [(n, edited(prose(1, 300), n, 2)) for n in range(1500)]
     assert {component for *_, component in components(spark, corpus)} == {0}
     assert sum(tried) < 3 * len(corpus)
 
 
+def test_form_letters_that_just_miss_each_other_are_not_stored_as_pairs(spark, tried):
+    dice = random.Random(4)
+    sections = [[prose(4 * place + variant, 30) for variant in range(4)] for place in range(10)]
+    corpus = [(n, " ".join(map(dice.choice, sections))) for n in range(1000)]
+    assert components(spark, corpus) == in_order(brute_force.similar_groups(corpus))
+    assert sum(tried) < 4 * len(corpus)
+
+
+def test_a_hash_that_often_collides_changes_nothing(spark, monkeypatch):
+    def few_hashes(joined, starts, ends):
+        return np.frombuffer(joined, np.uint8)[ends - 1].astype(np.uint64)
+
+    monkeypatch.setattr(grams, "_word_hashes", few_hashes)
+    corpus = numbered([prose(seed, 4 + seed % 12, 24) for seed in range(150)])
+    expected = brute_force.similar_groups(corpus, 1, 60)
+    assert components(spark, corpus, Similarity(1, 60, 4)) == in_order(expected)
+
+
 def test_a_prefix_grows_until_the_next_list_would_cost_too_much():
     """Of 100 shingles 20 may be missing, so the shortest prefix has 21."""
     choose = Similarity().choose_matches
