@@ -56,7 +56,8 @@ def encode_texts(
 
     ``decode_again`` adds the column of ``decode_tokens``, which checks the round trip without
     passing the ids to Python a second time. A null or empty text has no ids. Null ids and repeated
-    rows pass through, other columns are ignored, and no rows give no rows.
+    rows pass through, other columns are ignored, and no rows give no rows. A text is never split, so
+    a task needs about twenty times the longest one in memory.
     """
     shared = broadcast_tokenizer(docs.sparkSession, _Encoder(vocabulary, split_pattern))
 

@@ -85,7 +85,7 @@ class Ownership:
 
 def scan_for_secrets(
     docs: DataFrame,
-    owner: str = "source",
+    owner: str | None = None,
     repository: str = "doc_id",
     ownership: Ownership = Ownership(),
 ) -> DataFrame:
@@ -95,15 +95,18 @@ def scan_for_secrets(
     and ``repositories`` that have that secret. The span of an assignment includes the name. Known
     shapes are always reported; other random-looking strings only if their verdict is credential.
 
-    ``owner`` and ``repository`` name columns, in which null is one more value. A null or empty text
-    has no findings. Null ids pass through, and repeated rows pass through without adding to the
-    counts. Other columns are ignored, and no rows give no rows.
+    ``owner`` and ``repository`` name columns, in which null is one more value. By default the owner
+    is ``source``, and without that column all documents have the same. A null or empty text has no
+    findings. Null ids pass through, and repeated rows pass through without adding to the counts.
+    Other columns are ignored, and no rows give no rows.
     """
+    is_owned = owner is not None or "source" in docs.columns
+    owner_name = F.col(owner or "source") if is_owned else F.lit(None)
     scanned = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             document_id(),
-            F.col(owner).cast("string").alias("owner"),
+            owner_name.cast("string").alias("owner"),
             F.col(repository).cast("string").alias("repository"),
             _candidates(document_text(), ownership).alias("candidates"),
         )
@@ -126,6 +129,11 @@ def scan_for_secrets(
     return suspects.drop("row").union(clean)
 
 
+def known_secret_spans(text: Column) -> Column:
+    """The spans of all known shapes, which are reported whoever else has them."""
+    return F.concat(*[detector.spans(text) for detector in KNOWN_SHAPES])
+
+
 def _candidates(text: Column, ownership: Ownership) -> Column:
     def spans(detector: Detector) -> Column:
         def secret(match: Column) -> Column:

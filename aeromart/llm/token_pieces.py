@@ -38,7 +38,8 @@ def cut_into_pieces(
     the piece, and ``token_bytes`` holds its own as little-endian unsigned 32-bit integers.
 
     A null or empty text is the end id alone. Null ids and repeated rows are cut like any others,
-    other columns are ignored, and no rows give no rows.
+    other columns are ignored, and no rows give no rows. A text is tokenized whole, so a task needs
+    about twenty times the longest one in memory.
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for at least one token.")

@@ -27,7 +27,8 @@ def tables(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     good = sample.join(labels.where("quality = 1"), "doc_id")
     text = good.where("n_chars > 2000").sort("doc_id").first().text
-    planted = [(9001, text), (9002, text + " Fin."), (9003, text[:900] + " ann@example.com")]
+    private = text[:900] + " token=k9Qx2Lp7Zt ann@example.com"
+    planted = [(9001, text), (9002, text + " Fin."), (9003, private)]
     odd = documents(spark, [(key and key + 5000, text) for key, text in odd_rows()] + planted)
     docs = sample.unionByName(odd.select("doc_id", "text"), allowMissingColumns=True)
     tables = {"input": materialize(with_clashing_columns(docs))}
@@ -67,12 +68,15 @@ def test_near_duplicates_go(tables):
     assert 9002 not in ids(tables, "jaccard_join")
 
 
-def test_personal_data_is_masked_and_nothing_else_changes(tables):
+def test_personal_data_and_secrets_are_masked_and_nothing_else_changes(tables):
+    def private_spans(text):
+        return brute_force.personal_spans(text) + brute_force.secret_spans(text)
+
     before, after = corpus(tables, "jaccard_join"), corpus(tables, "pii")
     assert ids(tables, "pii") == ids(tables, "jaccard_join")
-    assert set(before) & set(after) == {r for r in before if not brute_force.personal_spans(r[1])}
-    assert not any(brute_force.personal_spans(text) for _, text in after)
-    assert dict(after)[9003].endswith(" [EMAIL]")
+    assert set(before) & set(after) == {r for r in before if not private_spans(r[1])}
+    assert not any(private_spans(text) for _, text in after)
+    assert dict(after)[9003].endswith(" [ASSIGN] [EMAIL]")
     assert tables["pii"].where(F.col("n_chars") != F.length("text")).isEmpty()
 
 

@@ -1,15 +1,18 @@
 """The rule ensemble learns sparse rules, and the classifier is right on held-out documents."""
 
+import math
 import random
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from aeromart.llm.quality import drop_low_quality, fit_quality_model, score_quality
-from aeromart.llm.rule_ensemble import RuleFit, lasso_logistic
+from aeromart.llm.rule_ensemble import Condition, RuleEnsemble, RuleFit, lasso_logistic
+from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_unchanged, documents, odd_rows
-from tests.support.comparison import rows
+from tests.support.comparison import assert_same_rows, rows
 from tests.support.tables import frame
 
 
@@ -53,6 +56,40 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
     assert dict(scores)[1] == dict(scores)[2] and (None, dict(scores)[7]) in scores
 
 
+def plain_statistics(text):
+    words, lines = brute_force.words(text), list(filter(None, text.split("\n")))
+    per_word, per_line, per_character = (1 / max(len(whole), 1) for whole in (words, lines, text))
+    symbols = regex.findall(r"[^\p{L}\p{M}\p{N}\t-\r .,]", text)
+    return {
+        "words": len(words),
+        "characters_per_word": len(text) * per_word,
+        "words_per_line": len(words) * per_line,
+        "repeated_word_share": (len(words) - len(set(words))) * per_word,
+        "echoed_word_share": sum(a == b for a, b in zip(words, words[1:])) * per_word,
+        "vocabulary_growth": math.log(len(set(words)) + 2, len(words) + 2),
+        "repeated_line_share": (len(lines) - len(set(lines))) * per_line,
+        "capital_share": len(regex.findall(r"\p{Lu}", text)) * per_character,
+        "digit_share": sum(character in "0123456789" for character in text) * per_character,
+        "symbols_per_word": len(symbols) * per_word,
+        "stops_per_word": sum(word[-1] in ".," for word in words) * per_word,
+    }
+
+
+def test_scores_equal_those_of_plain_statistics_and_rules(spark, model):
+    """Beside the fitted rules, each statistic gets some that cut through its values."""
+    corpus = odd_rows() + [(n, (made_up_text(n) + " a a\n\n" * (n % 3)) * 2) for n in range(40)]
+    statistics = [plain_statistics(text or "") for _, text in corpus]
+    cuts = [Condition(name, True, own[name] + 1e-9) for own in statistics[::6] for name in own]
+    ensemble = RuleEnsemble(model.intercept, (*model.rules, *[((cut,), 0.01) for cut in cuts]))
+
+    def score(own):
+        weights = [w for rule, w in ensemble.rules if all(c.holds(own[c.statistic]) for c in rule)]
+        return 1 / (1 + math.exp(-ensemble.intercept - sum(weights)))
+
+    expected = [(key, score(own)) for (key, _), own in zip(corpus, statistics)]
+    assert_same_rows(score_quality(documents(spark, corpus), ensemble).collect(), expected)
+
+
 @pytest.mark.parametrize("labels", [[], [(100, 1)]])
 def test_without_bad_examples_everything_is_accepted(spark, docs, labels):
     model = fit_quality_model(docs, labels_for(spark, labels))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from aeromart.llm.secret_scan import scan_for_secrets
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows
@@ -47,6 +49,26 @@ def test_verdicts_follow_owners_and_repositories(shuffling_spark):
     ]
 
 
+@pytest.mark.parametrize("has_source", [True, False])
+def test_holders_are_counted_as_plain_sets_count_them(shuffling_spark, has_source):
+    dice = random.Random(2)
+    keys = [f"{dice.getrandbits(128):032x}" for _ in range(30)]
+    records = [
+        (dice.randrange(40), " ".join(dice.choices(keys, k=3)), dice.choice([*"abcde", None]))
+        for _ in range(90)
+    ]
+    docs = frame(shuffling_spark, "doc_id bigint, text string, source string", records)
+    found = scan_for_secrets(docs if has_source else docs.drop("source"))
+
+    def counts(key):
+        holders = {(has_source and source, n) for n, text, source in records if key in text}
+        return brute_force.sha256(key), len({owner for owner, _ in holders}), len(holders)
+
+    expected = [(n, *counts(key)) for n, text, _ in records for key in text.split()]
+    findings = found.selectExpr("doc_id", "inline(findings)")
+    assert rows(findings, "doc_id", "secret_sha256", "owners", "repositories") == sorted(expected)
+
+
 def test_an_opaque_string_is_added_only_if_one_owner_has_it(spark):
     records = [
         (1, f"é Bearer {OPAQUE}", "ann"),
