@@ -6,8 +6,9 @@ The data folder holds ``documents.parquet`` and ``labels.parquet``. Every stage
 the documents that the stage before it kept, and that folder. Its result is stored as Parquet and
 read again, so a lost executor never costs more than a part of one stage.
 
-All stages but the last return the columns that they were given, whatever their names. Null ids,
-null texts, repeated rows and empty tables are treated as each stage's operator describes.
+All stages but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts, however long, so a task needs up to forty times the longest in memory. No rows
+give no rows.
 """
 
 import argparse
@@ -24,6 +25,7 @@ from aeromart.llm.packing import assemble_sequences, pack_pieces
 from aeromart.llm.pii import redact_personal_data
 from aeromart.llm.quality import drop_low_quality
 from aeromart.llm.queries import SEQUENCE_TOKENS, standard_pieces, standard_quality_model
+from aeromart.llm.secret_scan import known_secret_spans
 from aeromart.session import build_session
 from aeromart.sources import files
 from aeromart.sources.scratch import materialize, scratch_scope, shared_folder
@@ -33,30 +35,45 @@ SOURCE_FILES = ("documents.parquet", "labels.parquet")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's labels, rejects."""
+    """Drop the documents that a classifier, fitted to the folder's labels, rejects.
+
+    A null text is scored as an empty one, and repeated rows share their fate.
+    """
     return drop_low_quality(docs, standard_quality_model(docs, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep the one with the largest id.
+
+    Null equals empty, and of a repeated row one copy stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep the one with the smallest id."""
+    """Of each group of similar texts, keep the one with the smallest id.
+
+    A text without words is similar to none, and of a repeated row one copy stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by labels such as ``[EMAIL]``, and count ``n_chars`` again."""
-    masked = redact_personal_data(docs)
+    """Replace personal data and secrets by labels such as ``[EMAIL]``; count ``n_chars`` again.
+
+    Every row stays, and a text without either, null and empty ones included, is unchanged.
+    """
+    masked = redact_personal_data(docs, further_spans=known_secret_spans)
     if "n_chars" not in masked.columns:
         return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its tokens and its place in a sequence."""
+    """One row for each piece of a document, with its tokens and its place in a sequence.
+
+    A null or empty text is one piece of just the end id. A long text is cut, and nothing is lost.
+    """
     pieces = standard_pieces(docs).withColumn("ids_crc32", F.crc32("token_bytes"))
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_bytes"
