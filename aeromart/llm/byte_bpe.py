@@ -1,28 +1,46 @@
 """Byte-level BPE encoding and decoding of a corpus, with the same ids as ``tiktoken``.
 
-Each task takes its part of the corpus in blocks of thousands of documents. It reduces a block to
-the distinct words that its worker has not met yet, and replays the merges on all of them together
-(``merge_replay``). Documents are then assembled from their words' ids. Nothing is shuffled:
-exchanging the rare words between workers would move about as many bytes as the corpus has.
+The merges are replayed on the corpus's vocabulary of words, not on its texts.
+
+1. Tasks cut the corpus into blocks of thousands of documents. A block becomes its distinct words,
+   dealt into buckets by a hash, and its *script*: which of them stands at each position.
+2. A bucket gathers its words from all blocks, and replays the merges once on the distinct ones
+   (``merge_replay``). It returns their ids to the blocks that asked.
+3. Each block follows its script to assemble its documents.
+
+No text is shuffled, only the compressed words, ids and scripts. A bucket gets a word at most once
+from a block. So that this stays bounded, a very large corpus is divided into districts of 32 GiB,
+each with buckets of its own.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from aeromart.llm.blocks import (
-    BLOCK_BYTES,
-    WordMemory,
-    broadcast_tokenizer,
-    text_blocks,
-    texts_to_tokenize,
-)
-from aeromart.llm.corpus import document_id
+from aeromart.llm.blocks import BLOCK_BYTES, broadcast_tokenizer, text_blocks, texts_to_tokenize
+from aeromart.llm.census import count_shards, text_weight
+from aeromart.llm.corpus import document_id, document_text
 from aeromart.llm.merge_replay import Vocabulary, encode_words
+from aeromart.operators.sizing import shuffle_width
+from aeromart.sources.scratch import materialize
+
+DISTRICT_BLOCKS = 2**12
+
+_BLOCKS_PER_BUCKET = 2
+_SCRIPT = -1
+"""Stands in place of a bucket's number for the part of a block that goes to none."""
+
+_PARTS = "block long, bucket int, packed binary"
+_PART_SCHEMA = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "packed": pa.binary()})
 
 # How GPT-2 and its descendants split a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,21 +74,51 @@ def encode_texts(
 
     ``decode_again`` adds the column of ``decode_tokens``, which checks the round trip without
     passing the ids to Python a second time. A null or empty text has no ids. Null ids and repeated
-    rows pass through, other columns are ignored, and no rows give no rows. A text is never split, so
-    a task needs about twenty times the longest one in memory.
+    rows pass through, other columns are ignored, and no rows give no rows. A text is never split,
+    so a task needs about twenty times the longest one in memory.
     """
-    shared = broadcast_tokenizer(docs.sparkSession, _Encoder(vocabulary, split_pattern))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            token_ids = shared.value.encode(block["text"])
-            columns = {"doc_id": block["doc_id"], "token_ids": token_ids}
-            if decode_again:
-                columns["decoded"] = _decode_block(token_ids, shared.value.vocabulary)
-            yield pa.record_batch(columns)
-
+    if regex.compile(split_pattern).groups:
+        raise ValueError("The split pattern must not have capturing groups.")
+    shared = broadcast_tokenizer(docs.sparkSession, vocabulary)
+    blocks = count_shards(docs, text_weight(document_text()), block_bytes)
+    districts = math.ceil(blocks / DISTRICT_BLOCKS)
+    buckets = math.ceil(blocks / districts / _BLOCKS_PER_BUCKET)
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition = TaskContext.get().partitionId()
+        for turn, block in zip(count(partition), text_blocks(batches, block_bytes)):
+            first = turn % districts * buckets
+            words = _split(block["text"], split_pattern)
+            parts = _block_parts(block["doc_id"], words, range(first, first + buckets))
+            columns = [[partition << 32 | turn] * len(parts), list(parts), list(parts.values())]
+            yield pa.record_batch(columns, _PART_SCHEMA)
+
+    def replay(asked: pa.Table) -> pa.Table:
+        lists = [_unpack(packed)["word"] for packed in asked["packed"]]
+        words = pa.concat_arrays(lists).dictionary_encode()
+        ids = encode_words(words.dictionary.to_numpy(zero_copy_only=False), shared.value)
+        places = np.split(words.indices.to_numpy(), np.cumsum(list(map(len, lists)))[:-1])
+        answers = [_pack_lists(ids.take(own)) for own in places]
+        return pa.table([asked["block"], asked["bucket"], answers], schema=_PART_SCHEMA)
+
+    def assemble(parts: pa.Table) -> pa.Table:
+        script, *answers = map(_unpack, parts.sort_by("bucket")["packed"])
+        token_ids = _follow(script, list(map(_lists, answers)))
+        columns = {"doc_id": script["doc_ids"].values, "token_ids": token_ids}
+        if decode_again:
+            columns["decoded"] = _decode_block(token_ids, shared.value)
+        return pa.table(columns)
+
+    # Stored, because another reading of the texts could cut them into other blocks.
+    parts = materialize(texts_to_tokenize(docs).mapInArrow(take_apart, _PARTS))
+    is_script = F.col("bucket") == _SCRIPT
+    # The packed parts look too small for Spark to spread them as widely as their work deserves.
+    width = shuffle_width(docs.sparkSession)
+    asked = parts.where(~is_script).repartitionById(min(districts * buckets, width), "bucket")
+    answers = asked.groupBy("bucket").applyInArrow(lambda rows: replay(rows), _PARTS)
+    by_block = parts.where(is_script).union(answers).repartition(min(blocks, width), "block")
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if decode_again else "")
-    return texts_to_tokenize(docs).mapInArrow(encode, schema)
+    return by_block.groupBy("block").applyInArrow(lambda rows: assemble(rows), schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -90,28 +138,71 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return lists.mapInArrow(decode, "doc_id long, decoded binary")
 
 
-class _Encoder:
-    def __init__(self, vocabulary: Vocabulary, split_pattern: str):
-        self.vocabulary = vocabulary
-        self._splitter = regex.compile(split_pattern)
-        self._memory = WordMemory()
-        if self._splitter.groups:
-            raise ValueError("The split pattern must not have capturing groups.")
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        has_late_characters = pc.match_substring_regex(texts, _LATE_CHARACTER).to_pylist()
-        split = map(self._split, (text.as_py() for text in texts), has_late_characters)
-        words = pa.concat_arrays([pa.array([own], pa.list_(pa.string())) for own in split])
-        return self._memory.encode(words, self._replay)
+def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
+    splitter = regex.compile(pattern)
 
-    def _split(self, text: str, has_late_characters: bool) -> list[str]:
+    def words(text: str, has_late_characters: bool) -> list[str]:
         if not has_late_characters:
-            return self._splitter.findall(text)
-        found = self._splitter.finditer(regex.sub(_LATE_CHARACTER, _PRIVATE_USE, text))
+            return splitter.findall(text)
+        found = splitter.finditer(regex.sub(_LATE_CHARACTER, _PRIVATE_USE, text))
         return [text[word.start() : word.end()] for word in found]
 
-    def _replay(self, words: pa.Array) -> pa.ListArray:
-        return encode_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False), self.vocabulary)
+    has_late_characters = pc.match_substring_regex(texts, _LATE_CHARACTER).to_pylist()
+    split = map(words, (text.as_py() for text in texts), has_late_characters)
+    return pa.concat_arrays([pa.array([own], pa.list_(pa.string())) for own in split])
+
+
+def _block_parts(doc_ids: pa.Array, texts: pa.ListArray, buckets: range) -> dict[int, bytes]:
+    """The distinct words for each bucket, and a script that numbers them in that order."""
+    words = texts.values.cast(pa.binary()).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    homes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64) % np.uint64(len(buckets))
+    order = np.argsort(homes, kind="stable")
+    numbers = np.argsort(order).astype(np.int32)[words.indices.to_numpy()]
+    script = pa.ListArray.from_arrays(texts.offsets, numbers)
+
+    used, starts = np.unique(homes[order], return_index=True)
+    parts = {_SCRIPT: _pack_lists(script, doc_ids=_one_row(doc_ids))}
+    for home, own in zip(used.tolist(), np.split(order, starts[1:])):
+        parts[buckets[home]] = _pack(word=words.dictionary.take(own))
+    return parts
+
+
+def _follow(script: pa.RecordBatch, ids_by_word: list[pa.ListArray]) -> pa.ListArray:
+    texts = _lists(script)
+    if not ids_by_word:
+        return texts
+    in_text_order = pa.concat_arrays(ids_by_word).take(texts.values)
+    return pa.ListArray.from_arrays(in_text_order.offsets.take(texts.offsets), in_text_order.values)
+
+
+def _pack_lists(lists: pa.ListArray, **columns: pa.Array) -> bytes:
+    """Small numbers compress best if their first bytes are stored together, then their second."""
+    planes = lists.values.to_numpy().view(np.uint8).reshape(-1, 4).T.ravel()
+    return _pack(lengths=_one_row(lists.value_lengths()), planes=_one_row(planes), **columns)
+
+
+def _lists(unpacked: pa.RecordBatch) -> pa.ListArray:
+    numbers = unpacked["planes"].values.to_numpy().reshape(4, -1).T.ravel().view(np.int32)
+    offsets = np.append(0, np.cumsum(unpacked["lengths"].values.to_numpy())).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, numbers)
+
+
+def _one_row(values: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _pack(**columns: pa.Array) -> bytes:
+    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
 
 
 def _decode_block(token_ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:

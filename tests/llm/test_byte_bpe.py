@@ -7,7 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aeromart.llm import blocks
+from aeromart.llm import byte_bpe
 from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.byte_bpe import decode_tokens, encode_texts
 from aeromart.llm.merge_replay import Vocabulary, encode_words
@@ -51,10 +51,27 @@ def test_awkward_characters_in_small_blocks(spark, vocabulary):
     assert_as_tiktoken(spark, vocabulary, list(enumerate(texts + runs)), block_bytes=2000)
 
 
-def test_a_full_memory_changes_nothing(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(blocks, "REMEMBERED_BYTES", 20_000)
-    corpus = [(n, prose(n, 100, vocabulary=3000)) for n in range(200)]
-    assert_as_tiktoken(spark, vocabulary, corpus, block_bytes=2000)
+@pytest.mark.parametrize(("district_blocks", "districts"), [(100, 1), (6, 3)])
+def test_a_word_is_replayed_once_in_a_district(
+    spark, vocabulary, monkeypatch, district_blocks, districts
+):
+    replayed = spark.sparkContext.accumulator(0)
+
+    def counting(words, vocabulary):
+        replayed.add(len(words))
+        return encode_words(words, vocabulary)
+
+    monkeypatch.setattr(byte_bpe, "DISTRICT_BLOCKS", district_blocks)
+    monkeypatch.setattr(byte_bpe, "encode_words", counting)
+    corpus = [(n, prose(n, 100, vocabulary=300)) for n in range(200)]
+    encoded = encode_texts(documents(spark, corpus), vocabulary, block_bytes=6000)
+    assert rows(encoded) == [(n, tiktoken_encoding().encode_ordinary(text)) for n, text in corpus]
+    # The numbers, and "w" with and without a space.
+    assert replayed.value == (300 + 2) * districts
+
+
+def test_texts_without_any_word(spark, vocabulary):
+    assert_as_tiktoken(spark, vocabulary, [(1, ""), (None, None)])
 
 
 def test_bytes_that_are_not_utf_8_are_replaced(spark, vocabulary):

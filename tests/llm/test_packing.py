@@ -9,11 +9,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from aeromart.llm import blocks
 from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from aeromart.llm.token_pieces import cut_into_pieces
 from tests.llm import brute_force
-from tests.llm.corpora import count_gapless_sequences, documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import (
+    count_gapless_sequences,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.comparison import in_order, rows
 
 
@@ -30,6 +37,15 @@ def test_pieces_hold_the_tokenizers_ids(spark, name):
     assert rows(digests) == in_order(brute_force.pieces(corpus, name, 64))
 
 
+def test_a_full_memory_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "REMEMBERED_BYTES", 20_000)
+    corpus = [(n, prose(n, 100, vocabulary=3000)) for n in range(200)]
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    pieces = cut_into_pieces(documents(spark, corpus), tokenizer, 2048, 0, block_bytes=2000)
+    checked = pieces.withColumn("token_bytes", F.crc32("token_bytes"))
+    assert rows(checked) == brute_force.pieces(corpus)
+
+
 def test_every_piece_can_be_cut_out_of_its_assembled_sequence(shuffling_spark):
     corpus = odd_rows() + [(100 + n, f"text {n} " * (n % 17)) for n in range(200)]
     docs = documents(shuffling_spark, corpus)
