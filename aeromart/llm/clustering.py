@@ -46,7 +46,7 @@ class KMeans:
 
 @dataclass(frozen=True)
 class Clustering:
-    """The final ``centroids``, and each vector's ``vec_id``, ``cluster`` and squared ``distance``."""
+    """The ``centroids``, and each vector's ``vec_id``, ``cluster`` and squared ``distance``."""
 
     centroids: Centroids
     assignments: DataFrame

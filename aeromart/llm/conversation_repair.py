@@ -45,7 +45,7 @@ Rows = Iterator[tuple]
 
 @dataclass(frozen=True)
 class Repairs:
-    """The edits of ``whole`` conversations, which lie together in order, and of ``segmented`` ones."""
+    """The edits of ``whole`` conversations, each in one ordered run, and of ``segmented`` ones."""
 
     whole: DataFrame
     segmented: DataFrame | None = None

@@ -75,7 +75,7 @@ class Outline:
         return self._page.roles[text.start] in self._template
 
     def declared_article(self) -> Node | None:
-        """The one ``article`` element with an ``h1``, if there is just one and nothing doubts it."""
+        """The ``article`` element with an ``h1``, if there is just one and nothing doubts it."""
         found = [
             node
             for node in self._nodes
@@ -84,7 +84,7 @@ class Outline:
         return found[0] if len(found) == 1 else None
 
     def article(self) -> list[Node]:
-        """The text blocks of the heaviest element and of what belongs with it, but for furniture."""
+        """The text of the heaviest element and of what belongs with it, but for furniture."""
         self._weigh()
         core = self.declared_article() or self._core()
         own = [text for text in self._visible if text in core]

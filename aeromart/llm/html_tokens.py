@@ -200,7 +200,7 @@ class _Reader:
         self._push(_OpenElement(tag, role, traits, parent.is_hidden or _is_hidden(values)))
 
     def _traits(self, tag: str, values: dict[str, str]) -> int:
-        """A header is furniture unless it is the story's own. So is an article within an article."""
+        """A header is furniture unless it is the story's. An article in an article is a comment."""
         traits, names = _BLOCKS[tag], _names(values) if values else ()
         in_story = self._open["article"] or self._open["main"]
         if tag == "header" and not in_story:

@@ -51,6 +51,10 @@ class Sharding:
     sample_bytes: int = 2048
     shard_bytes: int = 2**24
 
+    def __post_init__(self) -> None:
+        if self.sample_documents < 1 or not 0 < self.shard_bytes <= 2**30:
+            raise ValueError("The sample must not be empty, and a shard holds at most 1 GiB.")
+
 
 class TokenFiles:
     """A finished corpus in ``folder``."""

@@ -1,8 +1,10 @@
 """Disk space for operators that work in several stored steps."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,9 @@ from aeromart.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_open_workspaces: Counter[SparkSession] = Counter()
+_counting = Lock()
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -20,10 +25,28 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     some later garbage collection.
     """
     keep = partial(materialize, folder=scratch_folder(spark, "result"))
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _prompt_shuffle_cleanup(spark), scratch_scope(spark):
+        yield keep
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Spark offers this only for a whole session, where it changes no query's result.
+
+    So a session that has made its own choice is left alone, and in any other the setting lasts
+    until the last of its workspaces has ended.
+    """
+    with _counting:
+        is_ours = spark in _open_workspaces or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _open_workspaces[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with scratch_scope(spark):
-            yield keep
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+        with _counting:
+            if is_ours:
+                _open_workspaces[spark] -= 1
+                if not _open_workspaces[spark]:
+                    del _open_workspaces[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -82,7 +82,7 @@ def test_these_sites_cannot_be_read_without_their_template(page):
     assert any(alone(page(n)) != "\n".join(article(n)) for n in range(40))
 
 
-# Whole stories. A block in braces is part of the article, and each capital stands for its own prose.
+# A block in braces is part of the article, and each capital stands for its own prose.
 STORIES = [
     "<main><h1>{T}</h1><div class=lead><p>{A}</div><div class=body><p>{L}<p>{M}</div></main>",
     "<main><div class=lead><p>{A}</div><div class=body><p>{L}</div><div class=end>{B}</div></main>",

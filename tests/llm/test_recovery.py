@@ -1,8 +1,12 @@
 """Operators with stored steps survive failed tasks, and leave only their result behind."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark import TaskContext
 
+from aeromart.llm import token_files, workspace
+from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.exact_dedup import group_equal_texts
 from aeromart.llm.jaccard_join import group_similar_texts
 from aeromart.llm.substring_dedup import remove_repeated_passages
@@ -13,6 +17,15 @@ from tests.support.comparison import in_order
 CORPUS = [(n, edited(prose(n % 7, 120), n, n % 3)) for n in range(60)]
 
 
+def failing_once(table):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test.")
+
+    return table.mapInArrow(fail_the_first_attempt, table.schema)
+
+
 @pytest.mark.parametrize(
     ("operator", "plain_version"),
     [
@@ -22,13 +35,7 @@ CORPUS = [(n, edited(prose(n % 7, 120), n, n % 3)) for n in range(60)]
     ],
 )
 def test_tasks_that_fail_after_their_rows_have_passed(spark, operator, plain_version):
-    def fail_the_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("This failure is made up for the test.")
-
-    docs = documents(spark, CORPUS).select("doc_id", "text")
-    result = operator(docs.mapInArrow(fail_the_first_attempt, docs.schema)).collect()
+    result = operator(failing_once(documents(spark, CORPUS).select("doc_id", "text"))).collect()
     assert in_order(row[:3] for row in result) == in_order(r[:3] for r in plain_version(CORPUS))
 
 
@@ -39,3 +46,31 @@ def test_steps_go_to_the_shared_folder_and_are_freed(spark, tmp_path, monkeypatc
     assert {file.parent.name.split("-")[0] for file in tmp_path.rglob("*.parquet")} == {"result"}
     assert settings.items() <= spark.conf.getAll.items()
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_overlapping_workspaces_restore_the_session_and_respect_its_choice(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as second:
+        with workspace._prompt_shuffle_cleanup(session):
+            second.enter_context(workspace._prompt_shuffle_cleanup(session))
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting, None) is None
+
+    session.conf.set(setting, "false")
+    with workspace.workspace(session):
+        assert session.conf.get(setting) == "false"
+
+
+def test_token_files_hold_each_document_once_although_their_writers_failed(
+    shuffling_spark, tmp_path, monkeypatch
+):
+    def failing_contents(*arguments):
+        contents = shard_contents(*arguments).selectExpr("binary(content) AS content")
+        return failing_once(contents).selectExpr("string(content)")
+
+    shard_contents = token_files._shard_contents
+    monkeypatch.setattr(token_files, "_shard_contents", failing_contents)
+    docs, tokenizer = documents(shuffling_spark, CORPUS), tokenizer_file("word_bpe_49k.json")
+    sharding = token_files.Sharding(shard_bytes=2000)
+    stored = token_files.write_token_files(docs, str(tmp_path), tokenizer, 1, sharding)
+    assert [row.doc_id for row in stored.documents().sort("start").collect()] == list(range(60))
