@@ -263,7 +263,7 @@ def withdraw(spark: SparkSession, arguments: Namespace) -> DataFrame:
     option("--store", help="the store that holds the star, if the schema has only its cubes"),
 )
 def restate_navaids(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Give the airports a delivery's navaids, and show how flights move between coverage classes."""
+    """Give the airports a delivery's navaids, and show how the coverage of flights moves."""
     navaids = options.delivery_files(arguments).open(spark).navaids
     schema = options.open_schema(spark, arguments)
     if arguments.store:

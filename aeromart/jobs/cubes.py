@@ -41,7 +41,7 @@ def write_cube(edition: Edition, cube: Cube, cells: DataFrame) -> DataFrame:
     """Store a cube partitioned by level, so that a report reads only its own.
 
     A cube that reaches down to airports grows with the data. Each of its files holds one range of
-    countries and of the places in them, so a filter on a place skips most files by their statistics.
+    countries and their places, so a filter on a country skips most files by their statistics.
     """
     if "airport_name" in cube.key:
         ordered = cells.orderBy(*dict.fromkeys([cube.level_column, "country_name", *cube.key]))

@@ -100,7 +100,7 @@ def delivery_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def withdraw_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a delivery to a copy of the star and withdraw its earliest batch; what that changes."""
+    """Append a delivery to a copy of the star and withdraw its earliest batch; the changes."""
     store, schema = _stored_copy(spark, data_dir, *STAR_TABLES), scratch_schema(spark)
     incremental.append_delivery(store, Delivery.from_folder(spark, data_dir), "trial")
     refresh_cubes(schema, incremental.stored_star(store.snapshot()))

@@ -19,7 +19,7 @@ from aeromart.sources.store import TableStore
 
 
 def restate_navaids(schema: CatalogSchema, navaids: DataFrame) -> DataFrame:
-    """Give a schema's airports the profiles of a complete list of raw navaids, and restate its cube.
+    """Give a schema's airports the profiles of a complete list of raw navaids; restate its cube.
 
     The airports and the navaid cube are published as one edition. Facts are not rewritten, and the
     other three cubes do not show equipment, so they stay. Applying a list again gives the same

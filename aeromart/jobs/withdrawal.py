@@ -83,8 +83,8 @@ def withdraw_batch(store: TableStore, batch: Batch) -> int:
 def withdraw_and_refresh(store: TableStore, batch: Batch, cube_schema: CatalogSchema) -> DataFrame:
     """Withdraw a batch, and replace the four cubes by those of the star that remains.
 
-    After a stop it is enough to run the job again. Returns, for the seven tables and the four cubes,
-    how many rows this run has removed, added and changed, measured on what is stored.
+    After a stop it is enough to run the job again. Returns, for the seven tables and the four
+    cubes, how many rows this run has removed, added and changed, measured on what is stored.
     """
     old_star, old_cubes = stored_star(store.snapshot()), stored_cubes(cube_schema)
     withdraw_batch(store, batch)

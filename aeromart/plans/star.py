@@ -246,7 +246,7 @@ class Star:
 
 
 class BucketedStar(Star):
-    """A stored star. If its facts and passengers lie in like buckets, they join without a shuffle."""
+    """A stored star. Facts and passengers that lie in like buckets join without a shuffle."""
 
     def __init__(self, load: Callable[[Table], DataFrame]):
         self._stored = cache(load)

@@ -2,12 +2,13 @@
 
 Tables that belong together are replaced by an *edition*: they are written under names of their own,
 audited, and then published by a single catalog statement (see ``edition_views``). A marker file,
-written just before, lists the published tables for sessions whose catalog does not know them yet.
+written just before, lists the published tables. Opening a schema brings its catalog up to date.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -67,9 +68,7 @@ class CatalogSchema:
         home = self._location or spark.catalog.getDatabase(self._name).locationUri
         self._editions = files.join_path(home, _EDITIONS)
 
-        published = self._published()
-        known = (self.has(t) and self.has(_own_name(t, s.edition)) for t, s in published.items())
-        if not all(known):
+        if (published := self._published()) and not self._is_shown(published):
             self._show(self._sources(published))
 
     @contextmanager
@@ -164,6 +163,15 @@ class CatalogSchema:
         verb = "ALTER" if self.has(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self._full_name(view)} AS {query}")
 
+    def _is_shown(self, tables: Mapping[str, _Stored]) -> bool:
+        """False in a catalog that is new, and after a stop between a marker and its switch."""
+        names = [EDITION_VIEW, *tables, *[_own_name(t, s.edition) for t, s in tables.items()]]
+        if not all(map(self.has, names)):
+            return False
+        (view,) = self.spark.sql(f"SHOW CREATE TABLE {self._full_name(EDITION_VIEW)}").first()
+        shown = max(re.findall(r"__(\d+)`", view))
+        return shown >= max(stored.edition for stored in tables.values())
+
     def _show(self, sources: Mapping[str, str]) -> None:
         """Switch the edition view to these queries, and then add the names that are missing."""
         self.create_view(EDITION_VIEW, edition_views.edition_query(sources))

@@ -7,7 +7,8 @@ inside. Such summaries compose, which makes framing a prefix scan.
 1. Tasks cut their byte ranges into *fragments*: a line end and the text up to the next one.
 2. Each range composes the summaries of its fragments, and counts its records for both cases.
 3. A scan over the ranges of a file tells each how it begins, and how many records precede it.
-4. Each range numbers its fragments by record. Only records of several fragments are shuffled again.
+4. Where every fragment of a range is a record, that numbers them without a shuffle. Other ranges
+   are scanned once more, and only the records of several fragments are then put together.
 
 Spark's text source does not tell which line end it has met unless it cuts at one given byte. That
 byte is LF, unless a file has too long a stretch without one; then CR and the comma are tried.
@@ -23,7 +24,7 @@ from aeromart.errors import DataQualityError
 from aeromart.operators.sizing import bytes_setting
 from aeromart.sources import csv_syntax
 from aeromart.sources.files import exact_path
-from aeromart.sources.scratch import materialize, scratch_folder, scratch_scope
+from aeromart.sources.scratch import materialize
 
 MAX_PIECE_BYTES = 2**23
 """How much text between two cuts a task takes on, as long as there is another byte to cut at."""
@@ -51,29 +52,28 @@ def frame_records(
     """
     piece_bytes = min(MAX_PIECE_BYTES, bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
     attempts = [*[(cut, piece_bytes) for cut in _CUTS], ("\n", 2**31 - 1)]
-    pending, parts, folder = dict(contents), [], scratch_folder(spark, "records")
-    with scratch_scope(spark):
-        for cut, limit in attempts:
-            # Stored, because the ranges of another scan could end elsewhere.
-            fragments = materialize(_fragments(spark, list(pending), cut, limit))
-            ranges = materialize(_ranges(fragments))
-            found = [
-                summary
-                for summary in _file_summaries(ranges)
-                if summary.content >= pending[summary.file] and summary.unread < limit - 1
-            ]
-            for summary in found:
-                _check_quotes(summary, strict)
-                del pending[summary.file]
-            if found:
-                parts.append(_records(fragments, ranges.where(~F.col("file").isin(*pending)), cut))
-            if not pending:
-                return materialize(reduce(DataFrame.union, parts), folder)
+    pending, parts = dict(contents), []
+    for cut, limit in attempts:
+        # Stored, because the ranges of another scan could end elsewhere.
+        fragments = materialize(_fragments(spark, list(pending), cut, limit))
+        ranges = materialize(_ranges(fragments))
+        found = [
+            summary
+            for summary in _file_summaries(ranges)
+            if summary.content >= pending[summary.file] and summary.unread < limit - 1
+        ]
+        for summary in found:
+            _check_quotes(summary, strict)
+            del pending[summary.file]
+        if found:
+            parts += _records(fragments, ranges.where(~F.col("file").isin(*pending)), cut)
+        if not pending:
+            return reduce(DataFrame.union, parts)
     raise DataQualityError(f"{min(pending)} has changed while it was being read.")
 
 
 def _fragments(spark: SparkSession, uris: list[str], cut: str, limit: int) -> DataFrame:
-    """Each ``text`` begins with the byte that preceded it. The reader skips pieces over ``limit``."""
+    """Each ``text`` begins with the byte before it. The reader skips pieces over ``limit``."""
     reader = spark.read.option(_PIECE_LIMIT_OPTION, limit)
     piece = F.col("value")
     without_line_ends = F.replace(F.replace(piece, F.lit("\r")), F.lit("\n"))
@@ -156,6 +156,7 @@ def _ranges(fragments: DataFrame) -> DataFrame:
             *[F.max_by(_ends_open(c), "place").alias(f"open_if_{n}") for n, c in cases.items()],
             *[F.count_if(_starts_record(c)).alias(f"records_if_{n}") for n, c in cases.items()],
             *[F.sum(size).alias(size) for size in ("bytes", "content")],
+            F.min("place").alias("first_place"),
             F.max("place").alias("last_place"),
         )
     )
@@ -168,8 +169,11 @@ def _ranges(fragments: DataFrame) -> DataFrame:
     # Every piece was counted with one cut, and the reader has dropped any byte-order mark.
     unread = F.col("file_size") - F.sum("bytes").over(file)
     ends_with_cut = unread.isin(0, _MARK_BYTES)
+    all_start_records = records == F.col("last_place") - F.col("first_place") + 1
     return _with_history(summaries, in_file).select(
         *_RANGE,
+        "first_place",
+        (all_start_records & ~_ends_open(outside)).alias("is_regular"),
         "content",
         unread.alias("unread"),
         _begins_open(outside).alias("begins_open"),
@@ -204,23 +208,33 @@ def _check_quotes(summary: Row, strict: bool) -> None:
         raise DataQualityError(f"{summary.file} has a quote that is never closed.")
 
 
-def _records(fragments: DataFrame, ranges: DataFrame, cut: str) -> DataFrame:
-    at_first, text = F.col("begins_open"), F.col("text")
-    starts, ends_open = _starts_record(at_first), _ends_open(at_first)
+def _records(fragments: DataFrame, ranges: DataFrame, cut: str) -> list[DataFrame]:
+    """The records of regular ranges, the others of one fragment, and those of several."""
+    text, line_ends, cuts_lines = F.col("text"), F.lit(_LINE_ENDS), F.lit(cut != ",")
+    is_regular, after_cut = F.col("is_regular") & cuts_lines, F.substr(text, F.lit(2))
+    regular = fragments.join(ranges.where(is_regular), _RANGE).select(
+        "file",
+        F.expr("records_before + place - first_place + 1 AS record_no"),
+        F.rtrim(after_cut, line_ends).alias("text"),
+    )
+
+    starts, ends_open = (test(F.col("begins_open")) for test in (_starts_record, _ends_open))
     final_cut = F.when(F.col("place") == F.col("place_before_final_cut"), cut).otherwise("")
-    own_text = F.concat(F.when(starts, F.substr(text, F.lit(2))).otherwise(text), final_cut)
+    own_text = F.concat(F.when(starts, after_cut).otherwise(text), final_cut)
     so_far = _in_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = _with_range_history(fragments.join(ranges.drop("content"), _RANGE)).select(
-        *_RANGE,
-        "place",
-        (F.col("records_before") + F.count_if(starts).over(so_far)).alias("record_no"),
-        F.when(ends_open, own_text).otherwise(F.rtrim(own_text, F.lit(_LINE_ENDS))).alias("text"),
-        (starts & ~ends_open & F.lit(cut != ",")).alias("is_whole"),
+    numbered = materialize(
+        _with_range_history(fragments.join(ranges.where(~is_regular), _RANGE)).select(
+            *_RANGE,
+            "place",
+            (F.col("records_before") + F.count_if(starts).over(so_far)).alias("record_no"),
+            F.when(ends_open, own_text).otherwise(F.rtrim(own_text, line_ends)).alias("text"),
+            (starts & ~ends_open & cuts_lines).alias("is_whole"),
+        )
     )
     in_order = F.sort_array(F.collect_list(F.struct("range_start", "place", "text")))["text"]
-    joined = (
+    joined = materialize(
         numbered.where("NOT is_whole AND text != ''")
         .groupBy("file", "record_no")
-        .agg(F.array_join(in_order, ""))
+        .agg(F.array_join(in_order, "").alias("text"))
     )
-    return numbered.where("is_whole").select("file", "record_no", "text").union(joined)
+    return [regular, numbered.where("is_whole").select(*regular.columns), joined]

@@ -15,7 +15,7 @@ from tests.support.comparison import assert_matches_sql
 
 
 def assert_cubes_are_those_of(star: Star, stored: Mapping[Cube, DataFrame], folder: Path) -> None:
-    """Compare stored cubes with the ones that DuckDB builds from a copy of the star in ``folder``."""
+    """Compare stored cubes with those that DuckDB builds from a copy of the star in ``folder``."""
     for table in STAR_TABLES:
         pq.write_table(star.table(table).toArrow(), table_path(str(folder), table))
     statements = load_statements()

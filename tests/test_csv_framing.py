@@ -103,6 +103,21 @@ def test_one_large_file_with_line_breaks_is_split_evenly(spark, tmp_path, attemp
     assert final_cut == cut and len(sizes) > 8 and max(sizes) < 4200
 
 
+def test_one_line_break_makes_only_its_own_range_be_shuffled(spark, tmp_path, monkeypatch):
+    stored, materialize = [], csv_framing.materialize
+
+    def recording(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_framing, "materialize", recording)
+    lines = [f'{n},"x",y{LINE_ENDS[n % 3]}' for n in range(4000)]
+    text = "".join(["a,b,c\n", *lines[:2500], '"two\r\nlines",,\n', *lines[2500:]])
+    assert rows(read(splitting_at(spark, 4000), tmp_path, [text])) == python_records(text)
+    fragments, _, scanned_again, joined = (table.count() for table in stored)
+    assert scanned_again < fragments / 5 and joined == 1
+
+
 def test_a_file_with_no_byte_to_cut_at_is_still_read(spark, tmp_path, attempts):
     text = "a\n" + '"x\ny"\n' * 200 + '"x\ry"\r' * 200
     assert rows(read(splitting_at(spark, 500), tmp_path, [text])) == python_records(text)

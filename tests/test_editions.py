@@ -42,7 +42,8 @@ def test_a_stop_after_any_statement_leaves_four_cubes_of_one_refresh(spark, smal
         ((total,),) = set(rows(spark.sql(totals)))
         return total
 
-    schema, star = CatalogSchema(spark, "stopped", str(tmp_path)), Star.from_folder(spark, small_dir)
+    schema = CatalogSchema(spark, "stopped", str(tmp_path))
+    star = Star.from_folder(spark, small_dir)
     complete = star.split_facts()[0]
     refresh_cubes(schema, star.with_facts(complete.limit(10)))
     for committed in (False, True):
@@ -100,6 +101,16 @@ def test_an_edition_that_fails_is_never_shown_and_is_listed(spark, tmp_path):
     assert values(spark, "audited") == (1, 3)
 
 
+def test_opening_a_schema_completes_a_switch_that_was_due(spark):
+    schema = CatalogSchema(spark, "due")
+    publish(schema, 1)
+    with stopping_at_commit(committed=True), pytest.raises(Stop):
+        publish(schema, 2)
+    assert values(spark, "due") == (1, 1)
+    CatalogSchema(spark, "due")
+    assert values(spark, "due") == (2, 2)
+
+
 def test_a_plain_table_is_shown_until_an_edition_replaces_it(spark):
     schema = CatalogSchema(spark, "adopting")
     schema.save("a", spark.range(7, 8))

@@ -25,8 +25,8 @@ from tests.support.warehouses import assert_cubes_are_those_of
 def test_a_worked_example_over_two_deliveries(spark, tmp_path, monkeypatch):
     def append(delivery_id, *records):
         flights = [
-            {"passenger_id": who, "age": str(age), "received_at": month and datetime(2025, month, 9)}
-            for who, age, month in records
+            {"passenger_id": who, "age": str(age), "received_at": when and datetime(2025, when, 9)}
+            for who, age, when in records
         ]
         folder = write_tables(tmp_path / delivery_id, {RAW_FLIGHTS: flights})
         incremental.append_delivery(store, Delivery.from_folder(spark, folder), delivery_id)
@@ -45,7 +45,7 @@ def test_a_worked_example_over_two_deliveries(spark, tmp_path, monkeypatch):
     with pytest.raises(ConfigurationError, match="no records of delivery third"):
         withdraw_batch(store, Batch("third", "2025-01"))
     described_by = Dimension.described_by
-    with monkeypatch.context() as patch, pytest.raises(DataQualityError, match="3 by passenger_key"):
+    with monkeypatch.context() as patch, pytest.raises(DataQualityError, match="3 by passenger"):
         patch.setattr(Dimension, "described_by", lambda *given: described_by(*given).limit(0))
         withdraw_batch(store, Batch("first", "2025-01"))
     assert passengers() == before
@@ -57,10 +57,11 @@ def test_a_worked_example_over_two_deliveries(spark, tmp_path, monkeypatch):
     assert store.snapshot().folders(FACT.name)[::2] == untouched
 
     assert withdraw_batch(store, Batch("second", "2025-01")) == 2 and passengers() == kept
-    assert rows(list_batches(store.snapshot())) == [("first", "2025-02", 1), ("first", "undated", 1)]
+    remaining = rows(list_batches(store.snapshot()))
+    assert remaining == [("first", "2025-02", 1), ("first", "undated", 1)]
 
 
-def test_a_withdrawal_that_stops_at_every_commit_ends_as_if_built_anew(spark, awkward_dir, tmp_path):
+def test_a_withdrawal_stopped_at_every_commit_ends_as_if_built_anew(spark, awkward_dir, tmp_path):
     def records_by_name():
         totals = [f"SELECT sum(total_records) / {len(c.levels)} FROM less.{c.name}" for c in CUBES]
         return set(rows(spark.sql(" UNION ALL ".join(totals))))
