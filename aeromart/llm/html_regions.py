@@ -3,10 +3,13 @@
 This is only the page's opinion. Where a site has a template, its pages vote (``html_template``).
 """
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
-from itertools import takewhile
+from functools import reduce
+from itertools import filterfalse, takewhile
+from operator import attrgetter, or_
 
 from aeromart.llm import html_tokens as T
 from aeromart.llm.html_tokens import Page, kind_of
@@ -18,6 +21,8 @@ _RECORD_WEIGHT = 0.25
 _DOUBTED_WEIGHT = 0.1
 _CONSTANT_WEIGHT = 0.001
 
+_HINTS = T.FURNITURE | T.HEADER | T.DOUBTFUL
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -70,6 +75,8 @@ class Outline:
         self._nodes = _tree(page)
         self.texts = [node for node in self._nodes if not node.traits]
         self._visible = [text for text in self.texts if not text.within & T.FURNITURE]
+        if template and self._is_one_story():
+            self._template = ()
 
     def is_constant(self, text: Node) -> bool:
         return self._page.roles[text.start] in self._template
@@ -91,7 +98,12 @@ class Outline:
         if not own:
             return []
         doubts = max(own, key=lambda text: text.weight).doubts
-        trusted = [text for text in self._visible if text.doubts <= doubts]
+        headers = self._story_headers(core)
+        trusted = [
+            text
+            for text in self._visible
+            if text.doubts <= doubts and (not text.within & T.HEADER or text.last_hint in headers)
+        ]
         headline = self._headline(core, trusted)
         first, last = self._extent(core, headline)
 
@@ -102,18 +114,41 @@ class Outline:
                 return False
             # Beside the core, a container of links or of records is a menu or the comments.
             box = text.container
-            is_flow = core in box or box.traits & (T.SECTION | T.TABLE)
+            is_flow = core in box or box.traits & (T.SECTION | T.TABLE) or box.within & T.HEADER
             return bool(is_flow) or (box.weight > 0 and text.start not in self._records)
 
         return list(filter(belongs, trusted))
 
+    def _is_one_story(self) -> bool:
+        """Whether the site's pages are versions of one story, whose text is then no template."""
+        constant = [text for text in self._visible if self.is_constant(text)]
+        variable = [text for text in self._visible if not self.is_constant(text)]
+        if not constant or any(text.within & T.HEADING for text in variable):
+            return False
+        shared, own = (
+            reduce(or_, (text.within for text in texts if text.last_hint < 0), 0)
+            for texts in (constant, variable)
+        )
+        story = T.ARTICLE | T.MAIN
+        one_headline = any(text.within & story and text.within & T.HEADLINE for text in constant)
+        return one_headline or not own or bool(shared & story and not own & story)
+
+    def _is_whole_page(self, node: Node) -> bool:
+        return node.blocks == self._nodes[0].blocks
+
+    def _story_headers(self, core: Node) -> set[int]:
+        """The starts of the headers of the core and what is around it, short of the whole page."""
+        around = filterfalse(self._is_whole_page, core.and_ancestors())
+        return {part.start for node in around for part in node.children if part.traits & T.HEADER}
+
     def _weigh(self) -> None:
         """Names are believed where the page has a titled story without them, else only weighed."""
-        variable = [text for text in self._visible if not self.is_constant(text)]
+        weighed = [text for text in self._visible if not text.within & T.HEADER]
+        variable = [text for text in weighed if not self.is_constant(text)]
         titled = {text.doubts for text in variable if text.within & (T.HEADING | T.ARTICLE)}
         prose = {text.doubts for text in variable if self._is_prose(text)}
         most_doubts = min(titled & prose, default=len(self._nodes))
-        for text in self._visible:
+        for text in weighed:
             text.weight = (
                 self._page.codes[text.start]
                 * (_ARTICLE_WEIGHT if text.within & T.ARTICLE else 1)
@@ -142,7 +177,7 @@ class Outline:
             heaviest = max(kinds.values(), key=_weight, default=[])
             if len(heaviest) != 1 or _weight(heaviest) <= _weight(own):
                 break
-            if heaviest[0].traits & T.TABLE and _weight(own) >= 1 and node.parent is not None:
+            if heaviest[0].traits & T.TABLE and _weight(own) >= 1 and not self._is_whole_page(node):
                 break
             (node,) = heaviest
         return node
@@ -150,7 +185,7 @@ class Outline:
     def _kind(self, container: Node) -> tuple[int, int | None]:
         """Like containers whose number is fixed each have a part of their own in the layout."""
         kind = kind_of(self._page.roles[container.start])
-        is_layout = kind in self._fixed_kinds and not container.traits & T.SECTION
+        is_layout = kind in self._fixed_kinds and not container.traits & (T.SECTION | T.ARTICLE)
         return kind, container.start if is_layout else None
 
     def _headline(self, core: Node, trusted: list[Node]) -> Node | None:
@@ -160,34 +195,44 @@ class Outline:
         return next((text for text in headlines if text in core), earlier[-1] if earlier else None)
 
     def _extent(self, core: Node, headline: Node | None) -> tuple[int, int]:
-        """The first and the last token of the region around the core."""
+        """The first and the last token of the story that the core is a part of.
+
+        Unless the markup declares it, that is the nearest element with a title of its own, or else
+        the largest that is not the whole page.
+        """
         around = list(core.and_ancestors())
         main = next((node for node in around if node.traits & T.MAIN), None)
-        if core.traits & T.ARTICLE:
-            first, last = core.start, core.end
-        elif main is not None:
-            first, last = main.start, main.end
-        else:
-            first, last = _with_adjoining_paragraphs(core, is_titled=bool(core.holds & T.HEADLINE))
+        parts = [core, *filterfalse(self._is_whole_page, around[1:])]
+        story = core if core.traits & T.ARTICLE else main
+        story = story or next(filter(self._is_titled, parts), parts[-1])
+        first, last = story.start, story.end
+        is_complete = story.traits & T.ARTICLE and (headline is None or self._is_titled(story))
+        if not (story is main or is_complete or story.holds & T.HEADLINE):
+            first, last = _with_adjoining_paragraphs(story)
 
         if headline is not None and headline.start < first:
-            story = next(node for node in around if headline in node)
-            is_whole_page = story.blocks == self._nodes[0].blocks
-            if not is_whole_page or headline.container is story:
+            both = next(node for node in around if headline in node)
+            if not self._is_whole_page(both) or headline.container is both:
                 first = headline.start
-            if not (is_whole_page or core.traits & T.ARTICLE or main is not None):
-                last = story.end
+            if not self._is_whole_page(both) and not story.traits & (T.ARTICLE | T.MAIN):
+                last = both.end
         return first, last
 
+    def _is_titled(self, node: Node) -> bool:
+        """The heading of a section is only that of a chapter."""
+        opening = self.texts[bisect_left(self.texts, node.start, key=attrgetter("start"))]
+        has_heading = opening.within & T.HEADING and not node.traits & T.SECTION
+        return bool(node.holds & T.HEADLINE or has_heading)
+
 
 def _weight(nodes: list[Node]) -> float:
     return sum(node.weight for node in nodes)
 
 
-def _with_adjoining_paragraphs(core: Node, is_titled: bool) -> tuple[int, int]:
+def _with_adjoining_paragraphs(core: Node) -> tuple[int, int]:
     """A core without a headline may be one part of a story, between the story's paragraphs."""
     *_, wrapper = takewhile(lambda node: node.blocks == core.blocks, core.and_ancestors())
-    if is_titled or wrapper.parent is None:
+    if wrapper.parent is None:
         return core.start, core.end
     siblings = [node for node in wrapper.parent.children if node.blocks]
     place = siblings.index(wrapper)
@@ -210,7 +255,7 @@ def _tree(page: Page) -> list[Node]:
                 current.holds |= closed.holds
                 current.blocks += closed.blocks
             continue
-        node = Node(index, index, traits, current, holds=traits, blocks=not traits)
+        node = Node(index, index, traits, current, holds=traits, within=traits, blocks=not traits)
         nodes.append(node)
         if current is not None:
             current.children.append(node)
@@ -223,9 +268,9 @@ def _tree(page: Page) -> list[Node]:
         if traits & T.FORM and not node.holds & (T.HEADLINE | T.ARTICLE):
             traits |= T.DOUBTFUL
         if node.holds & T.MAIN:
-            traits &= ~(T.FURNITURE | T.DOUBTFUL)
+            traits &= ~_HINTS
         node.container = parent if parent.traits & T.CONTAINER else parent.container
         node.within = parent.within | traits
         node.doubts = parent.doubts + bool(traits & T.DOUBTFUL)
-        node.last_hint = node.start if traits & (T.FURNITURE | T.DOUBTFUL) else parent.last_hint
+        node.last_hint = node.start if traits & _HINTS else parent.last_hint
     return nodes

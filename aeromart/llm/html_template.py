@@ -129,18 +129,17 @@ def _slot_starts(page: Page, template: Collection[int]) -> list[int]:
 def _without_frame(page: Page, outline: Outline, blocks: list[Node]) -> list[Node]:
     """The template's own text goes at both ends, and where it is a menu or a box of its own.
 
-    Elsewhere it is part of the article, as the headings of a recipe or of a table are. If even the
-    only headline is constant, the site's pages are versions of one story, and nothing is frame.
+    Elsewhere it is part of the article, as the headings of a recipe or of a table are, and the label
+    beside a value.
     """
     variable = [text for text in blocks if not outline.is_constant(text)]
     if len(variable) in (0, len(blocks)):
         return blocks
-    is_titled = any(text.within & T.HEADING for text in variable)
-    if blocks[0].within & T.HEADLINE and blocks[0].within & T.ARTICLE and not is_titled:
-        return blocks
 
     filled = {text.container for text in variable}
+    pairs = {box.container for box in filled if box.container and box.container.blocks == 2}
     boxes = {text.container for text in blocks if not text.within & T.HEADING} - filled
+    boxes = {box for box in boxes if box.container not in pairs}
 
     def is_box_or_menu(text: Node) -> bool:
         box = text.container
@@ -152,15 +151,23 @@ def _without_frame(page: Page, outline: Outline, blocks: list[Node]) -> list[Nod
     first, last = inner.index(variable[0]), inner.index(variable[-1])
     while first and _introduces(inner[first - 1], inner[first]):
         first -= 1
+    while last + 1 < len(inner) and _are_fellow_items(inner[last], inner[last + 1]):
+        last += 1
     return inner[first : last + 1]
 
 
 def _introduces(text: Node, following: Node) -> bool:
-    """Whether a block is a lesser heading over what follows, or a cell of the same table."""
-    if text.container.traits & following.container.traits & T.TABLE:
-        return text.container is not following.container
-    is_heading = text.within & T.HEADING and not text.within & T.HEADLINE
-    return bool(is_heading) and not following.within & T.HEADING
+    is_subheading = text.within & T.HEADING and not text.within & T.HEADLINE
+    is_over_prose = is_subheading and not following.within & T.HEADING
+    return bool(is_over_prose) or _are_fellow_items(text, following)
+
+
+def _are_fellow_items(one: Node, other: Node) -> bool:
+    """Whether two blocks are items of one list, or cells of a table."""
+    if one.container is not other.container:
+        return bool(one.container.traits & other.container.traits & T.TABLE)
+    around = one.parent.parent
+    return around is not None and around is other.parent.parent and not around.traits & T.CONTAINER
 
 
 def _longest_rise(values: Sequence[int]) -> set[int]:

@@ -31,6 +31,8 @@ FURNITURE = 512
 DOUBTFUL = 1024
 """Its name suggests the same, as "cookie-bar" does."""
 FORM = 2048
+HEADER = 4096
+"""A ``header`` outside of ``article`` and ``main``, which may head the site or the story."""
 
 _ORDER_BITS = 24
 
@@ -64,10 +66,11 @@ _IMPLIED_ENDS = {
 
 # A class, id or role is doubtful if it has a word for furniture, and otherwise only plain words.
 _ADVERT_WORDS = frozenset("ad ads advert advertisement sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
-    "share sidebar social subscribe".split()
+_FOREIGN_WORDS = _ADVERT_WORDS | frozenset(["comment", "comments"])
+_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer "
+    "masthead menu nav navbar navigation newsletter notice popup promo related share sidebar "
+    "social subscribe".split()
 )
 _PLAIN_WORDS = frozenset(
     "area article articles bar block body bottom box button buttons container content entry form "
@@ -200,18 +203,19 @@ class _Reader:
         self._push(_OpenElement(tag, role, traits, parent.is_hidden or _is_hidden(values)))
 
     def _traits(self, tag: str, values: dict[str, str]) -> int:
-        """A header is furniture unless it is the story's. An article in an article is a comment."""
+        """Within an article, another one is a comment, and a section's id is mostly its title."""
         traits, names = _BLOCKS[tag], _names(values) if values else ()
         in_story = self._open["article"] or self._open["main"]
         if tag == "header" and not in_story:
-            traits |= FURNITURE
+            traits |= HEADER
         if tag == "article" and self._open["article"]:
             traits |= DOUBTFUL
         if names and not traits & (HEADING | MAIN):
             heads_page = not in_story and any(_PAGE_HEADER.fullmatch(n.lower()) for n in names)
+            is_chapter = tag == "section" and self._open["article"] and names == [values.get("id")]
             if values.get("role") == "main":
                 traits |= MAIN
-            elif heads_page or _is_named(names, _FURNITURE_WORDS):
+            elif heads_page or _is_named(names, _FOREIGN_WORDS if is_chapter else _FURNITURE_WORDS):
                 traits |= DOUBTFUL
         return traits
 

@@ -98,6 +98,14 @@ STORIES = [
     "<h2>{Method}</h2><p>{L}</article>",
     "<article><h1>{T}</h1><p>{L}<ul><li><a href=/>{A}</a><li><a href=/>{B}</a>"
     "<li><a href=/>{U}</a></ul></article>",
+    "<div class=post><header><h1>{T}</h1><p>{A}</header><div class=text><p>{L}</div></div>",
+    "<header><h1>Site</h1></header><main><h2>{T}</h2><ol><li>{L}<li>{Serve warm.}</ol></main>",
+    "<article><h1>{T}</h1><section id=cookies><p>{L}</section><section id=comments>M</article>",
+    "<main><h2>{One story}</h2><p>{Crawled again and again, with other adverts.}</main>",
+    "<div><section id=a><h2>{T}</h2>{A}</section><section id=b><h2>{U}</h2>{L}</section></div>",
+    "<div class=x><div class=y>{A}</div><div class=y>{L}</div><div class=z>{M}</div></div>",
+    "<h1>{T}</h1><table><tr><th>{Name}<th>{Use}<tr><td>{L}<td>{M}</table><p>{B}</p>",
+    "<main><h1>{T}</h1><div><div class=k>{Price}</div><div class=v>{A}</div></div><p>{L}</main>",
     "<div class=notice><h1>{T}</h1><p>{L}</div>",
     "<article><h1>{T}</h1><p>{A}<div class=ad>L</div><p>{B}<form>U</form></article>",
 ]
