@@ -63,15 +63,19 @@ WITH stages (stage) AS (
         flight_status_key, flight_record_count, delayed_flag, cancelled_flag, ontime_flag
     FROM appended
 ), complete AS MATERIALIZED (
+    -- Stage and key are joined as one value, or dimensions would be paired by their stage alone.
     SELECT
-        *, flight_record_count AS n, delayed_flag AS d, cancelled_flag AS c, ontime_flag AS o
-    FROM facts
-    JOIN dates USING (stage, date_key)
-    JOIN countries USING (stage, country_key)
-    JOIN regions USING (stage, region_key)
-    JOIN airports USING (stage, airport_key)
-    JOIN passengers USING (stage, passenger_key)
-    JOIN statuses USING (stage, flight_status_key)
+        f.stage, year, quarter, month, month_name, continent_name, country_name, region_name,
+        airport_name, airport_ident, departure_airport_code, navaid_count_bucket, navaid_type_group,
+        age_group, gender, flight_status,
+        flight_record_count AS n, delayed_flag AS d, cancelled_flag AS c, ontime_flag AS o
+    FROM facts AS f
+    JOIN dates ON f.stage || f.date_key = dates.stage || dates.date_key
+    JOIN countries ON f.stage || f.country_key = countries.stage || countries.country_key
+    JOIN regions ON f.stage || f.region_key = regions.stage || regions.region_key
+    JOIN airports ON f.stage || f.airport_key = airports.stage || airports.airport_key
+    JOIN passengers ON f.stage || f.passenger_key = passengers.stage || passengers.passenger_key
+    JOIN statuses ON f.stage || f.flight_status_key = statuses.stage || statuses.flight_status_key
 ), contents (table_name, stage, row_key, content) AS (
     SELECT 'dim_date', stage, date_key::VARCHAR, row(*COLUMNS(* EXCLUDE stage))::VARCHAR FROM dates
     UNION ALL

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aeromart.concurrency import for_each
@@ -79,7 +79,8 @@ class CatalogSchema:
         names in one edition. Nothing is deleted, since someone may still read an earlier one.
         """
         numbers = [int(n) for n in files.list_names(self.spark, self._editions) if n.isdigit()]
-        edition = Edition(self, f"{max(numbers, default=0) + 1:06d}")
+        number = f"{max(numbers, default=0) + 1:06d}"
+        edition = Edition(self, number, self._folder(number))
         yield edition
 
         earlier = self._published()
@@ -88,7 +89,7 @@ class CatalogSchema:
         if newcomers := {t: self._stand_in(t, sources[t]) for t in tables if t not in earlier}:
             self._show(self._sources(earlier) | newcomers)
         marker = json.dumps({table: asdict(stored) for table, stored in tables.items()})
-        files.create_text(self.spark, self._folder(edition.number, _MARKER), marker)
+        files.create_text(self.spark, self._folder(number, _MARKER), marker)
         self._show(sources)
 
     def snapshot(self) -> Callable[[str], DataFrame]:
@@ -110,7 +111,7 @@ class CatalogSchema:
         current = {(stored.edition, table) for table, stored in self._published().items()}
         names = partial(files.list_names, self.spark)
         return {
-            self._full_name(_own_name(table, edition)): self._folder(edition, table)
+            self.identifier(_own_name(table, edition)): self._folder(edition, table)
             for edition in names(self._editions)
             for table in names(self._folder(edition))
             if (edition, table) not in current and not table.startswith("_")
@@ -118,57 +119,40 @@ class CatalogSchema:
 
     def save(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create one table or replace all of it, including partitions that ``df`` lacks."""
-        if table in self._published():
-            with self.new_edition() as edition:
-                edition.write(table, df, partition_by)
-            return
-        folder = self._location and files.join_path(self._location, table)
-        if folder and not self.has(table):
-            files.check_replaceable(self.spark, folder)
-        self._writer(df, partition_by, folder).saveAsTable(self._full_name(table))
-
-    def attach(self, table: str, path: str, ddl: str | None = None) -> None:
-        """Make existing files known as a table, without copying them.
-
-        Without ``ddl``, the columns and any partitions are discovered from the files.
-        """
-        catalog, name = self.spark.catalog, self._full_name(table)
-        schema = StructType.fromDDL(ddl) if ddl else None
-        catalog.createTable(name, files.qualified(self.spark, path), self.table_format, schema)
-        if not ddl and any(column.isPartition for column in catalog.listColumns(name)):
-            catalog.recoverPartitions(name)
+        with self.new_edition() as edition:
+            edition.write(table, df, partition_by)
+
+    def attach(self, table: str, path: str, ddl: str) -> None:
+        """Make existing files known as a plain table, without copying them."""
+        location, columns = files.qualified(self.spark, path), StructType.fromDDL(ddl)
+        self.spark.catalog.createTable(self.identifier(table), location, self.table_format, columns)
 
     def identifier(self, table: str) -> str:
-        """An existing table's name for SQL. One that an earlier session saved is attached first."""
-        if self._location and not self.has(table):
-            self.attach(table, files.join_path(self._location, table))
-        return self._full_name(table)
+        """A table's name for SQL."""
+        return f"{self._name}.{quote_name(table)}"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.identifier(table))
 
     def has(self, table: str) -> bool:
         """Whether the catalog knows a table or view."""
-        return self.spark.catalog.tableExists(self._full_name(table))
+        return self.spark.catalog.tableExists(self.identifier(table))
 
     def use(self) -> None:
-        """Make this the session's current schema, with every table at its location attached."""
-        for name in files.list_names(self.spark, self._location) if self._location else []:
-            if name.isidentifier() and name != _EDITIONS:
-                self.identifier(name)
+        """Make this the session's current schema."""
         self.spark.sql(f"USE {self._name}")
 
     def create_view(self, view: str, query: str) -> None:
         """Unlike CREATE OR REPLACE, which drops the view first, this never leaves it missing."""
         verb = "ALTER" if self.has(view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self._full_name(view)} AS {query}")
+        self.spark.sql(f"{verb} VIEW {self.identifier(view)} AS {query}")
 
     def _is_shown(self, tables: Mapping[str, _Stored]) -> bool:
         """False in a catalog that is new, and after a stop between a marker and its switch."""
         names = [EDITION_VIEW, *tables, *[_own_name(t, s.edition) for t, s in tables.items()]]
         if not all(map(self.has, names)):
             return False
-        (view,) = self.spark.sql(f"SHOW CREATE TABLE {self._full_name(EDITION_VIEW)}").first()
+        (view,) = self.spark.sql(f"SHOW CREATE TABLE {self.identifier(EDITION_VIEW)}").first()
         shown = max(re.findall(r"__(\d+)`", view))
         return shown >= max(stored.edition for stored in tables.values())
 
@@ -177,8 +161,8 @@ class CatalogSchema:
         self.create_view(EDITION_VIEW, edition_views.edition_query(sources))
 
         def add_name(table: str) -> None:
-            query = edition_views.table_query(self._full_name(EDITION_VIEW), table)
-            self.spark.sql(f"CREATE VIEW {self._full_name(table)} WITH SCHEMA EVOLUTION AS {query}")
+            query = edition_views.table_query(self.identifier(EDITION_VIEW), table)
+            self.spark.sql(f"CREATE VIEW {self.identifier(table)} WITH SCHEMA EVOLUTION AS {query}")
 
         for_each(self.spark, add_name, [table for table in sources if not self.has(table)])
 
@@ -195,17 +179,17 @@ class CatalogSchema:
         A plain table of that name has to make way for the view, and is shown by it. Only during
         this one renaming is a name ever missing.
         """
-        name, adopted = self._full_name(table), _own_name(table, _ADOPTED)
+        name, adopted = self.identifier(table), _own_name(table, _ADOPTED)
         if self.has(table) and self.spark.catalog.getTable(name).tableType != "VIEW":
-            self.spark.sql(f"ALTER TABLE {name} RENAME TO {self._full_name(adopted)}")
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {self.identifier(adopted)}")
         if self.has(adopted):
-            return f"SELECT * FROM {self._full_name(adopted)}"
+            return f"SELECT * FROM {self.identifier(adopted)}"
         return edition_views.unpublished_query(source, table)
 
     def _attached(self, table: str, stored: _Stored) -> str:
         """The catalog name of an edition's table, which is made known again if need be."""
         own_name = _own_name(table, stored.edition)
-        name = self._full_name(own_name)
+        name = self.identifier(own_name)
         if not self.has(own_name):
             clauses = [f"({to_ddl(stored.types)}) USING {stored.table_format}"]
             if stored.partition_by:
@@ -226,28 +210,15 @@ class CatalogSchema:
                 return {table: _Stored(**stored) for table, stored in tables.items()}
         return {}
 
-    def _writer(
-        self, df: DataFrame, partition_by: Sequence[str], folder: str | None
-    ) -> DataFrameWriter:
-        writer = df.write.format(self.table_format).mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        if folder:
-            writer = writer.option("path", folder)
-        return writer.partitionBy(*partition_by) if partition_by else writer
-
     def _folder(self, *names: str) -> str:
         return files.join_path(self._editions, *names)
 
-    def _full_name(self, table: str) -> str:
-        return f"{self._name}.{quote_name(table)}"
-
 
 class Edition:
     """Tables on their way into a schema. Their public names do not show them yet."""
 
-    def __init__(self, schema: CatalogSchema, number: str):
-        self._schema = schema
-        self.number = number
+    def __init__(self, schema: CatalogSchema, number: str, folder: str):
+        self._schema, self._number, self._folder = schema, number, folder
         self.written: dict[str, _Stored] = {}
 
     def write(
@@ -262,14 +233,14 @@ class Edition:
         Columns that begin with an underscore serve the layout, and the public name omits them.
         """
         schema = self._schema
-        name = schema._full_name(_own_name(table, self.number))
-        writer = schema._writer(df, partition_by, schema._folder(self.number, table))
+        name = schema.identifier(_own_name(table, self._number))
+        writer = df.write.option("path", files.join_path(self._folder, table))
         if buckets:
             writer = writer.bucketBy(*buckets).sortBy(buckets[1])
-        writer.saveAsTable(name)
+        writer.saveAsTable(name, schema.table_format, "overwrite", list(partition_by) or None)
         stored = schema.spark.table(name)
         layout = (dict(stored.dtypes), list(partition_by), buckets)
-        self.written[table] = _Stored(self.number, schema.table_format, *layout)
+        self.written[table] = _Stored(self._number, schema.table_format, *layout)
         return stored
 
 

@@ -113,7 +113,7 @@ def test_opening_a_schema_completes_a_switch_that_was_due(spark):
 
 def test_a_plain_table_is_shown_until_an_edition_replaces_it(spark):
     schema = CatalogSchema(spark, "adopting")
-    schema.save("a", spark.range(7, 8))
+    spark.range(7, 8).write.saveAsTable("adopting.a")
     with stopping_at_commit(), pytest.raises(Stop):
         publish(schema, 8)
     assert values(spark, "adopting", "a") == (7,)

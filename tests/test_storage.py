@@ -12,6 +12,7 @@ from aeromart.sources.catalog import CatalogSchema
 from aeromart.sources.files import exists, list_names, qualified
 from aeromart.sources.store import TableStore
 from tests.support.comparison import rows
+from tests.support.stops import forget_catalog
 from tests.support.tables import frame
 
 
@@ -96,7 +97,7 @@ def test_tables_outlive_their_catalog(spark, tmp_path, table_format):
     location, name = str(tmp_path / "o'clock tables"), f"outlived_{table_format}"
     cells = frame(spark, "n int, level string", [(1, "All Time"), (2, "Year")])
     CatalogSchema(spark, name, location, table_format).save("cells", cells, partition_by=["level"])
-    spark.sql(f"DROP TABLE {name}.cells")
+    forget_catalog(spark, name)
     assert rows(CatalogSchema(spark, name, location, table_format).read("cells")) == rows(cells)
 
 
@@ -107,4 +108,4 @@ def test_saving_again_leaves_no_stale_partition(spark, tmp_path):
     for level in ("old", "new"):
         schema.save("cells", frame(session, "n int, level string", [(1, level)]), ["level"])
     assert rows(schema.read("cells")) == [(1, "new")]
-    assert [path.name for path in Path(tmp_path, "cells").glob("level=*")] == ["level=new"]
+    assert {Path(file).parent.name for file in schema.read("cells").inputFiles()} == {"level=new"}
