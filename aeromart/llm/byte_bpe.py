@@ -30,17 +30,16 @@ from aeromart.llm.blocks import BLOCK_BYTES, broadcast_tokenizer, text_blocks, t
 from aeromart.llm.census import count_shards, text_weight
 from aeromart.llm.corpus import document_id, document_text
 from aeromart.llm.merge_replay import Vocabulary, encode_words
+from aeromart.operators.barrier import settled
 from aeromart.operators.sizing import shuffle_width
-from aeromart.sources.scratch import materialize
 
 DISTRICT_BLOCKS = 2**12
 
 _BLOCKS_PER_BUCKET = 2
-_SCRIPT = -1
-"""Stands in place of a bucket's number for the part of a block that goes to none."""
 
-_PARTS = "block long, bucket int, packed binary"
-_PART_SCHEMA = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "packed": pa.binary()})
+# Blocks and buckets send each other parts. Blocks are numbered from 0 up, and buckets below 0.
+_PARTS = "receiver long, sender long, packed binary"
+_PART_SCHEMA = pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "packed": pa.binary()})
 
 # How GPT-2 and its descendants split a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,11 +86,10 @@ def encode_texts(
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for turn, block in zip(count(partition), text_blocks(batches, block_bytes)):
-            first = turn % districts * buckets
-            words = _split(block["text"], split_pattern)
-            parts = _block_parts(block["doc_id"], words, range(first, first + buckets))
-            columns = [[partition << 32 | turn] * len(parts), list(parts), list(parts.values())]
-            yield pa.record_batch(columns, _PART_SCHEMA)
+            number, first = partition << 32 | turn, -(turn % districts + 1) * buckets
+            parts = _block_parts(block, split_pattern, number, range(first, first + buckets))
+            senders = [number] * len(parts)
+            yield pa.record_batch([list(parts), senders, list(parts.values())], _PART_SCHEMA)
 
     def replay(asked: pa.Table) -> pa.Table:
         lists = [_unpack(packed)["word"] for packed in asked["packed"]]
@@ -99,26 +97,28 @@ def encode_texts(
         ids = encode_words(words.dictionary.to_numpy(zero_copy_only=False), shared.value)
         places = np.split(words.indices.to_numpy(), np.cumsum(list(map(len, lists)))[:-1])
         answers = [_pack_lists(ids.take(own)) for own in places]
-        return pa.table([asked["block"], asked["bucket"], answers], schema=_PART_SCHEMA)
+        return pa.table([asked["sender"], asked["receiver"], answers], schema=_PART_SCHEMA)
 
-    def assemble(parts: pa.Table) -> pa.Table:
-        script, *answers = map(_unpack, parts.sort_by("bucket")["packed"])
+    def assemble(own: pa.Table, answered: pa.Table) -> pa.Table:
+        script, *answers = map(_unpack, [*own["packed"], *answered.sort_by("sender")["packed"]])
         token_ids = _follow(script, list(map(_lists, answers)))
         columns = {"doc_id": script["doc_ids"].values, "token_ids": token_ids}
         if decode_again:
             columns["decoded"] = _decode_block(token_ids, shared.value)
         return pa.table(columns)
 
-    # Stored, because another reading of the texts could cut them into other blocks.
-    parts = materialize(texts_to_tokenize(docs).mapInArrow(take_apart, _PARTS))
-    is_script = F.col("bucket") == _SCRIPT
-    # The packed parts look too small for Spark to spread them as widely as their work deserves.
-    width = shuffle_width(docs.sparkSession)
-    asked = parts.where(~is_script).repartitionById(min(districts * buckets, width), "bucket")
-    answers = asked.groupBy("bucket").applyInArrow(lambda rows: replay(rows), _PARTS)
-    by_block = parts.where(is_script).union(answers).repartition(min(blocks, width), "block")
+    # Sorted, so that a task which is run again cuts the same blocks however its rows arrive.
+    texts = texts_to_tokenize(docs).sortWithinPartitions("doc_id", "text")
+    width = min(blocks, shuffle_width(docs.sparkSession))
+    # Words and scripts share one exchange, where the scripts then wait for their answers.
+    sent = texts.mapInArrow(take_apart, _PARTS).repartition(width, "receiver")
+    sent = settled(sent.withColumn("is_script", F.col("receiver") >= 0), "is_script")
+    scripts = sent.where("is_script").groupBy("receiver")
+    words = sent.where("NOT is_script").groupBy("receiver")
+    answers = words.applyInArrow(lambda asked: replay(asked), _PARTS).repartition(width, "receiver")
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if decode_again else "")
-    return by_block.groupBy("block").applyInArrow(lambda rows: assemble(rows), schema)
+    paired = scripts.cogroup(answers.groupBy("receiver"))
+    return paired.applyInArrow(lambda own, answered: assemble(own, answered), schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -152,8 +152,9 @@ def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
     return pa.concat_arrays([pa.array([own], pa.list_(pa.string())) for own in split])
 
 
-def _block_parts(doc_ids: pa.Array, texts: pa.ListArray, buckets: range) -> dict[int, bytes]:
-    """The distinct words for each bucket, and a script that numbers them in that order."""
+def _block_parts(block: pa.RecordBatch, pattern: str, own: int, buckets: range) -> dict[int, bytes]:
+    """The distinct words for each bucket, and for itself a script that numbers them in turn."""
+    texts = _split(block["text"], pattern)
     words = texts.values.cast(pa.binary()).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
     homes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64) % np.uint64(len(buckets))
@@ -162,9 +163,9 @@ def _block_parts(doc_ids: pa.Array, texts: pa.ListArray, buckets: range) -> dict
     script = pa.ListArray.from_arrays(texts.offsets, numbers)
 
     used, starts = np.unique(homes[order], return_index=True)
-    parts = {_SCRIPT: _pack_lists(script, doc_ids=_one_row(doc_ids))}
-    for home, own in zip(used.tolist(), np.split(order, starts[1:])):
-        parts[buckets[home]] = _pack(word=words.dictionary.take(own))
+    parts = {own: _pack_lists(script, doc_ids=_one_row(block["doc_id"]))}
+    for home, places in zip(used.tolist(), np.split(order, starts[1:])):
+        parts[buckets[home]] = _pack(word=words.dictionary.take(places))
     return parts
 
 

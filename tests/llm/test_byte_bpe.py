@@ -70,6 +70,13 @@ def test_a_word_is_replayed_once_in_a_district(
     assert replayed.value == (300 + 2) * districts
 
 
+def test_texts_are_split_once_and_scripts_are_shuffled_once(spark, vocabulary, small_dir):
+    encoded = encode_texts(spark.read.parquet(f"{small_dir}/documents.parquet"), vocabulary)
+    encoded.collect()
+    plan = encoded._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("MapInArrow") == 1 and plan.count("- Exchange") == 2
+
+
 def test_texts_without_any_word(spark, vocabulary):
     assert_as_tiktoken(spark, vocabulary, [(1, ""), (None, None)])
 
