@@ -129,8 +129,8 @@ def _slot_starts(page: Page, template: Collection[int]) -> list[int]:
 def _without_frame(page: Page, outline: Outline, blocks: list[Node]) -> list[Node]:
     """The template's own text goes at both ends, and where it is a menu or a box of its own.
 
-    Elsewhere it is part of the article, as the headings of a recipe or of a table are, and the label
-    beside a value.
+    Elsewhere it is part of the article, as the headings of a recipe or of a table are, and the
+    label beside a value.
     """
     variable = [text for text in blocks if not outline.is_constant(text)]
     if len(variable) in (0, len(blocks)):
