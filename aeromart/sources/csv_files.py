@@ -155,11 +155,11 @@ def _file_groups(spark: SparkSession, path: str, multiline: bool, strict: bool)
 
 def _split_fields(framed: DataFrame, width: int, strict: bool) -> DataFrame:
     text = F.col("text")
-    records = settled(framed.withColumn("fields", csv_syntax.fields(text)), "fields")
+    records = framed.withColumn("fields", csv_syntax.fields(text))
     if strict:
         is_sound = csv_syntax.is_well_formed(text) & (F.size("fields") == width)
         complaint = F.format_string("Record %d of %s is damaged.", F.col("record_no") - 1, "file")
-        records = records.where(F.assert_true(is_sound, complaint).isNull())
+        records = settled(records, "fields").where(F.assert_true(is_sound, complaint).isNull())
     values = [f"nullif(get(fields, {n}), '') AS _c{n}" for n in range(width)]
     return records.selectExpr("file", "record_no", *values)
 

@@ -33,7 +33,6 @@ MAX_RECORD_BYTES = 2**26
 """A record that covers whole byte ranges of more than this is taken for a runaway quote."""
 
 _CUTS = "\n\r,"
-_LINE_ENDS = "\r\n"
 _MARK_BYTES = 3
 _RANGE = ["file", "range_start"]
 _PIECE_LIMIT_OPTION = "mapreduce.input.linerecordreader.line.maxlength"
@@ -91,8 +90,8 @@ def _fragments(spark: SparkSession, uris: list[str], cut: str, limit: int) -> Da
     )
 
     text, begins_piece = F.col("col"), F.col("pos") == 0
-    own_text, has_quote = F.substr(text, F.lit(2)), text.contains(csv_syntax.QUOTE)
-    has_text = F.ltrim(own_text, F.lit(_LINE_ENDS)) != ""
+    own_text, has_quote = _after_cut(text), text.contains(csv_syntax.QUOTE)
+    has_text = ~F.substring(text, 2, 1).isin("", "\r", "\n")
     precedes_comma = (own_text == "") & F.lit(cut == ",")
     reopened = F.concat(F.lit(csv_syntax.QUOTE), text)
     return pieces.select(
@@ -108,6 +107,16 @@ def _fragments(spark: SparkSession, uris: list[str], cut: str, limit: int) -> Da
     )
 
 
+def _after_cut(text: Column) -> Column:
+    """By bytes, since ``substring`` and ``trim`` on text go through it character by character."""
+    return F.substr(text.cast("binary"), F.lit(2)).cast("string")
+
+
+def _line(text: Column) -> Column:
+    """A fragment without the byte before it and the line ends after it."""
+    return F.substring_index(F.substring_index(_after_cut(text), "\r", 1), "\n", 1)
+
+
 def _with_history(stretches: DataFrame, window: WindowSpec) -> DataFrame:
     """Compose the summaries of all earlier stretches, into ``flipped`` and ``forced``.
 
@@ -210,31 +219,37 @@ def _check_quotes(summary: Row, strict: bool) -> None:
 
 def _records(fragments: DataFrame, ranges: DataFrame, cut: str) -> list[DataFrame]:
     """The records of regular ranges, the others of one fragment, and those of several."""
-    text, line_ends, cuts_lines = F.col("text"), F.lit(_LINE_ENDS), F.lit(cut != ",")
-    is_regular, after_cut = F.col("is_regular") & cuts_lines, F.substr(text, F.lit(2))
+    text, cuts_lines = F.col("text"), F.lit(cut != ",")
+    is_regular = F.col("is_regular") & cuts_lines
     regular = fragments.join(ranges.where(is_regular), _RANGE).select(
         "file",
         F.expr("records_before + place - first_place + 1 AS record_no"),
-        F.rtrim(after_cut, line_ends).alias("text"),
+        _line(text).alias("text"),
     )
 
     starts, ends_open = (test(F.col("begins_open")) for test in (_starts_record, _ends_open))
     final_cut = F.when(F.col("place") == F.col("place_before_final_cut"), cut).otherwise("")
-    own_text = F.concat(F.when(starts, after_cut).otherwise(text), final_cut)
+    own_text = F.concat(
+        F.when(starts, "").otherwise(F.substring(text, 1, 1)),
+        F.when(ends_open, _after_cut(text)).otherwise(_line(text)),
+        F.when(ends_open | ~cuts_lines, final_cut).otherwise(""),
+    )
+    is_empty_line = F.col("begins_line") & ~F.col("is_filled") & ~ends_open
     so_far = _in_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = materialize(
         _with_range_history(fragments.join(ranges.where(~is_regular), _RANGE)).select(
             *_RANGE,
             "place",
             (F.col("records_before") + F.count_if(starts).over(so_far)).alias("record_no"),
-            F.when(ends_open, own_text).otherwise(F.rtrim(own_text, line_ends)).alias("text"),
+            F.when(~is_empty_line, own_text).alias("text"),
             (starts & ~ends_open & cuts_lines).alias("is_whole"),
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("range_start", "place", "text")))["text"]
     joined = materialize(
-        numbered.where("NOT is_whole AND text != ''")
+        numbered.where("NOT is_whole AND text IS NOT NULL")
         .groupBy("file", "record_no")
         .agg(F.array_join(in_order, "").alias("text"))
+        .where("text != ''")
     )
     return [regular, numbered.where("is_whole").select(*regular.columns), joined]

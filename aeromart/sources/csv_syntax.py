@@ -29,9 +29,10 @@ def fields(record: Column) -> Column:
     """The values of a whole record that has lost its line end. An open quote ends with it."""
 
     def unquoted(field: Column) -> Column:
-        pattern = rf'(?s)\A(?:"({_QUOTED_TEXT})"?)?(.*)'
+        pattern = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
         quoted, rest = (F.regexp_extract(field, pattern, group) for group in (1, 2))
-        return F.concat(F.replace(quoted, F.lit(2 * QUOTE), F.lit(QUOTE)), rest)
+        value = F.concat(F.replace(quoted, F.lit(2 * QUOTE), F.lit(QUOTE)), rest)
+        return F.when(field.startswith(QUOTE), value).otherwise(field)
 
     each_field = F.lit(f',((?:"{_QUOTED_TEXT})?+[^,]*+)')
     written = F.regexp_extract_all(F.concat(F.lit(","), record), each_field)
