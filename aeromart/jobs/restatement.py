@@ -1,7 +1,6 @@
-"""Apply a new navaid survey to a standing warehouse, so that old facts show the new equipment."""
+"""Apply a new list of navaids to a standing warehouse, so that old facts show the new equipment."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeromart.errors import DataQualityError
 from aeromart.functions.numbers import total

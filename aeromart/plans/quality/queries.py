@@ -7,7 +7,6 @@ from aeromart.plans.quality import airport_audits, drift, lineage, record_audits
 from aeromart.plans.quality.run_summary import summarise_run
 from aeromart.plans.star import Star
 from aeromart.sources.delivery import Delivery
-from aeromart.sources.scratch import materialize
 from aeromart.sources.files import join_path
 from aeromart.sources.scratch import materialize, scratch_folder
 from aeromart.sources.tables import record_json

@@ -62,13 +62,15 @@ class CatalogSchema:
         self.spark = spark
         self.table_format = table_format
         self._name = ".".join(map(quote_name, name.split(".")))
-        self._location = location and files.qualified(spark, location)
-        where = f"LOCATION {quote_text(self._location)}" if location else ""
+        location = location and files.qualified(spark, location)
+        where = f"LOCATION {quote_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._name} {where}")
-        home = self._location or spark.catalog.getDatabase(self._name).locationUri
+        home = location or spark.catalog.getDatabase(self._name).locationUri
         self._editions = files.join_path(home, _EDITIONS)
 
         if (published := self._published()) and not self._is_shown(published):
+            for table, stored in published.items():
+                self._attach(table, stored)
             self._show(self._sources(published))
 
     @contextmanager
@@ -189,19 +191,22 @@ class CatalogSchema:
     def _attached(self, table: str, stored: _Stored) -> str:
         """The catalog name of an edition's table, which is made known again if need be."""
         own_name = _own_name(table, stored.edition)
-        name = self.identifier(own_name)
         if not self.has(own_name):
-            clauses = [f"({to_ddl(stored.types)}) USING {stored.table_format}"]
-            if stored.partition_by:
-                clauses.append(f"PARTITIONED BY ({', '.join(stored.partition_by)})")
-            if stored.buckets:
-                count, column = stored.buckets
-                clauses.append(f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {count} BUCKETS")
-            clauses.append(f"LOCATION {quote_text(self._folder(stored.edition, table))}")
-            self.spark.sql(f"CREATE TABLE {name} {' '.join(clauses)}")
-            if stored.partition_by:
-                self.spark.catalog.recoverPartitions(name)
-        return name
+            self._attach(table, stored)
+        return self.identifier(own_name)
+
+    def _attach(self, table: str, stored: _Stored) -> None:
+        name = self.identifier(_own_name(table, stored.edition))
+        clauses = [f"({to_ddl(stored.types)}) USING {stored.table_format}"]
+        if stored.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(stored.partition_by)})")
+        if stored.buckets:
+            count, column = stored.buckets
+            clauses.append(f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {count} BUCKETS")
+        clauses.append(f"LOCATION {quote_text(self._folder(stored.edition, table))}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {' '.join(clauses)}")
+        if stored.partition_by:
+            self.spark.catalog.recoverPartitions(name)
 
     def _published(self) -> dict[str, _Stored]:
         for edition in reversed(files.list_names(self.spark, self._editions)):

@@ -111,6 +111,14 @@ def test_opening_a_schema_completes_a_switch_that_was_due(spark):
     assert values(spark, "due") == (2, 2)
 
 
+def test_a_stop_while_a_new_catalog_is_filled_loses_no_partition(spark, tmp_path):
+    cells = spark.range(4).selectExpr("id", "id % 2 AS level")
+    CatalogSchema(spark, "written", str(tmp_path)).save("a", cells, ["level"])
+    with stopping_at_catalog_statement(0), pytest.raises(Stop):
+        CatalogSchema(spark, "refilled", str(tmp_path))
+    assert rows(CatalogSchema(spark, "refilled", str(tmp_path)).read("a")) == rows(cells)
+
+
 def test_a_plain_table_is_shown_until_an_edition_replaces_it(spark):
     schema = CatalogSchema(spark, "adopting")
     spark.range(7, 8).write.saveAsTable("adopting.a")
