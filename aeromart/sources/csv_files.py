@@ -27,7 +27,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+# A parser that skips the columns that nobody reads does not count a record's fields.
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
 
 
 def write_csv(df: DataFrame, folder: str, *, byte_order_mark: bool = False) -> None:

@@ -146,3 +146,11 @@ def test_unusable_headers_are_refused(spark, tmp_path, contents, complaint):
 def test_a_value_of_the_wrong_type_is_not_silently_nulled(spark):
     with pytest.raises(SparkRuntimeException, match="id is not a valid int: seven"):
         cast_columns(frame(spark, "id string", [("seven",)]), {"id": "int"}).collect()
+
+
+@pytest.mark.parametrize("record", ["1,2", "1,2,3,4"])
+def test_strict_reading_counts_the_fields_that_it_ignores(spark, tmp_path, record):
+    # The second record is damaged on purpose.
+    (tmp_path / "wide.csv").write_text(f"a,b,c\n1,2,3\n{record}\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING"):
+        read_by_header(spark, str(tmp_path), ["a", "b"], strict=True).collect()
