@@ -1,7 +1,7 @@
 """Header CSV in the RFC 4180 dialect: quotes are doubled, and null is an empty field."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +13,7 @@ from aeromart.operators.barrier import settled
 from aeromart.operators.numbering import known_file_offsets, number_in_file_order, with_file_offsets
 from aeromart.schemas import to_ddl
 from aeromart.sources import csv_syntax, files
-from aeromart.sources.csv_framing import frame_records
+from aeromart.sources.csv_framing import Framed, frame_records, frame_short_files
 from aeromart.sources.csv_layouts import Header, files_by_header, find_layouts
 from aeromart.sources.literals import literal_rows
 
@@ -136,24 +136,28 @@ class _FileGroup:
 def _file_groups(spark: SparkSession, path: str, multiline: bool, strict: bool) -> list[_FileGroup]:
     """Plain files go to Spark's own parser, and all others are framed first."""
     layouts, groups = find_layouts(spark, path, multiline=multiline), []
-    is_uniform = len(layouts.plain) == 1 and not layouts.irregular
+    is_uniform = len(layouts.plain) == 1 and not (layouts.short or layouts.irregular)
     for header, uris in layouts.plain.items():
         reader = spark.read.options(**_DIALECT, **(_STRICT if strict else {}))
         reader = reader.schema(to_ddl({f"_c{n}": "string" for n in range(len(header))}))
         records = reader.csv(path if is_uniform else list(map(files.exact_path, uris)))
         groups.append(_FileGroup(header, uris, records, is_framed=False))
 
+    if layouts.short:
+        groups += _framed_groups(frame_short_files(spark, layouts.short, strict=strict), strict)
     if layouts.irregular:
-        framed = frame_records(spark, layouts.irregular, strict=strict)
-        headers = dict(files_by_header(framed.where("record_no = 1").select("file", "text")))
-        for header, found in headers.items():
-            uris = [row.file for row in found]
-            own = framed if len(headers) == 1 else framed.where(F.col("file").isin(uris))
-            records = _split_fields(own.where("record_no > 1"), len(header), strict)
-            groups.append(_FileGroup(header, uris, records, is_framed=True))
+        groups += _framed_groups(frame_records(spark, layouts.irregular, strict=strict), strict)
     return groups
 
 
+def _framed_groups(framed: Framed, strict: bool) -> Iterator[_FileGroup]:
+    headers, bodies = dict(files_by_header(framed.headers)), framed.records.where("record_no > 1")
+    for header, found in headers.items():
+        uris = [row.file for row in found]
+        own = bodies if len(headers) == 1 else bodies.where(F.col("file").isin(uris))
+        yield _FileGroup(header, uris, _split_fields(own, len(header), strict), is_framed=True)
+
+
 def _split_fields(framed: DataFrame, width: int, strict: bool) -> DataFrame:
     text = F.col("text")
     records = framed.withColumn("fields", csv_syntax.fields(text))

@@ -12,10 +12,13 @@ inside. Such summaries compose, which makes framing a prefix scan.
 
 Spark's text source does not tell which line end it has met unless it cuts at one given byte. That
 byte is LF, unless a file has too long a stretch without one; then CR and the comma are tried.
+
+A short file is a single range that begins outside quotes, and needs none of this.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,13 +38,40 @@ MAX_RECORD_BYTES = 2**26
 _CUTS = "\n\r,"
 _MARK_BYTES = 3
 _RANGE = ["file", "range_start"]
+_UNCLOSED = "{} has a quote that is never closed."
 _PIECE_LIMIT_OPTION = "mapreduce.input.linerecordreader.line.maxlength"
 
 
+class Framed(NamedTuple):
+    """``records`` has ``file``, ``record_no`` from 1 and ``text``; ``headers`` each file's first."""
+
+    records: DataFrame
+    headers: DataFrame
+
+
+def frame_short_files(spark: SparkSession, uris: Sequence[str], *, strict: bool = False) -> Framed:
+    """Frame each file in one piece, as it is scanned. Nothing is shuffled or stored.
+
+    Raises:
+        DataQualityError: With ``strict``, if a quote is open at the end of its file.
+    """
+    texts = spark.read.text(list(map(exact_path, uris)), wholetext=True)
+    file, text = F.col("_metadata.file_path").alias("file"), F.make_valid_utf8("value")
+    if strict:
+        is_unclosed = csv_syntax.leaves_quote_open(F.element_at(csv_syntax.records(text), -1))
+        if unclosed := texts.where(is_unclosed).select(file).agg(F.min("file")).first()[0]:
+            raise DataQualityError(_UNCLOSED.format(unclosed))
+    listed = texts.select(file, F.posexplode_outer(csv_syntax.records(text)))
+    return Framed(
+        listed.selectExpr("file", "pos + 1L AS record_no", "col AS text"),
+        texts.select(file, csv_syntax.first_record(text).alias("text")),
+    )
+
+
 def frame_records(
     spark: SparkSession, contents: Mapping[str, int], *, strict: bool = False
-) -> DataFrame:
-    """The stored records of some files: ``file``, ``record_no`` from 1, and ``text``.
+) -> Framed:
+    """Frame files of any size by the prefix scan, and store their records.
 
     ``contents`` has for each file's URI its number of bytes that are neither CR nor LF. A cut
     counts only if it has found them all. Empty lines are no records.
@@ -67,7 +97,8 @@ def frame_records(
         if found:
             parts += _records(fragments, ranges.where(~F.col("file").isin(*pending)), cut)
         if not pending:
-            return reduce(DataFrame.union, parts)
+            records = reduce(DataFrame.union, parts)
+            return Framed(records, records.where("record_no = 1").select("file", "text"))
     raise DataQualityError(f"{min(pending)} has changed while it was being read.")
 
 
@@ -79,7 +110,10 @@ def _fragments(spark: SparkSession, uris: list[str], cut: str, limit: int) -> Da
     restored = F.concat(F.lit(cut), F.make_valid_utf8(piece))
     # Line ends stay with the text before them, but for the last one ahead of text or of a comma.
     border = r"(?=[\r\n](?![\r\n]))" if cut == "," else r"(?=[\r\n][^\r\n])"
-    has_line_end = piece.contains("\r") | piece.contains("\n")
+    # The CR of a CRLF is no border, and need not send every line of its file through the pattern.
+    but_last_byte = F.substr(piece.cast("binary"), F.lit(1), F.octet_length(piece) - 1)
+    searched = piece if cut == "," else but_last_byte.cast("string")
+    has_line_end = searched.contains("\r") | searched.contains("\n")
     pieces = reader.text(list(map(exact_path, uris)), lineSep=cut).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("range_start"),
@@ -214,7 +248,7 @@ def _check_quotes(summary: Row, strict: bool) -> None:
             f"{summary.file} has a record of over {MAX_RECORD_BYTES} bytes; is a quote left open?"
         )
     if strict and summary.is_unclosed:
-        raise DataQualityError(f"{summary.file} has a quote that is never closed.")
+        raise DataQualityError(_UNCLOSED.format(summary.file))
 
 
 def _records(fragments: DataFrame, ranges: DataFrame, cut: str) -> list[DataFrame]:

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.errors import DataQualityError
+from aeromart.operators.sizing import bytes_setting
 from aeromart.sources import csv_syntax
 
 MAX_HEADER_CHARACTERS = 2**17
 """Bounds what reaches the driver from a file. A longer first record is taken for an error."""
 
+MAX_SHORT_FILE_BYTES = 2**23
+"""A task may hold a file of this much text, after decompression, in one piece."""
+
 Header = tuple[str, ...]
 
 
@@ -26,10 +30,12 @@ class Layouts:
 
     Attributes:
         plain: For each header, the files in which every line is one well-formed record.
-        irregular: For each other file, its number of bytes that are neither CR nor LF.
+        short: The other files that are too short to be worth splitting.
+        irregular: For each remaining file, its number of bytes that are neither CR nor LF.
     """
 
     plain: dict[Header, list[str]]
+    short: list[str]
     irregular: dict[str, int]
 
 
@@ -37,12 +43,15 @@ def find_layouts(spark: SparkSession, path: str, *, multiline: bool = True) -> L
     """Look through a file, folder or glob. Without ``multiline``, all files count as plain."""
     described = _describe_files(spark, path)
     is_plain = F.col("is_plain") | F.lit(not multiline)
-    layouts = Layouts({}, {})
-    for header, found in files_by_header(
-        described.select("file", "content", F.when(is_plain, F.col("first_line")).alias("text"))
-    ):
+    header_line = F.when(is_plain, F.col("first_line")).alias("text")
+    range_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    is_short = (F.col("most_bytes") <= min(MAX_SHORT_FILE_BYTES, range_bytes)).alias("is_short")
+    first_lines = described.select("file", "content", is_short, header_line)
+    layouts = Layouts({}, [], {})
+    for header, found in files_by_header(first_lines):
         if header is None:
-            layouts.irregular.update((row.file, row.content) for row in found)
+            layouts.short.extend(row.file for row in found if row.is_short)
+            layouts.irregular.update((row.file, row.content) for row in found if not row.is_short)
         else:
             layouts.plain[header] = [row.file for row in found]
     return layouts
@@ -64,21 +73,23 @@ def _describe_files(spark: SparkSession, path: str) -> DataFrame:
     line, range_start = F.col("value"), F.col("_metadata.file_block_start")
     # Spark's parser would skip a line of white space. Few lines need the pattern to tell.
     is_visible = (line >= "!") | line.rlike(r"[^\x00-\x20]")
+    is_filled = line != ""
     lines = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
-        F.struct(range_start, F.monotonically_increasing_id()).alias("place"),
-        F.when(~(is_visible & csv_syntax.is_well_formed(line)), True).alias("is_odd"),
+        F.when(is_filled, F.struct(range_start, F.monotonically_increasing_id())).alias("place"),
+        F.when(is_filled & ~(is_visible & csv_syntax.is_well_formed(line)), True).alias("is_odd"),
     )
     # With a set among the aggregates, Spark finds the first line by hashing instead of sorting.
     all_records = F.size(F.collect_set("is_odd")) == 0
     return (
-        lines.where(line != "")
-        .groupBy("file")
+        lines.groupBy("file")
         .agg(
             F.min_by(line, "place").alias("first_line"),
             F.sum(F.octet_length(line)).alias("content"),
+            F.sum(F.octet_length(line) + len("\r\n")).alias("most_bytes"),
             # Spark looks for the header only in the first byte range.
             (all_records & (F.min("place.file_block_start") == 0)).alias("is_plain"),
         )
+        .where("content > 0")
     )

@@ -13,6 +13,18 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _BARE_FIELD = '(?:[^",][^,]*+)?+'
 _PROPER_FIELD = f'(?>"{_QUOTED_TEXT}"|{_BARE_FIELD})'
 _CLOSED_FIELD = f'(?>"{_QUOTED_TEXT}"[^,]*+|{_BARE_FIELD})'
+_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT})?+[^,\r\n]*+'
+_RECORD_IN_FILE = rf"(?:\A\uFEFF)?+(?=[^\r\n])({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
+
+
+def records(file_text: Column) -> Column:
+    """The records of a whole file, without their line ends and any byte-order mark."""
+    return F.regexp_extract_all(file_text, F.lit(_RECORD_IN_FILE))
+
+
+def first_record(file_text: Column) -> Column:
+    """The first of ``records``, found without going through the others."""
+    return F.regexp_extract(file_text, _RECORD_IN_FILE, 1)
 
 
 def is_well_formed(record: Column) -> Column:

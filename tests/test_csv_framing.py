@@ -63,9 +63,15 @@ def attempts(monkeypatch):
     return tried
 
 
-@pytest.mark.parametrize("cut", ["\n", "\r", ","])
-def test_any_bytes_at_all_are_read_as_python_reads_them(spark, tmp_path, monkeypatch, cut):
+def always_cut_at(monkeypatch, cut):
+    monkeypatch.setattr(csv_layouts, "MAX_SHORT_FILE_BYTES", 0)
     monkeypatch.setattr(csv_framing, "_CUTS", cut)
+
+
+@pytest.mark.parametrize("cut", ["\n", "\r", ",", ""])
+def test_any_bytes_at_all_are_read_as_python_reads_them(spark, tmp_path, monkeypatch, cut):
+    if cut:
+        always_cut_at(monkeypatch, cut)
     dice = random.Random(cut)
     starts = ["a,b,c", "\ufeffa,b,c", '\r\n\na,"b",c', '"a\r\n",b,c']
     texts = [
@@ -78,7 +84,7 @@ def test_any_bytes_at_all_are_read_as_python_reads_them(spark, tmp_path, monkeyp
 @pytest.mark.parametrize("cut", ["\n", "\r", ","])
 @pytest.mark.parametrize("size", [100, 5000])
 def test_ranges_may_end_anywhere(spark, tmp_path, monkeypatch, attempts, cut, size):
-    monkeypatch.setattr(csv_framing, "_CUTS", cut)
+    always_cut_at(monkeypatch, cut)
     session = splitting_at(spark, 2**20)
     session.conf.set("spark.sql.files.minPartitionNum", "32")
     noise = "".join(random.Random(cut).choices(PIECES, k=size))
@@ -124,7 +130,34 @@ def test_a_file_with_no_byte_to_cut_at_is_still_read(spark, tmp_path, attempts):
     assert [cut for cut, _ in attempts] == ["\n", "\r", ",", "\n"]
 
 
-def test_plain_framed_and_compressed_files_are_numbered_by_name(spark, tmp_path):
+@pytest.fixture(params=["in one piece", "by ranges"])
+def either_framing(request, monkeypatch):
+    if request.param == "by ranges":
+        monkeypatch.setattr(csv_layouts, "MAX_SHORT_FILE_BYTES", 0)
+
+
+def test_short_files_are_neither_shuffled_nor_stored(spark, tmp_path):
+    (tmp_path / "short.csv").write_bytes(b'a,b,c\r\n1,"x\ny",z\r2,p,q')
+    records = read_by_header(spark, str(tmp_path), COLUMNS, strict=True)
+    assert rows(records) == [("1", "x\ny", "z"), ("2", "p", "q")]
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Parquet" not in plan
+
+
+def test_a_file_is_short_by_its_text_and_not_by_its_compressed_size(spark, tmp_path):
+    (tmp_path / "short.csv").write_bytes(b'a\n"x\ny"\n')
+    (tmp_path / "long.csv.gz").write_bytes(gzip.compress(b'a\n"x\ny"' + b"\n" * 5000))
+    layouts = csv_layouts.find_layouts(splitting_at(spark, 4000), str(tmp_path))
+    ((short,), (long,)) = layouts.short, layouts.irregular
+    assert short.endswith("short.csv") and long.endswith("long.csv.gz")
+
+
+def test_strict_reading_refuses_an_unclosed_quote(spark, tmp_path, either_framing):
+    with pytest.raises(DataQualityError, match="0001.csv has a quote that is never closed"):
+        read(spark, tmp_path, ['a,b,c\n1,"2\n",3', 'a,b,c\n1,2,"3\n'], strict=True)
+
+
+def test_plain_framed_and_compressed_files_are_numbered_by_name(spark, tmp_path, either_framing):
     (tmp_path / "part 1.csv").write_bytes(b'a,b\r\n1,"x\ny"\n2,p\n3,q\r4,\xff\n')
     (tmp_path / "part!2.csv").write_bytes(b"b,a\rr,5\r\ns,6\n")
     (tmp_path / "part+[3].csv.gz").write_bytes(gzip.compress(b'B,A\n"t\r\nu",7\r\nv,8\r\n'))
@@ -134,7 +167,7 @@ def test_plain_framed_and_compressed_files_are_numbered_by_name(spark, tmp_path)
 
 
 @pytest.mark.parametrize("record", ["1,2,3\r", '1,"2\r",3\r'])
-def test_only_headers_reach_the_driver(spark, tmp_path, monkeypatch, record):
+def test_only_headers_reach_the_driver(spark, tmp_path, monkeypatch, either_framing, record):
     frame_type, collected = type(spark.range(0)), []
     collect = frame_type.collect
 
@@ -148,7 +181,7 @@ def test_only_headers_reach_the_driver(spark, tmp_path, monkeypatch, record):
 
 
 @pytest.mark.parametrize("start", ["", '"'])
-def test_a_file_that_is_all_header_is_refused(spark, tmp_path, start):
+def test_a_file_that_is_all_header_is_refused(spark, tmp_path, either_framing, start):
     with pytest.raises(DataQualityError, match="0000.csv is too long for a header"):
         read(spark, tmp_path, [start + "a," * csv_layouts.MAX_HEADER_CHARACTERS])
 
