@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,11 @@ from aeromart.plans.etl.integration import integrated_records, match_delivery
 from aeromart.plans.etl.navaids import profile_navaids
 from aeromart.plans.quality.run_summary import check_retention, summarise_run
 from aeromart.schemas import FACT, POSITION, STAR_TABLES
-from aeromart.sources.csv_files import read_export, write_csv
+from aeromart.sources.csv_counts import count_exports
+from aeromart.sources.csv_files import write_csv
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.files import exists, join_path, qualified
+from aeromart.sources.literals import literal_rows
 from aeromart.sources.scratch import materialize, scratch_scope
 from aeromart.sources.tables import record_json
 
@@ -28,6 +29,7 @@ TABLE_COUNTS = "table_counts"
 STAGED_FLIGHTS = "stg_airline"
 CLEANED_RECORDS = "cleaned_flight_records"
 
+_COUNTS = "layer string, table_name string, row_count bigint"
 _UNUSED_COLUMNS = ("received_at", "day_of_month", "month_name")
 _log = logging.getLogger(__name__)
 
@@ -47,17 +49,14 @@ def run_etl(
     """
     spark = delivery.flights.sparkSession
 
-    def export(layer: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Write a layer's tables, and return plans that count what was written."""
+    def export(layer: str, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write a layer's tables, and return the layer of each."""
 
-        def export_table(name: str) -> DataFrame:
-            folder = join_path(output, layer, name)
-            write_csv(tables[name], folder, byte_order_mark=byte_order_mark)
-            return read_export(spark, folder, dict(tables[name].dtypes)).selectExpr(
-                f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count"
-            )
+        def export_table(name: str) -> None:
+            write_csv(tables[name], join_path(output, layer, name), byte_order_mark=byte_order_mark)
 
-        return for_each(spark, export_table, tables)
+        for_each(spark, export_table, tables)
+        return dict.fromkeys(tables, layer)
 
     with scratch_scope(spark):
         # Flights are cleaned and matched once. Every table at flight grain is cut from this copy.
@@ -75,10 +74,10 @@ def run_etl(
             lambda: export(WAREHOUSE, _star_tables(matched, keyed)),
             lambda: record_json(summarise_run(delivery, matched), join_path(output, SUMMARY)),
         )
-    counts = record_json(
-        reduce(DataFrame.union, staged + warehoused), join_path(output, TABLE_COUNTS)
-    )
-    rows = {row.table_name: row.row_count for row in counts.collect()}
+    layers = staged | warehoused
+    rows = count_exports(spark, {name: join_path(output, layers[name], name) for name in layers})
+    listing = [{"layer": layers[t], "table_name": t, "row_count": n} for t, n in rows.items()]
+    counts = record_json(literal_rows(spark, listing, _COUNTS), join_path(output, TABLE_COUNTS))
     for table in (STAGED_FLIGHTS, CLEANED_RECORDS, FACT.name):
         check_retention(raw_rows, rows[table], table)
     return counts
@@ -89,8 +88,7 @@ def recorded_counts(spark: SparkSession, layer_folder: str) -> dict[str, int]:
     output, _, layer = qualified(spark, layer_folder).rpartition("/")
     if not exists(spark, join_path(output, TABLE_COUNTS)):
         return {}
-    layout = "layer string, table_name string, row_count bigint"
-    counts = spark.read.json(join_path(output, TABLE_COUNTS), layout).collect()
+    counts = spark.read.json(join_path(output, TABLE_COUNTS), _COUNTS).collect()
     return {row.table_name: row.row_count for row in counts if row.layer == layer}
 
 
