@@ -14,6 +14,7 @@ from aeromart.jobs import (
     incremental,
     load,
     mining,
+    quarantine,
     repair,
     restatement,
     time_cube,
@@ -102,14 +103,26 @@ def run_all(spark: SparkSession, arguments: Namespace) -> DataFrame:
         metavar="NAME=COUNT",
         help="the records of each of the five sources, such as flights=1000",
     ),
-    option("--strict", action="store_true", help="stop on a damaged record"),
+    options.damaged_records,
     options.schema,
 )
 def land(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Land five CSV sources as catalog tables, if all have the expected number of records."""
     schema, paths = options.open_schema(spark, arguments), dict(arguments.source)
-    expected = dict(arguments.expect)
-    return land_sources(arguments.input, expected, schema, paths=paths, strict=arguments.strict)
+    landing = (arguments.input, dict(arguments.expect), schema)
+    if (share := arguments.reject_up_to) is not None:
+        return quarantine.land_sound_records(*landing, paths=paths, max_rejected_share=share)
+    return land_sources(*landing, paths=paths, strict=arguments.strict)
+
+
+@_command(
+    options.pairs("--corrections", "NAME=PATH", "CSV with record_no and one source's columns"),
+    options.schema,
+)
+def admit_corrections(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Put corrected records in the places of those that a landing has rejected."""
+    schema = options.open_schema(spark, arguments)
+    return quarantine.admit_corrections(schema, dict(arguments.corrections))
 
 
 @_command(options.delivery, options.output, options.strict_dates, options.byte_order_mark)

@@ -66,6 +66,13 @@ def delivery(parser: ArgumentParser) -> None:
     group.add_argument("--landed", metavar="SCHEMA", help="--input locates these landed tables")
 
 
+def damaged_records(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("damaged records").add_mutually_exclusive_group()
+    group.add_argument("--strict", action="store_true", help="stop on the first")
+    description = "set them aside, unless they are more than this share of a source"
+    group.add_argument("--reject-up-to", type=float, metavar="SHARE", help=description)
+
+
 def delivery_files(arguments: Namespace) -> DeliveryFiles:
     return DeliveryFiles(
         arguments.input,

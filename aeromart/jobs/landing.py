@@ -1,5 +1,6 @@
 """Land a delivery's CSV files as catalog tables, so that they are parsed and counted only once."""
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from aeromart.concurrency import for_each
 from aeromart.errors import ConfigurationError, DataQualityError
 from aeromart.schemas import RAW_TABLES, Table
-from aeromart.sources.catalog import CatalogSchema
+from aeromart.sources.catalog import CatalogSchema, Edition
 from aeromart.sources.csv_files import read_numbered
 from aeromart.sources.delivery import RECORD_NO, DeliveryFiles
 from aeromart.sources.literals import literal_rows
 from aeromart.sources.scratch import scratch_scope
 
 AUDIT_TABLE = "landing_audit"
+REJECTED_RECORDS = "rejected_records"
 
 
 def land_sources(
@@ -31,7 +33,8 @@ def land_sources(
     A source is ``raw_flights.csv``, a file or a folder of files, unless ``paths`` has another place
     for ``flights``. ``expected_records`` has the sender's count under the same short names. A table
     holds ``record_no``, a record's place in its source, and then the source's columns as text.
-    Nothing is cleaned, and repeats stay. With ``strict``, a damaged record is an error.
+    Nothing is cleaned, and repeats stay. With ``strict``, a damaged record is an error; the
+    module ``quarantine`` sets it aside instead.
 
     Returns the table ``landing_audit``: the records expected and landed for each source.
 
@@ -39,25 +42,50 @@ def land_sources(
         DataQualityError: With the earlier tables left readable, if a count is not as expected.
     """
     spark, sources = schema.spark, DeliveryFiles(folder, "csv", paths or {})
-    names = [table.name for table in RAW_TABLES]
-    if set(expected_records) != set(names):
-        raise ConfigurationError(f"Give the expected records of exactly: {', '.join(names)}.")
+    expected = by_table_name(expected_records)
 
     with scratch_scope(spark), schema.new_edition() as edition:
 
-        def land(table: Table) -> dict[str, object]:
+        def land(table: Table) -> tuple[str, int]:
             path, columns = sources.path(table), table.columns[1:]
             records = read_numbered(spark, path, columns, RECORD_NO, strict=strict)
-            landed = edition.write(table.file_name, records.sortWithinPartitions(RECORD_NO))
-            expected = expected_records[table.name]
-            return {"source": table.file_name, "expected": expected, "landed": landed.count()}
-
-        counts = for_each(spark, land, RAW_TABLES)
-        if wrong := [count for count in counts if count["landed"] != count["expected"]]:
-            details = map("{source} has {landed} records instead of {expected}".format_map, wrong)
-            raise DataQualityError(f"Nothing was published: {'; '.join(details)}.")
-        audit = literal_rows(spark, counts, "source string, expected bigint, landed bigint")
-        return edition.write(AUDIT_TABLE, audit)
+            return table.file_name, write_source(edition, table, records)
+
+        write_audit(schema, edition, expected, dict(for_each(spark, land, RAW_TABLES)), Counter())
+        if schema.has(REJECTED_RECORDS):
+            # Those of an earlier delivery would claim places in this one.
+            edition.write(REJECTED_RECORDS, schema.read(REJECTED_RECORDS).limit(0))
+    return schema.snapshot()(AUDIT_TABLE)
+
+
+def by_table_name(expected_records: Mapping[str, int]) -> dict[str, int]:
+    """The sender's counts under the names of the tables. All five must be there."""
+    names = [table.name for table in RAW_TABLES]
+    if set(expected_records) != set(names):
+        raise ConfigurationError(f"Give the expected records of exactly: {', '.join(names)}.")
+    return {table.file_name: expected_records[table.name] for table in RAW_TABLES}
+
+
+def write_source(edition: Edition, table: Table, records: DataFrame) -> int:
+    """Store a source's records, and count them as read back."""
+    return edition.write(table.file_name, records.sortWithinPartitions(RECORD_NO)).count()
+
+
+def write_audit(
+    schema: CatalogSchema,
+    edition: Edition,
+    expected: Mapping[str, int],
+    landed: Mapping[str, int],
+    rejected: Counter[str],
+) -> None:
+    """Record the counts, provided that each expected record was either landed or rejected."""
+    found = {source: landed[source] + rejected[source] for source in expected}
+    if wrong := [source for source in expected if found[source] != expected[source]]:
+        details = [f"{s} has {found[s]} records instead of {expected[s]}" for s in wrong]
+        raise DataQualityError(f"Nothing was published: {'; '.join(details)}.")
+    counts = [{"source": s, "expected": expected[s], "landed": landed[s]} for s in expected]
+    audit = literal_rows(schema.spark, counts, "source string, expected bigint, landed bigint")
+    edition.write(AUDIT_TABLE, audit)
 
 
 def landed_records(schema: CatalogSchema) -> DataFrame:

@@ -18,6 +18,7 @@ from aeromart.sources.csv_layouts import Header, files_by_header, find_layouts
 from aeromart.sources.literals import literal_rows
 
 BYTE_ORDER_MARK = "\ufeff"
+DAMAGE = "damage"
 
 _DIALECT = {
     "header": True,
@@ -29,6 +30,8 @@ _DIALECT = {
 }
 # A parser that skips the columns that nobody reads does not count a record's fields.
 _STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
+_JUDGING = {"columnNameOfCorruptRecord": "text", "columnPruning": False}
+_DAMAGE_TYPE = "struct<fault: string, file: string, text: string>"
 
 
 def write_csv(df: DataFrame, folder: str, *, byte_order_mark: bool = False) -> None:
@@ -96,6 +99,17 @@ def read_numbered(
     return records.select(number, *columns)
 
 
+def read_judged(spark: SparkSession, path: str, columns: Sequence[str], number: str) -> DataFrame:
+    """``read_numbered``, but what ``strict`` would refuse is described in a column ``damage``.
+
+    It is null for a sound record. Otherwise it has the ``fault``, the ``file`` and the record's
+    whole ``text`` as it was written.
+    """
+    groups = _file_groups(spark, path, multiline=True, strict=False, judged=True)
+    damage = F.col(DAMAGE) if groups else F.lit(None).cast(_DAMAGE_TYPE).alias(DAMAGE)
+    return _read_groups(spark, groups, columns, number).select(number, *columns, damage)
+
+
 def cast_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their declared types. A value that does not fit stops the job."""
     typed = []
@@ -126,6 +140,7 @@ class _FileGroup:
             f"string(NULL) AS `{column}`" if place is None else f"_c{place} AS `{column}`"
             for column, place in places.items()
         ]
+        values += [DAMAGE] if DAMAGE in self.records.columns else []
         if not with_offsets:
             return self.records.selectExpr(*values)
         if not self.is_framed:
@@ -133,40 +148,54 @@ class _FileGroup:
         return self.records.select(*map(F.expr, values), *known_file_offsets("file", "record_no"))
 
 
-def _file_groups(spark: SparkSession, path: str, multiline: bool, strict: bool) -> list[_FileGroup]:
+def _file_groups(
+    spark: SparkSession, path: str, multiline: bool, strict: bool, judged: bool = False
+) -> list[_FileGroup]:
     """Plain files go to Spark's own parser, and all others are framed first."""
     layouts, groups = find_layouts(spark, path, multiline=multiline), []
     is_uniform = len(layouts.plain) == 1 and not (layouts.short or layouts.irregular)
+    options = _DIALECT | (_STRICT if strict else {}) | (_JUDGING if judged else {})
     for header, uris in layouts.plain.items():
-        reader = spark.read.options(**_DIALECT, **(_STRICT if strict else {}))
-        reader = reader.schema(to_ddl({f"_c{n}": "string" for n in range(len(header))}))
+        names = [f"_c{n}" for n in range(len(header))] + (["text"] if judged else [])
+        reader = spark.read.options(**options).schema(to_ddl(dict.fromkeys(names, "string")))
         records = reader.csv(path if is_uniform else list(map(files.exact_path, uris)))
+        if judged:
+            file, values = F.col("_metadata.file_path"), csv_syntax.fields(F.col("text"))
+            records = records.select("*", _damage(file, values, len(header)))
         groups.append(_FileGroup(header, uris, records, is_framed=False))
 
-    if layouts.short:
-        groups += _framed_groups(frame_short_files(spark, layouts.short, strict=strict), strict)
-    if layouts.irregular:
-        groups += _framed_groups(frame_records(spark, layouts.irregular, strict=strict), strict)
+    for frame, own in ((frame_short_files, layouts.short), (frame_records, layouts.irregular)):
+        if own:
+            groups += _framed_groups(frame(spark, own, strict=strict), strict, judged)
     return groups
 
 
-def _framed_groups(framed: Framed, strict: bool) -> Iterator[_FileGroup]:
+def _framed_groups(framed: Framed, strict: bool, judged: bool) -> Iterator[_FileGroup]:
     headers, bodies = dict(files_by_header(framed.headers)), framed.records.where("record_no > 1")
     for header, found in headers.items():
         uris = [row.file for row in found]
         own = bodies if len(headers) == 1 else bodies.where(F.col("file").isin(uris))
-        yield _FileGroup(header, uris, _split_fields(own, len(header), strict), is_framed=True)
+        records = _split_fields(own, len(header), strict, judged)
+        yield _FileGroup(header, uris, records, is_framed=True)
 
 
-def _split_fields(framed: DataFrame, width: int, strict: bool) -> DataFrame:
-    text = F.col("text")
+def _split_fields(framed: DataFrame, width: int, strict: bool, judged: bool) -> DataFrame:
+    text, fields = F.col("text"), F.col("fields")
     records = framed.withColumn("fields", csv_syntax.fields(text))
+    values = [F.expr(f"nullif(get(fields, {n}), '') AS _c{n}") for n in range(width)]
     if strict:
-        is_sound = csv_syntax.is_well_formed(text) & (F.size("fields") == width)
+        is_sound = csv_syntax.fault(text, fields, width).isNull()
         complaint = F.format_string("Record %d of %s is damaged.", F.col("record_no") - 1, "file")
         records = settled(records, "fields").where(F.assert_true(is_sound, complaint).isNull())
-    values = [f"nullif(get(fields, {n}), '') AS _c{n}" for n in range(width)]
-    return records.selectExpr("file", "record_no", *values)
+    if judged:
+        values.append(_damage(F.col("file"), fields, width))
+    return records.select("file", "record_no", *values)
+
+
+def _damage(file: Column, values: Column, width: int) -> Column:
+    fault = csv_syntax.fault(F.col("text"), values, width)
+    description = F.struct(fault.alias("fault"), file.alias("file"), "text")
+    return F.when(fault.isNotNull(), description).alias(DAMAGE)
 
 
 def _read_groups(

@@ -43,7 +43,7 @@ _PIECE_LIMIT_OPTION = "mapreduce.input.linerecordreader.line.maxlength"
 
 
 class Framed(NamedTuple):
-    """``records`` has ``file``, ``record_no`` from 1 and ``text``; ``headers`` each file's first."""
+    """``records`` has ``file``, ``record_no`` from 1 and ``text``; ``headers`` the first ones."""
 
     records: DataFrame
     headers: DataFrame

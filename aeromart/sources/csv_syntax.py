@@ -37,6 +37,16 @@ def leaves_quote_open(text: Column) -> Column:
     return text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
+def fault(record: Column, values: Column, width: int) -> Column:
+    """What is wrong with a record of these ``fields`` under a header of ``width``, or null."""
+    bad_quote = F.when(leaves_quote_open(record), "unclosed quote").otherwise("stray quote")
+    return (
+        F.when(~is_well_formed(record), bad_quote)
+        .when(F.array_size(values) < width, "too few fields")
+        .when(F.array_size(values) > width, "too many fields")
+    )
+
+
 def fields(record: Column) -> Column:
     """The values of a whole record that has lost its line end. An open quote ends with it."""
 
