@@ -16,10 +16,11 @@ import io
 import json
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,7 +80,12 @@ class TokenFiles:
         ``start`` counts the tokens of all documents before it. The bytes are its ids as
         little-endian unsigned 32-bit integers. ``content`` may put something derived from them in
         their place, and then they never leave the task that has read them.
+
+        Raises:
+            DataQualityError: If a shard is missing, or if one is not in the catalogue.
         """
+        if stray := self._unmatched_shards().orderBy("file").first():
+            raise DataQualityError(f"The shard {stray.file} of {self._folder} is {stray.fault}.")
         return self._decode([self._path(_SHARDS)], lambda shard: range(len(shard)), content)
 
     def look_up(self, doc_ids: Collection[int]) -> DataFrame:
@@ -93,6 +99,33 @@ class TokenFiles:
         paths = [self._path(_SHARDS, shard.file) for shard in shards]
         return self._decode(paths, lambda shard: [p for i in wanted for p in shard.places_of(i)])
 
+    def faults(self) -> DataFrame:
+        """Each ``file`` that is at fault, as after a bad copy; no rows if the corpus is sound.
+
+        The ``fault`` is ``missing``, ``unlisted`` or ``damaged``. Every frame is decompressed and
+        held against its checksum and the index, and every index against the catalogue.
+        """
+        codec = self.codec
+
+        def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [_contents(content.as_py(), codec) for content in batch["content"]]
+                figures = pa.array(found, pa.list_(pa.int64()))
+                yield pa.record_batch({"file": batch["file"], "found": figures})
+
+        shards = _shard_files(self._spark, [self._path(_SHARDS)])
+        inspected = shards.mapInArrow(inspect, "file string, found array<long>")
+        listed = F.array("documents", "tokens", "first_doc_id", "last_doc_id")
+        damaged = inspected.join(self.catalogue(), "file").where(~listed.eqNullSafe(F.col("found")))
+        return self._unmatched_shards().union(damaged.select("file", F.lit("damaged")))
+
+    def _unmatched_shards(self) -> DataFrame:
+        """Compares names only, and opens no shard."""
+        present = _shard_files(self._spark, [self._path(_SHARDS)]).select("file")
+        fault = F.when(F.col("rank").isNull(), "unlisted").when(F.isnull("is_present"), "missing")
+        both = self.catalogue().join(present.withColumn("is_present", F.lit(True)), "file", "full")
+        return both.select("file", fault.alias("fault")).dropna()
+
     def _decode(
         self,
         paths: list[str],
@@ -221,6 +254,20 @@ def _catalogue(shards: DataFrame) -> DataFrame:
     return headers.withColumn("first_token", through_own - F.col("tokens"))
 
 
+def _contents(content: bytes, codec: Codec) -> list[int | None] | None:
+    """A shard's documents, tokens, and first and last id; None if it cannot be read in full."""
+    try:
+        shard = Shard(io.BytesIO(content), codec)
+        sizes = [len(shard.token_ids(place)) for place in range(len(shard))]
+    except (ValueError, KeyError, TypeError, zstandard.ZstdError):
+        return None
+    *starts, tokens = accumulate(sizes, initial=0)
+    ids = [doc_id for doc_id in map(shard.doc_id, range(len(shard))) if doc_id is not None]
+    if starts != list(map(shard.start, range(len(shard)))) or ids != sorted(ids):
+        return None
+    return [len(shard), tokens, min(ids, default=None), max(ids, default=None)]
+
+
 def _decoded_blocks(file: str, shard: Shard, places: Iterable[int]) -> Iterator[pa.RecordBatch]:
     def block(documents: dict[int, np.ndarray]) -> pa.RecordBatch:
         widened = [ids.astype("<u4").tobytes() for ids in documents.values()]

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import shutil
 import struct
 import zlib
 from itertools import accumulate
@@ -12,7 +13,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from aeromart.errors import ConfigurationError
+from aeromart.errors import ConfigurationError, DataQualityError
 from aeromart.llm import queries
 from aeromart.llm.blocks import tokenizer_file
 from aeromart.llm.token_files import Sharding, TokenFiles, write_token_files
@@ -110,6 +111,23 @@ def test_a_document_is_read_without_its_neighbours(spark, folder, tmp_path):
         Shard(stream, Codec(2, b"another"))
 
 
+def test_a_bad_copy_is_refused_and_its_faults_are_listed(spark, folder, tmp_path):
+    shutil.copytree(folder, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
+    renamed, *spoilt = shard_files(tmp_path / "copy")[:5]
+    renamed.rename(renamed.with_name("part-stranger"))
+    # Corrupted on purpose: a frame's checksum, the length, a token count and the header.
+    for file, place in zip(spoilt, [slice(-5, -1), slice(-20, None), slice(524, 528), slice(4)]):
+        content = bytearray(file.read_bytes())
+        content[place] = b"XXXX"
+        file.write_bytes(content)
+
+    stored = TokenFiles(spark, str(tmp_path / "copy"))
+    strays = [(renamed.name, "missing"), ("part-stranger", "unlisted")]
+    assert rows(stored.faults()) == sorted([*strays, *[(f.name, "damaged") for f in spoilt]])
+    with pytest.raises(DataQualityError, match=f"{renamed.name} of .* is missing"):
+        stored.documents()
+
+
 def test_wide_ids_and_too_few_documents_to_train_on(spark, tmp_path):
     corpus = [(2, "two words"), (1, None)]
     stored = write_token_files(documents(spark, corpus), str(tmp_path), TOKENIZER, 70_000)
