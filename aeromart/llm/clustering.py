@@ -95,6 +95,23 @@ def cluster_embeddings(embeddings: DataFrame, k_means: KMeans = KMeans()) -> Clu
         return Clustering(centroids, keep(_assigned(vectors, centroids)))
 
 
+def assign_embeddings(
+    embeddings: DataFrame, centroids: Centroids, scale: int = KMeans.scale
+) -> Clustering:
+    """Put new embeddings into the clusters of an earlier run, which had the same ``scale``.
+
+    This is one scan without a shuffle, and the centroids do not move. Ties and odd rows are treated
+    as by ``cluster_embeddings``.
+
+    Raises:
+        ValueError: If there are no centroids, or if their lengths differ.
+    """
+    if len({len(centroid) for centroid in centroids}) != 1:
+        raise ValueError("There must be centroids, and all of one length.")
+    k_means = KMeans(clusters=len(centroids), dimensions=len(centroids[0]), scale=scale)
+    return Clustering(centroids, _assigned(_integer_vectors(embeddings, k_means), centroids))
+
+
 def _integer_vectors(embeddings: DataFrame, k_means: KMeans) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     is_finite = F.forall(components, lambda x: F.abs(x) < float("inf"))

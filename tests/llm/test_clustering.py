@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aeromart.llm.centroid_search import nearest_centroids
-from aeromart.llm.clustering import KMeans, cluster_embeddings
+from aeromart.llm.clustering import KMeans, assign_embeddings, cluster_embeddings
 from tests.llm.corpora import with_clashing_columns
 from tests.support.comparison import in_order, rows
 
@@ -107,3 +107,14 @@ def test_huge_components_decide_exactly(spark):
     reported = [(key, cluster, d if d < 2**63 else None) for key, cluster, d in assignments]
     assert rows(clustering.assignments) == reported
     assert rows(clustering.clusters(), "inertia") == [(None,)] * 2
+
+
+def test_new_embeddings_join_standing_clusters(spark):
+    centroids = [[2, 0], [0, 0], [0, 0], [-7, 9]]
+    usable = [(n or None, [n / 2 - 3, n % 5 / 2]) for n in range(12)] * 2
+    records = [*usable, (20, None), (21, [1.0]), (22, [math.nan, 0.0]), (23, [None, 0.0])]
+    assigned = assign_embeddings(embeddings(spark, records), centroids, scale=2).assignments
+    expected = [(key, *nearest([math.floor(2 * x) for x in v], centroids)) for key, v in usable]
+    assert rows(assigned) == in_order(expected)
+    with pytest.raises(ValueError, match="must be centroids"):
+        assign_embeddings(embeddings(spark, records), [])
