@@ -32,6 +32,12 @@ _SENTENCE_ENDS = [".", "!", "?"]
 _LEGAL_NEIGHBOURS = {"su", "ua", "au"}
 _ROW_ORDER = ("turn", "role", "text")
 _ROWS_AT_ONCE = 2000
+_TALLIES = {
+    trellis.DELETE: "deleted",
+    trellis.INSERT: "inserted",
+    trellis.KEEP: "kept",
+    trellis.REROLE: "reroled",
+}
 
 _EDITS = """conv_id long, segment long, step long, edit string, turn long, old_role string,
     role string, text string, fault string, cost long"""
@@ -63,6 +69,15 @@ class Repairs:
         remaining = self.edits().where(F.col("edit") != trellis.DELETE)
         return remaining.select("conv_id", "segment", "step", "role", "text")
 
+    def tallies(self) -> DataFrame:
+        """For each conversation, its number of each fault and each edit, and their ``cost``.
+
+        Unlike ``reports``, these are added up in parts, so no task sees a long conversation whole.
+        """
+        faults = [F.count_if(F.col("fault") == fault).alias(fault) for fault in trellis.FAULTS]
+        edits = [F.count_if(F.col("edit") == edit).alias(name) for edit, name in _TALLIES.items()]
+        return self.edits().groupBy("conv_id").agg(*faults, *edits, F.sum("cost").alias("cost"))
+
     def reports(self) -> DataFrame:
         """One row for each conversation.
 

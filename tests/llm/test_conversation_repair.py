@@ -99,3 +99,18 @@ def test_the_edits_of_a_worked_example(spark):
         (5, "R", 5, "assistant", None, 3),
     ]
     assert rows(repairs.reports())[0][:-1] == (1, 1, 0, 1, 1, 3, 13, "KIKDKR")
+
+
+def test_tallies_count_the_faults_and_edits_of_each_conversation(spark):
+    # These chat turns are made up for the test.
+    turns = spark.sql(
+        """SELECT * FROM VALUES
+            (1, 0, 'user', 'Hi.'), (1, 1, 'user', 'Hi.'), (1, 2, 'user', 'Hello.'),
+            (1, 3, NULL, NULL), (2, 0, 'assistant', 'Alone.'), (NULL, NULL, 'user', 'cut off')
+        AS turns(conv_id, turn, role, text)"""
+    )
+    assert rows(repair_conversations(turns).tallies()) == [
+        (None, 0, 0, 1, 1, 0, 0, 0, 4),
+        (1, 1, 1, 0, 2, 0, 1, 1, 11),
+        (2, 0, 0, 0, 0, 1, 1, 0, 3),
+    ]
