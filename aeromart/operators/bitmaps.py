@@ -35,12 +35,12 @@ def key_words(held: DataFrame, used: DataFrame | None = None) -> DataFrame:
     )
 
 
-def word_of_key() -> Column:
-    return F.shiftright(F.col("key").cast("long"), _SHIFT).alias("word")
+def word_of_key(key: str = "key") -> Column:
+    return F.shiftright(F.col(key).cast("long"), _SHIFT).alias("word")
 
 
-def bit_of_key() -> Column:
-    return F.expr(f"shiftleft(1L, int(coalesce(key, 0) & {_WORD_BITS - 1}))")
+def bit_of_key(key: str = "key") -> Column:
+    return F.expr(f"shiftleft(1L, int(coalesce(`{key}`, 0) & {_WORD_BITS - 1}))")
 
 
 def only_in(bits: str, other: str) -> Column:

@@ -1,14 +1,14 @@
 """Cut CSV files into records in parallel, although their values hold line breaks.
 
-Whether a line end closes a record depends on all quotes before it. But any stretch of text can be
-summed up by two facts: whether it ends inside quotes if it begins outside them, and if it begins
-inside. Such summaries compose, which makes framing a prefix scan.
+Whether a line end closes a record depends on all quotes before it, which makes framing a prefix
+scan (see ``quote_scan``).
 
 1. Tasks cut their byte ranges into *fragments*: a line end and the text up to the next one.
-2. Each range composes the summaries of its fragments, and counts its records for both cases.
-3. A scan over the ranges of a file tells each how it begins, and how many records precede it.
-4. Where every fragment of a range is a record, that numbers them without a shuffle. Other ranges
-   are scanned once more, and only the records of several fragments are then put together.
+2. They fold what each 64 fragments do to the quotes into one row, a *word*. Only words are scanned.
+3. Each range composes its words, and counts its records if it begins outside quotes and if inside.
+4. A scan over the ranges of a file tells each how it begins, and how many records precede it.
+5. Where every fragment of a range is a record, that numbers them. Other fragments look up their
+   word, and only the records of several fragments are then shuffled and put together.
 
 Spark's text source does not tell which line end it has met unless it cuts at one given byte. That
 byte is LF, unless a file has too long a stretch without one; then CR and the comma are tried.
@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aeromart.errors import DataQualityError
+from aeromart.operators.bitmaps import bit_of_key, word_of_key
 from aeromart.operators.sizing import bytes_setting
-from aeromart.sources import csv_syntax
+from aeromart.sources import csv_syntax, quote_scan
 from aeromart.sources.files import exact_path
 from aeromart.sources.scratch import materialize
 
@@ -35,6 +36,9 @@ MAX_PIECE_BYTES = 2**23
 MAX_RECORD_BYTES = 2**26
 """A record that covers whole byte ranges of more than this is taken for a runaway quote."""
 
+MAX_BROADCAST_WORDS = 500_000
+"""A word has 56 bytes. Beyond so many, the fragments that need one are shuffled to it."""
+
 _CUTS = "\n\r,"
 _MARK_BYTES = 3
 _RANGE = ["file", "range_start"]
@@ -81,11 +85,12 @@ def frame_records(
     """
     piece_bytes = min(MAX_PIECE_BYTES, bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
     attempts = [*[(cut, piece_bytes) for cut in _CUTS], ("\n", 2**31 - 1)]
-    pending, parts = dict(contents), []
+    pending, parts, header_range = dict(contents), [], 0
     for cut, limit in attempts:
         # Stored, because the ranges of another scan could end elsewhere.
         fragments = materialize(_fragments(spark, list(pending), cut, limit))
-        ranges = materialize(_ranges(fragments))
+        words = _words(fragments)
+        ranges = materialize(_ranges(words))
         found = [
             summary
             for summary in _file_summaries(ranges)
@@ -94,11 +99,13 @@ def frame_records(
         for summary in found:
             _check_quotes(summary, strict)
             del pending[summary.file]
+            header_range = max(header_range, summary.header_range)
         if found:
-            parts += _records(fragments, ranges.where(~F.col("file").isin(*pending)), cut)
+            parts += _records(fragments, words, ranges.where(~F.col("file").isin(*pending)), cut)
         if not pending:
             records = reduce(DataFrame.union, parts)
-            return Framed(records, records.where("record_no = 1").select("file", "text"))
+            headers = records.where(f"record_no = 1 AND range_start <= {header_range}")
+            return Framed(records.drop("range_start"), headers.select("file", "text"))
     raise DataQualityError(f"{min(pending)} has changed while it was being read.")
 
 
@@ -151,78 +158,62 @@ def _line(text: Column) -> Column:
     return F.substring_index(F.substring_index(_after_cut(text), "\r", 1), "\n", 1)
 
 
-def _with_history(stretches: DataFrame, window: WindowSpec) -> DataFrame:
-    """Compose the summaries of all earlier stretches, into ``flipped`` and ``forced``.
-
-    A stretch keeps the state, flips it or forces it. So only the last one that forces counts, and
-    whether an odd number have flipped since.
-    """
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    flipped = F.count_if(if_outside & ~if_inside).over(earlier) % 2 == 1
-    forces = F.when(if_outside == if_inside, if_outside != F.col("flipped"))
-    forced = F.last(forces, ignorenulls=True).over(earlier)
-    return stretches.withColumn("flipped", flipped).withColumn("forced", forced)
-
-
-def _begins_open(at_first: Column) -> Column:
-    """Whether a stretch begins inside quotes, given whether the first of its window does."""
-    return F.coalesce("forced", at_first) != F.col("flipped")
-
-
-def _ends_open(at_first: Column) -> Column:
-    inside = F.when(_begins_open(at_first), F.col("open_if_inside"))
-    return inside.otherwise(F.col("open_if_outside"))
-
-
-def _starts_record(at_first: Column) -> Column:
-    return F.col("begins_line") & F.col("is_filled") & ~_begins_open(at_first)
-
-
 def _in_range() -> WindowSpec:
-    return Window.partitionBy(*_RANGE).orderBy("place")
+    return Window.partitionBy(*_RANGE).orderBy("word")
+
+
+def _words(fragments: DataFrame) -> DataFrame:
+    """The words of each range, scanned. A partial aggregate makes them ahead of the shuffle."""
+    words = fragments.groupBy(*_RANGE, "file_size", word_of_key("place")).agg(
+        *quote_scan.folded("place"),
+        quote_scan.bits_of(F.col("begins_line"), "place").alias("line_bits"),
+        quote_scan.bits_of(F.col("is_filled"), "place").alias("filled_bits"),
+        *[F.sum(size).alias(size) for size in ("bytes", "content")],
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+    )
+    begins_file = (F.col("range_start") == 0) & (F.row_number().over(_in_range()) == 1)
+    first_line = F.when(begins_file, bit_of_key("first_place")).otherwise(0)
+    scanned = quote_scan.scan_rows(quote_scan.scan_bits(words), _in_range())
+    return scanned.withColumn("line_bits", F.col("line_bits").bitwiseOR(first_line))
 
 
-def _with_range_history(fragments: DataFrame) -> DataFrame:
-    begins_file = (F.col("range_start") == 0) & (F.row_number().over(_in_range()) == 1)
-    lines = fragments.withColumn("begins_line", F.col("begins_line") | begins_file)
-    return _with_history(lines, _in_range())
+def _record_starts(range_begins_open: Column) -> Column:
+    """The bits of the fragments of a word with which a record starts."""
+    inside = quote_scan.bits_beginning_open(quote_scan.begins_open(range_begins_open))
+    return F.col("line_bits").bitwiseAND(F.col("filled_bits")).bitwiseAND(F.bitwise_not(inside))
 
 
-def _ranges(fragments: DataFrame) -> DataFrame:
+def _ranges(words: DataFrame) -> DataFrame:
     """One row for each byte range, which is all that the windows over a whole file see."""
     cases = {"outside": F.lit(False), "inside": F.lit(True)}
-    summaries = (
-        _with_range_history(fragments)
-        .groupBy(*_RANGE, "file_size")
-        .agg(
-            *[F.max_by(_ends_open(c), "place").alias(f"open_if_{n}") for n, c in cases.items()],
-            *[F.count_if(_starts_record(c)).alias(f"records_if_{n}") for n, c in cases.items()],
-            *[F.sum(size).alias(size) for size in ("bytes", "content")],
-            F.min("place").alias("first_place"),
-            F.max("place").alias("last_place"),
-        )
+    ends = {name: F.max_by(quote_scan.ends_open(case), "word") for name, case in cases.items()}
+    summaries = words.groupBy(*_RANGE, "file_size").agg(
+        *[end.alias(f"open_if_{name}") for name, end in ends.items()],
+        *[F.sum(F.bit_count(_record_starts(c))).alias(f"records_if_{n}") for n, c in cases.items()],
+        *[F.sum(size).alias(size) for size in ("bytes", "content")],
+        F.min("first_place").alias("first_place"),
+        F.max("last_place").alias("last_place"),
     )
     file, outside = Window.partitionBy("file"), cases["outside"]
     in_file = file.orderBy("range_start")
-    records = F.when(_begins_open(outside), F.col("records_if_inside")).otherwise(
-        F.col("records_if_outside")
-    )
+    begins_open, ends_open = quote_scan.begins_open(outside), quote_scan.ends_open(outside)
+    records = F.when(begins_open, F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
     is_last = F.lead("range_start").over(in_file).isNull()
     # Every piece was counted with one cut, and the reader has dropped any byte-order mark.
     unread = F.col("file_size") - F.sum("bytes").over(file)
     ends_with_cut = unread.isin(0, _MARK_BYTES)
     all_start_records = records == F.col("last_place") - F.col("first_place") + 1
-    return _with_history(summaries, in_file).select(
+    return quote_scan.scan_rows(summaries, in_file).select(
         *_RANGE,
         "first_place",
-        (all_start_records & ~_ends_open(outside)).alias("is_regular"),
+        (all_start_records & ~ends_open).alias("is_regular"),
         "content",
         unread.alias("unread"),
-        _begins_open(outside).alias("begins_open"),
+        begins_open.alias("begins_open"),
         (F.sum(records).over(in_file) - records).alias("records_before"),
         F.when(records == 0, F.col("bytes")).alias("covered_bytes"),
-        (is_last & _ends_open(outside)).alias("is_unclosed"),
+        (is_last & ends_open).alias("is_unclosed"),
         F.when(is_last & ends_with_cut, F.col("last_place")).alias("place_before_final_cut"),
     )
 
@@ -237,6 +228,7 @@ def _file_summaries(ranges: DataFrame) -> list[Row]:
             F.max("unread").alias("unread"),
             F.bool_or("is_unclosed").alias("is_unclosed"),
             (F.max("covered") > MAX_RECORD_BYTES).alias("runs_away"),
+            F.max(F.when(F.col("records_before") == 0, F.col("range_start"))).alias("header_range"),
         )
         .collect()
     )
@@ -251,39 +243,68 @@ def _check_quotes(summary: Row, strict: bool) -> None:
         raise DataQualityError(_UNCLOSED.format(summary.file))
 
 
-def _records(fragments: DataFrame, ranges: DataFrame, cut: str) -> list[DataFrame]:
+def _records(
+    fragments: DataFrame, words: DataFrame, ranges: DataFrame, cut: str
+) -> list[DataFrame]:
     """The records of regular ranges, the others of one fragment, and those of several."""
-    text, cuts_lines = F.col("text"), F.lit(cut != ",")
-    is_regular = F.col("is_regular") & cuts_lines
+    is_regular = F.col("is_regular") & F.lit(cut != ",")
     regular = fragments.join(ranges.where(is_regular), _RANGE).select(
-        "file",
+        *_RANGE,
         F.expr("records_before + place - first_place + 1 AS record_no"),
-        _line(text).alias("text"),
+        _line(F.col("text")).alias("text"),
     )
+    numbered = _numbered(fragments, materialize(_decided(words, ranges.where(~is_regular))), cut)
+    in_order = F.sort_array(F.collect_list(F.struct("range_start", "place", "text")))["text"]
+    joined = materialize(
+        numbered.where("NOT is_whole AND text IS NOT NULL")
+        .groupBy("file", "record_no")
+        .agg(F.min("range_start").alias("range_start"), F.array_join(in_order, "").alias("text"))
+        .where("text != ''")
+    )
+    return [part.select(*regular.columns) for part in (regular, numbered.where("is_whole"), joined)]
+
+
+def _decided(words: DataFrame, ranges: DataFrame) -> DataFrame:
+    """What is true of the fragments of each word, now that it is known how their range begins."""
+    known = ranges.select(*_RANGE, "begins_open", "records_before", "place_before_final_cut")
+    at_first, records = F.col("begins_open"), F.bit_count("start_bits")
+    earlier_in_range = F.sum(records).over(_in_range()) - records
+    return (
+        words.join(known, _RANGE)
+        .withColumn("start_bits", _record_starts(at_first))
+        .select(
+            *("word", "first_place", "last_place", "place_before_final_cut", "start_bits"),
+            quote_scan.bits_ending_open(quote_scan.begins_open(at_first)).alias("open_bits"),
+            (F.col("records_before") + earlier_in_range).alias("records_before"),
+        )
+    )
+
 
-    starts, ends_open = (test(F.col("begins_open")) for test in (_starts_record, _ends_open))
-    final_cut = F.when(F.col("place") == F.col("place_before_final_cut"), cut).otherwise("")
+def _numbered(fragments: DataFrame, decided: DataFrame, cut: str) -> DataFrame:
+    """The fragments of the decided words, each with its ``record_no`` and its share of the text."""
+    text, place, cuts_lines = F.col("text"), F.col("place"), F.lit(cut != ",")
+    starts, ends_open = (
+        F.col(bits).bitwiseAND(bit_of_key("place")) != 0 for bits in ("start_bits", "open_bits")
+    )
+    starts_so_far = F.bit_count(F.expr("shiftleft(start_bits, int(63 - (place & 63)))"))
+    final_cut = F.when(place == F.col("place_before_final_cut"), cut).otherwise("")
     own_text = F.concat(
         F.when(starts, "").otherwise(F.substring(text, 1, 1)),
         F.when(ends_open, _after_cut(text)).otherwise(_line(text)),
         F.when(ends_open | ~cuts_lines, final_cut).otherwise(""),
     )
     is_empty_line = F.col("begins_line") & ~F.col("is_filled") & ~ends_open
-    so_far = _in_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = materialize(
-        _with_range_history(fragments.join(ranges.where(~is_regular), _RANGE)).select(
-            *_RANGE,
-            "place",
-            (F.col("records_before") + F.count_if(starts).over(so_far)).alias("record_no"),
-            F.when(~is_empty_line, own_text).alias("text"),
-            (starts & ~ends_open & cuts_lines).alias("is_whole"),
-        )
+
+    are_few = decided.count() <= MAX_BROADCAST_WORDS
+    # Where a task went on to its next range, two words have the same number.
+    is_own = (word_of_key("place") == F.col("word")) & place.between(
+        F.col("first_place"), F.col("last_place")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("range_start", "place", "text")))["text"]
-    joined = materialize(
-        numbered.where("NOT is_whole AND text IS NOT NULL")
-        .groupBy("file", "record_no")
-        .agg(F.array_join(in_order, "").alias("text"))
-        .where("text != ''")
+    numbered = fragments.join(F.broadcast(decided) if are_few else decided, is_own).select(
+        *_RANGE,
+        "place",
+        (F.col("records_before") + starts_so_far).alias("record_no"),
+        F.when(~is_empty_line, own_text).alias("text"),
+        (starts & ~ends_open & cuts_lines).alias("is_whole"),
     )
-    return [regular, numbered.where("is_whole").select(*regular.columns), joined]
+    return numbered if are_few else materialize(numbered)

@@ -109,10 +109,11 @@ def test_one_large_file_with_line_breaks_is_split_evenly(spark, tmp_path, attemp
     assert final_cut == cut and len(sizes) > 8 and max(sizes) < 4200
 
 
-def test_one_line_break_makes_only_its_own_range_be_shuffled(spark, tmp_path, monkeypatch):
-    stored, materialize = [], csv_framing.materialize
+def test_one_line_break_makes_only_its_own_record_be_shuffled(spark, tmp_path, monkeypatch):
+    stored, plans, materialize = [], [], csv_framing.materialize
 
     def recording(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
         stored.append(materialize(table))
         return stored[-1]
 
@@ -120,8 +121,19 @@ def test_one_line_break_makes_only_its_own_range_be_shuffled(spark, tmp_path, mo
     lines = [f'{n},"x",y{LINE_ENDS[n % 3]}' for n in range(4000)]
     text = "".join(["a,b,c\n", *lines[:2500], '"two\r\nlines",,\n', *lines[2500:]])
     assert rows(read(splitting_at(spark, 4000), tmp_path, [text])) == python_records(text)
-    fragments, _, scanned_again, joined = (table.count() for table in stored)
-    assert scanned_again < fragments / 5 and joined == 1
+    fragments, _, words, joined = (table.count() for table in stored)
+    assert 64 * words < fragments / 5 and joined == 1
+    assert plans[-1].count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("cut", ["\n", ","])
+def test_words_too_many_to_broadcast_give_the_same_records(spark, tmp_path, monkeypatch, cut):
+    always_cut_at(monkeypatch, cut)
+    monkeypatch.setattr(csv_framing, "MAX_BROADCAST_WORDS", 0)
+    session = splitting_at(spark, 4000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = ["a,b,c\n" + well_formed(random.Random(n), n, LINE_ENDS) for n in (7, 20, 900)]
+    assert rows(read(session, tmp_path, texts)) == python_records(*texts)
 
 
 def test_a_file_with_no_byte_to_cut_at_is_still_read(spark, tmp_path, attempts):
