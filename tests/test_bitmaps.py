@@ -52,3 +52,5 @@ def test_the_audit_counts_every_row_of_an_unused_repeated_key(spark, tmp_path):
     star = Star.from_folder(spark, write_tables(tmp_path, {COUNTRY: countries, FACT: facts}))
     audit = {name: tuple(figures) for name, *figures in rows(audit_keys(star))}
     assert audit["dw_country"] == (7, 2, 3, 2, 4) and audit["dw_fact"][:2] == (5, 2)
+    # No fact has a date, and each counts once although the first finds its country twice.
+    assert audit["dw_date"][2] == audit["dw_fact"][2] == 5
