@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aeromart.operators.bitmaps import absent_keys, key_words
 from aeromart.operators.buckets import HOT, join_buckets
 from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
+from aeromart.operators.key_sets import KeySet, key_set
 from aeromart.operators.rollups import level_columns, roll_up
 from aeromart.operators.sizing import fits_broadcast
 from aeromart.schemas import (
@@ -107,6 +108,16 @@ class Star:
         keys = checkpoint(absent_keys(key_words(held, used)).selectExpr(f"key AS {AIRPORT.key}"))
         return F.broadcast(keys) if keys.count() <= MAX_MISSING_AIRPORTS else None
 
+    @cached_property
+    def passenger_keys(self) -> KeySet | None:
+        """The passengers' keys as a bitmap, if that spares a shuffle of the facts.
+
+        Unlike the airports, the passengers that facts name are nearly as many as the facts, so
+        finding the missing ones would take such a shuffle itself.
+        """
+        keys = self._members(PASSENGER, ())
+        return None if fits_broadcast(keys) else key_set(keys, PASSENGER.key)
+
     def probe(self, dimension: Table) -> Callable[[], HotKeys]:
         """How a join of the facts with a dimension finds its hot keys, if it needs them."""
         return lambda: self.hot_keys.get(dimension.key, {})
@@ -179,6 +190,9 @@ class Star:
             if dimension is AIRPORT and self.missing_airports is not None:
                 facts = facts.join(self.missing_airports.withColumn(mark, F.lit(True)), key, "left")
                 failures.append(F.when(F.col(mark) | F.isnull(key), key))
+            elif dimension is PASSENGER and self.passenger_keys is not None:
+                facts = self.passenger_keys.mark(facts, key, mark)
+                failures.append(F.when(~F.col(mark), key))
             else:
                 facts = self._join(facts, dimension, [f"true AS {mark}"], "left")
                 failures.append(F.when(F.isnull(mark), key))
@@ -198,6 +212,8 @@ class Star:
         if dimension is AIRPORT and self.missing_airports is not None:
             keyed = facts.where(F.col(AIRPORT.key).isNotNull())
             return keyed.join(self.missing_airports, AIRPORT.key, "left_anti")
+        if dimension is PASSENGER and self.passenger_keys is not None:
+            return self.passenger_keys.keep(facts, PASSENGER.key)
         return self._join(facts, dimension, (), "left_semi")
 
     def _join(
