@@ -21,7 +21,7 @@ from aeromart.sources.files import join_path
 def define_analysis_view(schema: CatalogSchema) -> Star:
     """Create or replace ``analysis_base`` over the schema's star, and return that star."""
     star = catalog_star(schema)
-    schema.create_view(VIEW_NAME, view_query(schema.identifier, star.hot_keys))
+    schema.create_view(VIEW_NAME, view_query(schema.identifier, star))
     return star
 
 

@@ -1,10 +1,12 @@
 """The star flattened into one wide table, for ad-hoc SQL."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from aeromart.operators.joins import HotKeys, pieces_sql
-from aeromart.plans.star import JOIN_ORDER, MEASURES, owner
-from aeromart.schemas import FACT, Table
+from pyspark.sql import functions as F
+
+from aeromart.operators.joins import pieces_sql
+from aeromart.plans.star import JOIN_ORDER, MEASURES, Star, owner
+from aeromart.schemas import FACT, PASSENGER, Table
 
 VIEW_NAME = "analysis_base"
 VIEW_COLUMNS = (
@@ -20,23 +22,50 @@ VIEW_COLUMNS = (
 )
 
 
-def view_query(identifier: Callable[[str], str], hot_keys: Mapping[str, HotKeys]) -> str:
-    """The view as Spark SQL. ``identifier`` gives the catalog name of each star table.
+def view_query(identifier: Callable[[str], str], star: Star) -> str:
+    """The view as Spark SQL. ``identifier`` gives the catalog name of each table of the star.
 
-    The view salts the given hot keys, so it stays balanced under any reader's settings. If others
-    become hot later, it is slower but still right.
+    The view splits the keys that are hot now, so it stays balanced under any reader's settings. If
+    others become hot later, it is slower but still right.
     """
 
     def join(dimension: Table) -> str:
         members, own_key = identifier(dimension.name), f"{FACT.name}.{dimension.key}"
         condition = f"{own_key} = {dimension.name}.{dimension.key}"
-        if hot := hot_keys.get(dimension.key):
+        if hot := star.hot_keys.get(dimension.key):
             salts = f"explode(sequence(0, {pieces_sql(dimension.key, hot)} - 1))"
             members = f"(SELECT *, {salts} AS salt FROM {members})"
             own_salt = f"pmod(xxhash64({FACT.key}), {pieces_sql(own_key, hot)})"
             condition += f" AND {own_salt} = {dimension.name}.salt"
         return f"JOIN {members} AS {dimension.name} ON {condition}"
 
-    columns = ", ".join(f"{owner(column).name}.{column}" for column in VIEW_COLUMNS)
-    joins = " ".join(map(join, JOIN_ORDER))
-    return f"SELECT {columns} FROM {identifier(FACT.name)} AS {FACT.name} {joins}"
+    def source(column: str) -> Table:
+        return FACT if owner(column) is PASSENGER else owner(column)
+
+    columns = ", ".join(f"{source(column).name}.{column}" for column in VIEW_COLUMNS)
+    joins = " ".join(join(dimension) for dimension in JOIN_ORDER if dimension is not PASSENGER)
+    return f"SELECT {columns} FROM ({_with_passengers(identifier, star)}) AS {FACT.name} {joins}"
+
+
+def _with_passengers(identifier: Callable[[str], str], star: Star) -> str:
+    """The facts with their passengers, joined in place if both lie in like buckets.
+
+    A salt would undo the buckets. So the hot passengers, of which there are fewer than shuffle
+    partitions, are broadcast in a branch of their own, and the other branch skips their files.
+    """
+    key, facts, passengers = PASSENGER.key, identifier(FACT.name), identifier(PASSENGER.name)
+    joined = f"* FROM {facts} JOIN {passengers} AS passengers USING ({key})"
+    if not (hot := _hot_passengers(star)):
+        return f"SELECT {joined}"
+    others = " AND ".join(f"{key} != {value}" for value in hot)
+    return (
+        f"SELECT {joined} WHERE {others} UNION ALL "
+        f"SELECT /*+ BROADCAST(passengers) */ {joined} WHERE {key} IN ({', '.join(map(str, hot))})"
+    )
+
+
+def _hot_passengers(star: Star) -> list[int]:
+    if not (hashes := list(star.hot_keys.get(PASSENGER.key, ()))):
+        return []
+    keys = star.fact.select(PASSENGER.key).dropna().where(F.xxhash64(PASSENGER.key).isin(hashes))
+    return sorted(key for (key,) in keys.distinct().collect())

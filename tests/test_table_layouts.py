@@ -7,9 +7,11 @@ import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.jobs.cubes import refresh_cubes
+from aeromart.jobs.cubes import define_analysis_view, refresh_cubes
 from aeromart.jobs.load import catalog_star, copy_star
+from aeromart.operators import key_sets
 from aeromart.plans import star as star_module
+from aeromart.plans.cubes.analysis_view import VIEW_COLUMNS, VIEW_NAME
 from aeromart.plans.cubes.definitions import GEOGRAPHY_CUBE, NAVAID_CUBE, PASSENGER_CUBE, TIME_CUBE
 from aeromart.plans.star import Star
 from aeromart.schemas import AIRPORT, FACT, PASSENGER
@@ -62,6 +64,38 @@ def test_loaded_facts_meet_passengers_in_place_and_in_balance(wide_spark, sample
     assert rows(catalog_star(schema).flatten(columns, require=())) == rows(joined)
 
 
+def test_the_stored_view_keeps_to_the_buckets_despite_hot_passengers(
+    wide_spark, sample_dir, tmp_path
+):
+    source = Star.from_folder(wide_spark, sample_dir)
+    (known,) = source.table(PASSENGER).agg(F.max(PASSENGER.key)).first()
+    crowded = F.expr(f"decode(fact_id % 6, 0, {known}, 1, -5, 2, NULL, passenger_key)")
+    source = source.with_facts(source.fact.withColumn(PASSENGER.key, crowded))
+    schema = CatalogSchema(wide_spark, "bucketed_view", str(tmp_path))
+    copy_star(source, schema)
+    define_analysis_view(schema)
+
+    view, expected = schema.read(VIEW_NAME), rows(source.flatten(VIEW_COLUMNS))
+    assert PASSENGER.key not in shuffle_keys(view) and rows(view) == expected
+    assert view.where(F.col(PASSENGER.key) == known).count() > len(expected) / 5
+
+    schema.save(FACT.name, source.fact)
+    assert rows(schema.read(VIEW_NAME)) == expected
+
+
+@pytest.mark.parametrize("keys_are_dense", [True, False])
+def test_facts_are_not_shuffled_just_to_find_their_passenger(
+    shuffling_spark, awkward_dir, monkeypatch, keys_are_dense
+):
+    if not keys_are_dense:
+        monkeypatch.setattr(key_sets, "MAX_LISTED_WORDS", 0)
+    star = Star.from_folder(shuffling_spark, awkward_dir)
+    cells = TIME_CUBE.build(star)
+    for plan in (cells, star.checked_facts()):
+        assert (PASSENGER.key in shuffle_keys(plan)) != keys_are_dense
+    assert_matches_sql(cells, load_statements()[TIME_CUBE.name], awkward_dir)
+
+
 @pytest.mark.parametrize("cube", [TIME_CUBE, PASSENGER_CUBE], ids=lambda cube: cube.name)
 @pytest.mark.parametrize("few_are_missing", [True, False])
 def test_facts_are_not_shuffled_just_to_find_their_airport(
