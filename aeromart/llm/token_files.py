@@ -99,6 +99,22 @@ class TokenFiles:
         paths = [self._path(_SHARDS, shard.file) for shard in shards]
         return self._decode(paths, lambda shard: [p for i in wanted for p in shard.places_of(i)])
 
+    def token_range(self, start: int, stop: int) -> DataFrame:
+        """``documents`` cut to the corpus's tokens from ``start`` up to, but without, ``stop``.
+
+        This resumes a training run at a position, or shows which documents one of its batches held.
+        Only the shards in the range are opened. Positions beyond the corpus give no rows.
+        """
+        first_token, own_start = F.col("first_token"), F.col("start")
+        overlaps = (first_token < stop) & (first_token + F.col("tokens") > start)
+        shards = self.catalogue().where(overlaps).select("file").collect()
+        paths = [self._path(_SHARDS, shard.file) for shard in shards]
+        begin = F.greatest(own_start, F.lit(start))
+        size = F.least(own_start + F.col("n_tokens"), F.lit(stop)) - begin
+        content = F.substr("token_bytes", 4 * (begin - own_start) + 1, 4 * size)
+        touched = self._decode(paths, lambda shard: range(len(shard))).where(size > 0)
+        return touched.withColumns({"start": begin, "n_tokens": size, "token_bytes": content})
+
     def faults(self) -> DataFrame:
         """Each ``file`` that is at fault, as after a bad copy; no rows if the corpus is sound.
 

@@ -93,6 +93,24 @@ def test_a_lookup_opens_only_the_shards_of_its_ids(spark, folder):
     assert not stored.look_up([2**62 + 1]).collect() and not stored.look_up([]).collect()
 
 
+def test_a_token_range_is_a_slice_of_all_tokens(spark, folder):
+    stored = TokenFiles(spark, str(folder))
+
+    def tokens(found):
+        return [
+            (row.start + place, row.doc_id, row.token_bytes[4 * place : 4 * place + 4])
+            for row in sorted(found.collect(), key=lambda row: row.start)
+            for place in range(max(row.n_tokens, len(row.token_bytes) // 4))
+        ]
+
+    everything = tokens(stored.documents())
+    (border,) = max(rows(stored.catalogue(), "first_token"))
+    for start, stop in [(border - 70, border + 5), (len(everything) - 3, 2**40), (0, 0)]:
+        found = stored.token_range(start, stop)
+        assert tokens(found) == everything[start:stop]
+        assert sum("/shards/" in file for file in found.inputFiles()) <= 3
+
+
 def test_a_document_is_read_without_its_neighbours(spark, folder, tmp_path):
     codec, original = TokenFiles(spark, str(folder)).codec, shard_files(folder)[-2].read_bytes()
     # The last frame is corrupted on purpose.
