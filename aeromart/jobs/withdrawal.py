@@ -18,6 +18,7 @@ from aeromart.jobs.incremental import (
     stored_star,
 )
 from aeromart.operators.differences import count_changes
+from aeromart.operators.key_sets import join_few
 from aeromart.plans.cubes.definitions import CUBES
 from aeromart.plans.etl.dimensions import ALL_DIMENSIONS, Dimension
 from aeromart.plans.quality.star_audits import check_foreign_keys
@@ -95,11 +96,11 @@ def withdraw_and_refresh(store: TableStore, batch: Batch, cube_schema: CatalogSc
 
     states = {t.name: (old_star.table(t), star.table(t), [t.key]) for t in STAR_TABLES}
     states |= {cube.name: (old_cubes[cube], cubes[cube], cube.key) for cube in CUBES}
-    changes = [
-        count_changes(*state).select(F.lit(name).alias("table_name"), "*")
-        for name, state in states.items()
-    ]
-    return reduce(DataFrame.union, changes)
+
+    def changes(name: str) -> DataFrame:
+        return count_changes(*states[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, for_each(store.spark, changes, states))
 
 
 def _appended_facts(snapshot: Snapshot) -> DataFrame:
@@ -120,8 +121,8 @@ def _members_losing_their_record(snapshot: Snapshot, batch: Batch) -> DataFrame:
     )
     bereft = firsts.where(~fact_id.eqNullSafe(F.col("first_fact"))).drop("first_fact")
     bereft = materialize(bereft.join(snapshot.read(ADDED_MEMBERS), MEMBER))
-    heirs = bereft.join(facts.select(FACT.key, *_RECORD), FACT.key)
-    described = heirs.join(snapshot.read(DELIVERED_RECORDS), _RECORD)
+    heirs = materialize(join_few(bereft, facts.select(FACT.key, *_RECORD), [FACT.key]))
+    described = join_few(heirs, snapshot.read(DELIVERED_RECORDS), _RECORD)
     return described.unionByName(bereft.where(fact_id.isNull()), allowMissingColumns=True)
 
 

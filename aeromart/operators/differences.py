@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.sizing import fits_broadcast
+from aeromart.operators.stored_joins import store_alike
+
 
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: how many rows there were and are, and how many were removed, added or changed.
 
     Rows are matched by their unique ``key``. There and in all other columns, null equals null.
     """
+    values = [column for column in before.columns if column not in key]
+    is_small = fits_broadcast(before) and fits_broadcast(after)
+    states = [rows.select(F.struct(*key).alias("_key"), *values) for rows in (before, after)]
+    before, after = states if is_small else store_alike(states, "_key")
 
     def boxed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*key).alias("key"), F.struct(*before.columns).alias(name))
+        return rows.select("_key", F.struct(*values).alias(name))
 
     old, new = F.col("old"), F.col("new")
     return (
         boxed(before, "old")
-        .join(boxed(after, "new"), "key", "full")
+        .join(boxed(after, "new"), "_key", "full")
         .agg(
             F.count(old).alias("rows_before"),
             F.count(new).alias("rows_after"),

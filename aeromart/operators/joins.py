@@ -23,7 +23,9 @@ PIECES_PER_SHARE = 4
 HotKeys = Mapping[int, int]
 """For the hash of each hot key, the number of pieces that its rows are split into."""
 
-_SALT = "_salt"
+SALT = "_salt"
+"""The piece of its key that a row belongs to."""
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -54,10 +56,18 @@ def join_lookup(
     hot = hot_keys() if hot_keys else sample_hot_keys(rows, [key], spread_by)[key]
     if not hot:
         return rows.join(lookup, key, how)
-    pieces = F.expr(pieces_sql(f"`{key}`", hot))
-    scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return scattered.join(copied, [key, _SALT], how).drop(_SALT)
+    scattered = scatter(rows, key, hot, spread_by)
+    return scattered.join(copy_to_pieces(lookup, key, hot), [key, SALT], how).drop(SALT)
+
+
+def scatter(rows: DataFrame, key: str, hot: HotKeys, spread_by: str) -> DataFrame:
+    """Add ``SALT``, which splits the rows of hot keys by a hash of ``spread_by``."""
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), _pieces(key, hot)).cast("int"))
+
+
+def copy_to_pieces(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Each row once for every ``SALT`` that ``scatter`` can give its key."""
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _pieces(key, hot) - 1)))
 
 
 def join_counted(
@@ -78,11 +88,16 @@ def pieces_sql(key: str, hot: HotKeys) -> str:
     return f"if(xxhash64({key}) IN ({hashes}), {pieces}[xxhash64({key})], 1)"
 
 
-def sample_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str, HotKeys]:
-    """The hot keys of each of several columns, from one pass over ``rows``."""
+def sample_hot_keys(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, width: int | None = None
+) -> dict[str, HotKeys]:
+    """The hot keys of each of several columns, from one pass over ``rows``.
+
+    The fair share is that of one of ``width`` partitions, by default as many as a shuffle has.
+    """
     # Sampling by a hash is a filter, which Spark applies before the joins that lead to ``rows``.
     sample = rows.where(F.hash(spread_by).between(0, int(HOT_KEY_SAMPLE_FRACTION * 2**32)))
-    return _heavy_keys(sample, keys, F.lit(1), MIN_SAMPLED_ROWS)
+    return _heavy_keys(sample, keys, F.lit(1), MIN_SAMPLED_ROWS, width)
 
 
 def without_keys(reduced: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -94,14 +109,18 @@ def without_keys(reduced: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return settled(reduced, key).join(known, key, "left_anti")
 
 
+def _pieces(key: str, hot: HotKeys) -> Column:
+    return F.expr(pieces_sql(f"`{key}`", hot)) if hot else F.lit(1)
+
+
 def _heavy_keys(
-    rows: DataFrame, keys: Sequence[str], weight: Column, min_weight: int
+    rows: DataFrame, keys: Sequence[str], weight: Column, min_weight: int, width: int | None = None
 ) -> dict[str, HotKeys]:
     """Hashes stand in for the keys, so null, long and composite keys need no special care.
 
     Fewer keys than there are partitions can exceed the fair share, which bounds what is collected.
     """
-    width = shuffle_width(rows.sparkSession)
+    width = width or shuffle_width(rows.sparkSession)
     # The entry at place 0 is the same in every row, so its weight is the total.
     hashes = F.array(F.lit(0).cast("long"), *[F.xxhash64(key) for key in keys])
     entries = rows.select(F.posexplode(hashes).alias("place", "hash"), weight.alias("weight"))

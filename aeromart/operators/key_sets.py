@@ -5,12 +5,14 @@ For sparse keys those are the words that hold any. For surrogate keys they are t
 any, so that keys without gaps take two rows however many they are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.bitmaps import bit_of_key, word_of_key
+from aeromart.operators.sizing import fits_broadcast
 from aeromart.sources.scratch import checkpoint
 
 MAX_LISTED_WORDS = 2_000_000
@@ -18,6 +20,7 @@ MAX_LISTED_WORDS = 2_000_000
 
 _WORD, _BITS = "_word", "_bits"
 _FULL = -1
+_HASH, _HASH_VALUES = "_hash", 2**26
 
 
 @dataclass(frozen=True)
@@ -55,3 +58,15 @@ def key_set(table: DataFrame, key: str) -> KeySet | None:
         return KeySet(words, range(0))
     spanned = table.sparkSession.range(first, last + 1).toDF(_WORD).join(words, _WORD, "left")
     return KeySet(checkpoint(spanned.fillna(0).where(~is_full)), range(first, last + 1))
+
+
+def join_few(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of stored tables that shuffles little more of ``many`` than its matches.
+
+    A bitmap of the hashed keys of ``few``, of bounded size, turns most other rows away beforehand.
+    The keys have the same types in both tables.
+    """
+    hashed = F.pmod(F.xxhash64(*keys), _HASH_VALUES)
+    if not fits_broadcast(many) and (wanted := key_set(few.select(hashed.alias(_HASH)), _HASH)):
+        many = wanted.keep(many.withColumn(_HASH, hashed), _HASH).drop(_HASH)
+    return few.join(many, list(keys))

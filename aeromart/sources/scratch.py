@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -21,6 +21,8 @@ _NO_STATISTICS = {
     "parquet.column.statistics.enabled": False,
     "parquet.size.statistics.enabled": False,
 }
+# The second version of the format stores ascending ids and positions as their differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
 
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -57,18 +59,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, folder: str | None = None, *, compact: bool = False) -> DataFrame:
     """Compute ``df`` once, into Parquet, in a new scratch folder unless one is given.
 
     For results that may be large: later plans know their true size and read only the columns
-    that they need.
+    that they need. ``compact`` spends some time to save space.
     """
     spark = df.sparkSession
     folder = folder or scratch_folder(spark, "table")
-    df.write.options(**_NO_STATISTICS).parquet(folder)
+    df.write.options(**_NO_STATISTICS, **(_COMPACT if compact else {})).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """``materialize`` in buckets, so that later plans join and group by ``keys`` unshuffled.
+
+    Spark writes buckets only for a catalog table. The table is external, so its name can go at
+    once, while its files last as long as any in scratch space.
+    """
+    spark, name = df.sparkSession, f"aeromart_scratch_{uuid.uuid4().hex}"
+    writer = df.write.options(**_NO_STATISTICS, **_COMPACT, path=scratch_folder(spark, "buckets"))
+    try:
+        writer.bucketBy(buckets, *keys).saveAsTable(name, "parquet")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a reliable checkpoint. Cheaper than Parquet for aggregates."""
     context = df.sparkSession.sparkContext
