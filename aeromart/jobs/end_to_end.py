@@ -42,7 +42,8 @@ class RawToReports:
     """One run, which owns the folder ``output``.
 
     Stages hand over only through what they store, and each replaces its own output. A marker in
-    ``_stages`` records that a stage has finished.
+    ``_stages`` records that a stage has finished. The staged and the cleaned flight records would
+    be most of what a run writes, so their CSV files are compressed.
     """
 
     def __init__(self, spark: SparkSession, settings: RunSettings, output: str):
@@ -75,6 +76,7 @@ class RawToReports:
             self._path("etl"),
             strict_dates=self._settings.strict_dates,
             byte_order_mark=self._settings.byte_order_mark,
+            gzip_records=True,
         )
 
     def load(self) -> None:

@@ -35,12 +35,18 @@ _log = logging.getLogger(__name__)
 
 
 def run_etl(
-    delivery: Delivery, output: str, *, strict_dates: bool = False, byte_order_mark: bool = False
+    delivery: Delivery,
+    output: str,
+    *,
+    strict_dates: bool = False,
+    byte_order_mark: bool = False,
+    gzip_records: bool = False,
 ) -> DataFrame:
     """Build a new warehouse as CSV below ``output``, replacing what an earlier run left there.
 
     Writes ``staging/<table>``, ``warehouse/<table>``, ``unreadable_dates``, ``summary`` and
     ``table_counts``. Returns the last: each table's row count as read back from storage.
+    ``gzip_records`` compresses the two staging tables of flight records, the bulk of the output.
 
     Raises:
         DataQualityError: If too many flight records were lost, if any were multiplied, or if
@@ -53,7 +59,9 @@ def run_etl(
         """Write a layer's tables, and return the layer of each."""
 
         def export_table(name: str) -> None:
-            write_csv(tables[name], join_path(output, layer, name), byte_order_mark=byte_order_mark)
+            folder = join_path(output, layer, name)
+            gzip = gzip_records and name in (STAGED_FLIGHTS, CLEANED_RECORDS)
+            write_csv(tables[name], folder, byte_order_mark=byte_order_mark, gzip=gzip)
 
         for_each(spark, export_table, tables)
         return dict.fromkeys(tables, layer)

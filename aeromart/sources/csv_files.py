@@ -34,15 +34,19 @@ _JUDGING = {"columnNameOfCorruptRecord": "text", "columnPruning": False}
 _DAMAGE_TYPE = "struct<fault: string, file: string, text: string>"
 
 
-def write_csv(df: DataFrame, folder: str, *, byte_order_mark: bool = False) -> None:
+def write_csv(
+    df: DataFrame, folder: str, *, byte_order_mark: bool = False, gzip: bool = False
+) -> None:
     """Write one file per partition, replacing earlier output.
 
-    Spreadsheet programs need the byte-order mark to recognise UTF-8.
+    Spreadsheet programs need the byte-order mark to recognise UTF-8. With ``gzip`` the files end
+    in ``.csv.gz``, and each is read back by one task.
     """
     files.check_replaceable(df.sparkSession, folder)
     if byte_order_mark:
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
-    df.write.options(**_DIALECT, emptyValue="").csv(folder, mode="overwrite")
+    writer = df.write.options(**_DIALECT, emptyValue="")
+    writer.csv(folder, mode="overwrite", compression="gzip" if gzip else None)
 
 
 def write_report(
