@@ -19,7 +19,7 @@ from aeromart.sources.csv_files import write_csv
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.files import exists, join_path, qualified
 from aeromart.sources.literals import literal_rows
-from aeromart.sources.scratch import materialize, scratch_scope
+from aeromart.sources.scratch import scratch_scope
 from aeromart.sources.tables import record_json
 
 STAGING = "staging"
@@ -68,10 +68,10 @@ def run_etl(
 
     with scratch_scope(spark):
         # Flights are cleaned and matched once. Every table at flight grain is cut from this copy.
-        keyed = keyed_lookups(delivery)
+        keyed = keyed_lookups(delivery, without=_UNUSED_COLUMNS)
         matched, raw_rows = together(
             spark,
-            lambda: materialize(match_delivery(delivery, keyed.lookups).drop(*_UNUSED_COLUMNS)),
+            lambda: keyed.for_reuse(match_delivery(delivery, keyed.lookups).drop(*_UNUSED_COLUMNS)),
             delivery.flights.count,
         )
         check_retention(raw_rows, matched.count(), "Cleaning")

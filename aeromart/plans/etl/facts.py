@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from aeromart.concurrency import together
 from aeromart.functions.text import or_default
 from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
-from aeromart.operators.keyed import tally
+from aeromart.operators.keyed import first_per_key, tally
 from aeromart.operators.numbering import number_rows
 from aeromart.operators.sizing import fits_broadcast
 from aeromart.plans.etl import dimensions, integration, staging
@@ -24,6 +24,10 @@ TRACEABLE_FACT_COLUMNS = (FACT.key, POSITION, *FACT.columns[1:])
 """The fact table's columns, and the position of the record that a fact came from."""
 
 _KEY_COLUMNS = (POSITION, *[dimension.business_key for dimension in ALL_DIMENSIONS])
+_STATED_COLUMNS = (
+    *(AIRPORT_CODE, "airport_name", "airport_country_code"),
+    *("country_name", "airport_continent_name"),
+)
 _PLACES = (dimensions.COUNTRIES, dimensions.REGIONS, dimensions.AIRPORTS)
 
 
@@ -58,31 +62,50 @@ class KeyedLookups:
         matched = integration.match_delivery(delivery, self.lookups)
         return integration.integrated_records(matched, *self.key_columns, *extra_columns)
 
+    def for_reuse(self, matched: DataFrame) -> DataFrame:
+        """Store matched records, unless reading them again neither cleans nor shuffles them."""
+        is_cheap = self.lookups.stored_flights and fits_broadcast(self.lookups.countries)
+        return matched if is_cheap else materialize(matched)
+
 
 def keyed_lookups(
-    delivery: Delivery, standing: Star | None = None, *, with_navaids: bool = True
+    delivery: Delivery,
+    standing: Star | None = None,
+    *,
+    keys_only: bool = False,
+    without: Sequence[str] = (),
 ) -> KeyedLookups:
     """The lookups to match a delivery with, if facts are to be built from it.
 
-    A directory too large to broadcast shuffles all records by their airport, and looking up the
-    surrogate keys would do so again. The airports are then keyed beforehand, from a tally of what
-    the records state, and the directory hands out the keys along with the listings.
+    A directory too large to broadcast moves all records to their airport, and looking up the
+    surrogate keys would do so again. The airports are then keyed beforehand, from the first record
+    that states each, and the directory hands out the keys along with the listings.
+
+    Whole records are too wide to shuffle, so they are stored by airport, ``without`` the columns
+    that the caller has no use for. With ``keys_only`` nothing but business keys will be matched.
     """
-    lookups = Lookups.from_delivery(delivery, with_navaids=with_navaids)
+    lookups = Lookups.from_delivery(delivery, with_navaids=not keys_only)
     if fits_broadcast(lookups.directory):
         return KeyedLookups(lookups)
 
-    stated = staging.with_stated_airport(tally(delivery.flights, *staging.STATED_AIRPORT_COLUMNS))
-    matched = integration.with_stated_identity(lookups.match(materialize(stated)))
-    attributes = integration.place_attributes if with_navaids else integration.airport_attributes
+    if keys_only:
+        flights, spellings = None, tally(delivery.flights, *staging.STATED_AIRPORT_COLUMNS)
+        stated = integration.with_stated_identity(staging.with_stated_airport(spellings))
+    else:
+        flights = integration.store_by_airport(delivery.flights, without)
+        stated = flights.first_rows(*_STATED_COLUMNS)
+    stated = stated.select(STATED_AIRPORT, POSITION, *_STATED_COLUMNS)
+    firsts = materialize(first_per_key(stated, STATED_AIRPORT).drop(STATED_AIRPORT))
+    matched = integration.with_stated_identity(lookups.match(firsts))
+    attributes = integration.airport_attributes if keys_only else integration.place_attributes
     places = materialize(matched.withColumns(attributes()))
     airports, keys = _extend(dimensions.AIRPORTS, places, standing)
 
     business_key = dimensions.AIRPORTS.business_key
     listing = [column for column in lookups.directory.columns if column != AIRPORT_CODE]
-    entries = places.select(STATED_AIRPORT, business_key, *listing).distinct()
+    entries = places.select(STATED_AIRPORT, business_key, *listing)
     directory = join_lookup(entries, keys, business_key, spread_by=STATED_AIRPORT)
-    return KeyedLookups(Lookups(directory.drop(business_key), lookups.countries), airports)
+    return KeyedLookups(Lookups(directory.drop(business_key), lookups.countries, flights), airports)
 
 
 def star_rows(
@@ -101,7 +124,7 @@ def star_rows(
 
 def fact_table(delivery: Delivery) -> DataFrame:
     """Just the facts of a new warehouse, which take nothing but the records' business keys."""
-    keyed = keyed_lookups(delivery, with_navaids=False)
+    keyed = keyed_lookups(delivery, keys_only=True)
     keys = materialize(integration.business_keys(delivery, keyed.lookups, *keyed.key_columns))
     candidates = {d: keys.select(POSITION, d.business_key) for d in ALL_DIMENSIONS}
     return _assign_keys(keys, candidates, keyed, standing=None).facts.drop(POSITION)

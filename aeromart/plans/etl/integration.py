@@ -7,6 +7,7 @@ at most once. Every join is a left join to a unique key: no record is lost or mu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from aeromart import vocabulary as V
 from aeromart.functions.text import or_default
 from aeromart.operators.barrier import split_generated_code
-from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
+from aeromart.operators.joins import SALT, HotKeys, join_lookup, sample_hot_keys
 from aeromart.operators.keyed import last_per_key
 from aeromart.operators.sizing import use_all_cores
+from aeromart.operators.stored_joins import BucketedRows, store_by_key
 from aeromart.plans.etl import staging
 from aeromart.plans.etl.navaids import profile_navaids
 from aeromart.schemas import PASSENGER, POSITION
@@ -75,6 +77,17 @@ def with_stated_identity(flights: DataFrame) -> DataFrame:
     return flights.withColumn(STATED_AIRPORT, F.struct(AIRPORT_CODE, name))
 
 
+def store_by_airport(flights: DataFrame, without: Sequence[str] = ()) -> BucketedRows:
+    """Clean raw flight records, and store them by their stated airport ``without`` some columns."""
+
+    def clean(raw: DataFrame) -> DataFrame:
+        cleaned = staging.clean_flights(use_all_cores(raw, POSITION))
+        return with_stated_identity(cleaned).drop(*without)
+
+    keys = with_stated_identity(staging.with_stated_airport(flights))
+    return store_by_key(flights, STATED_AIRPORT, spread_by=POSITION, prepare=clean, keys=keys)
+
+
 def match_listing(
     flights: DataFrame, directory: DataFrame, codes: DataFrame | None = None
 ) -> DataFrame:
@@ -99,10 +112,13 @@ class Lookups:
 
     Staged names and continents have defaults, so in a matched record they are null only where
     the lookup missed. That is why plain ``coalesce`` chains can express the fallbacks.
+
+    A directory that was made for one delivery may come with that delivery's ``stored_flights``.
     """
 
     directory: DataFrame
     countries: DataFrame
+    stored_flights: BucketedRows | None = None
 
     @classmethod
     def from_delivery(cls, delivery: Delivery, *, with_navaids: bool = True) -> Lookups:
@@ -131,15 +147,22 @@ class Lookups:
 
         The country is the listing's or, failing that, the one that the record states.
         """
-        listed = match_listing(flights, self.directory, codes).withColumn(
-            "country_code", F.coalesce("listing_country", "airport_country_code")
-        )
-        return join_lookup(listed, self.countries, "country_code", spread_by=POSITION)
+        return self._with_country(match_listing(flights, self.directory, codes))
+
+    def match_stored(self) -> DataFrame:
+        """``match`` for the ``stored_flights``, which meet the directory where they lie."""
+        listed = self.stored_flights.join(self.directory).rows
+        return self._with_country(listed.drop(STATED_AIRPORT, SALT))
 
     def clean_and_match(self, flights: DataFrame) -> DataFrame:
         """``match`` for raw flight records."""
         return self.match(staging.clean_flights(flights), staging.with_stated_airport(flights))
 
+    def _with_country(self, listed: DataFrame) -> DataFrame:
+        code = F.coalesce("listing_country", "airport_country_code")
+        coded = listed.withColumn("country_code", code)
+        return join_lookup(coded, self.countries, "country_code", spread_by=POSITION)
+
 
 def airport_attributes() -> dict[str, Column]:
     """A matched record's airport: as listed, else as the record states it, else unknown."""
@@ -188,6 +211,8 @@ def integrated_records(matched: DataFrame, *extra_columns: str) -> DataFrame:
 
 def match_delivery(delivery: Delivery, lookups: Lookups | None = None) -> DataFrame:
     """Clean a delivery's flight records and match them against its other four sources."""
+    if lookups and lookups.stored_flights:
+        return lookups.match_stored()
     flights = use_all_cores(delivery.flights, POSITION)
     return (lookups or Lookups.from_delivery(delivery)).clean_and_match(flights)
 
