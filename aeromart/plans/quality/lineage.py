@@ -7,7 +7,7 @@ That is why cubes, which read the star, and rules mined from the records can dis
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.numbering import number_rows
+from aeromart.operators.stored_joins import join_stored, number_stored
 from aeromart.plans.star import Star, owner
 from aeromart.schemas import DIMENSIONS, FACT, POSITION
 
@@ -25,9 +25,10 @@ def changed_values(star: Star, records: DataFrame) -> DataFrame:
     The star must be new, so that fact n belongs to the n-th of the integrated ``records``. Values
     are compared exactly, and null equals only null.
     """
-    numbered = number_rows(records.select(POSITION, *TRACED_ATTRIBUTES), [POSITION], FACT.key)
+    numbered = number_stored(records.select(POSITION, *TRACED_ATTRIBUTES), POSITION, FACT.key)
     sources = numbered.select(FACT.key, POSITION, F.struct(*TRACED_ATTRIBUTES).alias("record"))
-    facts = star.flatten([FACT.key, *[table.key for table in DIMENSIONS], *TRACED_ATTRIBUTES])
+    keys = [FACT.key, *[table.key for table in DIMENSIONS]]
+    facts = star.flatten([*keys, *TRACED_ATTRIBUTES], in_buckets=True)
 
     def comparison(attribute: str) -> Column:
         return F.struct(
@@ -38,5 +39,6 @@ def changed_values(star: Star, records: DataFrame) -> DataFrame:
         )
 
     comparisons = F.inline(F.array(*map(comparison, TRACED_ATTRIBUTES)))
-    compared = sources.join(facts, FACT.key).select(FACT.key, POSITION, comparisons)
+    pairs = join_stored(facts, sources, FACT.key, "inner", spread_by=FACT.key)
+    compared = pairs.select(FACT.key, POSITION, comparisons)
     return compared.where("record_value IS DISTINCT FROM star_value")

@@ -83,6 +83,6 @@ def star_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in which a star built from a delivery departs from its cleaned records."""
     delivery = Delivery.from_folder(spark, data_dir)
     keyed = keyed_lookups(delivery)
-    records = materialize(keyed.records(delivery))
+    records = keyed.for_reuse(keyed.records(delivery))
     star = star_rows(records, keyed).as_new_star()
-    return lineage.changed_values(star.with_facts(materialize(star.fact)), records)
+    return lineage.changed_values(star.with_facts(materialize(star.fact, compact=True)), records)
