@@ -4,19 +4,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from aeromart.concurrency import together
 from aeromart.functions.text import or_default
 from aeromart.operators.joins import HotKeys, join_lookup, sample_hot_keys
 from aeromart.operators.keyed import first_per_key, tally
-from aeromart.operators.numbering import number_rows
 from aeromart.operators.sizing import fits_broadcast
+from aeromart.operators.stored_joins import number_stored, store_by_key
 from aeromart.plans.etl import dimensions, integration, staging
 from aeromart.plans.etl.dimensions import ALL_DIMENSIONS, UNKNOWN_KEY, Dimension, greatest_key
 from aeromart.plans.etl.integration import AIRPORT_CODE, STATED_AIRPORT, Lookups
 from aeromart.plans.star import Star
-from aeromart.schemas import AIRPORT, FACT, POSITION
+from aeromart.schemas import AIRPORT, FACT, PASSENGER, POSITION
 from aeromart.sources.delivery import Delivery
 from aeromart.sources.scratch import materialize
 
@@ -29,6 +30,7 @@ _STATED_COLUMNS = (
     *("country_name", "airport_continent_name"),
 )
 _PLACES = (dimensions.COUNTRIES, dimensions.REGIONS, dimensions.AIRPORTS)
+_LAST_POSITION = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ def star_rows(
     A fact also gets its record's columns ``carry``.
     """
     candidates = {dimension: _candidates(records, dimension) for dimension in ALL_DIMENSIONS}
-    keys = records.select(*_KEY_COLUMNS, *keyed.key_columns, *carry)
+    keys = records.select(*_KEY_COLUMNS, *keyed.key_columns, *carry, *PASSENGER.columns[1:])
     return _assign_keys(keys, candidates, keyed, standing, carry)
 
 
@@ -149,12 +151,15 @@ def _assign_keys(
     carry: Sequence[str] = (),
 ) -> StarRows:
     members = {} if keyed.airports is None else {dimensions.AIRPORTS: keyed.airports}
-    pending = [dimension for dimension in candidates if dimension not in members]
     records = records.drop(*[dimension.business_key for dimension in members])
+    if not fits_broadcast(records):
+        members[dimensions.PASSENGERS], records = _key_passengers(records, standing)
+    records = records.drop(*PASSENGER.columns[1:])
+    pending = [dimension for dimension in candidates if dimension not in members]
 
     def number_facts() -> DataFrame:
         last_id = greatest_key(standing.fact, FACT.key) if standing else 0
-        return staging.with_measures(number_rows(records, [POSITION], FACT.key, after=last_id))
+        return staging.with_measures(number_stored(records, POSITION, FACT.key, after=last_id))
 
     def hot_keys(business_key: str) -> HotKeys:
         return sample_hot_keys(records, [business_key], POSITION)[business_key]
@@ -172,14 +177,34 @@ def _assign_keys(
     return StarRows(members, facts)
 
 
+def _key_passengers(records: DataFrame, standing: Star | None) -> tuple[DataFrame, DataFrame]:
+    """The new passengers, and the records with their surrogate key in place of the business key.
+
+    Passengers are nearly as many as records. Names and other attributes therefore stay in buckets
+    by passenger, and only each one's business key and first position are shuffled to be numbered.
+    """
+    business_key, first = dimensions.PASSENGERS.business_key, "_first_position"
+    attributes = [name for name in PASSENGER.columns if name in records.columns]
+    stored = store_by_key(records, business_key, spread_by=POSITION)
+    position = or_default(POSITION, _LAST_POSITION)
+    _, keys = _extend(dimensions.PASSENGERS, stored.first_rows(), standing, position.alias(first))
+    keyed = stored.join(keys)
+    # No record precedes the first. An equality would become a join key, and so force a shuffle.
+    added = keyed.where(position <= F.col(first)).first_rows(*attributes, fixed=[PASSENGER.key])
+    return added, keyed.rows.select(*records.columns, PASSENGER.key).drop(business_key)
+
+
 def _extend(
-    dimension: Dimension, records: DataFrame, standing: Star | None
+    dimension: Dimension, records: DataFrame, standing: Star | None, *if_new: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """A dimension's new members, and the surrogate key for every business key of the records."""
+    """A dimension's new members, and the surrogate key for every business key of the records.
+
+    The keys come with the columns ``if_new``, which are null for standing members.
+    """
     business_key, key = dimension.business_key, dimension.table.key
     if standing is None:
         added = dimension.new_members(records)
-        return added, added.select(business_key, key)
+        return added, added.select(business_key, key, *if_new)
 
     stored = standing.table(dimension.table)
     existing = dimension.standing_keys(stored)
@@ -188,4 +213,5 @@ def _extend(
         delivered = records.select(business_key).distinct()
         existing = materialize(existing.join(delivered, business_key))
     added = dimension.new_members(records, existing, greatest_key(stored, key))
-    return added, added.select(business_key, key).unionByName(existing)
+    keys = added.select(business_key, key, *if_new)
+    return added, keys.unionByName(existing, allowMissingColumns=True)

@@ -22,6 +22,9 @@ from aeromart.sources import files
 
 _MANIFESTS = "_manifests"
 
+# Replaced folders are kept for the readers of older snapshots, so their size adds up.
+_COMPRESSION = "zstd"
+
 
 class Snapshot:
     """The tables of a store at one version."""
@@ -112,7 +115,7 @@ class Change(Snapshot):
 
     def _write(self, table: str, rows: DataFrame) -> str:
         part = f"{self._manifest['version']:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(files.join_path(self._root, table, part))
+        rows.write.parquet(files.join_path(self._root, table, part), compression=_COMPRESSION)
         return part
 
 
